@@ -6,17 +6,21 @@ its wide decimal sums allocate a big number for every value.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 AMOUNT = "decimal(10,2)"
 TOTAL = "decimal(18,2)"
 
+# Adding this and cutting off the fraction rounds every double correctly; adding 0.5 would round this one up.
+_JUST_UNDER_HALF = math.nextafter(0.5, 0)
+
 
 def _hundredths_sql(value: str) -> str:
-    scaled = f"(double({value}) * 100)"
-    is_half = f"abs({scaled} - rint({scaled})) = 0.5D"
-    return f"bigint(if({is_half}, {scaled} + signum({scaled}) / 2, nanvl(rint({scaled}), null)))"
+    # Kept short on purpose: eleven of these share a generated method, and the JVM only compiles those under 8 kB.
+    return f"bigint(nanvl(double({value}) * 100 + signum(double({value})) * {_JUST_UNDER_HALF}D, null))"
 
 
 def hundredths(value: str) -> Column:
