@@ -11,6 +11,7 @@ from __future__ import annotations
 import itertools
 import math
 import sys
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.columns import ROUTE
 from meterhouse.sources.scratch import materialize
 
 # Tasks get this module's functions with the job, so executors need no copy of the package.
@@ -29,10 +31,9 @@ _ATTEMPTS = 12
 
 def zone_communities(rides: DataFrame, zones_per_shard: int = 2000) -> DataFrame:
     """Each zone of the rides between different zones, with its community, named by its least zone id."""
-    routes = rides.where("pickup_location_id != dropoff_location_id").selectExpr(
-        "stack(2, pickup_location_id, dropoff_location_id, dropoff_location_id, pickup_location_id) as (location_id, other)"
-    )
-    ties = materialize(routes.groupBy("location_id", "other").agg(F.count("*").alias("rides")))
+    routes = rides.groupBy(*ROUTE).count().toDF("origin", "target", "rides").where("origin != target")
+    both_ways = routes.selectExpr("stack(2, origin, target, target, origin) as (location_id, other)", "rides")
+    ties = materialize(both_ways.groupBy("location_id", "other").agg(F.sum("rides").alias("rides")))
     zones = ties.groupBy("location_id").agg(F.sum("rides").alias("ride_count"))
     members = materialize(zones.withColumn("community_id", F.col("location_id")))
     zone_count, ride_ends = members.selectExpr("count(*)", "coalesce(sum(ride_count), 1)").first()
@@ -48,10 +49,9 @@ def zone_communities(rides: DataFrame, zones_per_shard: int = 2000) -> DataFrame
         pair = F.array_sort(F.array("community_id", "partner"))
         dealt = members.join(partners, "community_id", "left").withColumn("lot", pair)
 
-    communities = pulls.groupBy("community_id").agg(
-        (F.expr("sum(if(partner = community_id, rides, 0))") / ride_ends - (F.sum("rides") / ride_ends) ** 2).alias("term")
-    )
-    return members.withColumn("modularity", communities.agg(F.sum("term")).scalar())
+    term = f"sum(if(partner = community_id, rides, 0)) / {ride_ends} - pow(sum(rides) / {ride_ends}, 2)"
+    terms = pulls.groupBy("community_id").agg(F.expr(term).alias("term"))
+    return members.withColumn("modularity", terms.agg(F.sum("term")).scalar())
 
 
 def _pulls(members: DataFrame, ties: DataFrame) -> DataFrame:
@@ -84,14 +84,14 @@ def _best_partners(pulls: DataFrame, ride_ends: int) -> DataFrame:
 
 def _regroup(dealt: DataFrame, ties: DataFrame, ride_ends: int) -> DataFrame:
     def regroup_shard(zones: pd.DataFrame, inner: pd.DataFrame) -> pd.DataFrame:
-        zones = zones.sort_values("location_id")
-        ids, share = zones.location_id.to_numpy(), zones.ride_count.to_numpy() / ride_ends
-        affinity = -np.outer(share, share)
-        affinity[ids.searchsorted(inner.location_id), ids.searchsorted(inner.other)] += inner.rides / ride_ends
+        zones, inner = zones.sort_values("location_id"), inner.sort_values("location_id")
+        ids = zones.location_id.to_numpy()
+        ends = ids.searchsorted(inner.location_id), ids.searchsorted(inner.other)
+        graph = _Graph(*ends, inner.rides.to_numpy(float), zones.ride_count.to_numpy(float), ride_ends)
         starts = [np.unique(zones.community_id, return_inverse=True)[1]]
         starts += [np.random.default_rng(seed).integers(len(ids), size=len(ids)) for seed in range(1, _ATTEMPTS)]
-        attempts = (_louvain(affinity, start, np.random.default_rng(seed)) for seed, start in enumerate(starts))
-        best = max(attempts, key=lambda labels: affinity[labels[:, None] == labels].sum())
+        attempts = (_louvain(graph, start, np.random.default_rng(seed)) for seed, start in enumerate(starts))
+        best = max(attempts, key=graph.modularity)
         least_ids = ids[np.unique(best, return_index=True)[1]]
         return zones[["location_id", "ride_count"]].assign(community_id=least_ids[best])
 
@@ -102,31 +102,56 @@ def _regroup(dealt: DataFrame, ties: DataFrame, ride_ends: int) -> DataFrame:
     return materialize(shards.applyInPandas(regroup_shard, "location_id long, ride_count long, community_id long"))
 
 
-def _louvain(affinity: np.ndarray, labels: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Improve ``labels`` until no move of a node, and no merge of groups, adds affinity within groups.
+class _Graph(NamedTuple):
+    """The ties within a shard, in both directions and sorted by ``node``, and each node's rides in the whole city."""
+
+    node: np.ndarray
+    other: np.ndarray
+    rides: np.ndarray
+    volume: np.ndarray
+    ride_ends: int
+
+    def modularity(self, labels: np.ndarray) -> float:
+        inside = self.rides[labels[self.node] == labels[self.other]].sum()
+        return inside / self.ride_ends - ((np.bincount(labels, self.volume) / self.ride_ends) ** 2).sum()
+
+    def of_groups(self, labels: np.ndarray) -> _Graph:
+        """The graph in which each group of nodes has become one node."""
+        node, other = labels[self.node], labels[self.other]
+        pairs, pair_of = np.unique((node * len(labels) + other)[node != other], return_inverse=True)
+        rides = np.bincount(pair_of, self.rides[node != other])
+        return _Graph(*divmod(pairs, len(labels)), rides, np.bincount(labels, self.volume), self.ride_ends)
+
+
+def _louvain(graph: _Graph, labels: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Improve ``labels`` until no move of a node, and no merge of groups, raises modularity.
 
     After Blondel et al., "Fast unfolding of communities in large networks" (2008).
     """
-    affinity = affinity - np.diag(affinity.diagonal())
     while True:
-        labels = _settle(affinity, labels.copy(), random.permutation(len(labels)))
+        labels = _settle(graph, labels.copy(), random.permutation(len(labels)))
         groups = labels.max() + 1
         if groups == len(labels):
             return labels
-        membership = np.eye(groups)[labels]
-        merged = _louvain(membership.T @ affinity @ membership, np.arange(groups), random)
+        merged = _louvain(graph.of_groups(labels), np.arange(groups), random)
         if merged.max() + 1 == groups:
             return labels
         labels = merged[labels]
 
 
-def _settle(affinity: np.ndarray, labels: np.ndarray, order: np.ndarray) -> np.ndarray:
+def _settle(graph: _Graph, labels: np.ndarray, order: np.ndarray) -> np.ndarray:
     """Move each node to the group that pulls it most until none moves, and number the groups from 0."""
+    first_tie = graph.node.searchsorted(np.arange(len(labels) + 1))
+    volumes = np.bincount(labels, graph.volume, len(labels))
     moved = True
     while moved:
         moved = False
         for node in order:
-            pull = np.bincount(labels, weights=affinity[node], minlength=len(labels))
+            ties, volume = slice(first_tie[node], first_tie[node + 1]), graph.volume[node]
+            volumes[labels[node]] -= volume
+            shared = np.bincount(labels[graph.other[ties]], graph.rides[ties], len(labels))
+            pull = (shared - volume * volumes / graph.ride_ends) / graph.ride_ends
             if pull.max() > pull[labels[node]] + _LEAST_GAIN / 10:
                 labels[node], moved = pull.argmax(), True
+            volumes[labels[node]] += volume
     return np.unique(labels, return_inverse=True)[1]

@@ -30,8 +30,9 @@ def borough_speed_profile(records: DataFrame, zones: DataFrame, min_seconds: int
     )
     overall = speeds.groupBy(*slot).agg(F.expr("sum(trip_distance_miles) / sum(hours) as overall_mph"))
     percentiles = exact_percentiles(speeds, slot, "mph", SPEED_PERCENTILES)
-    both = percentiles.join(overall.select(F.struct(*slot).alias("slot"), "overall_mph"), F.struct(*slot) == F.col("slot"))
-    return both.withColumnRenamed("group_size", "record_count").drop("slot")
+    same_slot = F.expr(" and ".join(f"ranked.{name} <=> overall.{name}" for name in slot))
+    both = percentiles.alias("ranked").join(overall.alias("overall"), same_slot).select("ranked.*", "overall_mph")
+    return both.withColumnRenamed("group_size", "record_count")
 
 
 def route_fare_outliers(

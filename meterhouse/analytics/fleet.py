@@ -9,41 +9,36 @@ from pyspark.sql import functions as F
 
 from meterhouse.columns import ROUTE, TRIP_KEY
 from meterhouse.functions import clock
+from meterhouse.operators.combining import broadcast_if_few
 from meterhouse.operators.dimensions import date_spine
 from meterhouse.settings import REPORTING_PERIOD, Period
 
+_MINUTES_PER_DAY = clock.DAY // clock.MINUTE
+
 
 def peak_trips_in_progress(rides: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Per day: the most rides under way at once, when that first happened, and how many ran on from the day before.
 
-    A ride is under way from its pickup up to, but not at, its dropoff. The running count over all instants is taken
-    in three levels: within each minute, over the minutes of each day, and over the days. Each level hands on only its
-    net change and its highest point, so no task orders more than the distinct instants of one minute.
+    A ride, which must lie within ``period``, is under way from its pickup up to, but not at, its dropoff. Totals per
+    minute rule out most minutes, and only the instants of the others are put in order, each minute by itself. Levels
+    are counted from midnight until the last step, which carries the rides under way from day to day.
     """
-    events = rides.selectExpr("stack(2, pickup_datetime, 1, dropoff_datetime, -1) as (instant, change)")
+    changes = rides.selectExpr("stack(2, pickup_datetime, 1, dropoff_datetime, -1) as (instant, change)")
     midnights = date_spine(rides.sparkSession, period).selectExpr("cast(date_day as timestamp_ntz)", "0")
-    at_midnight = "instant = cast(date(instant) as timestamp_ntz)"
-    spans = (
-        events.union(midnights)
-        .groupBy(F.col("instant").alias("peak_at"))
-        .agg(F.sum("change").alias("net"), F.expr(f"count_if(change < 0 and {at_midnight}) as ended_at_midnight"))
-        .withColumn("peak", F.col("net"))
+    events = changes.union(midnights).withColumn("minute", clock.ticks("instant", clock.MINUTE))
+
+    contenders = broadcast_if_few(_minutes_that_may_peak(events), at_most=period.days * _MINUTES_PER_DAY)
+    instants = events.join(contenders, "minute").groupBy(*contenders.columns, "instant").agg(F.expr("sum(change) net"))
+    levels = _with_opening_level(instants, Window.partitionBy("minute").orderBy("instant"))
+    days = (
+        levels.withColumn("level", F.expr("minute_opening + opening + net"))
+        .groupBy(clock.day_of("instant").alias("date_day"), F.col("day_net").alias("net"), "ended_at_midnight")
+        .agg(F.expr("max(level) as peak"), F.expr("min(struct(-level, instant)).instant as peak_at"))
     )
-    for longer_span in (clock.ticks("peak_at", clock.MICROS_PER_MINUTE), clock.day_of("peak_at")):
-        spans = (
-            _with_opening_level(spans.withColumn("span", longer_span), Window.partitionBy("span").orderBy("peak_at"))
-            .groupBy("span")
-            .agg(
-                F.sum("net").alias("net"),
-                F.sum("ended_at_midnight").alias("ended_at_midnight"),
-                F.expr("max(opening + peak) as peak"),
-                F.expr("min(struct(-(opening + peak), peak_at)).peak_at as peak_at"),
-            )
-        )
-    days = _with_opening_level(spans, Window.orderBy("peak_at")).selectExpr(
-        "span as date_day", "opening + peak as peak_trips", "peak_at", "opening - ended_at_midnight as carried_over"
+    peaks = _with_opening_level(days, Window.orderBy("date_day")).selectExpr(
+        "date_day", "opening + peak as peak_trips", "peak_at", "opening - ended_at_midnight as carried_over"
     )
-    return days.where("peak_trips > 0")
+    return peaks.where("peak_trips > 0")
 
 
 def zone_net_flow(rides: DataFrame) -> DataFrame:
@@ -61,14 +56,14 @@ def zone_net_flow(rides: DataFrame) -> DataFrame:
     return hours.withColumn("running_net_flow", F.sum("net_flow").over(since_midnight))
 
 
-def next_pickup_wait(rides: DataFrame, max_wait: timedelta = timedelta(hours=1)) -> DataFrame:
+def next_pickup_wait(rides: DataFrame, max_wait: timedelta = clock.HOUR) -> DataFrame:
     """Per dropoff zone and hour of day: how long until the same vendor's next pickup there, if within ``max_wait``.
 
     This is a forward as-of join, done as a sweep over dropoffs and pickups together. Time is cut into slots as long
     as ``max_wait``, and each slot borrows the first pickup of the next, so a busy zone is spread over all its slots
     and a task sees each instant once.
     """
-    reach = max_wait // timedelta(microseconds=1)
+    reach, second, hour = (span // clock.MICROSECOND for span in (max_wait, clock.SECOND, clock.HOUR))
     timed = rides.dropna(subset=TRIP_KEY).withColumns(
         {"pickup": clock.ticks("pickup_datetime"), "dropoff": clock.ticks("dropoff_datetime")}
     )
@@ -85,8 +80,8 @@ def next_pickup_wait(rides: DataFrame, max_wait: timedelta = timedelta(hours=1))
     )
     backwards = Window.partitionBy("slot", "location_id", "vendor_id").orderBy(F.desc("instant"))
     wait = F.min("pickup").over(backwards.rowsBetween(Window.unboundedPreceding, -1)) - F.col("instant")
-    waits = instants.withColumn("seconds", F.when(wait <= reach, wait / clock.MICROS_PER_SECOND)).where("dropoffs > 0")
-    return waits.groupBy("location_id", F.expr(f"instant div {clock.MICROS_PER_HOUR} % 24").alias("hour_of_day")).agg(
+    waits = instants.withColumn("seconds", F.when(wait <= reach, wait / second)).where("dropoffs > 0")
+    return waits.groupBy("location_id", F.expr(f"instant div {hour} % 24").alias("hour_of_day")).agg(
         F.sum("dropoffs").alias("dropoff_count"),
         F.expr("sum(if(seconds is null, 0, dropoffs)) as matched_count"),
         F.expr("try_divide(sum(seconds * dropoffs), sum(if(seconds is null, 0, dropoffs))) as mean_wait_seconds"),
@@ -94,6 +89,25 @@ def next_pickup_wait(rides: DataFrame, max_wait: timedelta = timedelta(hours=1))
     )
 
 
+def _minutes_that_may_peak(events: DataFrame) -> DataFrame:
+    """The minutes that, if all their pickups came first, would match the highest closing level of their day."""
+    minutes = events.groupBy("minute").agg(
+        F.expr("sum(change) as net"),
+        F.expr("count_if(change > 0) as pickups"),
+        F.expr("count_if(change < 0 and instant = cast(date(instant) as timestamp_ntz)) as ended_at_midnight"),
+    )
+    day = Window.partitionBy(F.expr(f"minute div {_MINUTES_PER_DAY}")).orderBy("minute")
+    whole_day = day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    compared = _with_opening_level(minutes, day).select(
+        "minute",
+        F.col("opening").alias("minute_opening"),
+        F.sum("net").over(whole_day).alias("day_net"),
+        F.sum("ended_at_midnight").over(whole_day).alias("ended_at_midnight"),
+        (F.expr("opening + pickups") >= F.expr("max(opening + net)").over(whole_day)).alias("may_peak"),
+    )
+    return compared.where("may_peak").drop("may_peak")
+
+
 def _with_opening_level(spans: DataFrame, in_order: WindowSpec) -> DataFrame:
     """Add ``opening``: the net change of all the spans that come before each in its window."""
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

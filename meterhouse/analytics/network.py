@@ -49,7 +49,8 @@ def zone_rank(rides: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
         walked = scores
         for _ in range(_WALK_STEPS_PER_JOB):
             walked = walk(walked, jumps)
-        walked = materialize(walked.join(scores.toDF("location_id", "before"), "location_id").join(zones, "location_id"))
+        before = scores.toDF("location_id", "before")
+        walked = materialize(walked.join(before, "location_id").join(zones, "location_id"))
         mass, moving, change = walked.selectExpr(
             "sum(score)", "sum(if(departures > 0, score, 0))", "sum(abs(score - before))"
         ).first()

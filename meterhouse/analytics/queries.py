@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from meterhouse import tables
 from meterhouse.analytics import communities, demand, distributions, fleet, network, revenue, summaries
 from meterhouse.columns import TRIP_KEY
-from meterhouse.functions.clock import within
-from meterhouse.operators.cleansing import ends_after_start
+from meterhouse.functions.conditions import within
+from meterhouse.operators.cleansing import ENDS_AFTER_START
 from meterhouse.operators.populations import distinct_rides, plausible_records, timed_records, trusted_trips
 from meterhouse.operators.staging import rename_trips, stage_zones
-from meterhouse.quality.report import store_and_check
 from meterhouse.settings import Period
 from meterhouse.sources.dataset import Dataset
 from meterhouse.sources.warehouse import Warehouse
@@ -90,10 +89,10 @@ def approx_trip_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.zone_quantiles(Dataset(spark, folder).trips())
 
 
-def approx_distinct_trips(spark: SparkSession, folder: str) -> DataFrame:
+def approx_distinct_trips(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Estimated distinct trips and routes per day, month and quarter, from small stored daily summaries."""
     sketches = summaries.daily_sketches(timed_records(Dataset(spark, folder).landed_trips()))
-    return summaries.distinct_estimates(store_and_check(Warehouse.temporary(spark), tables.DAILY_SKETCHES, sketches))
+    return summaries.distinct_estimates(Warehouse(spark, location).store(tables.DAILY_SKETCHES, sketches))
 
 
 def approx_busiest_routes(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,4 +122,4 @@ def _rides(spark: SparkSession, folder: str) -> DataFrame:
 def _january_rides(raw: DataFrame, year: int) -> DataFrame:
     """Distinct rides that start in January, whenever they end."""
     starts_in_january = within("pickup_datetime", Period(date(year, 1, 1), date(year, 2, 1)))
-    return rename_trips(raw).where(starts_in_january & ends_after_start()).select(*TRIP_KEY).distinct()
+    return rename_trips(raw).where(starts_in_january).where(ENDS_AFTER_START).select(*TRIP_KEY).distinct()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.columns import RAW_CHARGES, ROUTE, STAGED_NAME
-from meterhouse.functions.amounts import TOTAL, or_zero, total
+from meterhouse.functions.amounts import TOTAL, total, total_or_zero
 from meterhouse.functions.clock import day_of, hour_of, month_of
 from meterhouse.operators.combining import broadcast_if_small
 from meterhouse.operators.dimensions import date_spine
@@ -38,8 +38,8 @@ def route_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def airport_records(raw: DataFrame, zones: DataFrame) -> DataFrame:
-    """Raw records that start or end at an airport. Zones are part of the trip key, so this may precede deduplication."""
-    labelled = raw.withColumns({"pickup_location_id": F.col("pulocationid"), "dropoff_location_id": F.col("dolocationid")})
+    """Raw records that start or end at an airport. Zones are in the trip key, so this may precede deduplication."""
+    labelled = raw.selectExpr("*", "pulocationid as pickup_location_id", "dolocationid as dropoff_location_id")
     flagged = with_airport_flag(join_dropoff_zone(join_pickup_zone(labelled, zones), zones))
     return flagged.where("is_airport_trip").select(*raw.columns)
 
@@ -91,7 +91,7 @@ def monthly_charge_statement(trips: DataFrame) -> DataFrame:
             F.lit(charge).alias("charge_name"),
             F.expr(f"count_if({STAGED_NAME[charge]} != 0)").alias("charged_trips"),
             F.expr(f"count_if({STAGED_NAME[charge]} is null)").alias("missing_trips"),
-            or_zero(total(STAGED_NAME[charge])).alias("amount_usd"),
+            total_or_zero(STAGED_NAME[charge]).alias("amount_usd"),
         )
         for charge in RAW_CHARGES
     ]

@@ -1,4 +1,5 @@
-select vendor_id, date_trunc('month', pickup_datetime)::date as pickup_month, replace(charge, '_usd', '') as charge_name,
+select vendor_id, date_trunc('month', pickup_datetime)::date as pickup_month,
+    replace(charge, '_usd', '') as charge_name,
     count(*) filter (amount != 0) as charged_trips, count(*) - count(amount) as missing_trips,
     coalesce(sum(amount), 0)::decimal(18, 2) as amount_usd
 from fact

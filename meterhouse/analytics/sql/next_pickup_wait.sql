@@ -10,6 +10,7 @@ waits as (
         and started.pickup_datetime > ended.dropoff_datetime
 )
 select location_id, hour_of_day, count(*) as dropoff_count, count(*) filter (seconds <= 3600) as matched_count,
-    avg(seconds) filter (seconds <= 3600) as mean_wait_seconds, max(seconds) filter (seconds <= 3600) as max_wait_seconds
+    avg(seconds) filter (seconds <= 3600) as mean_wait_seconds,
+    max(seconds) filter (seconds <= 3600) as max_wait_seconds
 from waits
 group by all

@@ -69,4 +69,4 @@ def busiest_routes(records: DataFrame, one_in: int = 2000) -> DataFrame:
     by_item = records.dropna(subset=ROUTE).groupBy(*ROUTE, hour_of("pickup_datetime").alias("hour_of_day"))
     counts = by_item.agg(F.count("*").alias("approx_count"))
     all_records = counts.agg(F.sum("approx_count")).scalar()
-    return counts.withColumn("total_records", all_records).where(F.col("approx_count") * one_in >= F.col("total_records"))
+    return counts.withColumn("total_records", all_records).where(f"approx_count * {one_in} >= total_records")

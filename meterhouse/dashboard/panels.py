@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meterhouse import tables
 from meterhouse.functions import clock
-from meterhouse.functions.amounts import TOTAL, or_zero
+from meterhouse.functions.amounts import TOTAL
 
 ZONE_METRICS = {"revenue": "total_revenue_usd", "trips": "trip_count", "avg_fare": "avg_fare_usd"}
 TOP_ZONE_COUNTS = range(5, 51)
@@ -52,8 +52,8 @@ def listing(mart: str, rows: DataFrame) -> DataFrame:
 def kpi_totals() -> list[Column]:
     """Aggregates over the hourly mart: all trips and all revenue."""
     return [
-        F.coalesce(F.sum("trip_count"), F.lit(0)).alias("total_trips"),
-        or_zero(F.sum("total_revenue_usd")).alias("total_revenue_usd"),
+        F.expr("coalesce(sum(trip_count), 0) as total_trips"),
+        F.expr(f"cast(coalesce(sum(total_revenue_usd), 0) as {TOTAL}) as total_revenue_usd"),
     ]
 
 
@@ -66,10 +66,12 @@ def kpi_weighted_means() -> list[Column]:
 
 
 def headline_figures(hourly: DataFrame) -> DataFrame:
+    """The one row of totals and means that heads the dashboard."""
     return hourly.agg(*kpi_totals(), *kpi_weighted_means())
 
 
 def volume_by_day(hourly: DataFrame) -> DataFrame:
+    """Trips per date."""
     return _volume(hourly, "pickup_date")
 
 
@@ -96,6 +98,14 @@ def volume_by_grain(hourly: DataFrame) -> DataFrame:
     return _volume(buckets.unpivot("trip_count", None, "grain", "bucket"), "grain", "bucket")
 
 
+def calendar_coverage(hourly: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Every day of the date dimension with its trips and its ``empty_hours``, for which the mart has no row."""
+    days = hourly.groupBy(F.col("pickup_date").alias("date_day")).agg(
+        F.expr("sum(trip_count) as trip_count"), F.expr("24 - count(*) as empty_hours")
+    )
+    return dim_date.join(days, "date_day", "left").fillna({"trip_count": 0, "empty_hours": 24})
+
+
 def distinct_boroughs(zone_mart: DataFrame) -> DataFrame:
     """The choices of the borough filter, with their ``sort_position`` by code point."""
     boroughs = zone_mart.select("pickup_borough").dropna().distinct()
@@ -135,11 +145,11 @@ def payment_share(payment_mart: DataFrame) -> DataFrame:
         F.sum("trip_count").alias("trip_count"), F.sum("total_revenue_usd").cast(TOTAL).alias("total_revenue_usd")
     )
     largest_first = Window.orderBy(F.desc("trip_count"), F.asc_nulls_last("payment_type_label"))
-    all_trips = F.sum("trip_count").over(largest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    all_labels = largest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return by_label.select(
         "payment_type_label",
         "trip_count",
-        (100.0 * F.col("trip_count") / all_trips).alias("trip_share_pct"),
+        (100.0 * F.col("trip_count") / F.sum("trip_count").over(all_labels)).alias("trip_share_pct"),
         "total_revenue_usd",
         _position(largest_first).alias("sort_position"),
     )
@@ -164,7 +174,7 @@ def pivot_trip_count(tip_mart: DataFrame, population: str | None = None) -> Data
 def _heatmap(tip_mart: DataFrame, columns: Mapping[str, str], population: str | None) -> DataFrame:
     """Always seven rows per population, Monday first, and the 24 columns ``h00`` to ``h23``."""
     shown = dict(columns) if population is None else {population: columns[population]}
-    slots = tip_mart.select("day_of_week", "hour_of_day", *(F.col(column).alias(name) for name, column in shown.items()))
+    slots = tip_mart.selectExpr("day_of_week", "hour_of_day", *(f"{shown[name]} as {name}" for name in shown))
     matrix = (
         slots.unpivot(["day_of_week", "hour_of_day"], None, "population", "value")
         .groupBy("population", "day_of_week")

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse import tables
 from meterhouse.dashboard import panels, slices
+from meterhouse.operators.dimensions import dim_date
 from meterhouse.operators.direct_marts import hourly_mart, payment_mart, tip_mart, zone_mart
 from meterhouse.operators.enrichment import join_pickup_zone
 from meterhouse.operators.populations import trusted_trips
 from meterhouse.operators.staging import stage_zones
-from meterhouse.quality.report import store_and_check
 from meterhouse.sources.dataset import Dataset
 from meterhouse.sources.warehouse import Warehouse
 
@@ -25,6 +25,11 @@ def trip_volume_by_grain(spark: SparkSession, folder: str) -> DataFrame:
     return panels.volume_by_grain(hourly_mart(Dataset(spark, folder)))
 
 
+def calendar_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """The date dimension with each day's trips and empty hours, to show the gaps that the volume charts skip."""
+    return panels.calendar_coverage(hourly_mart(Dataset(spark, folder)), dim_date(spark))
+
+
 def pickup_boroughs(spark: SparkSession, folder: str) -> DataFrame:
     """The boroughs that have trips, in order, as choices for the borough filter."""
     return panels.distinct_boroughs(zone_mart(Dataset(spark, folder)))
@@ -62,10 +67,10 @@ def tip_sample_heatmap(spark: SparkSession, folder: str) -> DataFrame:
     return panels.pivot_trip_count(tip_mart(Dataset(spark, folder)))
 
 
-def dashboard_filter_totals(spark: SparkSession, folder: str) -> DataFrame:
+def dashboard_filter_totals(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """A stored mart of trips and revenue for every combination of the date, borough and payment filters."""
     trips = _trips_with_borough(Dataset(spark, folder), "payment_type", "total_amount_usd")
-    return store_and_check(Warehouse.temporary(spark), tables.FILTER_TOTALS, slices.filter_totals(trips))
+    return Warehouse(spark, location).store(tables.FILTER_TOTALS, slices.filter_totals(trips))
 
 
 def tip_population_bias(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,5 +79,11 @@ def tip_population_bias(spark: SparkSession, folder: str) -> DataFrame:
     return slices.tip_population_bias(trips)
 
 
+def tip_mix_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each week's swing in the overall tip rate is only a change in how riders paid."""
+    trips = trusted_trips(Dataset(spark, folder).trips(), ("payment_type", "fare_amount_usd", "tip_amount_usd"))
+    return slices.tip_mix_effect(trips)
+
+
 def _trips_with_borough(data: Dataset, *columns: str) -> DataFrame:
     return join_pickup_zone(trusted_trips(data.trips(), columns), stage_zones(data.zones()))

@@ -1,8 +1,8 @@
-"""Cuts through the trips that the four marts cannot answer. Both take trusted trips with ``pickup_borough``."""
+"""Cuts through the trips that the four marts cannot answer. They take trusted trips with ``pickup_borough``."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions.amounts import TOTAL, hundredths, total
@@ -13,6 +13,9 @@ from meterhouse.settings import APP_PAYMENT, CARD_PAYMENT
 
 _FILTERS = {"by_date": "pickup_date", "by_borough": "pickup_borough", "by_payment": "payment_type"}
 
+_HAS_TIP_RATE = "fare_amount_usd > 0 and tip_amount_usd is not null"
+_TIP_PERCENT = "100 * double(tip_amount_usd) / double(fare_amount_usd)"
+
 
 def filter_totals(trips: DataFrame) -> DataFrame:
     """Trips and revenue for every combination of the date, borough and payment filters.
@@ -39,21 +42,21 @@ def tip_population_bias(trips: DataFrame) -> DataFrame:
     Counting cash trips (``all``) understates tipping, and counting only ``tippers`` overstates it.
     """
     cells = (
-        trips.where("fare_amount_usd > 0 and tip_amount_usd is not null")
+        trips.where(_HAS_TIP_RATE)
         .groupBy("pickup_borough", "payment_type", (F.col("tip_amount_usd") > 0).alias("tipped"))
         .agg(
             F.count("*").alias("trips"),
-            F.expr("sum(100 * double(tip_amount_usd) / double(fare_amount_usd)) as percents"),
+            F.expr(f"sum({_TIP_PERCENT}) as percents"),
             F.sum(hundredths("tip_amount_usd")).alias("tips"),
             F.sum(hundredths("fare_amount_usd")).alias("fares"),
         )
     )
     populations = {
-        "all": F.lit(True),
-        "observed": ~F.col("is_cash_tip_unobservable"),
-        "card": F.col("payment_type") == CARD_PAYMENT,
-        "app": F.col("payment_type") == APP_PAYMENT,
-        "tippers": F.col("tipped"),
+        "all": "true",
+        "observed": "not is_cash_tip_unobservable",
+        "card": f"payment_type = {CARD_PAYMENT}",
+        "app": f"payment_type = {APP_PAYMENT}",
+        "tippers": "tipped",
     }
     members = with_tip_observability(cells).withColumn("population", F.explode(names_that_hold(populations)))
     return members.groupBy("pickup_borough", "population").agg(
@@ -62,3 +65,30 @@ def tip_population_bias(trips: DataFrame) -> DataFrame:
         F.expr("sum(percents) / sum(trips) as mean_tip_pct"),
         F.expr("100D * sum(tips) / sum(fares) as pooled_tip_pct"),
     )
+
+
+def tip_mix_effect(trips: DataFrame) -> DataFrame:
+    """Per week: the mean tip percent over all payment types, and why it differs from that of the whole period.
+
+    Cash tips show as zero, so this rate falls whenever more riders pay cash. ``mix_effect`` is the difference that
+    the week's payment mix alone would make, had each type tipped as usual, and ``behaviour_effect`` is the rest.
+    """
+    cells = (
+        trips.where(_HAS_TIP_RATE)
+        .groupBy(F.trunc(day_of("pickup_datetime"), "week").alias("week_start"), "payment_type")
+        .agg(F.expr("count(*) as trips"), F.expr(f"sum({_TIP_PERCENT}) as percents"))
+    )
+    same_type = Window.partitionBy("payment_type")
+    as_usual = F.col("trips") * F.sum("percents").over(same_type) / F.sum("trips").over(same_type)
+    weeks = (
+        cells.withColumn("percents_as_usual", as_usual)
+        .groupBy("week_start")
+        .agg(
+            F.expr("sum(trips) as trip_count"),
+            F.expr("sum(percents) / sum(trips) as mean_tip_pct"),
+            F.expr("sum(percents_as_usual) / sum(trips) as expected"),
+        )
+    )
+    whole_period = "sum(mean_tip_pct * trip_count) over () / sum(trip_count) over ()"
+    effects = {"mix_effect": f"expected - {whole_period}", "behaviour_effect": "mean_tip_pct - expected"}
+    return weeks.withColumns({name: F.expr(effect) for name, effect in effects.items()}).drop("expected")

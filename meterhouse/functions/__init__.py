@@ -1 +1 @@
-"""Column expressions shared by every job: money, wall-clock time and keys."""
+"""Expressions shared by every job: money, wall-clock time, keys and conditions."""

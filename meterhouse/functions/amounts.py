@@ -18,38 +18,45 @@ TOTAL = "decimal(18,2)"
 _JUST_UNDER_HALF = math.nextafter(0.5, 0)
 
 
-def _hundredths_sql(value: str) -> str:
+def hundredths_sql(value: str) -> str:
+    """:func:`hundredths` as SQL text."""
     # Kept short on purpose: eleven of these share a generated method, and the JVM only compiles those under 8 kB.
     return f"bigint(nanvl(double({value}) * 100 + signum(double({value})) * {_JUST_UNDER_HALF}D, null))"
 
 
+def amount_sql(value: str) -> str:
+    """:func:`amount` as SQL text."""
+    # An interval is a scaled long. Its cast is the one way to a decimal that stays in long arithmetic, and it
+    # reports an overflow whether or not the session is in ANSI mode.
+    return f"cast(interval '0.01' second * {hundredths_sql(value)} as {AMOUNT})"
+
+
 def hundredths(value: str) -> Column:
     """The double ``value * 100`` as the nearest whole number, halves away from zero. NaN gives null.
 
     The binary value counts, not its decimal spelling: 1.005 is stored slightly low and gives 100.
     """
-    return F.expr(_hundredths_sql(value))
+    return F.expr(hundredths_sql(value))
 
 
 def amount(value: str) -> Column:
     """``value`` rounded as by :func:`hundredths`, as a decimal(10,2). A value that does not fit fails the job."""
-    # An interval is a scaled long, and its cast is the one way to a decimal that stays in long arithmetic.
-    return F.expr(f"cast(interval '0.01' second * {_hundredths_sql(value)} as {AMOUNT})")
+    return F.expr(amount_sql(value))
 
 
-def from_hundredths(count: Column) -> Column:
+def from_hundredths(count: str) -> Column:
     """A whole number of hundredths as a decimal(18,2). Meant for aggregated values."""
-    return (count.cast("decimal(19,0)") / 100).cast(TOTAL)
+    return F.expr(f"cast(cast({count} as decimal(19,0)) / 100 as {TOTAL})")
 
 
 def total(value: str) -> Column:
     """Aggregate: the exact sum of the non-null values, as a decimal(18,2). Null if there are none."""
-    return from_hundredths(F.sum(hundredths(value)))
+    return from_hundredths(f"sum({hundredths_sql(value)})")
 
 
-def or_zero(money: Column | str) -> Column:
-    """``money`` as a decimal(18,2), with zero for null."""
-    return F.coalesce(money, F.lit(0)).cast(TOTAL)
+def total_or_zero(value: str) -> Column:
+    """Aggregate: like :func:`total`, but zero if there are no values."""
+    return from_hundredths(f"coalesce(sum({hundredths_sql(value)}), 0)")
 
 
 def exact_mean(value: str) -> Column:
@@ -57,10 +64,5 @@ def exact_mean(value: str) -> Column:
 
     Spark's ``avg`` rounds decimals twice, and on doubles depends on the order of the rows.
     """
-    summed = f"cast(sum({_hundredths_sql(value)}) as decimal(19,0))"
+    summed = f"cast(sum({hundredths_sql(value)}) as decimal(19,0))"
     return F.expr(f"cast(try_divide({summed}, 100 * count(nanvl(double({value}), null))) as {AMOUNT})")
-
-
-def exceeds_share(part: str, whole: str, limit: float) -> Column:
-    """Whether the count ``part`` is strictly more than ``limit`` times ``whole``, without floating-point error."""
-    return F.expr(f"({part}) > ({whole}) * cast({float(limit)!r} as decimal(12,10))")

@@ -6,57 +6,51 @@ zone and go wrong around daylight-saving changes, so jobs use these expressions
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterhouse.settings import Period
-
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 HOURS_OF_DAY = range(24)
 
-MICROS_PER_SECOND = 1_000_000
-MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
-MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
-
-
-def wall_clock(moment: date) -> Column:
-    """A date or naive datetime as a literal that no time zone affects."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+MICROSECOND = timedelta(microseconds=1)
+SECOND = timedelta(seconds=1)
+MINUTE = timedelta(minutes=1)
+HOUR = timedelta(hours=1)
+DAY = timedelta(days=1)
 
 
-def within(time: str, period: Period) -> Column:
-    """Whether ``time`` falls on a day of ``period``."""
-    return (F.col(time) >= wall_clock(period.start)) & (F.col(time) < wall_clock(period.end))
+def _ticks_sql(time: str, step: timedelta) -> str:
+    return f"(({time} - timestamp_ntz '0001-01-01') div interval {step // MICROSECOND} microseconds)"
 
 
-def ticks(time: str, micros: int = 1) -> Column:
-    """Whole steps of ``micros`` microseconds since the year 1: equal for times in the same second, minute or hour."""
-    return F.expr(f"({time} - timestamp_ntz '0001-01-01') div interval {micros} microseconds")
+def ticks(time: str, step: timedelta = MICROSECOND) -> Column:
+    """Whole steps since the year 1: equal for times in the same second, minute or hour, given such a ``step``."""
+    return F.expr(_ticks_sql(time, step))
 
 
 def minutes_crossed(start: str, end: str) -> Column:
     """The number of minute boundaries between two times: 10:00:50 to 10:01:10 is 1."""
-    return ticks(end, MICROS_PER_MINUTE) - ticks(start, MICROS_PER_MINUTE)
+    return F.expr(f"{_ticks_sql(end, MINUTE)} - {_ticks_sql(start, MINUTE)}")
 
 
 def elapsed_seconds(start: str, end: str) -> Column:
     """The time between two times in seconds, with fractions."""
-    return F.expr(f"(({end} - {start}) div interval 1 microsecond) / {MICROS_PER_SECOND}")
+    return F.expr(f"(({end} - {start}) div interval 1 microsecond) / {SECOND // MICROSECOND}")
 
 
 def day_of(time: str) -> Column:
-    return F.col(time).cast("date")
+    return F.expr(f"date({time})")
 
 
 def month_of(time: str) -> Column:
     """The first day of the month."""
-    return F.trunc(day_of(time), "month")
+    return F.expr(f"trunc(date({time}), 'month')")
 
 
 def hour_of(time: str) -> Column:
-    return F.hour(time).cast("long")
+    return F.expr(f"bigint(hour({time}))")
 
 
 def at_hour(day: str, hour: str) -> Column:
@@ -71,23 +65,28 @@ def hour_start(time: str) -> Column:
 
 def weekday_number(time: str) -> Column:
     """Sunday is 0 and Saturday 6."""
-    return (F.dayofweek(day_of(time)) - 1).cast("long")
+    return F.expr(f"bigint(dayofweek(date({time})) - 1)")
+
+
+def name_of_weekday(number: str) -> Column:
+    """The full English name for a :func:`weekday_number`."""
+    return F.expr(f"array({', '.join(map(repr, WEEKDAYS))})[int(({number} + 6) % 7)]")
 
 
 def weekday_name(time: str) -> Column:
     """The full English name."""
-    return F.lit(list(WEEKDAYS))[F.weekday(day_of(time))]
+    return name_of_weekday(f"dayofweek(date({time})) - 1")
 
 
 def is_weekend(time: str) -> Column:
     """True on Saturday and Sunday; never null."""
-    return F.coalesce(F.weekday(day_of(time)) >= 5, F.lit(False))
+    return F.expr(f"coalesce(weekday(date({time})) >= 5, false)")
 
 
 def iso_week(time: str) -> Column:
-    return F.weekofyear(day_of(time)).cast("long")
+    return F.expr(f"bigint(weekofyear(date({time})))")
 
 
 def iso_year(time: str) -> Column:
     """The year that the ISO week belongs to, which around New Year may not be the calendar year."""
-    return F.extract(F.lit("YEAROFWEEK"), day_of(time)).cast("long")
+    return F.expr(f"bigint(extract(yearofweek from date({time})))")

@@ -1,25 +1,68 @@
-"""Helpers for conditions, under which an unknown outcome counts as false."""
+"""Conditions as SQL text, which ``where`` accepts and which can be declared and combined without a session.
+
+Every function returns its text enclosed in parentheses, so that ``not`` and other operators apply to all of it.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from functools import reduce
-from operator import or_
+from collections.abc import Collection, Mapping
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from meterhouse.settings import Period
+
+Value = str | float | date
+
+
+def literal(value: Value) -> str:
+    """A value as SQL. A date or naive datetime becomes a wall-clock time that no time zone affects."""
+    if isinstance(value, date):
+        return f"(timestamp_ntz '{value.isoformat()}')"
+    if isinstance(value, str):
+        escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+        return f"('{escaped}')"
+    return f"({value})"
+
+
+def all_of(*conditions: str) -> str:
+    return f"(({') and ('.join(conditions)}))"
+
+
+def any_of(*conditions: str) -> str:
+    return f"(({') or ('.join(conditions)}))"
+
+
+def holds(condition: str) -> str:
+    """``condition`` as a flag that is false where the outcome is unknown. Filters do not need this."""
+    return f"(coalesce({condition}, false))"
+
+
+def within(time: str, period: Period) -> str:
+    """``time`` falls on a day of ``period``."""
+    return all_of(f"{time} >= {literal(period.start)}", f"{time} < {literal(period.end)}")
+
+
+def is_outside(column: str, low: Value, high: Value, strictly: bool = False) -> str:
+    """``column`` is not between ``low`` and ``high``. The ends are inside, unless ``strictly``."""
+    below, above = ("<=", ">=") if strictly else ("<", ">")
+    return any_of(f"{column} {below} {literal(low)}", f"{column} {above} {literal(high)}")
+
 
-def holds(condition: Column) -> Column:
-    """``condition`` as a flag that is never null."""
-    return F.coalesce(condition, F.lit(False))
+def is_listed(column: str, values: Collection[Value]) -> str:
+    """``column`` is one of ``values``. Like any comparison, this is unknown for null."""
+    if not values:
+        return f"(if({column} is null, null, false))"
+    return f"({column} in ({', '.join(map(literal, values))}))"
 
 
-def any_holds(conditions: Iterable[Column]) -> Column:
-    """Whether at least one condition is true; never null."""
-    return holds(reduce(or_, conditions))
+def exceeds_share(part: str, whole: str, limit: float) -> str:
+    """The count ``part`` is strictly more than ``limit`` times ``whole``, judged without floating-point error."""
+    return f"(({part}) > ({whole}) * cast({limit} as decimal(12,10)))"
 
 
-def names_that_hold(conditions: Mapping[str, Column]) -> Column:
+def names_that_hold(conditions: Mapping[str, str]) -> Column:
     """The array of the names whose condition is true, in the order given."""
-    return F.array_compact(F.array(*(F.when(condition, name) for name, condition in conditions.items())))
+    names = ", ".join(f"if({condition}, {literal(name)}, null)" for name, condition in conditions.items())
+    return F.expr(f"array_compact(array({names}))")

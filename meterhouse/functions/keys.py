@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 def surrogate_key(columns: Sequence[str]) -> Column:
     """A stable id for a key of numbers and times: the MD5 of its values as text, joined by dashes."""
-    return F.md5(F.concat_ws("-", *(F.expr(f"coalesce(string(`{name}`), 'null')") for name in columns)))
+    texts = ", ".join(f"coalesce(string({name}), 'null')" for name in columns)
+    return F.expr(f"md5(concat_ws('-', {texts}))")
 
 
 def key_hash(columns: Sequence[str], seed: int = 0) -> Column:
     """A 64-bit hash of a key. Different seeds give independent hashes."""
     # Spark's hash functions skip nulls, so that (null, 5) and (5, null) would collide without the markers.
-    return F.xxhash64(F.lit(seed), *columns, *(F.isnull(name) for name in columns))
+    parts = ", ".join([str(seed), *columns, *(f"{name} is null" for name in columns)])
+    return F.expr(f"xxhash64({parts})")

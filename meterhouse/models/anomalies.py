@@ -43,7 +43,9 @@ _QUARTILE_GAP_IN_SIGMAS = 1.349
 
 def learn_norms(records: DataFrame) -> DataFrame:
     """The model: the ``median`` and ``spread`` of each large enough group, under a hash of its ``peers``."""
-    memberships = [F.struct(_peers(at).alias("peers"), F.col(name).alias("value")) for at, (name, _) in enumerate(_PEERS)]
+    memberships = [
+        F.struct(_peers(at).alias("peers"), F.col(name).alias("value")) for at, (name, _) in enumerate(_PEERS)
+    ]
     values = _with_measures(records).select(F.inline(F.array(*memberships))).dropna()
     histogram = with_positions(values.groupBy("peers", "value").count(), ["peers"], "value")
     lower, median, upper = (F.max(F.when(covers(F.expr(f"group_size * {n} div 4")), F.col("value"))) for n in (1, 2, 3))
@@ -52,7 +54,9 @@ def learn_norms(records: DataFrame) -> DataFrame:
     return large_groups.agg(median.alias("median"), spread.alias("spread"))
 
 
-def score_records(records: DataFrame, norms: DataFrame, threshold: float = 6, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def score_records(
+    records: DataFrame, norms: DataFrame, threshold: float = 6, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Score every record. A measure that is missing, or has no peers, is not judged.
 
     ``distance_z``, ``duration_z`` and ``fare_z`` are distances from the peers' median, in spreads. ``anomaly_score``
@@ -80,7 +84,7 @@ def score_records(records: DataFrame, norms: DataFrame, threshold: float = 6, ru
         "anomaly_score",
         is_anomaly.alias("is_anomaly"),
         F.when(is_anomaly, F.coalesce(*faults)).alias("suspected_fault"),
-        (holds(is_possible(rules.fare_floor)) & ~is_suspect(rules.bounds)).alias("passes_fixed_bounds"),
+        F.expr(f"{holds(is_possible(rules.fare_floor))} and not {is_suspect(rules.bounds)} as passes_fixed_bounds"),
     )
 
 
@@ -96,7 +100,8 @@ def _with_measures(records: DataFrame) -> DataFrame:
             "fare": steps(F.col("fare_amount_usd")),
         }
     )
-    return measured.withColumns({f"{name}_band": F.expr(f"{name} div {_STEPS_PER_BAND}") for name in ("distance", "duration")})
+    bands = (f"{name} div {_STEPS_PER_BAND} as {name}_band" for name in ("distance", "duration"))
+    return measured.selectExpr("*", *bands)
 
 
 def _peers(at: int) -> Column:

@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 from meterhouse import tables
 from meterhouse.columns import TRIP_KEY
 from meterhouse.functions.amounts import amount
-from meterhouse.functions.clock import wall_clock
+from meterhouse.functions.conditions import literal
 from meterhouse.models import anomalies, tariff, trip_models, zone_models
 from meterhouse.operators.combining import stack
 from meterhouse.operators.enrichment import join_dropoff_zone, join_pickup_zone
 from meterhouse.operators.populations import distinct_rides, plausible_records
 from meterhouse.operators.staging import rename_trips, stage_zones
-from meterhouse.quality.report import store_and_check
 from meterhouse.settings import CASH_PAYMENT, REPORTING_PERIOD, Period
 from meterhouse.sources.dataset import Dataset
 from meterhouse.sources.scratch import scratch_folder
@@ -48,7 +47,8 @@ def predict_zero_tip(spark: SparkSession, folder: str, cutoff: date = TRAINING_C
     """The chance that each card record from ``cutoff`` on has no tip: an expected rate for the zero-tip check."""
     cards = trip_models.card_records(_labelled(Dataset(spark, folder), plausible_records))
     model = trip_models.train_zero_tip_model(cards.where(_before(cutoff)))
-    scored = _apply_as_stored(model, trip_models.predict_zero_tip, cards.where(~_before(cutoff)), "zero_tip_probability")
+    unseen = cards.where(~_before(cutoff))
+    scored = _apply_as_stored(model, trip_models.predict_zero_tip, unseen, "zero_tip_probability")
     return scored.select(*TRIP_KEY, F.expr("tip_amount_usd = 0 as is_zero_tip"), "zero_tip_probability")
 
 
@@ -74,11 +74,11 @@ def cluster_zones_by_rhythm(spark: SparkSession, folder: str) -> DataFrame:
     return zone_models.cluster_by_rhythm(distinct_rides(Dataset(spark, folder).trips()))
 
 
-def score_trip_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+def score_trip_anomalies(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Every record scored for how far its distance, duration and fare are from those of similar trips."""
     data = Dataset(spark, folder)
     learned = anomalies.learn_norms(_labelled(data, plausible_records))
-    norms = store_and_check(Warehouse.temporary(spark), tables.TRIP_NORMS, learned)
+    norms = Warehouse(spark, location).store(tables.TRIP_NORMS, learned)
     return anomalies.score_records(_labelled(data, rename_trips), norms)
 
 
@@ -88,7 +88,7 @@ def _labelled(data: Dataset, population: Callable[[DataFrame], DataFrame]) -> Da
 
 
 def _before(cutoff: date) -> Column:
-    return F.col("pickup_datetime") < wall_clock(cutoff)
+    return F.expr(f"pickup_datetime < {literal(cutoff)}")
 
 
 def _apply_as_stored(

@@ -48,7 +48,9 @@ def train_duration_model(records: DataFrame) -> PipelineModel | None:
     """Fit the logarithm of ``actual_seconds``, which aims at the typical duration and is little moved by long waits."""
     cells = _with_features(records).groupBy(*_DURATION_CATEGORIES)
     sums = cells.agg(
-        F.avg("log_distance").alias("log_distance"), F.avg(F.log("actual_seconds")).alias("label"), F.count("*").alias("weight")
+        F.expr("avg(log_distance) as log_distance"),
+        F.expr("avg(ln(actual_seconds)) as label"),
+        F.expr("count(*) as weight"),
     )
     return _fit(sums, [*_DURATION_CATEGORIES, "log_distance"], LinearRegression(solver="normal"))
 
@@ -62,7 +64,8 @@ def predict_duration(model: PipelineModel, records: DataFrame) -> DataFrame:
 def train_zero_tip_model(cards: DataFrame) -> PipelineModel | None:
     """Fit a logistic regression for whether a card record has no tip."""
     cells = _with_features(cards).groupBy(*_TIP_CATEGORIES, F.expr("double(tip_amount_usd = 0) as label"))
-    return _fit(cells.agg(F.count("*").alias("weight")), _TIP_CATEGORIES, LogisticRegression(family="binomial", tol=1e-5))
+    counts = cells.agg(F.expr("count(*) as weight"))
+    return _fit(counts, _TIP_CATEGORIES, LogisticRegression(family="binomial", tol=1e-5))
 
 
 def predict_zero_tip(model: PipelineModel, records: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def forecast_demand(rides: DataFrame, history: Period, horizon_days: int = 7) ->
 
     hours = (
         shares.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(24 * horizon_days - 1))))
-        .withColumns({"day": F.date_add(F.lit(history.end), F.expr("int(ahead div 24)")), "hour": F.expr("ahead % 24L")})
+        .selectExpr("*", f"date '{history.end}' + int(ahead div 24) as day", "ahead % 24L as hour")
         .withColumns({"weekday": F.weekday("day"), "is_weekend": is_weekend("day")})
         .join(city, ["is_weekend", "weekday", "hour"], "left")
         .join(own, [zone, "is_weekend", "hour"], "left")
@@ -80,7 +80,7 @@ def cluster_by_rhythm(rides: DataFrame, clusters: int = 4, min_rides: int = 20)
         assigned = model.transform(points).withColumn("centre", centres[F.col("prediction")])
 
     names = assigned.groupBy("centre").agg(F.min(zone).alias("cluster_id"))
-    distance = "sqrt(aggregate(zip_with(profile, centre, (a, b) -> pow(a - b, 2)), 0D, (so_far, term) -> so_far + term))"
+    distance = "sqrt(aggregate(zip_with(profile, centre, (a, b) -> pow(a - b, 2)), 0D, (sum, term) -> sum + term))"
     return assigned.join(names, "centre").selectExpr(zone, "trip_count", "cluster_id", f"{distance} as centre_distance")
 
 

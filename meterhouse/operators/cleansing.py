@@ -2,31 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.functions.clock import within
-from meterhouse.functions.conditions import any_holds, holds, names_that_hold
+from meterhouse.functions.conditions import all_of, any_of, holds, is_outside, literal, names_that_hold, within
 from meterhouse.settings import DEFAULT_RULES, REPORTING_PERIOD, Period, Rules, SuspectBounds
 
+ENDS_AFTER_START = "(pickup_datetime < dropoff_datetime)"
 
-def in_period(period: Period) -> Column:
-    """Whether a record both starts and ends within ``period``."""
-    return within("pickup_datetime", period) & within("dropoff_datetime", period)
 
+def in_period(period: Period) -> str:
+    """Condition: a record both starts and ends within ``period``."""
+    return all_of(within("pickup_datetime", period), within("dropoff_datetime", period))
 
-def ends_after_start() -> Column:
-    return F.col("pickup_datetime") < F.col("dropoff_datetime")
 
+def is_possible(fare_floor: float) -> str:
+    """Condition: a record could describe a trip. Small negative fares are adjustments, hence a floor below zero."""
+    return all_of(ENDS_AFTER_START, "trip_distance_miles >= 0", f"fare_amount_usd >= {literal(fare_floor)}")
 
-def is_possible(fare_floor: float) -> Column:
-    """Whether a record could describe a trip. Small negative fares are adjustments, hence a floor below zero."""
-    return ends_after_start() & (F.col("trip_distance_miles") >= 0) & (F.col("fare_amount_usd") >= fare_floor)
 
-
-def is_suspect(bounds: SuspectBounds) -> Column:
-    """Whether a known distance, fare or passenger count is out of bounds; never null."""
-    return any_holds(~F.col(name).between(low, high) for name, (low, high) in bounds.ranges.items())
+def is_suspect(bounds: SuspectBounds) -> str:
+    """Condition, never null: a known distance, fare or passenger count is out of bounds."""
+    return holds(any_of(*(is_outside(name, low, high) for name, (low, high) in bounds.ranges.items())))
 
 
 def filter_time_window(trips: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
@@ -40,7 +37,8 @@ def filter_valid_trips(trips: DataFrame, fare_floor: float = DEFAULT_RULES.fare_
 
 
 def flag_suspect_rows(trips: DataFrame, bounds: SuspectBounds = DEFAULT_RULES.bounds) -> DataFrame:
-    return trips.withColumn("is_suspect_row", is_suspect(bounds))
+    """Add ``is_suspect_row``. Suspects are not dropped yet, since one may be the latest word on its trip."""
+    return trips.withColumn("is_suspect_row", F.expr(is_suspect(bounds)))
 
 
 def cleanse_trips(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -52,10 +50,10 @@ def cleanse_trips(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def rejected_trips(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Exactly the records that :func:`cleanse_trips` drops, with every broken rule listed in ``reasons``."""
     broken = {
-        "missing_time": F.isnull("pickup_datetime") | F.isnull("dropoff_datetime"),
-        "outside_period": ~in_period(rules.period),
-        "time_order": ~ends_after_start(),
-        "bad_distance": ~holds(F.col("trip_distance_miles") >= 0),
-        "bad_fare": ~holds(F.col("fare_amount_usd") >= rules.fare_floor),
+        "missing_time": "pickup_datetime is null or dropoff_datetime is null",
+        "outside_period": f"not {in_period(rules.period)}",
+        "time_order": f"not {ENDS_AFTER_START}",
+        "bad_distance": "trip_distance_miles is null or trip_distance_miles < 0",
+        "bad_fare": f"fare_amount_usd is null or fare_amount_usd < {literal(rules.fare_floor)}",
     }
-    return staged.where(any_holds(broken.values())).withColumn("reasons", F.array_join(names_that_hold(broken), ","))
+    return staged.where(any_of(*broken.values())).withColumn("reasons", F.array_join(names_that_hold(broken), ","))

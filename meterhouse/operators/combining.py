@@ -2,39 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.sources.files import Files
+from meterhouse.functions.conditions import literal
+from meterhouse.sources.files import input_files
 
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
+BROADCAST_LIMIT_ROWS = 1_000_000
 
 
-def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark ``table`` for broadcast if the files that it is read from total at most ``limit_bytes``.
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark ``table`` for broadcast if the files that it is read from total at most ``BROADCAST_LIMIT_BYTES``.
 
     ``table`` must have no more rows than its files. If they are larger, or there are none, it is returned unmarked:
     the join then shuffles, and adaptive execution splits the partitions of hot keys.
     """
-    uris = table.inputFiles()
-    sizes = (Files(table.sparkSession, uri).facts(uri).size for uri in uris)
-    is_small = bool(uris) and all(so_far <= limit_bytes for so_far in accumulate(sizes))
-    return F.broadcast(table) if is_small else table
+    size = 0
+    for file in input_files(table):
+        size += file.size
+        if size > BROADCAST_LIMIT_BYTES:
+            return table
+    return F.broadcast(table) if size else table
 
 
-def look_up(rows: DataFrame, lookup: DataFrame, *key: str) -> DataFrame:
-    """Insert the other columns of ``lookup`` after the key in ``rows``. They are null for a null or unknown key."""
+def broadcast_if_few(keys: DataFrame, at_most: int) -> DataFrame:
+    """Like :func:`broadcast_if_small`, for a narrow computed table that is known to have ``at_most`` rows."""
+    return F.broadcast(keys) if at_most <= BROADCAST_LIMIT_ROWS else keys
+
+
+def look_up(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Insert the other columns of ``lookup`` after ``key`` in ``rows``. They are null for a null or unknown key."""
     columns = rows.columns
-    after_key = columns.index(key[-1]) + 1
-    columns[after_key:after_key] = [name for name in lookup.columns if name not in key]
-    return rows.join(broadcast_if_small(lookup), list(key), "left").selectExpr(*(f"`{name}`" for name in columns))
+    after_key = columns.index(key) + 1
+    columns[after_key:after_key] = [name for name in lookup.columns if name != key]
+    return rows.join(broadcast_if_small(lookup), key, "left").selectExpr(*(f"`{name}`" for name in columns))
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all ``parts``, which have the same columns in any order."""
+    return reduce(DataFrame.unionByName, parts)
 
 
 def stack(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of all ``parts``, each with the name of its part in a leading column ``label``."""
-    labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
-    return reduce(DataFrame.unionByName, labelled)
+    return union_all(rows.selectExpr(f"{literal(name)} as {label}", "*") for name, rows in parts.items())

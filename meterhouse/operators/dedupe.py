@@ -4,39 +4,51 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.columns import STAGED_COLUMNS, TRIP_KEY, TRIP_SORT_KEY
 from meterhouse.functions.amounts import total
-from meterhouse.functions.keys import surrogate_key
+from meterhouse.functions.keys import key_hash, surrogate_key
 from meterhouse.operators.cleansing import is_suspect
+from meterhouse.operators.combining import broadcast_if_small
 from meterhouse.settings import SuspectBounds
+from meterhouse.sources.scratch import materialize
 
 # The latest file wins, even with a suspect record. Within a file a clean record wins, then the greatest total.
-_PREFERENCE = {"source_filename": F.desc_nulls_last, "is_suspect_row": F.asc, "total_amount_usd": F.desc_nulls_last}
+_PREFERENCE = {"source_filename": "desc", "is_suspect_row": "asc", "total_amount_usd": "desc"}
 
 # The remaining columns settle ties, so that the winner never depends on input order or on a retried task.
-_PREFERENCE |= {name: F.asc_nulls_last for name in STAGED_COLUMNS if name not in (*TRIP_KEY, *_PREFERENCE)}
+_PREFERENCE |= {name: "asc" for name in STAGED_COLUMNS if name not in (*TRIP_KEY, *_PREFERENCE)}
 
 
-def preferred_records(cleansed: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
-    """Keep the preferred record of each trip key.
-
-    A caller that needs only some ``columns`` besides the key, the file and the suspect flag should name them. Ties
-    after the last of them cannot change its result, so the later columns are neither read nor shuffled.
+def preferred_records(cleansed: DataFrame) -> DataFrame:
+    """Keep the preferred record of each trip key, of whole cleansed records or of :func:`narrowed` ones.
 
     Spark keeps each task's best record per key before the shuffle, so a heavily repeated key sends one row per task.
     """
-    deciding = list(_PREFERENCE)
-    kept = cleansed.columns
-    if columns is not None:
-        wanted = {*TRIP_KEY, "source_filename", "is_suspect_row", *columns}
-        kept = [name for name in kept if name in wanted]
-        while deciding[-1] not in wanted:
-            deciding.pop()
-    by_preference = Window.partitionBy(*TRIP_SORT_KEY).orderBy(*(_PREFERENCE[name](name) for name in deciding))
-    return cleansed.withColumn("place", F.row_number().over(by_preference)).where("place = 1").select(*kept)
+    deciding = _deciding(cleansed.columns)
+    order = ", ".join(f"{name} {_PREFERENCE[name]} nulls last" for name in deciding)
+    place = F.expr(f"row_number() over (partition by {', '.join(TRIP_SORT_KEY)} order by {order})")
+    return cleansed.withColumn("place", place).where("place = 1").drop("place")
+
+
+def narrowed(cleansed: DataFrame, needed: Collection[str]) -> DataFrame:
+    """Drop the columns that cannot affect the ``needed`` ones of a preferred record, to keep them out of the shuffle.
+
+    Those are the ones that only settle ties among records that agree in all needed columns. The key, the file and
+    the suspect flag always stay.
+    """
+    return cleansed.drop(*(name for name in _PREFERENCE if name not in _deciding(needed)))
+
+
+def rivals_of(few: DataFrame, records: DataFrame) -> DataFrame:
+    """The ``records`` that share a trip key with one of ``few``, found without shuffling them if those are few enough.
+
+    Keys are compared by hash. A chance match lets all records of an unrelated trip through, which changes no winner.
+    """
+    hashes = materialize(few.select(key_hash(TRIP_KEY).alias("rival_hash")).distinct())
+    return records.join(broadcast_if_small(hashes), key_hash(TRIP_KEY) == F.col("rival_hash"), "left_semi")
 
 
 def with_surrogate_key(rows: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
@@ -54,7 +66,7 @@ def drop_suspects(deduped: DataFrame) -> DataFrame:
 
     This has to follow deduplication: a suspect correction withdraws the clean record that it replaces.
     """
-    return deduped.where(~F.col("is_suspect_row")).drop("is_suspect_row")
+    return deduped.where("not is_suspect_row").drop("is_suspect_row")
 
 
 def compare_bounds(cleansed: DataFrame, settings: Mapping[str, SuspectBounds]) -> DataFrame:
@@ -62,20 +74,26 @@ def compare_bounds(cleansed: DataFrame, settings: Mapping[str, SuspectBounds]) -
 
     Bounds change which record of a trip wins, so each setting picks its own winner, all in the same shuffle.
     """
-    slots = {name: f"winner_{number}" for number, name in enumerate(settings)}
-    winners = cleansed.groupBy(*TRIP_SORT_KEY).agg(
-        *(
-            F.max(F.struct("source_filename", (~is_suspect(bounds)).alias("clean"), "total_amount_usd")).alias(slot)
-            for slot, bounds in zip(slots.values(), settings.values())
-        )
-    )
-    outcomes = [
-        F.struct(
-            F.lit(name).alias("setting_name"),
-            F.count_if(F.col(f"{slot}.clean")).alias("trip_count"),
-            F.count_if(~F.col(f"{slot}.clean")).alias("suspect_count"),
-            total(f"if({slot}.clean, {slot}.total_amount_usd, null)").alias("total_revenue_usd"),
+    winners, outcomes = [], []
+    for number, (name, bounds) in enumerate(settings.items()):
+        winner = f"winner_{number}"
+        record = f"struct(source_filename, not {is_suspect(bounds)} as is_clean, total_amount_usd)"
+        winners.append(F.expr(f"max({record}) as {winner}"))
+        outcomes.append(
+            F.struct(
+                F.lit(name).alias("setting_name"),
+                F.expr(f"count_if({winner}.is_clean) as trip_count"),
+                F.expr(f"count_if(not {winner}.is_clean) as suspect_count"),
+                total(f"if({winner}.is_clean, {winner}.total_amount_usd, null)").alias("total_revenue_usd"),
+            )
         )
-        for name, slot in slots.items()
-    ]
-    return winners.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    per_trip = cleansed.groupBy(*TRIP_SORT_KEY).agg(*winners)
+    return per_trip.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+
+
+def _deciding(columns: Collection[str]) -> list[str]:
+    """The columns of the preference, in order, up to the last of ``columns`` among them."""
+    deciding = list(_PREFERENCE)
+    while deciding[-1] not in ("is_suspect_row", *columns):
+        deciding.pop()
+    return deciding

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from meterhouse import tables
 from meterhouse.operators import enrichment, marts
 from meterhouse.operators.populations import trusted_trips
 from meterhouse.operators.staging import stage_payment_types, stage_zones
@@ -39,12 +38,7 @@ def all_marts(data: Dataset, rules: Rules = DEFAULT_RULES) -> dict[str, DataFram
     """All four by table name, from a single deduplication."""
     unused = ("vendor_id", "dropoff_datetime", "dropoff_location_id", "source_filename")
     trips = materialize(_measured_trips(data, rules).drop(*unused))
-    return {
-        tables.TRIPS_BY_TIME: marts.trips_by_time(trips),
-        tables.REVENUE_BY_PICKUP_ZONE: marts.revenue_by_pickup_zone(trips, stage_zones(data.zones())),
-        tables.PAYMENT_TYPE_BEHAVIOR: marts.payment_type_behavior(trips, stage_payment_types(data.payment_types())),
-        tables.TIP_RATE_BY_TIME: marts.tip_rate_by_time(trips),
-    }
+    return marts.dashboard_marts(trips, stage_zones(data.zones()), stage_payment_types(data.payment_types()))
 
 
 def _measured_trips(data: Dataset, rules: Rules) -> DataFrame:

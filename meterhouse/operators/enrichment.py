@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.columns import TIMES
-from meterhouse.functions.amounts import hundredths
+from meterhouse.functions.amounts import hundredths_sql
 from meterhouse.functions.clock import minutes_crossed
-from meterhouse.functions.conditions import any_holds, holds
-from meterhouse.operators.dedupe import drop_suspects
+from meterhouse.functions.conditions import holds, is_listed, literal
 from meterhouse.operators.combining import look_up
+from meterhouse.operators.dedupe import drop_suspects
 from meterhouse.settings import AIRPORT_SERVICE_ZONE, UNOBSERVED_TIP_PAYMENTS
 
 
@@ -20,18 +20,22 @@ def zones_as(zones: DataFrame, role: str) -> DataFrame:
 
 
 def join_pickup_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add the labels of the pickup zone. Like all labels, they are null for a null or unknown code."""
     return look_up(trips, zones_as(zones, "pickup"), "pickup_location_id")
 
 
 def join_dropoff_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add the labels of the dropoff zone."""
     return look_up(trips, zones_as(zones, "dropoff"), "dropoff_location_id")
 
 
 def join_payment_label(trips: DataFrame, payment_types: DataFrame) -> DataFrame:
+    """Add ``payment_type_label``."""
     return look_up(trips, payment_types, "payment_type")
 
 
 def join_rate_label(trips: DataFrame, rate_codes: DataFrame) -> DataFrame:
+    """Add ``rate_code_label``. A null code is not taken for the code that means "not recorded"."""
     return look_up(trips, rate_codes, "rate_code_id")
 
 
@@ -43,28 +47,25 @@ def with_trip_duration(trips: DataFrame) -> DataFrame:
 def with_average_speed(trips: DataFrame) -> DataFrame:
     """Add ``average_speed_mph`` to trips with a duration, to hundredths; null for trips within one minute."""
     speed = "if(trip_duration_minutes > 0, double(trip_distance_miles) / (trip_duration_minutes / 60), null)"
-    return trips.withColumn("average_speed_mph", F.expr(speed)).withColumn(
-        "average_speed_mph", hundredths("average_speed_mph") / 100
-    )
+    return _with_rounded(trips, "average_speed_mph", speed)
 
 
 def with_tip_pct(trips: DataFrame) -> DataFrame:
     """Add ``tip_pct_of_fare``, to hundredths and uncapped; null unless the fare is positive."""
     percent = "if(fare_amount_usd > 0, double(tip_amount_usd) / double(fare_amount_usd) * 100, null)"
-    return trips.withColumn("tip_pct_of_fare", F.expr(percent)).withColumn(
-        "tip_pct_of_fare", hundredths("tip_pct_of_fare") / 100
-    )
+    return _with_rounded(trips, "tip_pct_of_fare", percent)
 
 
 def with_airport_flag(trips: DataFrame) -> DataFrame:
     """Add ``is_airport_trip`` to trips with zone labels: either end is in the airport service zone."""
-    ends = ("pickup_service_zone", "dropoff_service_zone")
-    return trips.withColumn("is_airport_trip", any_holds(F.col(end) == AIRPORT_SERVICE_ZONE for end in ends))
+    at_either_end = f"{literal(AIRPORT_SERVICE_ZONE)} in (pickup_service_zone, dropoff_service_zone)"
+    return trips.withColumn("is_airport_trip", F.expr(holds(at_either_end)))
 
 
 def with_tip_observability(trips: DataFrame) -> DataFrame:
     """Add ``is_cash_tip_unobservable``. Null and unlisted payment types count as observed."""
-    return trips.withColumn("is_cash_tip_unobservable", holds(F.col("payment_type").isin(*UNOBSERVED_TIP_PAYMENTS)))
+    is_unobserved = holds(is_listed("payment_type", UNOBSERVED_TIP_PAYMENTS))
+    return trips.withColumn("is_cash_tip_unobservable", F.expr(is_unobserved))
 
 
 def enrich_trips(deduped: DataFrame, zones: DataFrame, payment_types: DataFrame, rate_codes: DataFrame) -> DataFrame:
@@ -85,3 +86,7 @@ def enrich_trips(deduped: DataFrame, zones: DataFrame, payment_types: DataFrame,
 def trip_fact(enriched: DataFrame) -> DataFrame:
     """The trips that reports can trust, without the columns that only served cleansing."""
     return drop_suspects(enriched).drop("source_filename")
+
+
+def _with_rounded(trips: DataFrame, name: str, ratio: str) -> DataFrame:
+    return trips.withColumn(name, F.expr(ratio)).withColumn(name, F.expr(f"{hundredths_sql(name)} / 100"))

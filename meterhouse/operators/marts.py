@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse import tables
 from meterhouse.functions import clock
 from meterhouse.functions.amounts import exact_mean, total
 from meterhouse.operators.enrichment import join_payment_label, join_pickup_zone
@@ -73,7 +74,7 @@ def payment_type_behavior(fact: DataFrame, payment_types: DataFrame) -> DataFram
 
 def filter_observed_tips(fact: DataFrame) -> DataFrame:
     """Keep trips whose tips reach the meter. Zero tips stay: without them the rate would describe only tippers."""
-    return fact.where(~F.col("is_cash_tip_unobservable"))
+    return fact.where("not is_cash_tip_unobservable")
 
 
 def card_only_slice() -> list[Column]:
@@ -101,5 +102,14 @@ def tip_rate_by_time(fact: DataFrame) -> DataFrame:
             *card_only_slice(),
         )
     )
-    days_since_monday = ((F.col("day_of_week_num") + 6) % 7).cast("int")
-    return slots.select(F.lit(list(clock.WEEKDAYS))[days_since_monday].alias("day_of_week"), "*")
+    return slots.select(clock.name_of_weekday("day_of_week_num").alias("day_of_week"), "*")
+
+
+def dashboard_marts(fact: DataFrame, zones: DataFrame, payment_types: DataFrame) -> dict[str, DataFrame]:
+    """All four, by table name."""
+    return {
+        tables.TRIPS_BY_TIME: trips_by_time(fact),
+        tables.REVENUE_BY_PICKUP_ZONE: revenue_by_pickup_zone(fact, zones),
+        tables.PAYMENT_TYPE_BEHAVIOR: payment_type_behavior(fact, payment_types),
+        tables.TIP_RATE_BY_TIME: tip_rate_by_time(fact),
+    }

@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from meterhouse.columns import TRIP_KEY
-from meterhouse.operators.cleansing import cleanse_trips, ends_after_start, filter_time_window
-from meterhouse.operators.dedupe import drop_suspects, preferred_records
+from meterhouse.columns import STAGED_COLUMNS, TRIP_KEY
+from meterhouse.operators.cleansing import ENDS_AFTER_START, cleanse_trips, filter_time_window
+from meterhouse.operators.dedupe import drop_suspects, narrowed, preferred_records
 from meterhouse.operators.staging import rename_trips, stage_trips
 from meterhouse.settings import DEFAULT_RULES, REPORTING_PERIOD, Period, Rules
 
@@ -19,14 +18,14 @@ def cleansed_records(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return cleanse_trips(stage_trips(raw), rules)
 
 
-def trusted_trips(raw: DataFrame, columns: Collection[str] | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def trusted_trips(raw: DataFrame, columns: Collection[str] = STAGED_COLUMNS, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The rows of the trip fact, without labels or measures. Naming the needed ``columns`` narrows the shuffle."""
-    return drop_suspects(preferred_records(cleansed_records(raw, rules), columns))
+    return drop_suspects(preferred_records(narrowed(cleansed_records(raw, rules), columns)))
 
 
 def timed_records(raw: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Unrounded records whose times make sense, whatever their amounts. Repeats stay."""
-    return filter_time_window(rename_trips(raw), period).where(ends_after_start())
+    return filter_time_window(rename_trips(raw), period).where(ENDS_AFTER_START)
 
 
 def distinct_rides(raw: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
@@ -36,7 +35,7 @@ def distinct_rides(raw: DataFrame, period: Period = REPORTING_PERIOD) -> DataFra
 
 def plausible_records(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """:func:`timed_records` with a distance and a fare that are positive and within bounds. Repeats stay."""
-    distance, fare = F.col("trip_distance_miles"), F.col("fare_amount_usd")
     return timed_records(raw, rules.period).where(
-        (distance > 0) & (distance <= rules.bounds.max_distance) & (fare > 0) & (fare <= rules.bounds.max_fare)
+        f"trip_distance_miles > 0 and trip_distance_miles <= {rules.bounds.max_distance}"
+        f" and fare_amount_usd > 0 and fare_amount_usd <= {rules.bounds.max_fare}"
     )

@@ -1,6 +1,7 @@
 """Single tables of the warehouse, each built from a folder of input tables.
 
-A table is stored in a temporary warehouse, checked, and returned as read back. To keep it, run the build instead.
+A table is stored, checked, and returned as read back; findings are logged and stored, and remove nothing. It fully
+replaces its namesake in the warehouse at ``location``, or goes to a temporary warehouse if none is given.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterhouse import tables
 from meterhouse.operators import dedupe, dimensions, direct_marts, enrichment, staging
 from meterhouse.operators.populations import cleansed_records
-from meterhouse.quality.report import store_and_check
+from meterhouse.quality.report import quality_report
 from meterhouse.quality.suites import warehouse_checks
 from meterhouse.settings import DEFAULT_RULES, Rules, SuspectBounds
 from meterhouse.sources.dataset import Dataset
@@ -30,58 +31,71 @@ def stage_trips(spark: SparkSession, folder: str) -> DataFrame:
     return offer_view(tables.STAGED_TRIPS, staging.stage_trips(Dataset(spark, folder).trips()))
 
 
-def cleanse_trips(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def cleanse_trips(
+    spark: SparkSession, folder: str, location: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Records without the impossible and out-of-period ones. Doubtful ones are flagged and repeats stay."""
-    cleansed = cleansed_records(Dataset(spark, folder).trips(), rules)
-    return store_and_check(Warehouse.temporary(spark), tables.CLEANSED, cleansed)
+    return Warehouse(spark, location).store(tables.CLEANSED, cleansed_records(Dataset(spark, folder).trips(), rules))
 
 
-def dedupe_trips(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def dedupe_trips(
+    spark: SparkSession, folder: str, location: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """One record per trip, the latest file winning, each with a stable id."""
     data = Dataset(spark, folder)
-    return _store(data, tables.DEDUPED, dedupe.dedupe_trips(cleansed_records(data.trips(), rules)))
+    return _store_checked(data, location, tables.DEDUPED, dedupe.dedupe_trips(cleansed_records(data.trips(), rules)))
 
 
-def enrich_trips(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def enrich_trips(
+    spark: SparkSession, folder: str, location: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Deduplicated trips, suspects included, with labels, duration, speed, tip percent and two flags."""
     data = Dataset(spark, folder)
-    return _store(data, tables.ENRICHED, _enriched(data, rules))
+    return _store_checked(data, location, tables.ENRICHED, _enriched(data, rules))
 
 
-def trip_fact(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def trip_fact(spark: SparkSession, folder: str, location: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The trusted fact: one labelled row per trip, without suspects."""
     data = Dataset(spark, folder)
-    return _store(data, tables.TRIP_FACT, enrichment.trip_fact(_enriched(data, rules)))
+    return _store_checked(data, location, tables.TRIP_FACT, enrichment.trip_fact(_enriched(data, rules)))
 
 
-def dim_zone(spark: SparkSession, folder: str) -> DataFrame:
+def dim_zone(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The zone dimension, with a stable surrogate key."""
     data = Dataset(spark, folder)
-    return _store(data, tables.DIM_ZONE, dimensions.dim_zone(staging.stage_zones(data.zones())))
+    return _store_checked(data, location, tables.DIM_ZONE, dimensions.dim_zone(staging.stage_zones(data.zones())))
 
 
-def trips_by_time(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def trips_by_time(
+    spark: SparkSession, folder: str, location: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The hourly mart of trip volume, revenue, distance and duration."""
-    data = Dataset(spark, folder)
-    return _store(data, tables.TRIPS_BY_TIME, direct_marts.hourly_mart(data, rules))
+    mart = direct_marts.hourly_mart(Dataset(spark, folder), rules)
+    return Warehouse(spark, location).store(tables.TRIPS_BY_TIME, mart)
 
 
-def revenue_by_pickup_zone(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def revenue_by_pickup_zone(
+    spark: SparkSession, folder: str, location: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The mart of revenue, fares and tips per pickup zone."""
     data = Dataset(spark, folder)
-    return _store(data, tables.REVENUE_BY_PICKUP_ZONE, direct_marts.zone_mart(data, rules))
+    return _store_checked(data, location, tables.REVENUE_BY_PICKUP_ZONE, direct_marts.zone_mart(data, rules))
 
 
-def payment_type_behavior(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def payment_type_behavior(
+    spark: SparkSession, folder: str, location: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The mart that compares fares, tips, distance, duration and airport use across payment types."""
     data = Dataset(spark, folder)
-    return _store(data, tables.PAYMENT_TYPE_BEHAVIOR, direct_marts.payment_mart(data, rules))
+    return _store_checked(data, location, tables.PAYMENT_TYPE_BEHAVIOR, direct_marts.payment_mart(data, rules))
 
 
-def tip_rate_by_time(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def tip_rate_by_time(
+    spark: SparkSession, folder: str, location: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The weekday-by-hour tip mart over trips whose tips are recorded, with a card-only slice."""
-    data = Dataset(spark, folder)
-    return _store(data, tables.TIP_RATE_BY_TIME, direct_marts.tip_mart(data, rules))
+    mart = direct_marts.tip_mart(Dataset(spark, folder), rules)
+    return Warehouse(spark, location).store(tables.TIP_RATE_BY_TIME, mart)
 
 
 def rebuild_with_bounds(
@@ -100,10 +114,15 @@ def _enriched(data: Dataset, rules: Rules) -> DataFrame:
     )
 
 
-def _store(data: Dataset, name: str, rows: DataFrame) -> DataFrame:
-    parents = {}
-    if name in (tables.TRIP_FACT, tables.REVENUE_BY_PICKUP_ZONE):
-        parents[tables.DIM_ZONE] = dimensions.dim_zone(staging.stage_zones(data.zones()))
-    if name == tables.PAYMENT_TYPE_BEHAVIOR:
-        parents[tables.STAGED_PAYMENT_TYPES] = staging.stage_payment_types(data.payment_types())
-    return store_and_check(Warehouse.temporary(data.spark), name, rows, warehouse_checks(name), parents)
+def _store_checked(data: Dataset, location: str | None, name: str, rows: DataFrame) -> DataFrame:
+    """Commit a table together with the findings of the checks that are declared on it."""
+    warehouse = Warehouse(data.spark, location)
+    warehouse.replace(name, rows)
+    parents = {
+        tables.DIM_ZONE: dimensions.dim_zone(staging.stage_zones(data.zones())),
+        tables.STAGED_PAYMENT_TYPES: staging.stage_payment_types(data.payment_types()),
+    }
+    stored = warehouse.read(name)
+    quality_report(warehouse, parents | {name: stored}, warehouse_checks(name))
+    warehouse.commit()
+    return stored

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, FractionalType, LongType, StructField
+from pyspark.sql.types import DoubleType, FractionalType, LongType
 
-from meterhouse.columns import STAGED_COLUMNS, STAGED_NAME
-from meterhouse.functions.amounts import amount
+from meterhouse.columns import STAGED_NAME
+from meterhouse.functions.amounts import amount_sql
 from meterhouse.sources.schemas import TRIP_RECORDS
 
-_AMOUNTS = [STAGED_NAME[field.name] for field in TRIP_RECORDS if field.dataType == DoubleType()]
+_AMOUNTS = {field.name for field in TRIP_RECORDS if field.dataType == DoubleType()}
 
 
 def conform_trips(raw: DataFrame) -> DataFrame:
@@ -18,35 +18,49 @@ def conform_trips(raw: DataFrame) -> DataFrame:
     Columns are matched by name in any letter case. Missing ones become null and unknown ones are dropped. Whole
     numbers that were stored as doubles go to the nearest integer, halves to even, and NaN gives null.
     """
-    found = {field.name.lower(): field for field in raw.schema}
-
-    def conformed(wanted: StructField) -> str:
-        source = found.get(wanted.name)
-        value = f"`{source.name}`" if source else "null"
-        if source and wanted.dataType == LongType() and isinstance(source.dataType, FractionalType):
-            value = f"nanvl(rint({value}), null)"
-        return f"cast({value} as {wanted.dataType.simpleString()}) as {wanted.name}"
-
-    return raw.selectExpr(*map(conformed, TRIP_RECORDS))
+    return raw.selectExpr(*(f"{value} as {name}" for name, value in _conformed(raw).items()))
 
 
 def rename_trips(raw: DataFrame) -> DataFrame:
-    """Raw records under their staged names, with money and distance still the doubles that were sent."""
-    return conform_trips(raw).toDF(*STAGED_COLUMNS)
+    """Conformed records under their staged names, with money and distance still the doubles that were sent."""
+    return raw.selectExpr(*(f"{value} as {STAGED_NAME[name]}" for name, value in _conformed(raw).items()))
 
 
 def stage_trips(raw: DataFrame) -> DataFrame:
-    """Raw records under their staged names, with money and distance rounded to decimal hundredths."""
-    return rename_trips(raw).withColumns({name: amount(name) for name in _AMOUNTS})
+    """Conformed records under their staged names, with money and distance rounded to decimal hundredths."""
+    staged = {name: amount_sql(value) if name in _AMOUNTS else value for name, value in _conformed(raw).items()}
+    return raw.selectExpr(*(f"{value} as {STAGED_NAME[name]}" for name, value in staged.items()))
 
 
 def stage_zones(raw: DataFrame) -> DataFrame:
+    """The zone lookup, keyed by ``location_id``."""
     return raw.selectExpr("bigint(locationid) as location_id", "borough", "zone_name", "service_zone")
 
 
 def stage_payment_types(raw: DataFrame) -> DataFrame:
+    """The payment labels, keyed by ``payment_type`` as the trips are."""
     return raw.selectExpr("bigint(payment_type_code) as payment_type", "payment_type_label")
 
 
 def stage_rate_codes(raw: DataFrame) -> DataFrame:
+    """The rate labels, keyed by ``rate_code_id``."""
     return raw.selectExpr("bigint(rate_code_id) as rate_code_id", "rate_code_label")
+
+
+def _conformed(raw: DataFrame) -> dict[str, str]:
+    """For each column of the current layout, the SQL that derives it from ``raw``."""
+    found = {field.name.lower(): field for field in raw.schema}
+    values = {}
+    for wanted in TRIP_RECORDS:
+        source = found.get(wanted.name)
+        value = f"`{source.name}`" if source else "null"
+        if source and wanted.dataType == LongType() and isinstance(source.dataType, FractionalType):
+            value = _whole_number(value)
+        values[wanted.name] = f"cast({value} as {wanted.dataType.simpleString()})"
+    return values
+
+
+def _whole_number(column: str) -> str:
+    # The overflow is spelled out because a session outside ANSI mode would cut the number down silently.
+    rounded, too_large = f"nanvl(rint({column}), null)", f"raise_error('{column} overflows a bigint')"
+    return f"if(abs({rounded}) >= {2**63}D, {too_large}, {rounded})"

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse import tables
@@ -20,20 +21,23 @@ from meterhouse.operators import dimensions, enrichment, marts, staging
 from meterhouse.operators.cleansing import cleanse_trips
 from meterhouse.operators.combining import stack
 from meterhouse.operators.dedupe import dedupe_trips
-from meterhouse.quality.report import QualityReport, Relations, quality_report
+from meterhouse.quality.findings import Check, Relations
+from meterhouse.quality.report import QualityReport, quality_report
 from meterhouse.quality.suites import source_checks, warehouse_checks
 from meterhouse.session import side_by_side
 from meterhouse.settings import DEFAULT_RULES, Rules
 from meterhouse.sources.dataset import Dataset
-from meterhouse.sources.files import Files
-from meterhouse.sources.warehouse import BY_PICKUP_MONTH, Partitioning, Warehouse, offer_view
+from meterhouse.sources.files import input_files
+from meterhouse.sources.warehouse import BY_PICKUP_MONTH, DRAFT, Warehouse, offer_view
 
 log = logging.getLogger(__name__)
 
-DRAFT = "draft"
 STAGING_VIEWS = (tables.STAGED_TRIPS, tables.STAGED_ZONES, tables.STAGED_PAYMENT_TYPES, tables.STAGED_RATE_CODES)
 TRIP_TABLES = (tables.CLEANSED, tables.DEDUPED, tables.ENRICHED, tables.TRIP_FACT)
 
+# The copies of the trips that can be recomputed from the table before them without a shuffle.
+LEAN_VIEWS = (tables.CLEANSED, tables.ENRICHED)
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -60,8 +64,9 @@ class Inputs:
 
 @dataclass(frozen=True)
 class Build:
-    """What a build made. There is no ``report`` if it was told to stop early."""
+    """What a build made, and where. There is no ``report`` if it was told to stop early."""
 
+    location: str
     relations: Relations
     report: QualityReport | None = None
 
@@ -76,114 +81,103 @@ class Build:
         return stack("relation_name", {label: _size_of(self.relations[name]) for label, name in shown.items()})
 
 
-def stages(spark: SparkSession, rules: Rules) -> list[Callable[[Relations], Relations]]:
-    """The build in order. Each stage derives relations, independent of each other, from those made before it."""
-
-    def load(made: Relations) -> Relations:
-        staged_trips = staging.stage_trips(made[tables.RAW_TRIPS])
-        staged_zones = staging.stage_zones(made[tables.RAW_ZONES])
-        return {
-            tables.STAGED_TRIPS: staged_trips,
-            tables.STAGED_ZONES: staged_zones,
-            tables.CLEANSED: cleanse_trips(staged_trips, rules),
-            tables.PAYMENT_TYPES: made[tables.RAW_PAYMENT_TYPES],
-            tables.RATE_CODES: made[tables.RAW_RATE_CODES],
-            tables.DIM_ZONE: dimensions.dim_zone(staged_zones),
-            tables.DIM_DATE: dimensions.dim_date(spark, rules.period),
-        }
-
-    return [load, *DERIVED_STAGES]
-
-
-def _dedupe(made: Relations) -> Relations:
-    return {tables.DEDUPED: dedupe_trips(made[tables.CLEANSED])}
-
-
-def _enrich(made: Relations) -> Relations:
-    payment_types = staging.stage_payment_types(made[tables.PAYMENT_TYPES])
-    rate_codes = staging.stage_rate_codes(made[tables.RATE_CODES])
-    enriched = enrichment.enrich_trips(made[tables.DEDUPED], made[tables.STAGED_ZONES], payment_types, rate_codes)
-    return {tables.STAGED_PAYMENT_TYPES: payment_types, tables.STAGED_RATE_CODES: rate_codes, tables.ENRICHED: enriched}
-
-
-def _select_fact(made: Relations) -> Relations:
-    return {tables.TRIP_FACT: enrichment.trip_fact(made[tables.ENRICHED])}
-
-
-def _aggregate(made: Relations) -> Relations:
-    fact = made[tables.TRIP_FACT]
-    return {
-        tables.TRIPS_BY_TIME: marts.trips_by_time(fact),
-        tables.REVENUE_BY_PICKUP_ZONE: marts.revenue_by_pickup_zone(fact, made[tables.STAGED_ZONES]),
-        tables.PAYMENT_TYPE_BEHAVIOR: marts.payment_type_behavior(fact, made[tables.STAGED_PAYMENT_TYPES]),
-        tables.TIP_RATE_BY_TIME: marts.tip_rate_by_time(fact),
-    }
-
-
-DERIVED_STAGES = (_dedupe, _enrich, _select_fact, _aggregate)
-
-
 def build_warehouse(
     inputs: Inputs,
-    location: str,
+    location: str | None,
     rules: Rules = DEFAULT_RULES,
     *,
-    partitioning: Partitioning = BY_PICKUP_MONTH,
-    views: Collection[str] = (),
+    checks: Sequence[Check] | None = None,
+    lean: bool = False,
     resume: bool = False,
     stop_after: str | None = None,
 ) -> Build:
     """Build every table at ``location``, check them, and replace the published ones if no error check fails.
 
-    :param partitioning: layout of the four trip tables. Days cost the build a shuffle per table, and make later
-        updates rewrite less.
-    :param views: tables to compute on demand instead of storing, to save copies of the trips.
+    :param checks: the suite to run, by default all source and warehouse checks.
+    :param lean: offer the cleansed and enriched trips as views instead of storing them, which halves the writing.
     :param resume: keep the finished stages of an earlier run, if it had the same input files and settings.
     :param stop_after: end, without publishing, after the stage that makes this table.
     """
     spark = inputs.trips.sparkSession
     relations = inputs.relations()
+    views = (*STAGING_VIEWS, *LEAN_VIEWS) if lean else STAGING_VIEWS
+
     draft = Warehouse(spark, location, DRAFT)
-    fingerprint = _fingerprint(relations, (rules, partitioning, sorted(views)))
-    if not (resume and fingerprint and draft.notes.get("fingerprint") == fingerprint):
+    run = {"input_files": _fingerprint(relations), "rules": rules.to_dict(), "lean": lean}
+    if not (resume and run["input_files"] and draft.notes.get("build") == run):
         draft.drop(*draft.tables)
-        draft.notes = {"fingerprint": fingerprint, "rules": rules.to_dict()}
+        draft.notes = {"build": run}
 
     def finish(relation: tuple[str, DataFrame]) -> tuple[str, DataFrame]:
         name, rows = relation
-        if name in (*STAGING_VIEWS, *views):
+        if name in views:
             return name, offer_view(name, rows)
         if name in draft.tables:
             log.info("%s is kept from the earlier run", name)
         else:
-            draft.replace(name, rows, partitioning if name in TRIP_TABLES else None)
+            draft.replace(name, rows, BY_PICKUP_MONTH if name == tables.TRIP_FACT else None)
         return name, draft.read(name)
 
-    for stage in stages(spark, rules):
+    for stage in (partial(_load, rules=rules), _dedupe, _enrich, _select_fact, _aggregate):
         relations.update(side_by_side(spark, finish, stage(relations).items()))
         draft.commit()
         if stop_after in relations:
-            return Build(relations)
+            return Build(draft.location, relations)
 
-    report = quality_report(draft, relations, [*source_checks(rules.period), *warehouse_checks()])
-    draft.replace(tables.QUALITY_REPORT, report.grades())
-    draft.commit()
+    report = quality_report(draft, relations, checks or [*source_checks(rules.period), *warehouse_checks()])
+    draft.store(tables.QUALITY_REPORT, report.grades())
     if report.passed:
-        published = Warehouse(spark, location)
+        published = Warehouse(spark, draft.location)
+        published.drop(*views)
         published.adopt(draft)
         published.commit()
-    return Build(relations, report)
+    return Build(draft.location, relations, report)
+
+
+# The stages, in order. Each derives relations that are independent of each other from those made before it.
+
+
+def _load(made: Relations, rules: Rules) -> Relations:
+    staged_trips = staging.stage_trips(made[tables.RAW_TRIPS])
+    staged_zones = staging.stage_zones(made[tables.RAW_ZONES])
+    return {
+        tables.CLEANSED: cleanse_trips(staged_trips, rules),
+        tables.STAGED_TRIPS: staged_trips,
+        tables.STAGED_ZONES: staged_zones,
+        tables.PAYMENT_TYPES: made[tables.RAW_PAYMENT_TYPES],
+        tables.RATE_CODES: made[tables.RAW_RATE_CODES],
+        tables.DIM_ZONE: dimensions.dim_zone(staged_zones),
+        tables.DIM_DATE: dimensions.dim_date(staged_zones.sparkSession, rules.period),
+    }
+
+
+def _dedupe(made: Relations) -> Relations:
+    return {tables.DEDUPED: dedupe_trips(made[tables.CLEANSED])}
+
+
+def _enrich(made: Relations) -> Relations:
+    payment_types = staging.stage_payment_types(made[tables.PAYMENT_TYPES])
+    rate_codes = staging.stage_rate_codes(made[tables.RATE_CODES])
+    enriched = enrichment.enrich_trips(made[tables.DEDUPED], made[tables.STAGED_ZONES], payment_types, rate_codes)
+    return {tables.STAGED_PAYMENT_TYPES: payment_types, tables.STAGED_RATE_CODES: rate_codes, tables.ENRICHED: enriched}
+
+
+def _select_fact(made: Relations) -> Relations:
+    return {tables.TRIP_FACT: enrichment.trip_fact(made[tables.ENRICHED])}
+
+
+def _aggregate(made: Relations) -> Relations:
+    return marts.dashboard_marts(made[tables.TRIP_FACT], made[tables.STAGED_ZONES], made[tables.STAGED_PAYMENT_TYPES])
 
 
-def _fingerprint(relations: Relations, settings: tuple) -> str | None:
-    """A digest of the settings and the input files, or ``None`` if an input has no files to recognise it by."""
-    digest = hashlib.sha256(repr(settings).encode())
+def _fingerprint(relations: Relations) -> str | None:
+    """A digest of the input files' names, sizes and times, or ``None`` if an input has no files to know it by."""
+    digest = hashlib.sha256()
     for rows in relations.values():
-        uris = sorted(rows.inputFiles())
-        if not uris:
+        files = sorted(input_files(rows))
+        if not files:
             return None
-        for uri in uris:
-            digest.update(repr((uri, Files(rows.sparkSession, uri).facts(uri))).encode())
+        digest.update(repr(files).encode())
     return digest.hexdigest()
 
 

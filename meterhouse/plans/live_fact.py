@@ -1,86 +1,101 @@
 """A stored trip fact that takes late records, backfills and withdrawals without a full rebuild.
 
-The table holds the preferred record of every trip, partitioned by pickup day. The pickup time is part of the trip
-key, so all versions of a trip share a partition and a change rewrites only the days that it touches.
+The table holds the preferred record of every trip, partitioned by pickup time. That time is part of the trip key,
+so all versions of a trip share a partition and a change rewrites only the partitions that it touches.
 
 A trip whose preferred record is suspect is deleted by keeping that record as a marker, which readers never see.
 The marker is what stops an older, clean record from bringing the trip back, in whatever order files arrive.
 
-These functions write but do not commit, so that a caller can publish the fact and its aggregates together.
+Everything here writes but does not commit, so that a caller can publish the fact and its aggregates together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse import tables
-from meterhouse.operators.dedupe import drop_suspects, preferred_records
+from meterhouse.functions.conditions import is_listed, within
+from meterhouse.operators.dedupe import drop_suspects, preferred_records, rivals_of
 from meterhouse.operators.enrichment import with_trip_duration
 from meterhouse.operators.marts import trips_by_time
-from meterhouse.operators.populations import cleansed_records
-from meterhouse.session import side_by_side
-from meterhouse.settings import DEFAULT_RULES, Period, Rules
+from meterhouse.settings import Period
 from meterhouse.sources.warehouse import BY_PICKUP_DAY, Partitioning, Warehouse
 
-_BY_MART_DATE = Partitioning("pickup_date")
+_WITHDRAWN = "withdrawn_files"
 
 
-def read_fact(warehouse: Warehouse, days: Collection[date] | None = None) -> DataFrame:
-    """The trusted trips, on all pickup days or on some, as staged records."""
-    return drop_suspects(warehouse.read(tables.LIVE_FACT, days))
+class LiveFact:
+    """The live fact of a warehouse. Its methods take cleansed records, which should all share the same bounds.
 
-
-def merge_records(warehouse: Warehouse, raw: DataFrame, rules: Rules = DEFAULT_RULES) -> list[date]:
-    """Apply raw records to the fact as inserts, updates and deletes, and return the pickup days that they touch.
-
-    The outcome is that of a rebuild from all records seen so far, so merging again or in another order is harmless.
+    ``partitioning`` applies when the fact is first stored. Days suit small deliveries; months are cheaper if each
+    delivery touches most days of a month anyway.
     """
-    arrived = cleansed_records(raw, rules)
-    if tables.LIVE_FACT not in warehouse.tables:
-        warehouse.replace(tables.LIVE_FACT, preferred_records(arrived), BY_PICKUP_DAY)
-        return warehouse.partitions(tables.LIVE_FACT)
-    days = BY_PICKUP_DAY.touched_by(arrived)
-    rivals = warehouse.read(tables.LIVE_FACT, days).unionByName(arrived)
-    warehouse.replace_partitions(tables.LIVE_FACT, preferred_records(rivals), BY_PICKUP_DAY, days)
-    return days
-
-
-def keep_records(warehouse: Warehouse, raw: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
-    """Append every cleansed record, preferred or not, so that :func:`retract_file` can bring replaced ones back."""
-    warehouse.append(tables.CLEANSED, cleansed_records(raw, rules), BY_PICKUP_DAY)
 
-
-def retract_file(warehouse: Warehouse, filename: str) -> list[date]:
-    """Make the fact what it would be had ``filename`` never arrived, and return the pickup days rewritten.
-
-    Needs all the fact's records to have gone through :func:`keep_records`. An unknown file changes nothing.
-    """
-    is_withdrawn = F.col("source_filename") == filename
-    days = BY_PICKUP_DAY.touched_by(warehouse.read(tables.CLEANSED).where(is_withdrawn))
-    if days:
-        remaining = warehouse.read(tables.CLEANSED, days).where(~is_withdrawn)
-        rewritten = {tables.CLEANSED: remaining, tables.LIVE_FACT: preferred_records(remaining)}
-        side_by_side(
-            warehouse.spark,
-            lambda name: warehouse.replace_partitions(name, rewritten[name], BY_PICKUP_DAY, days),
-            rewritten,
-        )
-    return days
-
-
-def backfill(warehouse: Warehouse, raw: DataFrame, period: Period, rules: Rules = DEFAULT_RULES) -> None:
-    """Replace the days of ``period`` with the trips in ``raw``, of any layout. Other days stay as stored."""
-    trips = preferred_records(cleansed_records(raw, replace(rules, period=period)))
-    days = [period.start + timedelta(days=offset) for offset in range(period.days)]
-    warehouse.replace_partitions(tables.LIVE_FACT, trips, BY_PICKUP_DAY, days)
-
-
-def refresh_hourly_mart(warehouse: Warehouse, days: Collection[date]) -> None:
-    """Recompute the hourly mart for ``days`` from the fact. Hours that lost all their trips disappear."""
-    hours = trips_by_time(with_trip_duration(read_fact(warehouse, days)))
-    warehouse.replace_partitions(tables.TRIPS_BY_TIME, hours, _BY_MART_DATE, days)
+    def __init__(self, warehouse: Warehouse, partitioning: Partitioning = BY_PICKUP_DAY) -> None:
+        self.warehouse = warehouse
+        self.partitioning = warehouse.partitioning(tables.LIVE_FACT) if self.is_stored else partitioning
+
+    @property
+    def is_stored(self) -> bool:
+        return tables.LIVE_FACT in self.warehouse.tables
+
+    def read(self, partitions: Collection[date] | None = None) -> DataFrame:
+        """The trusted trips, of all partitions or of some, as staged records."""
+        return drop_suspects(self.warehouse.read(tables.LIVE_FACT, partitions))
+
+    def merge(self, cleansed: DataFrame) -> list[date]:
+        """Apply records as inserts, updates and deletes, and return the partitions that they touch.
+
+        The outcome is that of a rebuild from all records seen so far, so merging again or out of order is harmless.
+        """
+        arrived = self._without_withdrawn(cleansed)
+        if not self.is_stored:
+            self._rewrite((), arrived)
+            return self.warehouse.partitions(tables.LIVE_FACT)
+        touched = self.partitioning.touched_by(arrived)
+        self._rewrite(touched, self.warehouse.read(tables.LIVE_FACT, touched).unionByName(arrived))
+        return touched
+
+    def retract(self, filename: str, merged_so_far: DataFrame) -> list[date]:
+        """Make the fact what it would be had ``filename`` never arrived, and return the partitions rewritten.
+
+        The fact keeps no replaced records, so those that now come back are looked up in ``merged_so_far``. The name is
+        remembered and its records are ignored from now on; a corrected file has to come under a new name.
+        """
+        self.warehouse.notes[_WITHDRAWN] = sorted({filename, *self.warehouse.notes.get(_WITHDRAWN, ())})
+        had_won = is_listed("source_filename", [filename])
+        touched = self.partitioning.touched_by(self.warehouse.read(tables.LIVE_FACT).where(had_won))
+        if touched:
+            stored = self.warehouse.read(tables.LIVE_FACT, touched)
+            nearby = merged_so_far.where(self.partitioning.value().isin(touched)).select(*stored.columns)
+            self._rewrite(touched, self._without_withdrawn(stored.union(rivals_of(stored.where(had_won), nearby))))
+        return touched
+
+    def backfill(self, cleansed: DataFrame, period: Period) -> list[date]:
+        """Replace the trips picked up in ``period`` with those in ``cleansed``, and return the partitions rewritten."""
+        touched = sorted({self.partitioning.holding(day) for day in period.dates()})
+        in_period = within("pickup_datetime", period)
+        records = self._without_withdrawn(cleansed).where(in_period)
+        if self.is_stored:
+            records = self.warehouse.read(tables.LIVE_FACT, touched).where(f"not {in_period}").unionByName(records)
+        self._rewrite(touched, records)
+        return touched
+
+    def refresh_hourly_mart(self, partitions: Collection[date]) -> None:
+        """Recompute the live hourly mart for ``partitions`` of the fact. Hours that lost all their trips disappear."""
+        if tables.LIVE_TRIPS_BY_TIME not in self.warehouse.tables:
+            partitions = self.warehouse.partitions(tables.LIVE_FACT)
+        hours = trips_by_time(with_trip_duration(self.read(partitions)))
+        by_date = Partitioning("pickup_date", self.partitioning.grain)
+        self.warehouse.replace_partitions(tables.LIVE_TRIPS_BY_TIME, hours, by_date, partitions)
+
+    def _rewrite(self, partitions: Collection[date], records: DataFrame) -> None:
+        self.warehouse.replace_partitions(tables.LIVE_FACT, preferred_records(records), self.partitioning, partitions)
+
+    def _without_withdrawn(self, records: DataFrame) -> DataFrame:
+        withdrawn = self.warehouse.notes.get(_WITHDRAWN)
+        return records.where(~F.col("source_filename").isin(withdrawn)) if withdrawn else records

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from meterhouse import tables
 from meterhouse.functions.amounts import total
-from meterhouse.functions.conditions import any_holds
+from meterhouse.functions.conditions import any_of
 from meterhouse.operators.cleansing import cleanse_trips, rejected_trips
 from meterhouse.operators.combining import broadcast_if_small
 from meterhouse.operators.populations import cleansed_records
 from meterhouse.operators.staging import conform_trips, stage_trips
 from meterhouse.quality.checks import with_orphan_flag
-from meterhouse.quality.report import ERROR, PASS, WARN
+from meterhouse.quality.findings import ERROR, PASS, WARN
 from meterhouse.quality.suites import landed_trip_checks
 from meterhouse.session import side_by_side
 from meterhouse.settings import DEFAULT_RULES, REPORTING_PERIOD, Period, Rules
@@ -28,14 +28,14 @@ from meterhouse.sources.warehouse import Warehouse
 def route_records(warehouse: Warehouse, raw: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
     """Append each raw record to either the cleansed table or, with its reasons, the quarantine."""
     staged = stage_trips(raw)
-    routed = {tables.CLEANSED: cleanse_trips(staged, rules), tables.QUARANTINE: rejected_trips(staged, rules)}
+    routed = {tables.LOADED_RECORDS: cleanse_trips(staged, rules), tables.QUARANTINE: rejected_trips(staged, rules)}
     side_by_side(warehouse.spark, lambda name: warehouse.append(name, routed[name]), routed)
 
 
 def routing_report(warehouse: Warehouse) -> DataFrame:
     """Records and their summed totals per file and ``outcome``: ``clean``, ``suspect`` or ``rejected``."""
-    kept = warehouse.read(tables.CLEANSED).withColumn("outcome", F.expr("if(is_suspect_row, 'suspect', 'clean')"))
-    rejected = warehouse.read(tables.QUARANTINE).withColumn("outcome", F.lit("rejected"))
+    kept = warehouse.read(tables.LOADED_RECORDS).selectExpr("*", "if(is_suspect_row, 'suspect', 'clean') as outcome")
+    rejected = warehouse.read(tables.QUARANTINE).selectExpr("*", "'rejected' as outcome")
     return (
         kept.unionByName(rejected, allowMissingColumns=True)
         .groupBy("source_filename", "outcome")
@@ -52,13 +52,13 @@ def load_new_files(warehouse: Warehouse, offered: DataFrame, rules: Rules = DEFA
         entries = entries.join(warehouse.read(tables.LOADED_FILES), "source_filename", "left_anti")
     entries = materialize(entries)
     if is_first_run or not entries.isEmpty():
-        warehouse.append(tables.CLEANSED, cleansed_records(_records_of(offered, entries), rules))
+        warehouse.append(tables.LOADED_RECORDS, cleansed_records(_records_of(offered, entries), rules))
         warehouse.append(tables.LOADED_FILES, entries)
 
 
 def load_report(warehouse: Warehouse) -> DataFrame:
     """The ledger of loaded files, with the ``cleansed_rows`` and ``suspect_rows`` that the table holds of each."""
-    stored = warehouse.read(tables.CLEANSED).groupBy("source_filename")
+    stored = warehouse.read(tables.LOADED_RECORDS).groupBy("source_filename")
     counts = stored.agg(F.count("*").alias("cleansed_rows"), F.count_if("is_suspect_row").alias("suspect_rows"))
     return warehouse.read(tables.LOADED_FILES).join(counts, "source_filename", "left").fillna(0)
 
@@ -66,12 +66,12 @@ def load_report(warehouse: Warehouse) -> DataFrame:
 def grade_files(raw: DataFrame, zones: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Per file: rows, rows that break an error check or have an unknown pickup zone, rows that warn, and a status."""
     checks = landed_trip_checks(period)
-    is_error = any_holds([F.col("unknown_zone"), *(check.offence for check in checks if check.severity == ERROR)])
-    is_warning = any_holds(check.offence for check in checks if check.severity == WARN)
+    is_error = any_of("unknown_zone", *(check.offence for check in checks if check.severity == ERROR))
+    is_warning = any_of(*(check.offence for check in checks if check.severity == WARN))
     counts = _by_file(with_orphan_flag(raw, "pulocationid", zones.select("location_id"), "unknown_zone")).agg(
-        F.count("*").alias("row_count"),
-        F.count_if(is_error).alias("error_rows"),
-        F.count_if(is_warning).alias("warn_rows"),
+        F.expr("count(*) as row_count"),
+        F.expr(f"count_if({is_error}) as error_rows"),
+        F.expr(f"count_if({is_warning}) as warn_rows"),
     )
     status = F.when(F.col("error_rows") > 0, ERROR).when(F.col("warn_rows") > 0, WARN).otherwise(PASS)
     return counts.withColumn("status", status)
@@ -95,8 +95,7 @@ def gate_files(warehouse: Warehouse, offered: DataFrame, zones: DataFrame, perio
         earlier = warehouse.read(tables.FILE_VERDICTS).join(verdicts, "source_filename", "left_anti")
         verdicts = verdicts.unionByName(earlier)
     warehouse.append(tables.ACCEPTED_RECORDS, accepted)
-    warehouse.replace(tables.REFUSED_RECORDS, refused)
-    warehouse.replace(tables.FILE_VERDICTS, verdicts)
+    warehouse.replace_all({tables.REFUSED_RECORDS: refused, tables.FILE_VERDICTS: verdicts})
 
 
 def gate_report(warehouse: Warehouse) -> DataFrame:

@@ -20,10 +20,12 @@ def load_code_tables(warehouse: Warehouse, payment_types_csv: str, rate_codes_cs
 
     Returns the loaded rows as ``code_table``, ``code`` and ``label``, whatever the checks find.
     """
-    spark = warehouse.spark
-    warehouse.replace(tables.PAYMENT_TYPES, scan_csv_lookup(spark, payment_types_csv, schemas.PAYMENT_TYPES))
-    warehouse.replace(tables.RATE_CODES, scan_csv_lookup(spark, rate_codes_csv, schemas.RATE_CODES))
-    stored = {name: warehouse.read(name) for name in (tables.PAYMENT_TYPES, tables.RATE_CODES)}
+    loaded = {
+        tables.PAYMENT_TYPES: scan_csv_lookup(warehouse.spark, payment_types_csv, schemas.PAYMENT_TYPES),
+        tables.RATE_CODES: scan_csv_lookup(warehouse.spark, rate_codes_csv, schemas.RATE_CODES),
+    }
+    warehouse.replace_all(loaded)
+    stored = {name: warehouse.read(name) for name in loaded}
     staged = {
         tables.STAGED_PAYMENT_TYPES: stage_payment_types(stored[tables.PAYMENT_TYPES]),
         tables.STAGED_RATE_CODES: stage_rate_codes(stored[tables.RATE_CODES]),

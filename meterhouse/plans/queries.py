@@ -1,4 +1,8 @@
-"""The table-writing jobs, each run from start to end on a folder of input tables and a temporary warehouse."""
+"""The table-writing jobs, each run from start to end on a folder of input tables.
+
+Those that take a ``location`` keep their tables in the warehouse there. Without one, and in the others, the
+warehouse is a temporary one that lasts until the application ends.
+"""
 
 from __future__ import annotations
 
@@ -11,16 +15,19 @@ from meterhouse import tables
 from meterhouse.functions import clock
 from meterhouse.functions.amounts import total
 from meterhouse.operators.combining import stack
+from meterhouse.operators.dedupe import narrowed
 from meterhouse.operators.direct_marts import all_marts
+from meterhouse.operators.marts import HOURLY_INPUTS
+from meterhouse.operators.populations import cleansed_records
 from meterhouse.operators.staging import stage_zones
-from meterhouse.plans import build, live_fact, loading, lookups, snapshots
-from meterhouse.resends.changes import daily_impact, trip_changes
-from meterhouse.session import side_by_side
+from meterhouse.plans import build, loading, lookups, snapshots
+from meterhouse.plans.live_fact import LiveFact
+from meterhouse.resends.changes import daily_impact
 from meterhouse.settings import DEFAULT_RULES, Period, Rules
 from meterhouse.sources.dataset import Dataset
 from meterhouse.sources.lookups import accepted_zones, parse_zone_lines
 from meterhouse.sources.scratch import scratch_folder
-from meterhouse.sources.warehouse import Warehouse
+from meterhouse.sources.warehouse import BY_PICKUP_MONTH, Warehouse
 
 ARCHIVE_MONTH = Period(date(2025, 1, 1), date(2025, 2, 1))
 FAULTY_RESEND = "landing/trips_2026-04-21_resend.parquet"
@@ -30,24 +37,23 @@ def build_warehouse(
     spark: SparkSession, folder: str, location: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Run the whole build and report rows and revenue per relation, even if a check blocks publishing."""
-    inputs = build.Inputs.of(Dataset(spark, folder))
-    return build.build_warehouse(inputs, location or scratch_folder(spark, "warehouse"), rules).summary()
+    return build.build_warehouse(build.Inputs.of(Dataset(spark, folder)), location, rules).summary()
 
 
 def resume_stopped_build(spark: SparkSession, folder: str, stop_after: str = tables.DEDUPED) -> DataFrame:
     """Stop a build midway, start it again, and report trips and revenue per month of the fact that it stores."""
-    inputs, location = build.Inputs.of(Dataset(spark, folder)), scratch_folder(spark, "warehouse")
-    build.build_warehouse(inputs, location, stop_after=stop_after)
-    fact = build.build_warehouse(inputs, location, resume=True).relations[tables.TRIP_FACT]
+    inputs = build.Inputs.of(Dataset(spark, folder))
+    stopped = build.build_warehouse(inputs, None, lean=True, stop_after=stop_after)
+    fact = build.build_warehouse(inputs, stopped.location, lean=True, resume=True).relations[tables.TRIP_FACT]
     return fact.groupBy(clock.month_of("pickup_datetime").alias("pickup_month")).agg(
         F.count("*").alias("trip_count"), total("total_amount_usd").alias("total_revenue_usd")
     )
 
 
-def export_marts(spark: SparkSession, folder: str) -> DataFrame:
+def export_marts(spark: SparkSession, folder: str, snapshot_folder: str | None = None) -> DataFrame:
     """Store the four marts, export them as Parquet snapshots and report the size of each snapshot."""
     warehouse = _warehouse_of_marts(Dataset(spark, folder))
-    return snapshots.export_marts(warehouse, scratch_folder(spark, "snapshots")).drop("location")
+    return snapshots.export_marts(warehouse, snapshot_folder or scratch_folder(spark, "snapshots")).drop("location")
 
 
 def serve_marts(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,23 +69,23 @@ def serve_marts(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_rejected_trips(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every regular or late record that cleansing drops, with all its reasons, as stored in the quarantine."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse(spark)
     loading.route_records(warehouse, Dataset(spark, folder).landed_trips(), rules)
     warehouse.commit()
     return warehouse.read(tables.QUARANTINE)
 
 
-def gate_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+def gate_landed_files(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Validate each landed file, publish those without errors, hold back the others and report on all."""
-    data, warehouse = Dataset(spark, folder), Warehouse.temporary(spark)
+    data, warehouse = Dataset(spark, folder), Warehouse(spark, location)
     loading.gate_files(warehouse, data.landed_trips(), stage_zones(data.zones()))
     warehouse.commit()
     return loading.gate_report(warehouse)
 
 
-def incremental_file_load(spark: SparkSession, folder: str) -> DataFrame:
+def incremental_file_load(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Load the regular files, then offer all files twice, and report the ledger: no file loads a second time."""
-    data, location = Dataset(spark, folder), scratch_folder(spark, "warehouse")
+    data, location = Dataset(spark, folder), location or scratch_folder(spark, "warehouse")
     for offered in (data.trips(), data.landed_trips(), data.landed_trips()):
         warehouse = Warehouse(spark, location)
         loading.load_new_files(warehouse, offered)
@@ -87,43 +93,45 @@ def incremental_file_load(spark: SparkSession, folder: str) -> DataFrame:
     return loading.load_report(Warehouse(spark, location))
 
 
-def upsert_zone_lookup(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_zone_lookup(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Merge the new edition of the zone file into the stored lookup and count the records that it relabels."""
-    data, warehouse = Dataset(spark, folder), Warehouse.temporary(spark)
-    warehouse.replace(tables.ZONES, stage_zones(data.zones()))
-    warehouse.commit()
+    data, warehouse = Dataset(spark, folder), Warehouse(spark, location)
+    if tables.ZONES not in warehouse.tables:
+        warehouse.store(tables.ZONES, stage_zones(data.zones()))
     changes = lookups.upsert_zones(warehouse, accepted_zones(parse_zone_lines(data.zone_csv_lines())))
     warehouse.commit()
     return lookups.with_affected_records(changes, data.trips())
 
 
-def merge_late_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the fact of the regular files, merge the late files into it and return it."""
-    data = Dataset(spark, folder)
-    warehouse = _warehouse_of_fact(data)
-    live_fact.merge_records(warehouse, data.late_trips())
-    warehouse.commit()
-    return live_fact.read_fact(warehouse)
+def merge_late_trips(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Store the fact of the regular files, unless it is there already, merge the late files into it and return it."""
+    data, fact = Dataset(spark, folder), LiveFact(Warehouse(spark, location))
+    _store_unless_there(fact, cleansed_records(data.trips()))
+    fact.merge(cleansed_records(data.late_trips()))
+    fact.warehouse.commit()
+    return fact.read()
 
 
 def refresh_hourly_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Store the hourly mart, refresh only the dates that the late files touch, and return it with those marked."""
-    data, warehouse = Dataset(spark, folder), Warehouse.temporary(spark)
+    data, fact = Dataset(spark, folder), LiveFact(Warehouse(spark))
     for arrived in (data.trips(), data.late_trips()):
-        touched = live_fact.merge_records(warehouse, arrived)
-        live_fact.refresh_hourly_mart(warehouse, touched)
-        warehouse.commit()
-    mart = warehouse.read(tables.TRIPS_BY_TIME).drop("iso_week", "day_of_week", "is_weekend")
+        touched = fact.merge(narrowed(cleansed_records(arrived), HOURLY_INPUTS))
+        fact.refresh_hourly_mart(touched)
+        fact.warehouse.commit()
+    mart = fact.warehouse.read(tables.LIVE_TRIPS_BY_TIME).drop("iso_week", "day_of_week", "is_weekend")
     return mart.withColumn("was_refreshed", F.col("pickup_date").isin(touched))
 
 
-def backfill_archive_month(spark: SparkSession, folder: str, period: Period = ARCHIVE_MONTH) -> DataFrame:
+def backfill_archive_month(
+    spark: SparkSession, folder: str, location: str | None = None, period: Period = ARCHIVE_MONTH
+) -> DataFrame:
     """Backfill an archived period into the stored fact, and report volume per ISO week across the years."""
-    data = Dataset(spark, folder)
-    warehouse = _warehouse_of_fact(data)
-    live_fact.backfill(warehouse, data.archive_trips(), period)
-    warehouse.commit()
-    by_week = live_fact.read_fact(warehouse).groupBy(
+    data, fact = Dataset(spark, folder), LiveFact(Warehouse(spark, location), BY_PICKUP_MONTH)
+    _store_unless_there(fact, cleansed_records(data.trips()))
+    fact.backfill(cleansed_records(data.archive_trips(), Rules(period)), period)
+    fact.warehouse.commit()
+    by_week = fact.read().groupBy(
         clock.iso_year("pickup_datetime").alias("iso_year"), clock.iso_week("pickup_datetime").alias("iso_week")
     )
     return by_week.agg(
@@ -133,26 +141,27 @@ def backfill_archive_month(spark: SparkSession, folder: str, period: Period = AR
     )
 
 
-def retract_source_file(spark: SparkSession, folder: str, filename: str = FAULTY_RESEND) -> DataFrame:
+def retract_source_file(
+    spark: SparkSession, folder: str, location: str | None = None, filename: str = FAULTY_RESEND
+) -> DataFrame:
     """Store the fact of all files, withdraw one file, and report per day what left and what came back."""
-    landed, warehouse = Dataset(spark, folder).landed_trips(), Warehouse.temporary(spark)
-    side_by_side(spark, lambda load: load(warehouse, landed), [live_fact.keep_records, live_fact.merge_records])
-    warehouse.commit()
-    earlier = warehouse.as_committed()
-    days = live_fact.retract_file(warehouse, filename)
-    warehouse.commit()
-    changes = trip_changes(live_fact.read_fact(earlier, days), live_fact.read_fact(warehouse, days))
-    return daily_impact(live_fact.read_fact(earlier), live_fact.read_fact(warehouse), changes)
+    landed, fact = cleansed_records(Dataset(spark, folder).landed_trips()), LiveFact(Warehouse(spark, location))
+    _store_unless_there(fact, landed)
+    earlier = LiveFact(fact.warehouse.frozen())
+    touched = fact.retract(filename, landed)
+    fact.warehouse.commit()
+    untouched = set(fact.warehouse.partitions(tables.LIVE_FACT)) - set(touched)
+    return daily_impact(earlier.read(touched), fact.read(touched), fact.read(untouched))
 
 
 def _warehouse_of_marts(data: Dataset) -> Warehouse:
-    warehouse = Warehouse.temporary(data.spark)
-    snapshots.store_marts(warehouse, all_marts(data))
+    warehouse = Warehouse(data.spark)
+    warehouse.replace_all(all_marts(data))
+    warehouse.commit()
     return warehouse
 
 
-def _warehouse_of_fact(data: Dataset) -> Warehouse:
-    warehouse = Warehouse.temporary(data.spark)
-    live_fact.merge_records(warehouse, data.trips())
-    warehouse.commit()
-    return warehouse
+def _store_unless_there(fact: LiveFact, cleansed: DataFrame) -> None:
+    if not fact.is_stored:
+        fact.merge(cleansed)
+        fact.warehouse.commit()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,18 +11,11 @@ from pyspark.sql import functions as F
 from meterhouse import tables
 from meterhouse.dashboard.panels import display_order, listing
 from meterhouse.operators.combining import stack
-from meterhouse.session import side_by_side
 from meterhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def store_marts(warehouse: Warehouse, marts: Mapping[str, DataFrame]) -> None:
-    """Replace the given tables and commit them together."""
-    side_by_side(warehouse.spark, lambda name: warehouse.replace(name, marts[name]), marts)
-    warehouse.commit()
-
-
 def export_marts(warehouse: Warehouse, snapshot_folder: str) -> DataFrame:
     """Snapshot the four marts into ``snapshot_folder``, which is created if need be.
 
@@ -32,7 +24,8 @@ def export_marts(warehouse: Warehouse, snapshot_folder: str) -> DataFrame:
     """
     snapshots = Warehouse(warehouse.spark, snapshot_folder)
     # Rebalancing gives a mart of the usual size a single file, and a larger one as many as it needs.
-    store_marts(snapshots, {name: warehouse.read(name).hint("rebalance") for name in tables.DASHBOARD_MARTS})
+    snapshots.replace_all({name: warehouse.read(name).hint("rebalance") for name in tables.DASHBOARD_MARTS})
+    snapshots.commit()
     sizes = {}
     for name in tables.DASHBOARD_MARTS:
         (location,) = snapshots.folders(name)

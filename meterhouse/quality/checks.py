@@ -1,6 +1,7 @@
-"""Data checks. Each returns what offends it, so an empty result is a pass.
+"""Data checks that return what offends them, for inspection. An empty result is a pass.
 
-Checks that take several columns cover them all in one scan and say in ``column_name`` which one offends.
+Checks that take several columns cover them all in one scan and say in ``column_name`` which one offends. To grade
+many checks at once, declare them as a suite instead; see :mod:`meterhouse.quality.suites`.
 """
 
 from __future__ import annotations
@@ -10,70 +11,57 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.columns import TRIP_KEY, TRIP_SORT_KEY
-from meterhouse.functions.amounts import exceeds_share
-from meterhouse.functions.conditions import any_holds, names_that_hold
-from meterhouse.operators.cleansing import ends_after_start
-from meterhouse.operators.combining import look_up
+from meterhouse.columns import TRIP_KEY
+from meterhouse.functions.conditions import Value, any_of, exceeds_share, is_listed, is_outside, names_that_hold
+from meterhouse.operators.cleansing import ENDS_AFTER_START
+from meterhouse.operators.combining import broadcast_if_small
 from meterhouse.settings import CARD_PAYMENT, REFUND_PAYMENTS, ZERO_TIP_LIMIT
 
-Bound = Column | float
+UNEXPLAINED_REFUND = f"total_amount_usd < 0 and not {is_listed('payment_type', REFUND_PAYMENTS)}"
 
 
-def offending_rows(rows: DataFrame, offences: Mapping[str, Column]) -> DataFrame:
+def offending_rows(rows: DataFrame, offences: Mapping[str, str]) -> DataFrame:
     """One copy of a row for each column whose condition is true in it, with that ``column_name`` in front."""
-    offenders = rows.where(any_holds(offences.values()))
+    offenders = rows.where(any_of(*offences.values()))
     return offenders.select(F.explode(names_that_hold(offences)).alias("column_name"), "*")
 
 
 def offending_value(columns: Collection[str], data_type: str) -> Column:
     """For a row from :func:`offending_rows`: the value of the column that ``column_name`` names."""
-    return F.coalesce(*(F.when(F.col("column_name") == name, F.col(name).cast(data_type)) for name in columns))
-
-
-def is_unlisted(column: str, accepted: Collection) -> Column:
-    return ~F.col(column).isin(*accepted)
-
-
-def is_outside(column: str, low: Bound, high: Bound, strictly: bool = False) -> Column:
-    value = F.col(column)
-    return (value <= low) | (value >= high) if strictly else (value < low) | (value > high)
-
-
-def is_unexplained_refund() -> Column:
-    return (F.col("total_amount_usd") < 0) & is_unlisted("payment_type", REFUND_PAYMENTS)
+    cases = " ".join(f"when '{name}' then cast({name} as {data_type})" for name in columns)
+    return F.expr(f"case column_name {cases} end")
 
 
 def with_orphan_flag(rows: DataFrame, column: str, parent_keys: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``: ``column`` is not null and not among ``parent_keys``, a single column that may repeat."""
-    known = parent_keys.toDF(column).distinct().withColumn(flag, F.lit(False))
-    return look_up(rows, known, column).withColumn(flag, F.coalesce(flag, F.isnotnull(column)))
+    known = broadcast_if_small(parent_keys.toDF("parent_key").distinct())
+    matched = rows.join(known, F.expr(f"{column} = parent_key"), "left")
+    return matched.withColumn(flag, F.expr(f"{column} is not null and parent_key is null")).drop("parent_key")
 
 
 def check_not_null(rows: DataFrame, *columns: str) -> DataFrame:
     """Rows that lack a required value."""
-    return offending_rows(rows, {name: F.isnull(name) for name in columns})
+    return offending_rows(rows, {name: f"{name} is null" for name in columns})
 
 
 def check_unique(rows: DataFrame, column: str) -> DataFrame:
     """Non-null values that occur more than once, with their ``row_count``."""
-    counts = rows.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("row_count"))
+    counts = rows.where(f"{column} is not null").groupBy(column).agg(F.expr("count(*) as row_count"))
     return counts.where("row_count > 1")
 
 
-def check_accepted_values(rows: DataFrame, accepted: Mapping[str, Collection]) -> DataFrame:
+def check_accepted_values(rows: DataFrame, accepted: Mapping[str, Collection[Value]]) -> DataFrame:
     """Distinct values outside their column's list, as ``bad_value`` text with a ``row_count``. Null passes."""
-    offenders = offending_rows(rows, {name: is_unlisted(name, values) for name, values in accepted.items()})
+    offenders = offending_rows(rows, {name: f"not {is_listed(name, values)}" for name, values in accepted.items()})
     bad_value = offending_value(accepted, "string").alias("bad_value")
-    return offenders.groupBy("column_name", bad_value).agg(F.count("*").alias("row_count"))
+    return offenders.groupBy("column_name", bad_value).agg(F.expr("count(*) as row_count"))
 
 
 def check_between(
-    rows: DataFrame, ranges: Mapping[str, tuple[Bound, Bound]], strictly: bool = False, where: Column | None = None
+    rows: DataFrame, ranges: Mapping[str, tuple[Value, Value]], strictly: bool = False, where: str = "true"
 ) -> DataFrame:
-    """Rows, of those that meet ``where``, with a value out of range. Null passes, as do the ends unless ``strictly``."""
-    checked = rows if where is None else rows.where(where)
-    return offending_rows(checked, {name: is_outside(name, *ends, strictly) for name, ends in ranges.items()})
+    """Rows that meet ``where`` and have a value out of range. Null passes, as do the ends unless ``strictly``."""
+    return offending_rows(rows.where(where), {name: is_outside(name, *ends, strictly) for name, ends in ranges.items()})
 
 
 def check_relationships(rows: DataFrame, parent_keys: Mapping[str, DataFrame]) -> DataFrame:
@@ -81,37 +69,35 @@ def check_relationships(rows: DataFrame, parent_keys: Mapping[str, DataFrame]) -
     flags = {name: f"{name}_is_orphan" for name in parent_keys}
     for name, keys in parent_keys.items():
         rows = with_orphan_flag(rows, name, keys, flags[name])
-    return offending_rows(rows, {name: F.col(flag) for name, flag in flags.items()}).drop(*flags.values())
+    return offending_rows(rows, flags).drop(*flags.values())
 
 
 def check_negative_revenue(fact: DataFrame) -> DataFrame:
     """Trips with a negative total whose payment type is known and does not explain a refund."""
-    return fact.where(is_unexplained_refund())
+    return fact.where(UNEXPLAINED_REFUND)
 
 
 def check_pickup_before_dropoff(trips: DataFrame) -> DataFrame:
     """Trips that do not end after they start. ``fault`` says whether the times are ``equal`` or ``reversed``."""
-    fault = F.when(F.col("pickup_datetime") == F.col("dropoff_datetime"), "equal").otherwise("reversed")
-    return trips.where(~ends_after_start()).withColumn("fault", fault)
+    fault = F.expr("if(pickup_datetime = dropoff_datetime, 'equal', 'reversed')")
+    return trips.where(f"not {ENDS_AFTER_START}").withColumn("fault", fault)
 
 
 def check_key_collisions(cleansed: DataFrame) -> DataFrame:
     """Trip keys with several records, and in how many files. Run it before deduplication hides them."""
-    counts = cleansed.groupBy(*TRIP_SORT_KEY).agg(
-        F.count("*").alias("row_count"),
-        # A key's set holds each file's name once, however often the key repeats, and saves a second shuffle.
-        F.size(F.collect_set("source_filename")).cast("long").alias("file_count"),
+    counts = cleansed.groupBy(*TRIP_KEY).agg(
+        F.expr("count(*) as row_count"), F.expr("count(distinct source_filename) as file_count")
     )
-    return counts.where("row_count > 1").select(*TRIP_KEY, "row_count", "file_count")
+    return counts.where("row_count > 1")
 
 
 def zero_tip_rate(fact: DataFrame, limit: float = ZERO_TIP_LIMIT) -> DataFrame:
     """One row: card trips, those without a tip, and the ``status`` ``warn`` if their share exceeds ``limit``."""
-    counts = fact.where(F.col("payment_type") == CARD_PAYMENT).agg(
-        F.count("*").alias("total_cc_trips"), F.count_if(F.col("tip_amount_usd") == 0).alias("zero_tip_cc_trips")
+    counts = fact.where(f"payment_type = {CARD_PAYMENT}").selectExpr(
+        "count(*) as total_cc_trips", "count_if(tip_amount_usd = 0) as zero_tip_cc_trips"
     )
     too_many = exceeds_share("zero_tip_cc_trips", "total_cc_trips", limit)
-    return counts.withColumn("status", F.when(too_many, "warn").otherwise("pass"))
+    return counts.withColumn("status", F.expr(f"if({too_many}, 'warn', 'pass')"))
 
 
 def check_zero_tip_rate(fact: DataFrame, limit: float = ZERO_TIP_LIMIT) -> DataFrame:

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.columns import RAW_CHARGES, RAW_MONEY
-from meterhouse.functions.amounts import exceeds_share, from_hundredths, hundredths, or_zero
-from meterhouse.functions.clock import day_of, wall_clock
-from meterhouse.functions.conditions import holds
+from meterhouse.functions.amounts import from_hundredths, hundredths_sql
+from meterhouse.functions.clock import day_of
+from meterhouse.functions.conditions import exceeds_share, holds, literal
 from meterhouse.operators.cleansing import cleanse_trips, in_period, is_possible
-from meterhouse.operators.dedupe import preferred_records
+from meterhouse.operators.combining import union_all
+from meterhouse.operators.dedupe import narrowed, preferred_records
 from meterhouse.settings import DEFAULT_RULES, Rules
 
 PROFILED_COLUMNS = ("passenger_count", "trip_distance", *RAW_MONEY)
@@ -33,10 +33,10 @@ def profile_files(*raw: DataFrame) -> DataFrame:
 
     def measures(table: DataFrame) -> DataFrame:
         present = {name.lower() for name in table.columns}
-        values = (hundredths(name if name in present else "null").alias(name) for name in PROFILED_COLUMNS)
-        return table.select(F.col("filename").alias("source_filename"), *values)
+        values = (f"{hundredths_sql(name if name in present else 'null')} as {name}" for name in PROFILED_COLUMNS)
+        return table.selectExpr("filename as source_filename", *values)
 
-    values = reduce(DataFrame.unionByName, map(measures, raw)).unpivot("source_filename", None, "column_name", "value")
+    values = union_all(map(measures, raw)).unpivot("source_filename", None, "column_name", "value")
     histogram = values.groupBy("source_filename", "column_name", "value").count()
     return histogram.groupBy("source_filename", "column_name").agg(
         F.sum("count").alias("row_count"),
@@ -44,9 +44,9 @@ def profile_files(*raw: DataFrame) -> DataFrame:
         F.expr("sum(if(value = 0, count, 0)) as zero_count"),
         F.expr("sum(if(value < 0, count, 0)) as negative_count"),
         F.count("value").alias("distinct_count"),
-        from_hundredths(F.min("value")).alias("min_value"),
-        from_hundredths(F.max("value")).alias("max_value"),
-        from_hundredths(F.expr("sum(value * count)")).alias("sum_value"),
+        from_hundredths("min(value)").alias("min_value"),
+        from_hundredths("max(value)").alias("max_value"),
+        from_hundredths("sum(value * count)").alias("sum_value"),
     )
 
 
@@ -69,26 +69,29 @@ def distribution_drift(raw: DataFrame, baseline: DataFrame) -> DataFrame:
             F.sum("count").alias("size"), F.expr("map_from_entries(collect_list(struct(bin, count))) as bins")
         )
 
-    p, q = (f"((coalesce({side}.bins[bin], 0) + 1) / (coalesce({side}.size, 0) + {_BINS}))" for side in ("file", "base"))
+    def share(side: str) -> str:
+        return f"((coalesce({side}.bins[bin], 0) + 1) / (coalesce({side}.size, 0) + {_BINS}))"
+
+    term = f"({share('file')} - {share('base')}) * ln({share('file')} / {share('base')})"
     paired = histograms(raw, "filename").alias("file").join(histograms(baseline).alias("base"), "column_name", "left")
     return paired.selectExpr(
         "filename as source_filename",
         "column_name",
         "file.size as row_count",
-        f"aggregate(sequence(0, {_MISSING_BIN}), 0D, (score, bin) -> score + ({p} - {q}) * ln({p} / {q})) as drift_score",
+        f"aggregate(sequence(0, {_MISSING_BIN}), 0D, (score, bin) -> score + {term}) as drift_score",
     )
 
 
 def freshness(raw: DataFrame, as_of: datetime, max_age_days: int) -> DataFrame:
     """Per vendor: its newest dropoff up to ``as_of``, and whether that is too old. Later dropoffs are only counted."""
-    dropoff = F.col("tpep_dropoff_datetime")
+    in_future = f"tpep_dropoff_datetime > {literal(as_of)}"
     vendors = raw.groupBy(F.col("vendorid").alias("vendor_id")).agg(
-        F.count("*").alias("row_count"),
-        F.count_if(dropoff > wall_clock(as_of)).alias("future_rows"),
-        F.max(F.when(dropoff <= wall_clock(as_of), dropoff)).alias("latest_dropoff"),
+        F.expr("count(*) as row_count"),
+        F.expr(f"count_if({in_future}) as future_rows"),
+        F.expr(f"max(if({in_future}, null, tpep_dropoff_datetime)) as latest_dropoff"),
     )
     age = F.datediff(F.lit(as_of.date()), day_of("latest_dropoff")).cast("long")
-    return vendors.withColumns({"age_days": age, "is_stale": ~holds(age <= max_age_days)})
+    return vendors.withColumns({"age_days": age, "is_stale": age.isNull() | (age > max_age_days)})
 
 
 def funnel(staged: DataFrame, rules: Rules = DEFAULT_RULES, max_dropped_share: float = 0.05) -> DataFrame:
@@ -98,22 +101,22 @@ def funnel(staged: DataFrame, rules: Rules = DEFAULT_RULES, max_dropped_share: f
     """
     is_timely = holds(in_period(rules.period))
     landed = staged.groupBy("source_filename").agg(
-        F.count("*").alias("raw_rows"),
-        F.count_if(~is_timely).alias("outside_period"),
-        F.count_if(is_timely & ~holds(is_possible(rules.fare_floor))).alias("invalid_rows"),
+        F.expr("count(*) as raw_rows"),
+        F.expr(f"count_if(not {is_timely}) as outside_period"),
+        F.expr(f"count_if({is_timely} and not {holds(is_possible(rules.fare_floor))}) as invalid_rows"),
     )
     kept = (
-        preferred_records(cleanse_trips(staged, rules), columns=())
+        preferred_records(narrowed(cleanse_trips(staged, rules), needed=()))
         .groupBy("source_filename")
         .agg(F.expr("count_if(is_suspect_row) as suspect_rows"), F.expr("count_if(not is_suspect_row) as fact_rows"))
     )
     counts = landed.join(kept, "source_filename", "left").fillna(0)
-    return counts.select(
+    return counts.selectExpr(
         *landed.columns,
-        F.expr("raw_rows - outside_period - invalid_rows - suspect_rows - fact_rows as superseded_rows"),
+        "raw_rows - outside_period - invalid_rows - suspect_rows - fact_rows as superseded_rows",
         "suspect_rows",
         "fact_rows",
-        exceeds_share("outside_period + invalid_rows", "raw_rows", max_dropped_share).alias("drops_too_much"),
+        f"{exceeds_share('outside_period + invalid_rows', 'raw_rows', max_dropped_share)} as drops_too_much",
     )
 
 
@@ -122,13 +125,13 @@ def reconcile_totals(raw: DataFrame) -> DataFrame:
 
     Each amount is rounded to hundredths first, so floating-point noise is no gap. A null charge counts as 0.
     """
-    charged = sum(F.coalesce(hundredths(name), F.lit(0)) for name in RAW_CHARGES)
-    gaps = raw.withColumn("gap", hundredths("total_amount") - charged)
+    charged = " + ".join(f"coalesce({hundredths_sql(name)}, 0)" for name in RAW_CHARGES)
+    gaps = raw.withColumn("gap", F.expr(f"{hundredths_sql('total_amount')} - ({charged})"))
     return gaps.groupBy(F.col("vendorid").alias("vendor_id"), "payment_type").agg(
         F.count("*").alias("row_count"),
         F.expr("count_if(gap is null) as missing_total_rows"),
         F.expr("count_if(gap > 0) as over_rows"),
         F.expr("count_if(gap < 0) as under_rows"),
-        or_zero(from_hundredths(F.sum("gap"))).alias("net_gap_usd"),
-        or_zero(from_hundredths(F.sum(F.abs("gap")))).alias("absolute_gap_usd"),
+        from_hundredths("coalesce(sum(gap), 0)").alias("net_gap_usd"),
+        from_hundredths("coalesce(sum(abs(gap)), 0)").alias("absolute_gap_usd"),
     )

@@ -11,25 +11,27 @@ from meterhouse import tables
 from meterhouse.columns import RAW_NAME, TRIP_KEY
 from meterhouse.functions.amounts import TOTAL, amount
 from meterhouse.operators.combining import stack
-from meterhouse.operators.populations import cleansed_records, trusted_trips
+from meterhouse.operators.dedupe import narrowed, preferred_records
+from meterhouse.operators.populations import cleansed_records, timed_records, trusted_trips
 from meterhouse.operators.staging import rename_trips, stage_trips
 from meterhouse.plans.build import Inputs, build_warehouse
-from meterhouse.quality import checks, profiling, suites
-from meterhouse.quality.report import quality_report, store_and_check
+from meterhouse.quality import checks, deliveries, profiling, suites
+from meterhouse.quality.report import quality_report
 from meterhouse.quality.sampling import sample_trips
-from meterhouse.settings import DEFAULT_RULES, REPORTING_PERIOD, ZERO_TIP_LIMIT, Period, SuspectBounds
+from meterhouse.settings import DEFAULT_RULES, REPORTING_PERIOD, ZERO_TIP_LIMIT, Period, Rules, SuspectBounds
 from meterhouse.sources.dataset import Dataset
 from meterhouse.sources.lookups import zone_line_ids
-from meterhouse.sources.scratch import scratch_folder
 from meterhouse.sources.warehouse import Warehouse
 
 FRESHNESS_AS_OF = datetime(2026, 6, 1)
 
 
-def source_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+def source_quality_report(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Every declared check on the landed trips and the lookups, graded pass, warn or error. Logs the verdict."""
     inputs = Inputs.of(Dataset(spark, folder), with_late_files=True)
-    grades = quality_report(Warehouse.temporary(spark), inputs.relations(), suites.source_checks()).grades()
+    warehouse = Warehouse(spark, location)
+    grades = quality_report(warehouse, inputs.relations(), suites.source_checks()).grades()
+    warehouse.commit()
     return grades.withColumn("table_name", F.substring_index("table_name", ".", -1))
 
 
@@ -39,9 +41,8 @@ def warehouse_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     The plain ``unique`` and ``not_null`` checks on every table's key run too, and count towards the logged verdict.
     """
     inputs = Inputs.of(Dataset(spark, folder), with_late_files=True)
-    build = build_warehouse(inputs, scratch_folder(spark, "warehouse"), views=(tables.CLEANSED, tables.ENRICHED))
-    named = {check.name for check in suites.warehouse_checks()} - {"unique", "not_null"}
-    return build.report.grades().where(F.col("check_name").isin(named)).select("check_name", "violations", "status")
+    grades = build_warehouse(inputs, None, checks=suites.warehouse_checks(), lean=True).report.grades()
+    return grades.where("check_name not in ('unique', 'not_null')").select("check_name", "violations", "status")
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +80,8 @@ def check_numeric_ranges(spark: SparkSession, folder: str, bounds: SuspectBounds
     ranges = {RAW_NAME[name]: ends for name, ends in bounds.ranges.items()}
     rounded = {name: amount(name) for name in ("trip_distance", "fare_amount")}
     offenders = checks.check_between(Dataset(spark, folder).trips().withColumns(rounded), ranges)
-    return offenders.select("column_name", checks.offending_value(ranges, TOTAL).alias("bad_value"), *_record_identity())
+    bad_value = checks.offending_value(ranges, TOTAL).alias("bad_value")
+    return offenders.select("column_name", bad_value, *_record_identity())
 
 
 def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,13 +151,37 @@ def cleansing_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.funnel(stage_trips(Dataset(spark, folder).landed_trips()))
 
 
-def sample_trips_for_checks(spark: SparkSession, folder: str, one_in: int = 20) -> DataFrame:
+def file_month_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pickup months each landed file carries, and so how far back a load of it has to reach."""
+    return deliveries.month_spread(rename_trips(Dataset(spark, folder).landed_trips()))
+
+
+def resend_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vendor's daily rate of repeated records, with the days marked on which it is far above the usual."""
+    return deliveries.resend_rates(cleansed_records(Dataset(spark, folder).landed_trips()))
+
+
+def vendor_silences(spark: SparkSession, folder: str, min_hours: int = 3) -> DataFrame:
+    """Stretches of hours without a single pickup from a vendor, which may be records that never arrived."""
+    return deliveries.silences(timed_records(Dataset(spark, folder).landed_trips()), min_hours=min_hours)
+
+
+def suspect_trip_reasons(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per vendor and broken bound: the trips and the revenue that are kept out of the fact as suspect."""
+    cleansed = cleansed_records(Dataset(spark, folder).trips(), rules)
+    deduped = preferred_records(narrowed(cleansed, (*rules.bounds.ranges, "total_amount_usd")))
+    return deliveries.suspect_reasons(deduped, rules.bounds)
+
+
+def sample_trips_for_checks(
+    spark: SparkSession, folder: str, location: str | None = None, one_in: int = 20
+) -> DataFrame:
     """Store a repeatable sample of whole trips from every zone, and list its trip keys with their record counts."""
     sample = sample_trips(Dataset(spark, folder).trips(), one_in)
-    stored = store_and_check(Warehouse.temporary(spark), tables.TRIP_SAMPLE, sample)
+    stored = Warehouse(spark, location).store(tables.TRIP_SAMPLE, sample)
     return rename_trips(stored).groupBy(*TRIP_KEY).agg(F.count("*").alias("record_count"))
 
 
 def _record_identity() -> list[Column]:
     """What it takes to find a raw record again: its trip key and its file."""
-    return [F.col(RAW_NAME[name]).alias(name) for name in (*TRIP_KEY, "source_filename")]
+    return [F.expr(f"{RAW_NAME[name]} as {name}") for name in (*TRIP_KEY, "source_filename")]

@@ -1,64 +1,33 @@
 """Running a suite of declared checks and grading each as pass, warn or error.
 
-Every check runs whatever the others find. What they find is kept as *findings*, one row per check and offending
-value, and the report is a sum over those.
+Every check runs whatever the others find. The findings are stored, so that a failed check can be looked into.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse import tables
-from meterhouse.functions.conditions import any_holds
-from meterhouse.session import side_by_side
-from meterhouse.sources.warehouse import Partitioning, Warehouse
+from meterhouse.quality.findings import (
+    ERROR,
+    LABELS,
+    PASS,
+    Check,
+    Relations,
+    UniqueCheck,
+    confirm_repeats,
+    find_violations,
+    labels_array,
+)
+from meterhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-PASS, WARN, ERROR = "pass", "warn", "error"
-CHECK_ID = ("table_name", "column_name", "check_name")
-
-Relations = Mapping[str, DataFrame]
-
-
-@dataclass(frozen=True, eq=False)
-class Check:
-    """What a report says about a check. ``severity`` is the status that it gets if it finds anything."""
-
-    table: str
-    column: str
-    name: str
-    severity: str = field(default=ERROR, kw_only=True)
-
-    @property
-    def id(self) -> tuple[str, str, str]:
-        return self.table, self.column, self.name
-
-    def labels(self) -> list[Column]:
-        return [F.lit(value).alias(name) for name, value in zip(CHECK_ID, self.id)]
-
-
-@dataclass(frozen=True, eq=False)
-class RowCheck(Check):
-    """A condition on single rows. Each offending row is a violation or, with ``per_value``, each distinct value."""
-
-    offence: Column
-    per_value: bool = False
-
-
-@dataclass(frozen=True, eq=False)
-class TableCheck(Check):
-    """A check that needs a grouping or a join. ``find`` returns ``bad_value``, ``row_count`` and ``violations``."""
-
-    find: Callable[[Relations], DataFrame]
-
 
 @dataclass(frozen=True)
 class QualityReport:
@@ -75,73 +44,33 @@ class QualityReport:
 
     def grades(self) -> DataFrame:
         """One row per check, with its ``violations`` and ``status``."""
-        declared = pa.Table.from_pylist([dict(zip(CHECK_ID, c.id), severity=c.severity) for c in self.checks])
-        graded = self.findings.sparkSession.createDataFrame(declared).join(_totals(self.findings), [*CHECK_ID], "left")
-        status = F.when(F.col("violations") > 0, F.col("severity")).otherwise(PASS)
-        return graded.select(*CHECK_ID, F.coalesce("violations", F.lit(0)).alias("violations"), status.alias("status"))
-
-
-def find_violations(relations: Relations, checks: Sequence[Check]) -> DataFrame:
-    """The findings of ``checks``. All row checks of a table share one scan."""
-    row_checks: dict[str, list[RowCheck]] = {}
-    found = []
-    for check in checks:
-        if isinstance(check, RowCheck):
-            row_checks.setdefault(check.table, []).append(check)
-        else:
-            found.append(check.find(relations).select(*check.labels(), "bad_value", "row_count", "violations"))
-    found += [_scan_once(relations[table], group) for table, group in row_checks.items()]
-    return reduce(DataFrame.unionByName, found)
+        one_row = self.findings.sparkSession.range(1, numPartitions=1)
+        declared = one_row.selectExpr(f"inline({labels_array(self.checks)})", "0L as violations")
+        totals = _totals(declared.union(self.findings.select(*LABELS, "violations")))
+        return totals.withColumn("status", F.expr(f"if(violations > 0, severity, '{PASS}')")).drop("severity")
 
 
 def quality_report(warehouse: Warehouse, relations: Relations, checks: Sequence[Check]) -> QualityReport:
     """Run ``checks``, write their findings to ``warehouse`` without committing, and log those that do not pass."""
-    warehouse.drop(tables.FINDINGS)
+    if not checks or len({check.labels for check in checks}) < len(checks):
+        raise ValueError("a suite needs at least one check, and checks on the same column need different names")
+    report = _store_findings(warehouse, checks, find_violations(relations, checks))
+    if doubted := [check for check in report.violations if isinstance(check, UniqueCheck)]:
+        report = _store_findings(warehouse, checks, confirm_repeats(report.findings, relations, doubted))
 
-    def check_table(table: str) -> None:
-        warehouse.append(tables.FINDINGS, find_violations(relations, [c for c in checks if c.table == table]))
-
-    side_by_side(warehouse.spark, check_table, dict.fromkeys(check.table for check in checks))
-    findings = warehouse.read(tables.FINDINGS)
-    totals = {row[: len(CHECK_ID)]: row.violations for row in _totals(findings).collect()}
-    report = QualityReport(checks, findings, {check: totals[check.id] for check in checks if check.id in totals})
     for check, count in report.violations.items():
         level = logging.ERROR if check.severity == ERROR else logging.WARNING
-        log.log(level, "%s: %s(%s) on %s has %d violations", check.severity, check.name, check.column, check.table, count)
+        log.log(level, "%s.%s has %d violations of %s", check.table, check.column, count, check.name)
     log.log(logging.INFO if report.passed else logging.ERROR, "verdict: %s", PASS if report.passed else ERROR)
     return report
 
 
-def store_and_check(
-    warehouse: Warehouse,
-    name: str,
-    rows: DataFrame,
-    checks: Sequence[Check] = (),
-    parents: Relations | None = None,
-    partitioning: Partitioning | None = None,
-) -> DataFrame:
-    """Replace one table, commit it together with the findings of its checks, and return it as stored.
-
-    ``parents`` are the relations that its foreign keys point to. Findings are reported and remove nothing.
-    """
-    warehouse.replace(name, rows, partitioning)
-    stored = warehouse.read(name)
-    if checks:
-        quality_report(warehouse, {name: stored, **(parents or {})}, checks)
-    warehouse.commit()
-    return stored
-
-
-def _scan_once(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
-    def finding(check: RowCheck) -> Column:
-        value = (F.col(check.column) if check.per_value else F.lit(None)).cast("string")
-        return F.when(check.offence, F.struct(*check.labels(), value.alias("bad_value")))
-
-    offenders = rows.where(any_holds(check.offence for check in checks))
-    offences = offenders.select(F.inline(F.array_compact(F.array(*map(finding, checks)))))
-    counts = offences.groupBy(*CHECK_ID, "bad_value").agg(F.count("*").alias("row_count"))
-    return counts.withColumn("violations", F.when(F.isnull("bad_value"), F.col("row_count")).otherwise(1))
+def _store_findings(warehouse: Warehouse, checks: Sequence[Check], findings: DataFrame) -> QualityReport:
+    warehouse.replace(tables.FINDINGS, findings)
+    stored = warehouse.read(tables.FINDINGS)
+    totals = {row[: len(LABELS)]: row.violations for row in _totals(stored).collect()}
+    return QualityReport(checks, stored, {check: totals[check.labels] for check in checks if check.labels in totals})
 
 
 def _totals(findings: DataFrame) -> DataFrame:
-    return findings.groupBy(*CHECK_ID).agg(F.sum("violations").alias("violations"))
+    return findings.groupBy(*LABELS).agg(F.expr("sum(violations) as violations"))

@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from meterhouse import settings, tables
 from meterhouse.columns import RAW_NAME, TIMES, TRIP_KEY
-from meterhouse.functions.clock import wall_clock
+from meterhouse.functions.conditions import Value, is_listed, is_outside
 from meterhouse.functions.keys import surrogate_key
-from meterhouse.operators.cleansing import ends_after_start
+from meterhouse.operators.cleansing import ENDS_AFTER_START
 from meterhouse.quality import checks
-from meterhouse.quality.report import WARN, Check, Relations, RowCheck, TableCheck
+from meterhouse.quality.findings import WARN, Check, ParentCheck, QueryCheck, RowCheck, UniqueCheck
 from meterhouse.settings import REPORTING_PERIOD, Period
 
 REQUIRED_RAW_COLUMNS = tuple(RAW_NAME[name] for name in TRIP_KEY)
@@ -26,46 +25,25 @@ ACCEPTED_RAW_VALUES = {
 }
 
 
-def raw_time_ranges(period: Period = REPORTING_PERIOD) -> dict[str, tuple[Column, Column]]:
+def raw_time_ranges(period: Period = REPORTING_PERIOD) -> dict[str, tuple[Value, Value]]:
     """Where raw times should lie. The midnight that ends the period is tolerated, although cleansing drops it."""
-    return {RAW_NAME[time]: (wall_clock(period.start), wall_clock(period.end)) for time in TIMES}
+    return {RAW_NAME[time]: (period.start, period.end) for time in TIMES}
 
 
 def not_null(table: str, column: str, name: str = "not_null") -> RowCheck:
-    return RowCheck(table, column, name, F.isnull(column))
+    return RowCheck(table, column, name, f"{column} is null")
 
 
-def accepted_values(table: str, column: str, values: Collection) -> RowCheck:
-    return RowCheck(table, column, "accepted_values", checks.is_unlisted(column, values), per_value=True)
+def accepted_values(table: str, column: str, values: Collection[Value]) -> RowCheck:
+    return RowCheck(table, column, "accepted_values", f"not {is_listed(column, values)}", per_value=True)
 
 
-def in_range(table: str, column: str, low: checks.Bound, high: checks.Bound, severity: str = WARN) -> RowCheck:
-    return RowCheck(table, column, "in_range", checks.is_outside(column, low, high), severity=severity)
-
-
-def unique(table: str, column: str, name: str = "unique") -> TableCheck:
-    """Each repeated value is one violation."""
-
-    def find(relations: Relations) -> DataFrame:
-        repeated = checks.check_unique(relations[table], column)
-        return repeated.selectExpr(f"string({column}) as bad_value", "row_count", "1L as violations")
-
-    return TableCheck(table, column, name, find)
+def in_range(table: str, column: str, low: Value, high: Value, severity: str = WARN) -> RowCheck:
+    return RowCheck(table, column, "in_range", is_outside(column, low, high), severity=severity)
 
 
 def primary_key(table: str, column: str) -> list[Check]:
-    return [unique(table, column), not_null(table, column)]
-
-
-def foreign_key(table: str, column: str, parent: str, parent_column: str, name: str = "relationships") -> TableCheck:
-    """Each row without a parent is one violation."""
-
-    def find(relations: Relations) -> DataFrame:
-        used = relations[table].groupBy(column).agg(F.count("*").alias("row_count"))
-        orphans = checks.check_relationships(used, {column: relations[parent].select(parent_column)})
-        return orphans.selectExpr(f"string({column}) as bad_value", "row_count", "row_count as violations")
-
-    return TableCheck(table, column, name, find)
+    return [UniqueCheck(table, column), not_null(table, column)]
 
 
 def lookup_checks(table: str, key: str, label: str) -> list[Check]:
@@ -96,38 +74,35 @@ def warehouse_checks(*only: str) -> list[Check]:
     """Checks on the built relations, or ``only`` on the named ones."""
     fact, by_zone, by_payment = tables.TRIP_FACT, tables.REVENUE_BY_PICKUP_ZONE, tables.PAYMENT_TYPE_BEHAVIOR
     declared = [
-        TableCheck(tables.CLEANSED, "trip_surrogate_id", "key_collisions", _key_collisions, severity=WARN),
+        QueryCheck(tables.CLEANSED, "trip_surrogate_id", "key_collisions", _key_collisions, severity=WARN),
         *primary_key(tables.DEDUPED, "trip_surrogate_id"),
         *primary_key(tables.ENRICHED, "trip_surrogate_id"),
-        unique(fact, "trip_surrogate_id", "trip_key_unique"),
+        UniqueCheck(fact, "trip_surrogate_id", "trip_key_unique"),
         not_null(fact, "trip_surrogate_id"),
-        foreign_key(fact, "pickup_location_id", tables.DIM_ZONE, "location_id", "fact_zone_known"),
-        RowCheck(fact, "dropoff_datetime", "pickup_before_dropoff", ~ends_after_start()),
-        RowCheck(fact, "total_amount_usd", "negative_revenue", checks.is_unexplained_refund(), severity=WARN),
-        TableCheck(fact, "tip_amount_usd", "zero_tip_rate", _zero_tip_rate, severity=WARN),
+        ParentCheck(fact, "pickup_location_id", "fact_zone_known", tables.DIM_ZONE, "location_id"),
+        RowCheck(fact, "dropoff_datetime", "pickup_before_dropoff", f"not {ENDS_AFTER_START}"),
+        RowCheck(fact, "total_amount_usd", "negative_revenue", checks.UNEXPLAINED_REFUND, severity=WARN),
+        QueryCheck(fact, "tip_amount_usd", "zero_tip_rate", _zero_tip_rate, severity=WARN),
         *lookup_checks(tables.STAGED_PAYMENT_TYPES, "payment_type", "payment_type_label"),
         *lookup_checks(tables.STAGED_RATE_CODES, "rate_code_id", "rate_code_label"),
         *primary_key(tables.DIM_ZONE, "zone_key"),
         *primary_key(tables.DIM_ZONE, "location_id"),
         *primary_key(tables.DIM_DATE, "date_day"),
-        unique(by_zone, "pickup_location_id"),
+        UniqueCheck(by_zone, "pickup_location_id"),
         not_null(by_zone, "pickup_location_id", "mart_zone_not_null"),
-        foreign_key(by_zone, "pickup_location_id", tables.DIM_ZONE, "location_id", "mart_zone_known"),
-        unique(by_payment, "payment_type"),
+        ParentCheck(by_zone, "pickup_location_id", "mart_zone_known", tables.DIM_ZONE, "location_id"),
+        UniqueCheck(by_payment, "payment_type"),
         not_null(by_payment, "payment_type", "mart_payment_not_null"),
-        foreign_key(by_payment, "payment_type", tables.STAGED_PAYMENT_TYPES, "payment_type", "mart_payment_known"),
+        ParentCheck(by_payment, "payment_type", "mart_payment_known", tables.STAGED_PAYMENT_TYPES, "payment_type"),
     ]
     return [check for check in declared if not only or check.table in only]
 
 
-def _key_collisions(relations: Relations) -> DataFrame:
-    collisions = checks.check_key_collisions(relations[tables.CLEANSED])
-    return collisions.select(surrogate_key(TRIP_KEY).alias("bad_value"), "row_count", F.expr("1L as violations"))
+def _key_collisions(cleansed: DataFrame) -> DataFrame:
+    return checks.check_key_collisions(cleansed).select(surrogate_key(TRIP_KEY).alias("bad_value"), "row_count")
 
 
-def _zero_tip_rate(relations: Relations) -> DataFrame:
-    return checks.check_zero_tip_rate(relations[tables.TRIP_FACT]).selectExpr(
-        "concat(zero_tip_cc_trips, ' of ', total_cc_trips) as bad_value",
-        "zero_tip_cc_trips as row_count",
-        "1L as violations",
+def _zero_tip_rate(fact: DataFrame) -> DataFrame:
+    return checks.check_zero_tip_rate(fact).selectExpr(
+        "concat(zero_tip_cc_trips, ' of ', total_cc_trips) as bad_value", "zero_tip_cc_trips as row_count"
     )

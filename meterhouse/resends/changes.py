@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.columns import STAGED_COLUMNS, TRIP_KEY, TRIP_SORT_KEY
-from meterhouse.functions.amounts import TOTAL, or_zero, total
+from meterhouse.columns import STAGED_COLUMNS, TRIP_KEY
+from meterhouse.functions.amounts import TOTAL, total_or_zero
 from meterhouse.functions.clock import day_of
-from meterhouse.functions.keys import key_hash
-from meterhouse.operators.combining import broadcast_if_small, stack
-from meterhouse.operators.dedupe import drop_suspects, preferred_records
+from meterhouse.operators.combining import stack
+from meterhouse.operators.dedupe import drop_suspects, preferred_records, rivals_of
 from meterhouse.sources.scratch import materialize
 
 _CONTENT = [name for name in STAGED_COLUMNS if name not in (*TRIP_KEY, "source_filename")]
@@ -28,44 +27,47 @@ def trip_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         return trips.select("pickup_datetime", F.struct(*TRIP_KEY).alias("key"), record.alias(side))
 
     paired = as_side(before, "old").join(as_side(after, "new"), ["pickup_datetime", "key"], "full")
-    old_total, new_total = F.col("old.content.total_amount_usd"), F.col("new.content.total_amount_usd")
-    return paired.where("not old.content <=> new.content").select(
+    old_total, new_total = "old.content.total_amount_usd", "new.content.total_amount_usd"
+    return paired.where("not old.content <=> new.content").selectExpr(
         "key.*",
-        F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update").alias("change_type"),
-        old_total.alias("old_total_usd"),
-        new_total.alias("new_total_usd"),
-        F.col("old.source_filename").alias("old_filename"),
-        F.col("new.source_filename").alias("new_filename"),
-        (or_zero(new_total) - or_zero(old_total)).cast(TOTAL).alias("revenue_change_usd"),
+        "case when old is null then 'insert' when new is null then 'delete' else 'update' end as change_type",
+        f"{old_total} as old_total_usd",
+        f"{new_total} as new_total_usd",
+        "old.source_filename as old_filename",
+        "new.source_filename as new_filename",
+        f"cast(coalesce({new_total}, 0) - coalesce({old_total}, 0) as {TOTAL}) as revenue_change_usd",
     )
 
 
 def changes_caused_by(loaded: DataFrame, late: DataFrame) -> DataFrame:
     """The :func:`trip_changes` that cleansed ``late`` records make to the fact of the cleansed ``loaded`` ones.
 
-    Only loaded records whose key hash occurs among the late ones are deduplicated. A chance match of hashes lets an
-    unaffected trip through, which then shows no change.
+    Only the trips that have a late record are deduplicated.
     """
-    late_hashes = materialize(late.select(key_hash(TRIP_SORT_KEY).alias("late_hash")).distinct())
-    affected = loaded.join(broadcast_if_small(late_hashes), key_hash(TRIP_SORT_KEY) == F.col("late_hash"), "left_semi")
-    before = materialize(preferred_records(affected))
+    before = materialize(preferred_records(rivals_of(late, loaded)))
     after = preferred_records(before.unionByName(late))
     return trip_changes(drop_suspects(before), drop_suspects(after))
 
 
-def daily_impact(before: DataFrame, after: DataFrame, changes: DataFrame) -> DataFrame:
-    """Per pickup date: trips and revenue in both states, and how many trips ``changes`` removed and restored."""
-    states = stack("kind", {"before": before, "after": after}).select("kind", "pickup_datetime", "total_amount_usd")
-    events = changes.select(F.col("change_type").alias("kind"), "pickup_datetime")
-    counted = {"trips_before": "before", "trips_after": "after", "removed_trips": "delete", "restored_trips": "insert"}
-    return (
-        states.unionByName(events, allowMissingColumns=True)
-        .groupBy(day_of("pickup_datetime").alias("pickup_date"))
-        .agg(
-            *(F.count_if(F.col("kind") == kind).alias(name) for name, kind in counted.items()),
-            *(
-                or_zero(total(f"if(kind = '{state}', total_amount_usd, null)")).alias(f"revenue_{state}_usd")
-                for state in ("before", "after")
-            ),
-        )
+def daily_impact(before: DataFrame, after: DataFrame, unchanged: DataFrame) -> DataFrame:
+    """Per pickup date: trips and revenue before and after an update, and how many trips it removed and restored.
+
+    ``before`` and ``after`` are the trusted trips of the rewritten partitions, which are compared key by key.
+    ``unchanged`` are all the others, which are only counted.
+    """
+    sides = stack("side", {"before": before, "after": after})
+    compared = sides.groupBy(*TRIP_KEY).agg(
+        F.expr("max(side = 'before') as was_there"),
+        F.expr("max(side = 'after') as is_there"),
+        F.expr("max(if(side = 'before', total_amount_usd, null)) as old_total"),
+        F.expr("max(if(side = 'after', total_amount_usd, null)) as new_total"),
+    )
+    trips = compared.union(unchanged.selectExpr(*TRIP_KEY, "true", "true", "total_amount_usd", "total_amount_usd"))
+    return trips.groupBy(day_of("pickup_datetime").alias("pickup_date")).agg(
+        F.expr("count_if(was_there) as trips_before"),
+        F.expr("count_if(is_there) as trips_after"),
+        F.expr("count_if(not is_there) as removed_trips"),
+        F.expr("count_if(not was_there) as restored_trips"),
+        total_or_zero("old_total").alias("revenue_before_usd"),
+        total_or_zero("new_total").alias("revenue_after_usd"),
     )

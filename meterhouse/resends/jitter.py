@@ -10,108 +10,88 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.columns import ROUTE, TIMES, TRIP_KEY, TRIP_SORT_KEY
-from meterhouse.functions.clock import ticks
+from meterhouse.functions.clock import MICROSECOND, SECOND, ticks
 from meterhouse.operators.combining import broadcast_if_small
 from meterhouse.operators.components import connected_components
 from meterhouse.sources.scratch import materialize
 
 _GRID = ("vendor_id", *ROUTE)
-_CELL = ("column", "row", *_GRID)
+_CELL = ("cell_x", "cell_y", *_GRID)
 
-# Cells per side of a tile. A tile is the most that one task holds while lone cells are sifted out.
-_TILE = 256
+# Cells per side of a tile. The cells of one tile are the most that a task has to order together.
+_TILE = 1024
 
 
-def group_near_copies(records: DataFrame, tolerance: timedelta = timedelta(seconds=1)) -> DataFrame:
+def group_near_copies(records: DataFrame, tolerance: timedelta = SECOND) -> DataFrame:
     """One row per group of linked records with a complete trip key, lone records included.
 
     A row has the key of the group's earliest record, ``record_count``, ``key_count`` and ``latest_filename``.
     """
-    width = tolerance // timedelta(microseconds=1)
-    if width < 1:
+    if tolerance < MICROSECOND:
         raise ValueError("the tolerance must be at least one microsecond")
-    points = (
-        records.dropna(subset=TRIP_KEY)
-        .select(*TRIP_KEY, "source_filename", ticks("pickup_datetime").alias("x"), ticks("dropoff_datetime").alias("y"))
-        .selectExpr(
-            *TRIP_KEY,
-            "source_filename",
-            f"x div {width} as column",
-            f"y div {width} as row",
-            f"x % {width} as x",
-            f"y % {width} as y",
-        )
-    )
-    roots = connected_components(_links(points)).select("node.*", "root")
-    keys = points.groupBy(*TRIP_SORT_KEY, "column", "row").agg(
-        F.count("*").alias("records"), F.max("source_filename").alias("latest_filename")
-    )
+    points = _on_grid(records.dropna(subset=TRIP_KEY), tolerance)
+    crowded_cells = broadcast_if_small(materialize(_crowded_cells(points)))
+    lone = _distinct_keys(points.join(crowded_cells, list(_CELL), "left_anti"))
+    crowded = _on_grid(materialize(_distinct_keys(points.join(crowded_cells, list(_CELL), "left_semi"))), tolerance)
+
+    roots = connected_components(_linked_cells(crowded)).select("node.*", "root")
     groups = (
-        keys.join(broadcast_if_small(roots), list(_CELL), "left")
-        .groupBy(F.coalesce("root.column", "column"), F.coalesce("root.row", "row"), *_GRID)
+        crowded.join(broadcast_if_small(roots), list(_CELL), "left")
+        .groupBy(F.expr("coalesce(root.cell_x, cell_x)"), F.expr("coalesce(root.cell_y, cell_y)"), *_GRID)
         .agg(
             F.min(F.struct(*TIMES)).alias("earliest"),
-            F.sum("records").alias("record_count"),
-            F.count("*").alias("key_count"),
-            F.max("latest_filename").alias("latest_filename"),
+            F.expr("sum(record_count) as record_count"),
+            F.expr("count(*) as key_count"),
+            F.expr("max(latest_filename) as latest_filename"),
         )
     )
-    return groups.select("vendor_id", "earliest.*", *ROUTE, "record_count", "key_count", "latest_filename")
-
-
-def _links(points: DataFrame) -> DataFrame:
-    """The pairs of linked cells. ``x`` and ``y`` are a point's offsets within its cell."""
-    cells = points.groupBy(*_CELL).agg(*(F.expr(f"{end}({at}) as {end}_{at}") for end in ("min", "max") for at in "xy"))
-    cells = materialize(_without_lone_cells(cells))
-    steps = F.expr("stack(4, 0, 1, 1, 0, 1, 1, 1, -1) as (right, up)")
-    probes = cells.select("*", steps).select(
-        _cell().alias("cell"),
-        _cell(F.col("right"), F.col("up")).alias("neighbour"),
-        F.struct("max_x", "min_y", "max_y").alias("own"),
-        "right",
-        "up",
-    )
-    # A point in the next column is within reach if its offset is no greater; likewise for rows.
-    within_reach = (
-        "(right = 0 or min_x <= own.max_x) and (up != 1 or min_y <= own.max_y) and (up != -1 or max_y >= own.min_y)"
-    )
-    near = materialize(
-        probes.select("*", "neighbour.*").join(cells, list(_CELL)).where(within_reach).select("cell", "neighbour", "right", "up")
+    return lone.union(groups.select("*", "earliest.*").select(*lone.columns))
+
+
+def _on_grid(records: DataFrame, width: timedelta) -> DataFrame:
+    """Add each record's cell, and its offsets ``x`` and ``y`` within that cell."""
+    position = {}
+    for axis, time in zip("xy", TIMES):
+        position |= {f"cell_{axis}": ticks(time, width), axis: ticks(time) % (width // MICROSECOND)}
+    return records.withColumns(position)
+
+
+def _distinct_keys(records: DataFrame) -> DataFrame:
+    keys = records.groupBy(*TRIP_SORT_KEY).agg(
+        F.expr("count(*) as record_count"), F.expr("max(source_filename) as latest_filename")
     )
-    side_by_side = near.where("right = 0 or up = 0")
-    diagonal = _linked_diagonals(near.where("right != 0 and up != 0"), points)
-    return side_by_side.select("cell", "neighbour").unionByName(diagonal)
+    return keys.selectExpr(*TRIP_KEY, "record_count", "1L as key_count", "latest_filename")
 
 
-def _without_lone_cells(cells: DataFrame) -> DataFrame:
-    """Drop the cells, usually nearly all, that are alone in their tile and not on its border."""
-    tile = Window.partitionBy(F.expr(f"column div {_TILE}"), F.expr(f"row div {_TILE}"), *_GRID)
-    on_border = f"(column + 1) % {_TILE} < 2 or (row + 1) % {_TILE} < 2"
-    return cells.withColumn("in_tile", F.count("*").over(tile)).where(f"in_tile > 1 or {on_border}").drop("in_tile")
+def _crowded_cells(points: DataFrame) -> DataFrame:
+    """The cells, usually very few, that hold different points or may have an occupied cell next to them."""
+    cells = points.groupBy(*_CELL).agg(F.expr("min(x) < max(x) or min(y) < max(y) as has_several"))
+    tile = Window.partitionBy(F.expr(f"cell_x div {_TILE}"), F.expr(f"cell_y div {_TILE}"), *_GRID).orderBy("cell_x")
+    beside = cells.withColumns({"previous_x": F.lag("cell_x").over(tile), "next_x": F.lead("cell_x").over(tile)})
+    on_border = f"(cell_x + 1) % {_TILE} < 2 or (cell_y + 1) % {_TILE} < 2"
+    return beside.where(f"has_several or cell_x - previous_x < 2 or next_x - cell_x < 2 or {on_border}").select(*_CELL)
 
 
-def _linked_diagonals(pairs: DataFrame, points: DataFrame) -> DataFrame:
-    """The diagonal pairs of cells in which the same two points are within reach in both directions.
+def _linked_cells(points: DataFrame) -> DataFrame:
+    """The pairs of neighbouring cells in which some two points are within reach of each other.
 
-    Both cells' points are swept by rising ``x``. Each point of ``cell`` then meets exactly the neighbour's points that
-    it can reach sideways, and only the nearest of those in height matters. One point per side and ``x`` takes part.
+    A point one step (``dx``, ``dy``) away is within reach if neither ``x * dx`` nor ``y * dy`` is greater there. So
+    the points on both sides of a step are swept by rising ``x * dx``, and each near point is compared with the lowest
+    far point so far. Points with the same ``x * dx`` merge first, which bounds a sweep by the width of a cell.
     """
-    sides = pairs.select("*", F.expr("stack(2, cell, false, neighbour, true) as (member, is_neighbour)"))
-    members = materialize(sides.select("member.*", "cell", "neighbour", "up", "is_neighbour"))
+    steps = points.selectExpr("*", "stack(4, 0, 1, 1, 0, 1, 1, 1, -1) as (dx, dy)")
     outlines = (
-        points.join(broadcast_if_small(members), list(_CELL))
-        .groupBy("cell", "neighbour", "is_neighbour", "x")
-        .agg(F.expr("min(y * up) as lowest"), F.expr("max(y * up) as highest"))
+        steps.selectExpr("*", "explode(array(0, 1)) as far")
+        .withColumns({axis: F.expr(f"{axis} * d{axis}") for axis in "xy"})
+        .withColumns({f"cell_{axis}": F.expr(f"cell_{axis} - far * d{axis}") for axis in "xy"})
+        .groupBy(*_CELL, "dx", "dy", "x")
+        .agg(F.expr("max(if(far = 0, y, null)) as near_y"), F.expr("min(if(far = 1, y, null)) as far_y"))
     )
-    sweep = Window.partitionBy("cell", "neighbour").orderBy("x")
-    nearest = F.min(F.when(F.col("is_neighbour"), F.col("lowest"))).over(sweep)
-    reached = outlines.withColumn("nearest", nearest).where("not is_neighbour and nearest <= highest")
-    return reached.select("cell", "neighbour")
-
-
-def _cell(right: Column | int = 0, up: Column | int = 0) -> Column:
-    return F.struct((F.col("column") + right).alias("column"), (F.col("row") + up).alias("row"), *_GRID)
+    sweep = Window.partitionBy(*_CELL, "dx", "dy").orderBy("x")
+    linked = outlines.withColumn("lowest_so_far", F.min("far_y").over(sweep)).where("lowest_so_far <= near_y")
+    neighbour = F.struct(F.expr("cell_x + dx as cell_x"), F.expr("cell_y + dy as cell_y"), *_GRID)
+    return linked.select(F.struct(*_CELL).alias("cell"), neighbour.alias("neighbour"))

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from meterhouse import tables
 from meterhouse.operators.populations import cleansed_records
 from meterhouse.operators.staging import rename_trips, stage_trips
-from meterhouse.quality.report import store_and_check
 from meterhouse.resends import changes, history, jitter, screening
 from meterhouse.sources.dataset import Dataset
 from meterhouse.sources.warehouse import Warehouse
@@ -19,10 +18,10 @@ def late_trip_changes(spark: SparkSession, folder: str) -> DataFrame:
     return changes.changes_caused_by(cleansed_records(data.trips()), cleansed_records(data.late_trips()))
 
 
-def trip_version_history(spark: SparkSession, folder: str) -> DataFrame:
+def trip_version_history(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The stored file-by-file history of every trip, to audit what each resend changed."""
     versions = history.version_history(stage_trips(Dataset(spark, folder).landed_trips()))
-    return store_and_check(Warehouse.temporary(spark), tables.TRIP_HISTORY, versions)
+    return Warehouse(spark, location).store(tables.TRIP_HISTORY, versions)
 
 
 def dedupe_jittered_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,9 +34,9 @@ def match_reversals(spark: SparkSession, folder: str) -> DataFrame:
     return history.match_reversals(stage_trips(Dataset(spark, folder).trips()))
 
 
-def screen_late_records(spark: SparkSession, folder: str) -> DataFrame:
+def screen_late_records(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Which late trips are surely new, judged from a compact stored summary of the keys already loaded."""
-    data, warehouse = Dataset(spark, folder), Warehouse.temporary(spark)
+    data, warehouse = Dataset(spark, folder), Warehouse(spark, location)
     screening.summarise_loaded_keys(warehouse, rename_trips(data.trips()))
     warehouse.commit()
-    return screening.screen_records(warehouse.as_committed(), rename_trips(data.late_trips()))
+    return screening.screen_records(Warehouse(spark, warehouse.location), rename_trips(data.late_trips()))

@@ -7,12 +7,12 @@ machine ever has to hold it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse import tables
 from meterhouse.columns import TRIP_KEY
-from meterhouse.functions.conditions import holds
+from meterhouse.functions.conditions import all_of, holds
 from meterhouse.functions.keys import key_hash
 from meterhouse.operators.combining import broadcast_if_small
 from meterhouse.sources.warehouse import Warehouse
@@ -35,15 +35,15 @@ def screen_records(warehouse: Warehouse, arrived: DataFrame) -> DataFrame:
     keys = arrived.groupBy(*TRIP_KEY).agg(F.count("*").alias("record_count"))
     stored = broadcast_if_small(warehouse.read(tables.LOADED_KEY_FILTER))
     probed = _with_bits(keys, warehouse.notes[_BLOCK_COUNT]).join(stored, "block", "left")
-    all_set = F.expr(" and ".join(f"(word_{word} & mask_{word}) = mask_{word}" for word in _WORDS))
-    return probed.select(*keys.columns, holds(all_set).alias("maybe_loaded"))
+    all_set = all_of(*(f"(word_{word} & mask_{word}) = mask_{word}" for word in _WORDS))
+    return probed.selectExpr(*keys.columns, f"{holds(all_set)} as maybe_loaded")
 
 
 def _with_bits(keyed: DataFrame, blocks: int) -> DataFrame:
     """Add the ``block`` of each row's key and, for each word of it, a mask of two bits."""
 
-    def bit(number: int) -> Column:
-        return F.expr(f"shiftleft(1L, int(shiftright(bit_hash, {6 * number}) & 63))")
+    def bit(number: int) -> str:
+        return f"shiftleft(1L, int(shiftright(bit_hash, {6 * number}) & 63))"
 
     hashed = keyed.withColumns({"block": F.pmod(key_hash(TRIP_KEY), blocks), "bit_hash": key_hash(TRIP_KEY, seed=1)})
-    return hashed.withColumns({f"mask_{word}": bit(2 * word).bitwiseOR(bit(2 * word + 1)) for word in _WORDS})
+    return hashed.selectExpr("*", *(f"{bit(2 * word)} | {bit(2 * word + 1)} as mask_{word}" for word in _WORDS))

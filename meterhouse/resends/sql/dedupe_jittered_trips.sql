@@ -1,8 +1,9 @@
 with recursive keys as (
     select vendor_id, pickup_datetime, dropoff_datetime, pickup_location_id, dropoff_location_id,
         count(*) as records, max(source_filename) as filename,
-        row_number() over (order by pickup_datetime, dropoff_datetime, vendor_id, pickup_location_id, dropoff_location_id)
-            as id
+        row_number() over (
+            order by pickup_datetime, dropoff_datetime, vendor_id, pickup_location_id, dropoff_location_id
+        ) as id
     from renamed
     where origin != 'archive' and columns('^vendor_id$|_datetime$|_location_id$') is not null
     group by vendor_id, pickup_datetime, dropoff_datetime, pickup_location_id, dropoff_location_id

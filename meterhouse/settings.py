@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import asdict, dataclass
-from datetime import date
+from datetime import date, timedelta
 
 # Codes that a trip record may carry.
 VENDORS = (1, 2, 6, 7)
@@ -44,6 +45,9 @@ class Period:
     def days(self) -> int:
         return (self.end - self.start).days
 
+    def dates(self) -> list[date]:
+        return [self.start + timedelta(days=offset) for offset in range(self.days)]
+
 
 REPORTING_PERIOD = Period(date(2026, 1, 1), date(2026, 4, 1))
 
@@ -61,8 +65,8 @@ class SuspectBounds:
 
     def __post_init__(self) -> None:
         for column, (low, high) in self.ranges.items():
-            if not low <= high:
-                raise ValueError(f"the range {low}..{high} for {column} is empty")
+            if not -math.inf < low <= high < math.inf:
+                raise ValueError(f"the range {low}..{high} for {column} is empty or not finite")
 
     @property
     def ranges(self) -> dict[str, tuple[float, float]]:
@@ -87,10 +91,5 @@ class Rules:
         period = [self.period.start.isoformat(), self.period.end.isoformat()]
         return {"period": period, "bounds": asdict(self.bounds), "fare_floor": self.fare_floor}
 
-    @classmethod
-    def from_dict(cls, values: dict) -> Rules:
-        period = Period(*map(date.fromisoformat, values["period"]))
-        return cls(period, SuspectBounds(**values["bounds"]), values["fare_floor"])
-
 
 DEFAULT_RULES = Rules()

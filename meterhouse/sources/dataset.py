@@ -1,4 +1,4 @@
-"""A folder of input tables, each stored as ``<table>.parquet``."""
+"""A folder of input tables, each stored as ``<table>.parquet``, which may be a file or a folder of parts."""
 
 from __future__ import annotations
 
@@ -9,6 +9,10 @@ from pyspark.sql.types import StructType
 
 from meterhouse.sources import schemas
 
+TRIPS = "trip_records"
+LATE_TRIPS = "late_trip_records"
+ARCHIVE_TRIPS = "archive_trip_records"
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -17,21 +21,24 @@ class Dataset:
     spark: SparkSession
     folder: str
 
+    def path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
+
     def trips(self) -> DataFrame:
         """Records from the regular monthly files."""
-        return self._read("trip_records", schemas.TRIP_RECORDS)
+        return self._read(TRIPS, schemas.TRIP_RECORDS)
 
     def late_trips(self) -> DataFrame:
         """Records from files sent after the period closed."""
-        return self._read("late_trip_records", schemas.TRIP_RECORDS)
+        return self._read(LATE_TRIPS, schemas.TRIP_RECORDS)
 
     def landed_trips(self) -> DataFrame:
         """Regular and late records together."""
-        return self.trips().unionByName(self.late_trips())
+        return self.trips().union(self.late_trips())
 
     def archive_trips(self) -> DataFrame:
         """Last year's records, in their older layout."""
-        return self._read("archive_trip_records", schemas.ARCHIVE_TRIP_RECORDS)
+        return self._read(ARCHIVE_TRIPS, schemas.ARCHIVE_TRIP_RECORDS)
 
     def zones(self) -> DataFrame:
         return self._read("taxi_zones", schemas.ZONES)
@@ -47,4 +54,4 @@ class Dataset:
         return self._read("rate_codes", schemas.RATE_CODES)
 
     def _read(self, table: str, schema: StructType | str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
+        return self.spark.read.schema(schema).parquet(self.path(table))

@@ -3,46 +3,59 @@
 from __future__ import annotations
 
 import posixpath
+import re
+from collections.abc import Iterator
 from typing import NamedTuple
+from urllib.parse import urlsplit
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaClass
+from pyspark.sql import DataFrame, SparkSession
 
 
 class FileFacts(NamedTuple):
+    uri: str
     size: int
     modified: int
 
 
+def as_glob(path: str) -> str:
+    """``path`` as a glob that matches nothing else. Spark treats every path that it reads as a glob."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class Files:
-    """Goes through Hadoop's ``FileSystem``, so local folders, HDFS and object stores all work."""
+    """Goes through Hadoop's ``FileSystem`` for ``location``, so local folders, HDFS and object stores all work."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path
+        self._path = self._class("org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def absolute(self, path: str) -> str:
-        """``path`` from the root of its file system, without scheme or host."""
-        return self._system.makeQualified(self._path(path)).toUri().getPath()
+    def uri(self, path: str) -> str:
+        """``path`` as Spark spells it in ``_metadata.file_path``: absolute, with a scheme, and percent-encoded."""
+        return self._path(self._system.makeQualified(self._path(path)).toString()).toUri().toString()
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in ``folder``; none if it does not exist."""
-        if not self.exists(folder):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
+        return [posixpath.basename(path) for path in self.matching(f"{as_glob(folder)}/*")]
 
     def matching(self, pattern: str) -> list[str]:
         """The sorted paths that match a glob."""
-        return sorted(entry.getPath().toString() for entry in self._system.globStatus(self._path(pattern)) or [])
+        entries = self._system.globStatus(self._path(pattern))
+        if not entries:
+            return []
+        # Fetched as one text, since asking the JVM about each entry would take a round trip apiece.
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        return sorted(self._class("scala.collection.mutable.ArraySeq").make(paths).mkString("\0").split("\0"))
 
     def facts(self, uri: str) -> FileFacts:
         """Size and modification time of a file that ``DataFrame.inputFiles`` names."""
-        status = self._system.getFileStatus(self._path(self._jvm.java.net.URI(uri)))
-        return FileFacts(status.getLen(), status.getModificationTime())
+        status = self._system.getFileStatus(self._path(self._class("java.net.URI")(uri)))
+        return FileFacts(uri, status.getLen(), status.getModificationTime())
 
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
@@ -77,3 +90,16 @@ class Files:
         finally:
             stream.close()
         self.move(unfinished, path)
+
+    def _class(self, name: str) -> JavaClass:
+        return getattr(self._jvm, name)
+
+
+def input_files(rows: DataFrame) -> Iterator[FileFacts]:
+    """The files that ``rows`` are read from. Each is looked up only when it is asked for."""
+    systems: dict[tuple[str, str], Files] = {}
+    for uri in rows.inputFiles():
+        store = urlsplit(uri)[:2]
+        if store not in systems:
+            systems[store] = Files(rows.sparkSession, uri)
+        yield systems[store].facts(uri)

@@ -6,18 +6,16 @@ A trip file is a Parquet file, or a folder of Parquet parts. Its name, relative
 
 from __future__ import annotations
 
-import re
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterhouse.functions.amounts import total
+from meterhouse.operators.combining import union_all
 from meterhouse.operators.staging import conform_trips
 from meterhouse.session import side_by_side
-from meterhouse.sources.files import Files
-from meterhouse.sources.schemas import TRIP_FILE, TRIP_RECORDS
+from meterhouse.sources.files import Files, as_glob
+from meterhouse.sources.schemas import TRIP_FILE
 
 
 def scan_parquet_glob(spark: SparkSession, landing: str, pattern: str) -> DataFrame:
@@ -25,10 +23,8 @@ def scan_parquet_glob(spark: SparkSession, landing: str, pattern: str) -> DataFr
 
     The pattern is relative to ``landing``. Case matters and ``*`` spans no slash. No match gives no rows.
     """
-    paths = _matching(spark, landing, pattern)
-    if not paths:
-        return spark.createDataFrame([], TRIP_RECORDS).limit(0)
-    return _read(spark, paths, TRIP_FILE, landing, pattern)
+    records = spark.read.schema(TRIP_FILE).parquet(*_matching(spark, landing, pattern))
+    return records.withColumn("filename", file_lineage(spark, landing, pattern))
 
 
 def scan_union_by_name(spark: SparkSession, landing: str, pattern: str) -> DataFrame:
@@ -38,16 +34,25 @@ def scan_union_by_name(spark: SparkSession, landing: str, pattern: str) -> DataF
     files of each layout together.
     """
     paths = _matching(spark, landing, pattern)
-    layouts: dict[StructType, list[str]] = {}
+    layouts: dict[StructType, list[str]] = {} if paths else {TRIP_FILE: []}
     for path, schema in zip(paths, side_by_side(spark, lambda path: spark.read.parquet(path).schema, paths)):
         layouts.setdefault(schema, []).append(path)
-    scans = [_read(spark, group, schema, landing, pattern) for schema, group in layouts.items()]
-    return union_layouts(*scans) if scans else spark.createDataFrame([], TRIP_RECORDS).limit(0)
+    filename = file_lineage(spark, landing, pattern)
+    scans = (spark.read.schema(schema).parquet(*files) for schema, files in layouts.items())
+    return union_layouts(*(scan.withColumn("filename", filename) for scan in scans))
+
+
+def file_lineage(spark: SparkSession, landing: str, pattern: str) -> Column:
+    """For the rows of a scan: the path under ``landing`` that ``pattern`` matched, without any part file below it."""
+    after_landing = len(Files(spark, landing).uri(landing).rstrip("/")) + 2
+    levels = pattern.strip("/").count("/") + 1
+    name = f"substring_index(substr(_metadata.file_path, {after_landing}), '/', {levels})"
+    return F.expr(f"if(contains(_metadata.file_path, '%'), url_decode(replace({name}, '+', '%2B')), {name})")
 
 
 def union_layouts(*raw: DataFrame) -> DataFrame:
     """All rows of raw tables of any layouts, in the current layout."""
-    return reduce(DataFrame.unionByName, map(conform_trips, raw))
+    return union_all(map(conform_trips, raw))
 
 
 def file_summary(raw: DataFrame) -> DataFrame:
@@ -61,19 +66,4 @@ def file_summary(raw: DataFrame) -> DataFrame:
 
 
 def _matching(spark: SparkSession, landing: str, pattern: str) -> list[str]:
-    return [_literal(path) for path in Files(spark, landing).matching(f"{_literal(landing)}/{pattern}")]
-
-
-def _literal(path: str) -> str:
-    """``path`` as a glob that matches nothing else, since Spark treats every path as one."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-
-
-def _read(spark: SparkSession, paths: list[str], schema: StructType, landing: str, pattern: str) -> DataFrame:
-    # A row's location is a URI: the landing folder, the levels that the pattern matched, and perhaps a part file.
-    landing_levels = Files(spark, landing).absolute(landing).rstrip("/").count("/")
-    pattern_levels = pattern.strip("/").count("/") + 1
-    matched_levels = rf"^\w+:(?://[^/]*)?(?:/[^/]+){{{landing_levels}}}/((?:/?[^/]++){{{pattern_levels}}})"
-    encoded = F.regexp_extract("_metadata.file_path", matched_levels, 1)
-    filename = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return spark.read.schema(schema).parquet(*paths).withColumn("filename", filename)
+    return [as_glob(path) for path in Files(spark, landing).matching(f"{as_glob(landing)}/{pattern}")]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ZONE_LABELS = ("borough", "zone_name", "service_zone")
@@ -46,9 +46,9 @@ def parse_zone_lines(lines: DataFrame) -> DataFrame:
         fault.alias("status"),
         *(F.when(fault.isNull(), value).alias(name) for name, value in fields.items()),
     )
-    last_line = F.max("line_no").over(Window.partitionBy("location_id"))
-    standing = F.when(F.col("line_no") < last_line, "superseded").otherwise("ok")
-    return parsed.withColumn("status", F.coalesce("status", standing))
+    last_lines = parsed.groupBy("location_id").agg(F.max("line_no").alias("last_line"))
+    status = F.expr("coalesce(status, if(line_no < last_line, 'superseded', 'ok'))")
+    return parsed.join(last_lines, "location_id", "left").withColumn("status", status).select(*parsed.columns)
 
 
 def accepted_zones(parsed: DataFrame) -> DataFrame:

@@ -18,15 +18,12 @@ def union_drifted_files(spark: SparkSession, folder: str) -> DataFrame:
     return stage_trips(union_layouts(data.trips(), data.late_trips(), data.archive_trips()))
 
 
-def parse_zone_csv(spark: SparkSession, folder: str) -> DataFrame:
+def parse_zone_csv(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The lines of the zone file as typed rows, each with a status.
 
     The good ones are offered as the view ``staging_zones``, and the refused ones are stored with their text.
     """
     parsed = lookups.parse_zone_lines(Dataset(spark, folder).zone_csv_lines())
     offer_view(tables.STAGED_ZONES, lookups.accepted_zones(parsed))
-    warehouse = Warehouse.temporary(spark)
-    warehouse.replace(tables.REFUSED_ZONE_LINES, lookups.refused_zone_lines(parsed))
-    warehouse.commit()
-    warehouse.offer_views()
+    Warehouse(spark, location).store(tables.REFUSED_ZONE_LINES, lookups.refused_zone_lines(parsed))
     return parsed.drop("line_text")

@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterhouse.sources.files import Files
+from meterhouse.sources.files import Files, as_glob
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -30,4 +30,4 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     location = f"{scratch_folder(frame.sparkSession, 'step')}/rows"
     frame.write.parquet(location)
-    return frame.sparkSession.read.schema(frame.schema).parquet(location)
+    return frame.sparkSession.read.schema(frame.schema).parquet(as_glob(location))

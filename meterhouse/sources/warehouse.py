@@ -11,9 +11,10 @@ Nothing is ever changed in place or deleted, so a reader keeps a whole, consiste
 
 from __future__ import annotations
 
+import copy
 import json
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass
 from datetime import date
 from threading import Lock
@@ -23,9 +24,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from meterhouse.functions.clock import day_of, month_of
-from meterhouse.sources.files import Files
+from meterhouse.session import side_by_side
+from meterhouse.sources.files import Files, as_glob
 from meterhouse.sources.scratch import scratch_folder
 
+PUBLISHED, DRAFT = "published", "draft"
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -39,8 +43,13 @@ class Partitioning:
             raise ValueError(f"tables are partitioned by day or month, not by {self.grain!r}")
 
     def value(self) -> Column:
+        """The partition of each row."""
         return day_of(self.column) if self.grain == "day" else month_of(self.column)
 
+    def holding(self, day: date) -> date:
+        """The partition of one day."""
+        return day if self.grain == "day" else day.replace(day=1)
+
     def touched_by(self, rows: DataFrame) -> list[date]:
         """The partitions that ``rows`` fall into. The calendar bounds their number."""
         return [row[0] for row in rows.select(self.value()).distinct().collect()]
@@ -55,29 +64,28 @@ class ConcurrentUpdateError(RuntimeError):
 
 
 class Warehouse:
-    """The tables at ``location`` as of their last commit, plus this object's own uncommitted writes.
+    """The tables at ``location`` as of one commit, plus this object's own uncommitted writes.
 
-    Tables are named ``layer.table``. Other ``branch`` names hold work in progress that readers do not see.
+    Tables are named ``layer.table``.
+
+    :param location: the folder. Without one, the warehouse is a new, empty one that lasts until the application ends.
+    :param branch: readers open the published one. The draft holds a build that is unfinished or failed its checks.
+    :param version: the commit to show, by default the latest.
     """
 
-    def __init__(self, spark: SparkSession, location: str, branch: str = "published") -> None:
+    def __init__(
+        self, spark: SparkSession, location: str | None = None, branch: str = PUBLISHED, version: int | None = None
+    ) -> None:
         self.spark = spark
-        self.location = location
-        self._files = Files(spark, location)
-        self._branch = branch
-        self._log = f"{location}/_{branch}"
+        self.location = scratch_folder(spark, "warehouse") if location is None else location.rstrip("/")
+        self._files = Files(spark, self.location)
+        self._log = f"{self.location}/_{branch}"
         self._lock = Lock()
-        commits = [name for name in self._files.names(self._log) if name.endswith(".json")]
-        manifest = json.loads(self._files.read_text(f"{self._log}/{commits[-1]}")) if commits else {}
-        self.version: int = manifest.get("version", 0)
+        self.version = self._latest_version() if version is None else version
+        manifest = json.loads(self._files.read_text(self._manifest(self.version))) if self.version else {}
         self.notes: dict = manifest.get("notes", {})
         self._tables: dict[str, dict] = manifest.get("tables", {})
 
-    @classmethod
-    def temporary(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse that lasts until the application ends."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
-
     @property
     def tables(self) -> list[str]:
         return sorted(self._tables)
@@ -86,33 +94,39 @@ class Warehouse:
         stored = self._entry(name)["partitioning"]
         return Partitioning(**stored) if stored else None
 
-    def partitions(self, name: str) -> list[date]:
-        """The partitions of a table that hold rows."""
-        return sorted({_partition_of(folder) for folder in self._entry(name)["folders"]} - {None})
-
-    def folders(self, name: str, partitions: Collection[date] | None = None) -> list[str]:
-        """The folders that hold a table, or some partitions of it."""
+    def folders(
+        self, name: str, partitions: Collection[date] | None = None, since: Warehouse | None = None
+    ) -> list[str]:
+        """The folders that hold a table: all, or those of some ``partitions``, or those written ``since`` a state."""
         folders = self._entry(name)["folders"]
-        chosen = folders if partitions is None else _folders_of(folders, partitions)
-        return [f"{self._root(name)}/{folder}" for folder in chosen]
+        if partitions is not None:
+            folders = _folders_of(folders, partitions)
+        known = set(since._stored_folders(name)) if since else set()
+        return [f"{self._root(name)}/{folder}" for folder in folders if folder not in known]
 
-    def read(self, name: str, partitions: Collection[date] | None = None) -> DataFrame:
-        """Read a table. With ``partitions``, files of the other partitions are not even listed."""
-        return self._scan(name, self.folders(name, partitions))
+    def partitions(self, name: str, since: Warehouse | None = None) -> list[date]:
+        """The partitions of a table that hold rows, or that were given rows ``since`` an earlier state."""
+        return sorted({_partition_of(folder) for folder in self.folders(name, since=since)} - {None})
 
-    def read_added(self, name: str, earlier: Warehouse) -> DataFrame:
-        """The rows that were written to a table after the version that ``earlier`` shows."""
-        known = set(earlier.folders(name)) if name in earlier.tables else set()
-        return self._scan(name, [folder for folder in self.folders(name) if folder not in known])
+    def read(self, name: str, partitions: Collection[date] | None = None, since: Warehouse | None = None) -> DataFrame:
+        """The rows in the :meth:`folders` of a table. Files in its other folders are not even listed."""
+        schema = StructType.fromJson(self._entry(name)["schema"])
+        return self.spark.read.schema(schema).parquet(*map(as_glob, self.folders(name, partitions, since)))
 
-    def as_committed(self) -> Warehouse:
-        """The latest commit, which later writes through this object do not affect."""
-        return Warehouse(self.spark, self.location, self._branch)
+    def frozen(self) -> Warehouse:
+        """The tables as they are now, which later writes through this object do not affect."""
+        state = copy.copy(self)
+        state._tables, state.notes = dict(self._tables), copy.deepcopy(self.notes)
+        return state
 
     def replace(self, name: str, rows: DataFrame, partitioning: Partitioning | None = None) -> None:
         """Make ``rows`` the whole content of a table."""
         self._tables[name] = self._write(name, rows, partitioning)
 
+    def replace_all(self, contents: Mapping[str, DataFrame]) -> None:
+        """:meth:`replace` several tables side by side."""
+        side_by_side(self.spark, lambda name: self.replace(name, contents[name]), contents)
+
     def append(self, name: str, rows: DataFrame, partitioning: Partitioning | None = None) -> None:
         """Add ``rows`` to a table, creating it if need be. Stored files stay as they are."""
         self.replace_partitions(name, rows, partitioning, ())
@@ -122,58 +136,65 @@ class Warehouse:
     ) -> None:
         """Empty ``partitions``, even those that get no new rows, and add ``rows``. The rest stays as stored."""
         if name in self._tables:
-            stored = StructType.fromJson(self._tables[name]["schema"])
-            if {field.name: field.dataType.simpleString() for field in stored} != dict(rows.dtypes):
-                raise ValueError(f"{name} holds {stored.simpleString()}, not {rows.schema.simpleString()}")
+            stored = StructType.fromJson(self._tables[name]["schema"]).simpleString()
+            if stored != rows.schema.simpleString():
+                raise ValueError(f"{name} holds {stored}, not {rows.schema.simpleString()}")
             if partitioning != self.partitioning(name):
                 raise ValueError(f"{name} is partitioned by {self.partitioning(name)}, not by {partitioning}")
-            rows = rows.select(*stored.names)
         written = self._write(name, rows, partitioning)
         with self._lock:
-            earlier = self._tables.get(name, {}).get("folders", [])
-            emptied = set(_folders_of(earlier, partitions))
-            kept = [folder for folder in earlier if folder not in emptied]
+            emptied = set(_folders_of(self._stored_folders(name), partitions))
+            kept = [folder for folder in self._stored_folders(name) if folder not in emptied]
             self._tables[name] = written | {"folders": kept + written["folders"]}
 
     def adopt(self, other: Warehouse) -> None:
         """Take over the tables and notes of another branch at the same location, without copying a file."""
-        self._tables, self.notes = dict(other._tables), dict(other.notes)
+        self._tables |= other._tables
+        self.notes |= other.notes
 
     def drop(self, *names: str) -> None:
         """Forget tables, if they exist. Their files stay, for the earlier versions that name them."""
-        with self._lock:
-            for name in names:
-                self._tables.pop(name, None)
+        for name in names:
+            self._tables.pop(name, None)
 
     def commit(self) -> None:
         """Show readers everything written so far, and the notes, in one step."""
-        with self._lock:
-            manifest = {"version": self.version + 1, "notes": self.notes, "tables": dict(self._tables)}
-            try:
-                self._files.create_text(f"{self._log}/{self.version + 1:08d}.json", json.dumps(manifest))
-            except FileExistsError as taken:
-                raise ConcurrentUpdateError(f"{self.location} has moved on from version {self.version}") from taken
-            self.version += 1
+        manifest = json.dumps({"notes": self.notes, "tables": self._tables})
+        try:
+            self._files.create_text(self._manifest(self.version + 1), manifest)
+        except FileExistsError as taken:
+            raise ConcurrentUpdateError(f"{self.location} has moved on from version {self.version}") from taken
+        self.version += 1
+
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace one table, commit, and return the table as read back."""
+        self.replace(name, rows)
+        self.commit()
+        return self.read(name)
 
     def offer_views(self) -> None:
         """Make every table available to ``spark.sql``."""
         for name in self.tables:
             offer_view(name, self.read(name))
 
+    def _latest_version(self) -> int:
+        commits = [name for name in self._files.names(self._log) if re.fullmatch(r"\d+\.json", name)]
+        return max((int(name.removesuffix(".json")) for name in commits), default=0)
+
+    def _manifest(self, version: int) -> str:
+        return f"{self._log}/{version:08d}.json"
+
     def _entry(self, name: str) -> dict:
         if name not in self._tables:
             raise LookupError(f"there is no table {name} in {self.location}")
         return self._tables[name]
 
+    def _stored_folders(self, name: str) -> list[str]:
+        return self._tables[name]["folders"] if name in self._tables else []
+
     def _root(self, name: str) -> str:
         return f"{self.location}/{name.replace('.', '/')}"
 
-    def _scan(self, name: str, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self._entry(name)["schema"])
-        if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*folders)
-
     def _write(self, name: str, rows: DataFrame, partitioning: Partitioning | None) -> dict:
         write = f"write={uuid4().hex}"
         target = f"{self._root(name)}/{write}"

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from itertools import islice
+import math
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from meterhouse.operators.combining import stack
-from meterhouse.sources.files import Files
+from meterhouse.columns import RAW_NAME, STAGED_COLUMNS
+from meterhouse.session import side_by_side
+from meterhouse.sources.files import as_glob
 from meterhouse.sources.schemas import TRIP_RECORDS
 from meterhouse.sources.scratch import scratch_folder
 from meterhouse.sources.warehouse import Warehouse
@@ -18,41 +19,71 @@ from meterhouse.sources.warehouse import Warehouse
 # Takes one stream per source and then a warehouse location.
 StreamingJob = Callable[..., DataStreamWriter]
 
+_MAX_RECORDS_PER_PIECE = 200_000
+_POLL_SECONDS = 0.02
 
-def read_inbox(spark: SparkSession, inbox: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """The raw records of the Parquet files that appear under ``inbox``, a folder or a glob, as a stream."""
-    reader = spark.readStream.schema(TRIP_RECORDS).option("recursiveFileLookup", True)
-    if max_bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+
+def read_inbox(spark: SparkSession, inbox: str, max_files_per_batch: int | None = None) -> DataFrame:
+    """The raw records of the Parquet files that appear under ``inbox``, a folder or a glob, as a stream.
+
+    A record that does not say which file it came in gets the name of the one that it is read from.
+    """
     # By default Spark ignores a file that was modified over a week before the newest one. Late files all count.
-    return reader.option("maxFileAge", "36500d").parquet(inbox)
+    reader = spark.readStream.schema(TRIP_RECORDS).options(recursiveFileLookup=True, maxFileAge="36500d")
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    return reader.parquet(inbox).withColumn("filename", F.expr("coalesce(filename, _metadata.file_name)"))
+
+
+def as_one_stream(job: StreamingJob) -> StreamingJob:
+    """A job with a single source as one that takes two."""
+    return lambda first, second, location: job(first.union(second), location)
 
 
-def replay(job: StreamingJob, *raw: DataFrame, batches_per_run: Sequence[int] = (2, 1)) -> Warehouse:
-    """Feed whole stored tables, one per source of ``job``, through it, and return the warehouse that it filled.
+def replay(
+    spark: SparkSession,
+    job: StreamingJob,
+    *stored: str,
+    columns: Collection[str] = STAGED_COLUMNS,
+    batches: int = 3,
+) -> Warehouse:
+    """Feed whole ``stored`` tables, one per source of ``job``, through it, and return the warehouse that it filled.
 
-    Use this to try a job on history before pointing it at a live inbox. Records are dealt into batches by a hash,
-    so they arrive in no useful order, and the job is stopped after each run and restarted from its checkpoint.
+    Use this to try a job on history before pointing it at a live inbox. The tables' files arrive in about as many
+    ``batches``, and the job is stopped after the first of them and restarted from its checkpoint.
+
+    Tables are streamed from where they lie. Only one that has too few files is first cut into more, in a scratch
+    folder; naming the staged ``columns`` that the job reads keeps that copy small.
     """
-    spark = raw[0].sparkSession
-    folder = scratch_folder(spark, "replay")
-    files = Files(spark, folder)
-    batch = F.pmod(F.xxhash64(*TRIP_RECORDS.names), sum(batches_per_run))
-    dealt = stack("source", {str(number): table for number, table in enumerate(raw)}).withColumn("batch", batch)
-    dealt.write.partitionBy("batch", "source").parquet(f"{folder}/waiting")
-    if not files.matching(f"{folder}/waiting/batch=*"):
-        # Without any record, one empty file still makes the job create its tables.
-        raw[0].write.parquet(f"{folder}/waiting/batch=0/source=0")
-    files.make_folder(f"{folder}/inbox")
-
-    deliveries = (name for name in files.names(f"{folder}/waiting") if name.startswith("batch="))
-    for batches in batches_per_run:
-        streams = (read_inbox(spark, f"{folder}/inbox/*/source={number}") for number in range(len(raw)))
-        query = job(*streams, f"{folder}/warehouse").start()
-        try:
-            for delivery in islice(deliveries, batches):
-                files.move(f"{folder}/waiting/{delivery}", f"{folder}/inbox/{delivery}")
-                query.processAllAvailable()
-        finally:
-            query.stop()
-    return Warehouse(spark, f"{folder}/warehouse")
+    inboxes = side_by_side(spark, lambda table: _in_enough_files(spark, table, columns, 2 * batches), stored)
+    location = scratch_folder(spark, "warehouse")
+
+    def writer() -> DataStreamWriter:
+        return job(*(read_inbox(spark, inbox, math.ceil(files / batches)) for inbox, files in inboxes), location)
+
+    # With so long a pause between batches, the first run handles one and then sleeps until it is stopped.
+    first_run = writer().trigger(processingTime="1 day").start()
+    try:
+        while first_run.lastProgress is None and not first_run.awaitTermination(_POLL_SECONDS):
+            pass
+    finally:
+        first_run.stop()
+    second_run = writer().trigger(availableNow=True).start()
+    try:
+        second_run.awaitTermination()
+    finally:
+        second_run.stop()
+    return Warehouse(spark, location)
+
+
+def _in_enough_files(spark: SparkSession, table: str, columns: Collection[str], enough: int) -> tuple[str, int]:
+    """A folder with the records of ``table`` in ``enough`` files, if there are that many, and its number of files."""
+    records = spark.read.schema(TRIP_RECORDS).parquet(table)
+    if len(records.inputFiles()) < enough:
+        pieces = f"{scratch_folder(spark, 'inbox')}/records"
+        per_piece = min(max(records.count() // enough, 1), _MAX_RECORDS_PER_PIECE)
+        needed = records.select(*(RAW_NAME[name] for name in columns))
+        needed.write.option("maxRecordsPerFile", per_piece).parquet(pieces)
+        table = as_glob(pieces)
+        records = spark.read.schema(TRIP_RECORDS).parquet(table)
+    return table, len(records.inputFiles())

@@ -1,43 +1,54 @@
 """Streaming aggregates whose state grows with zones and the calendar, but not with the number of records.
 
-They use Spark's own state store. None sets a watermark: records arrive weeks late and all of them count, and one
-clock set in the future would push a watermark past everything else. The reporting period bounds the state instead.
-Each takes a stream of raw records and a warehouse location, and returns a writer that is ready to start.
+They use Spark's own state store, and are small enough to be stored whole after every batch. None sets a watermark:
+records arrive weeks late and all of them count, and one clock set in the future would push a watermark past
+everything else. The reporting period bounds the state instead.
+
+Each job takes a stream of raw records and a warehouse location, and returns a writer that is ready to start.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from meterhouse import tables
-from meterhouse.functions.amounts import exceeds_share, hundredths
+from meterhouse.functions.amounts import hundredths
 from meterhouse.functions.clock import day_of, ticks
+from meterhouse.functions.conditions import exceeds_share, literal
 from meterhouse.operators.populations import timed_records
 from meterhouse.settings import CARD_PAYMENT, HELD_IN_VEHICLE, REPORTING_PERIOD, ZERO_TIP_LIMIT, Period
-from meterhouse.sources.warehouse import Partitioning, Warehouse
-from meterhouse.streaming.sinks import commit_each_batch, upsert
+from meterhouse.sources.warehouse import Warehouse
+from meterhouse.streaming.sinks import commit_each_batch, keep_as_table
+
+_WAS_HELD = f"store_and_fwd_flag = {literal(HELD_IN_VEHICLE)}"
 
 
-def zone_demand(records: DataFrame, location: str, period: Period = REPORTING_PERIOD) -> DataStreamWriter:
-    """Keep each zone's pickups over the last hour, for every quarter hour, and how many were held in the vehicle."""
-    windows = (
+def zone_pickups(records: DataFrame, location: str, period: Period = REPORTING_PERIOD) -> DataStreamWriter:
+    """Keep each zone's pickups per quarter hour, and how many were held in the vehicle. See :func:`sliding_hour`."""
+    quarters = (
         timed_records(records, period)
         .where("pickup_location_id is not null")
-        .groupBy("pickup_location_id", F.window("pickup_datetime", "60 minutes", "15 minutes"))
-        .agg(F.count("*").alias("record_count"), F.count_if(_was_held()).alias("held_count"))
-        .selectExpr(
-            "pickup_location_id", "window.start as window_start", "window.end as window_end", "record_count", "held_count"
-        )
+        .groupBy("pickup_location_id", F.window("pickup_datetime", "15 minutes").start.alias("quarter_start"))
+        .agg(F.expr("count(*) as record_count"), F.expr(f"count_if({_WAS_HELD}) as held_count"))
     )
+    return keep_as_table(quarters, location, tables.ZONE_PICKUPS)
 
-    def apply(warehouse: Warehouse, changed: DataFrame) -> None:
-        upsert(warehouse, tables.ZONE_DEMAND, changed, ["window_start", "pickup_location_id"], Partitioning("window_start"))
 
-    return commit_each_batch(windows, location, apply, "update")
+def sliding_hour(quarters: DataFrame) -> DataFrame:
+    """Each zone's demand in the hour that starts at every quarter hour, from the table of :func:`zone_pickups`.
+
+    Summing quarters afterwards spares the stream from counting every record into four windows.
+    """
+    hours = quarters.groupBy("pickup_location_id", F.window("quarter_start", "60 minutes", "15 minutes")).agg(
+        F.expr("sum(record_count) as record_count"), F.expr("sum(held_count) as held_count")
+    )
+    return hours.selectExpr(
+        "pickup_location_id", "window.start as window_start", "window.end as window_end", "record_count", "held_count"
+    )
 
 
 def zero_tip_alerts(
@@ -46,14 +57,15 @@ def zero_tip_alerts(
     """Keep each vendor's daily share of card records without a tip. An alert ends if later records lower the share."""
     days = (
         timed_records(records, period)
-        .where(F.col("payment_type") == CARD_PAYMENT)
+        .where(f"payment_type = {CARD_PAYMENT}")
         .groupBy("vendor_id", day_of("pickup_datetime").alias("pickup_date"))
-        .agg(F.count("*").alias("card_records"), F.count_if(hundredths("tip_amount_usd") == 0).alias("zero_tip_records"))
-        .withColumn("is_alert", exceeds_share("zero_tip_records", "card_records", limit))
-    )
-    return commit_each_batch(
-        days, location, lambda warehouse, alerts: warehouse.replace(tables.ZERO_TIP_ALERTS, alerts), "complete"
+        .agg(
+            F.count("*").alias("card_records"),
+            F.count_if(hundredths("tip_amount_usd") == 0).alias("zero_tip_records"),
+        )
+        .withColumn("is_alert", F.expr(exceeds_share("zero_tip_records", "card_records", limit)))
     )
+    return keep_as_table(days, location, tables.ZERO_TIP_ALERTS)
 
 
 def outage_sessions(
@@ -67,25 +79,25 @@ def outage_sessions(
     place = ("vendor_id", "pickup_location_id")
     slots = (
         timed_records(records, period)
-        .where(_was_held())
+        .where(_WAS_HELD)
         .dropna(subset=place)
-        .groupBy(*place, ticks("pickup_datetime", gap // timedelta(microseconds=1)).alias("slot"))
-        .agg(F.min("pickup_datetime").alias("first"), F.max("pickup_datetime").alias("last"), F.count("*").alias("records"))
+        .groupBy(*place, ticks("pickup_datetime", gap).alias("slot"))
+        .agg(
+            F.expr("min(pickup_datetime) as earliest"),
+            F.expr("max(pickup_datetime) as latest"),
+            F.expr("count(*) as records"),
+        )
     )
 
     def apply(warehouse: Warehouse, all_slots: DataFrame) -> None:
         in_order = Window.partitionBy(*place).orderBy("slot")
-        marked = all_slots.withColumn("starts_session", F.col("first") - F.lag("last").over(in_order) > F.lit(gap))
+        marked = all_slots.withColumn("starts_session", F.col("earliest") - F.lag("latest").over(in_order) > F.lit(gap))
         numbered = marked.withColumn("session", F.count_if("starts_session").over(in_order))
         sessions = numbered.groupBy(*place, "session").agg(
-            F.min("first").alias("first_pickup"),
-            F.max("last").alias("last_pickup"),
-            F.sum("records").alias("record_count"),
+            F.expr("min(earliest) as first_pickup"),
+            F.expr("max(latest) as last_pickup"),
+            F.expr("sum(records) as record_count"),
         )
         warehouse.replace(tables.OUTAGE_SESSIONS, sessions.drop("session"))
 
     return commit_each_batch(slots, location, apply, "complete")
-
-
-def _was_held() -> Column:
-    return F.col("store_and_fwd_flag") == HELD_IN_VEHICLE

@@ -1,6 +1,7 @@
 """The final tables of the streaming jobs, after a folder of input tables has been replayed through each.
 
-A replay delivers the records out of order in several batches, and stops and restarts the job on the way.
+A replay delivers the records in several batches, and stops and restarts the job on the way. Its batches span weeks,
+so the jobs partition what they remember by month.
 """
 
 from __future__ import annotations
@@ -10,54 +11,67 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse import tables
+from meterhouse.columns import TIMES, TRIP_KEY
 from meterhouse.operators.staging import stage_zones
-from meterhouse.plans.live_fact import read_fact
+from meterhouse.plans.live_fact import LiveFact
 from meterhouse.plans.loading import routing_report
-from meterhouse.sources.dataset import Dataset
+from meterhouse.settings import DEFAULT_RULES
+from meterhouse.sources.dataset import LATE_TRIPS, TRIPS, Dataset
+from meterhouse.sources.warehouse import BY_PICKUP_MONTH
 from meterhouse.streaming import monitors, upkeep
-from meterhouse.streaming.inbox import replay
+from meterhouse.streaming.inbox import as_one_stream, replay
 
 
 def stream_ingest_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Route arriving records to the cleansed table or the quarantine, and count the outcomes per file."""
-    return routing_report(replay(upkeep.ingest_trips, Dataset(spark, folder).landed_trips()))
+    data = Dataset(spark, folder)
+    return routing_report(replay(spark, as_one_stream(upkeep.ingest_trips), data.path(TRIPS), data.path(LATE_TRIPS)))
 
 
 def stream_trip_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The trip fact as kept current on a stream, a later file's version of a trip replacing an earlier one."""
-    return read_fact(replay(upkeep.trip_fact, Dataset(spark, folder).trips()))
+    job = partial(upkeep.trip_fact, partitioning=BY_PICKUP_MONTH)
+    return LiveFact(replay(spark, job, Dataset(spark, folder).path(TRIPS))).read()
 
 
 def stream_zone_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Trips and revenue per pickup zone, with amounts taken back when a trip is corrected or withdrawn."""
     data = Dataset(spark, folder)
-    job = partial(upkeep.zone_revenue, zones=stage_zones(data.zones()))
-    return replay(job, data.landed_trips()).read(tables.ZONE_REVENUE)
+    job = as_one_stream(partial(upkeep.zone_revenue, zones=stage_zones(data.zones()), partitioning=BY_PICKUP_MONTH))
+    columns = (*TRIP_KEY, *DEFAULT_RULES.bounds.ranges, "total_amount_usd", "source_filename")
+    return replay(spark, job, data.path(TRIPS), data.path(LATE_TRIPS), columns=columns).read(tables.ZONE_REVENUE)
 
 
 def stream_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct trips per hour and pickup borough, counted on a stream that has resends."""
     data = Dataset(spark, folder)
-    job = partial(upkeep.hourly_volume, zones=stage_zones(data.zones()))
-    return replay(job, data.trips()).read(tables.HOURLY_VOLUME)
+    job = partial(upkeep.hourly_volume, zones=stage_zones(data.zones()), partitioning=BY_PICKUP_MONTH)
+    return replay(spark, job, data.path(TRIPS), columns=TRIP_KEY).read(tables.HOURLY_VOLUME)
 
 
 def stream_match_resends(spark: SparkSession, folder: str) -> DataFrame:
     """Resent records matched with their originals across two streams, with the change in tip and total."""
-    data = Dataset(spark, folder)
-    return replay(upkeep.match_resends, data.trips(), data.late_trips()).read(tables.RESEND_PAIRS)
+    data, job = Dataset(spark, folder), partial(upkeep.match_resends, partitioning=BY_PICKUP_MONTH)
+    filled = replay(spark, job, data.path(TRIPS), data.path(LATE_TRIPS), columns=upkeep.VERSION_COLUMNS)
+    return filled.read(tables.RESEND_PAIRS)
 
 
 def stream_zone_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Each zone's pickups over the last hour, for every quarter hour."""
-    return replay(monitors.zone_demand, Dataset(spark, folder).trips()).read(tables.ZONE_DEMAND)
+    columns = (*TIMES, "pickup_location_id", "store_and_fwd_flag")
+    filled = replay(spark, monitors.zone_pickups, Dataset(spark, folder).path(TRIPS), columns=columns)
+    return monitors.sliding_hour(filled.read(tables.ZONE_PICKUPS))
 
 
 def stream_outage_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions of store-and-forward records, which reveal where and when a vendor lost its connection."""
-    return replay(monitors.outage_sessions, Dataset(spark, folder).trips()).read(tables.OUTAGE_SESSIONS)
+    columns = (*TIMES, "vendor_id", "pickup_location_id", "store_and_fwd_flag")
+    filled = replay(spark, monitors.outage_sessions, Dataset(spark, folder).path(TRIPS), columns=columns)
+    return filled.read(tables.OUTAGE_SESSIONS)
 
 
 def stream_zero_tip_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Each vendor's daily card records without a tip, with an alert where their share is too high."""
-    return replay(monitors.zero_tip_alerts, Dataset(spark, folder).trips()).read(tables.ZERO_TIP_ALERTS)
+    columns = (*TIMES, "vendor_id", "payment_type", "tip_amount_usd")
+    filled = replay(spark, monitors.zero_tip_alerts, Dataset(spark, folder).path(TRIPS), columns=columns)
+    return filled.read(tables.ZERO_TIP_ALERTS)

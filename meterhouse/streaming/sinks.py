@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from meterhouse.sources.warehouse import Partitioning, Warehouse
+from meterhouse.sources.warehouse import Warehouse
 
-_LAST_BATCH = "last_batch_id"
+_PROGRESS = "stream"
 
 
 def commit_each_batch(
@@ -20,39 +19,28 @@ def commit_each_batch(
 
     The batch's number is part of that commit. If the job stops between the commit and Spark's own checkpoint, the
     batch is offered again and recognised. The checkpoint is kept at ``location``, which only this stream may use.
+
+    Spark plans a batch before ``apply`` sees it, so filter ``stream`` and drop unneeded columns beforehand.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         warehouse = Warehouse(batch.sparkSession, location)
-        if batch_id <= warehouse.notes.get(_LAST_BATCH, -1):
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        progress = warehouse.notes.get(_PROGRESS, {"query_id": query_id, "batch_id": -1})
+        if progress["query_id"] != query_id:
+            raise RuntimeError(f"the tables in {location} were filled from another checkpoint; use a new location")
+        if batch_id <= progress["batch_id"]:
             # Stateful operators save their state only when their output is consumed.
             batch.write.format("noop").mode("append").save()
             return
         apply(warehouse, batch)
-        warehouse.notes[_LAST_BATCH] = batch_id
+        warehouse.notes[_PROGRESS] = {"query_id": query_id, "batch_id": batch_id}
         warehouse.commit()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     return writer.option("checkpointLocation", f"{location}/_checkpoint")
 
 
-def upsert(warehouse: Warehouse, name: str, changed: DataFrame, key: Sequence[str], partitioning: Partitioning) -> None:
-    """Replace or add the rows of ``changed`` by their non-null ``key``, rewriting only the partitions they fall in."""
-    if name not in warehouse.tables:
-        warehouse.replace(name, changed, partitioning)
-        return
-    changed.persist()
-    try:
-        touched = partitioning.touched_by(changed)
-        unchanged = warehouse.read(name, touched).join(changed, list(key), "left_anti")
-        warehouse.replace_partitions(name, changed.unionByName(unchanged), partitioning, touched)
-    finally:
-        changed.unpersist()
-
-
-def added_to_totals(warehouse: Warehouse, name: str, deltas: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The totals stored as ``name``, if any, with every other column of ``deltas`` added to them per ``key``."""
-    if name in warehouse.tables:
-        deltas = deltas.unionByName(warehouse.read(name).select(*deltas.columns))
-    sums = (F.sum(column).cast(data_type).alias(column) for column, data_type in deltas.dtypes if column not in key)
-    return deltas.groupBy(*key).agg(*sums)
+def keep_as_table(aggregate: DataFrame, location: str, name: str) -> DataStreamWriter:
+    """A writer that replaces the table ``name`` with the whole streaming ``aggregate`` after every batch."""
+    return commit_each_batch(aggregate, location, lambda warehouse, rows: warehouse.replace(name, rows), "complete")

@@ -1,14 +1,16 @@
 """Streaming jobs that keep tables current and have to remember every trip to do so.
 
 A correction can come at any time, so nothing can be forgotten, and a state store would end up holding all trips and
-would send every copy of a key to one task. These jobs keep that memory in Parquet tables partitioned by pickup day
-instead: a batch is first reduced by itself, and then meets only the days that it touches.
+would send every copy of a key to one task. These jobs keep that memory in Parquet tables partitioned by pickup time
+instead: copies within a batch collapse before the shuffle, and the batch meets only the partitions that it touches.
+``partitioning`` should suit the batches: days for a live feed, months for deliveries that span weeks.
 
-Each takes streams of raw records and a warehouse location, and returns a writer that is ready to start.
+Each job takes streams of raw records and a warehouse location, and returns a writer that is ready to start.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,17 +20,22 @@ from pyspark.sql.streaming import DataStreamWriter
 from meterhouse import tables
 from meterhouse.columns import TIMES, TRIP_KEY, TRIP_SORT_KEY
 from meterhouse.functions import clock
-from meterhouse.functions.amounts import TOTAL, or_zero, total
+from meterhouse.functions.amounts import TOTAL, total_or_zero
+from meterhouse.functions.conditions import within
 from meterhouse.operators.combining import broadcast_if_small, stack
+from meterhouse.operators.dedupe import narrowed
 from meterhouse.operators.enrichment import join_pickup_zone
-from meterhouse.operators.populations import distinct_rides, timed_records
+from meterhouse.operators.populations import cleansed_records, timed_records
 from meterhouse.operators.staging import stage_trips
-from meterhouse.plans.live_fact import merge_records, read_fact
+from meterhouse.plans.live_fact import LiveFact
 from meterhouse.plans.loading import route_records
 from meterhouse.session import side_by_side
 from meterhouse.settings import DEFAULT_RULES, REPORTING_PERIOD, Period, Rules
-from meterhouse.sources.warehouse import BY_PICKUP_DAY, Warehouse
-from meterhouse.streaming.sinks import added_to_totals, commit_each_batch
+from meterhouse.sources.warehouse import BY_PICKUP_DAY, Partitioning, Warehouse
+from meterhouse.streaming.sinks import commit_each_batch
+
+# What tells the versions of a trip apart when resends are matched with originals.
+VERSION_COLUMNS = (*TRIP_KEY, "source_filename", "tip_amount_usd", "total_amount_usd")
 
 _PAIRS_PER_CHUNK = 100_000
 
@@ -38,79 +45,116 @@ def ingest_trips(records: DataFrame, location: str, rules: Rules = DEFAULT_RULES
     return commit_each_batch(records, location, partial(route_records, rules=rules))
 
 
-def trip_fact(records: DataFrame, location: str, rules: Rules = DEFAULT_RULES) -> DataStreamWriter:
+def trip_fact(
+    records: DataFrame, location: str, rules: Rules = DEFAULT_RULES, partitioning: Partitioning = BY_PICKUP_DAY
+) -> DataStreamWriter:
     """Merge arriving records into the live fact. The preferred record wins, not the first or the last to arrive."""
-    return commit_each_batch(records, location, partial(merge_records, rules=rules))
+
+    def apply(warehouse: Warehouse, batch: DataFrame) -> None:
+        LiveFact(warehouse, partitioning).merge(batch)
+
+    return commit_each_batch(cleansed_records(records, rules), location, apply)
 
 
-def zone_revenue(records: DataFrame, location: str, zones: DataFrame, rules: Rules = DEFAULT_RULES) -> DataStreamWriter:
-    """Keep the live fact and, with it, trips and revenue per pickup zone. Corrections take back what they replace."""
+def zone_revenue(
+    records: DataFrame,
+    location: str,
+    zones: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    partitioning: Partitioning = BY_PICKUP_DAY,
+) -> DataStreamWriter:
+    """Keep trips and revenue per pickup zone. A correction takes back the amount of the record that it replaces."""
 
     def by_zone(trips: DataFrame, sign: int) -> DataFrame:
         return trips.groupBy("pickup_location_id").agg(
             (sign * F.count("*")).alias("trip_count"),
-            or_zero(sign * total("total_amount_usd")).alias("total_revenue_usd"),
+            (sign * total_or_zero("total_amount_usd")).cast(TOTAL).alias("total_revenue_usd"),
         )
 
     def apply(warehouse: Warehouse, batch: DataFrame) -> None:
-        earlier = warehouse.as_committed()
-        days = merge_records(warehouse, batch, rules)
-        deltas = by_zone(read_fact(warehouse, days), +1)
-        if earlier.tables:
-            deltas = deltas.unionByName(by_zone(read_fact(earlier, days), -1))
-        totals = added_to_totals(warehouse, tables.ZONE_REVENUE, deltas, ["pickup_location_id"]).where("trip_count > 0")
-        warehouse.replace(tables.ZONE_REVENUE, join_pickup_zone(totals, zones.select("location_id", "zone_name")))
+        earlier, fact = warehouse.frozen(), LiveFact(warehouse, partitioning)
+        touched = fact.merge(batch)
+        deltas = by_zone(fact.read(touched), +1)
+        if tables.LIVE_FACT in earlier.tables:
+            deltas = deltas.union(by_zone(LiveFact(earlier).read(touched), -1))
+        totals = _added_to_totals(warehouse, tables.ZONE_REVENUE, deltas, ["pickup_location_id"])
+        named = join_pickup_zone(totals.where("trip_count > 0"), zones.select("location_id", "zone_name"))
+        warehouse.replace(tables.ZONE_REVENUE, named)
 
-    return commit_each_batch(records, location, apply)
+    return commit_each_batch(narrowed(cleansed_records(records, rules), ["total_amount_usd"]), location, apply)
 
 
 def hourly_volume(
-    records: DataFrame, location: str, zones: DataFrame, period: Period = REPORTING_PERIOD
+    records: DataFrame,
+    location: str,
+    zones: DataFrame,
+    period: Period = REPORTING_PERIOD,
+    partitioning: Partitioning = BY_PICKUP_DAY,
 ) -> DataStreamWriter:
     """Keep distinct trips and their minutes per pickup hour and borough. A key counts once, however late its copies."""
 
     def apply(warehouse: Warehouse, batch: DataFrame) -> None:
-        earlier = warehouse.as_committed()
-        rides = distinct_rides(batch, period).select(*TRIP_SORT_KEY)
-        if earlier.tables:
-            days = BY_PICKUP_DAY.touched_by(timed_records(batch, period))
-            rides = rides.subtract(earlier.read(tables.SEEN_RIDES, days))
-        warehouse.append(tables.SEEN_RIDES, rides, BY_PICKUP_DAY)
-        deltas = (
-            join_pickup_zone(warehouse.read_added(tables.SEEN_RIDES, earlier), zones)
-            .groupBy(clock.hour_start("pickup_datetime").alias("hour_start"), "pickup_borough")
-            .agg(F.count("*").alias("trip_count"), F.sum(clock.minutes_crossed(*TIMES)).alias("total_minutes"))
+        earlier = warehouse.frozen()
+        keys = batch.selectExpr("*", "false as is_known")
+        if tables.SEEN_RIDES in earlier.tables:
+            seen = earlier.read(tables.SEEN_RIDES, partitioning.touched_by(batch))
+            keys = keys.union(seen.selectExpr("*", "true as is_known"))
+        rides = keys.groupBy(*TRIP_KEY).agg(F.expr("max(is_known) as is_known"))
+        warehouse.append(tables.SEEN_RIDES, rides.where("not is_known").drop("is_known"), partitioning)
+        deltas = join_pickup_zone(warehouse.read(tables.SEEN_RIDES, since=earlier), zones).select(
+            clock.hour_start("pickup_datetime").alias("hour_start"),
+            "pickup_borough",
+            F.expr("1L as trip_count"),
+            clock.minutes_crossed(*TIMES).alias("total_minutes"),
         )
-        key = ["hour_start", "pickup_borough"]
-        warehouse.replace(tables.HOURLY_VOLUME, added_to_totals(warehouse, tables.HOURLY_VOLUME, deltas, key))
+        hours = _added_to_totals(warehouse, tables.HOURLY_VOLUME, deltas, ["hour_start", "pickup_borough"])
+        warehouse.replace(tables.HOURLY_VOLUME, hours)
 
-    return commit_each_batch(records, location, apply)
+    return commit_each_batch(timed_records(records, period).select(*TRIP_KEY), location, apply)
 
 
 def match_resends(
-    originals: DataFrame, resends: DataFrame, location: str, period: Period = REPORTING_PERIOD
+    originals: DataFrame,
+    resends: DataFrame,
+    location: str,
+    period: Period = REPORTING_PERIOD,
+    partitioning: Partitioning = BY_PICKUP_DAY,
 ) -> DataStreamWriter:
-    """Append a row, once, for every pair of an original and a resend of one trip, whichever of them came first."""
+    """Append a row, once, for every pair of an original and a resend of one trip, whichever of them came first.
+
+    Equal records are counted instead of being joined one by one, and only the finished pairs are repeated.
+    """
+
+    def versions(records: DataFrame) -> DataFrame:
+        complete = stage_trips(records).dropna(subset=TRIP_KEY)
+        return complete.where(within("pickup_datetime", period)).select(*VERSION_COLUMNS)
 
-    def versions(batch: DataFrame, side: str) -> DataFrame:
-        records = stage_trips(batch.where(F.col("side") == side)).dropna(subset=TRIP_KEY)
-        timely = records.where(clock.within("pickup_datetime", period))
-        return timely.groupBy(*TRIP_SORT_KEY, "source_filename", "tip_amount_usd", "total_amount_usd").count()
+    sides = {tables.SEEN_ORIGINALS: versions(originals), tables.SEEN_RESENDS: versions(resends)}
 
     def apply(warehouse: Warehouse, batch: DataFrame) -> None:
-        earlier = warehouse.as_committed()
-        side_by_side(warehouse.spark, lambda side: warehouse.append(side, versions(batch, side), BY_PICKUP_DAY), sides)
-        new_originals, new_resends = (warehouse.read_added(side, earlier) for side in sides)
-        pairs = _pairs(warehouse.read(tables.SEEN_ORIGINALS, BY_PICKUP_DAY.touched_by(new_resends)), new_resends)
-        if earlier.tables:
-            waiting = earlier.read(tables.SEEN_RESENDS, BY_PICKUP_DAY.touched_by(new_originals))
-            pairs = pairs.unionByName(_pairs(new_originals, waiting))
+        def remember(side: str) -> None:
+            warehouse.append(side, batch.where(F.col("side") == side).groupBy(*VERSION_COLUMNS).count(), partitioning)
+
+        earlier = warehouse.frozen()
+        side_by_side(warehouse.spark, remember, sides)
+        known = warehouse.read(tables.SEEN_ORIGINALS, warehouse.partitions(tables.SEEN_RESENDS, since=earlier))
+        pairs = _pairs(known, warehouse.read(tables.SEEN_RESENDS, since=earlier))
+        if tables.SEEN_RESENDS in earlier.tables:
+            waiting = earlier.read(tables.SEEN_RESENDS, warehouse.partitions(tables.SEEN_ORIGINALS, since=earlier))
+            pairs = pairs.union(_pairs(warehouse.read(tables.SEEN_ORIGINALS, since=earlier), waiting))
         warehouse.append(tables.RESEND_PAIRS, _one_row_per_copy(pairs))
 
-    sides = {tables.SEEN_ORIGINALS: originals, tables.SEEN_RESENDS: resends}
     return commit_each_batch(stack("side", sides), location, apply)
 
 
+def _added_to_totals(warehouse: Warehouse, name: str, deltas: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The totals stored as ``name``, if any, with every other column of ``deltas`` added to them per ``key``."""
+    sums = [F.sum(column).cast(data_type).alias(column) for column, data_type in deltas.dtypes if column not in key]
+    if name in warehouse.tables:
+        deltas = deltas.union(warehouse.read(name).select(*deltas.columns))
+    return deltas.groupBy(*key).agg(*sums)
+
+
 def _pairs(originals: DataFrame, resends: DataFrame) -> DataFrame:
     matched = originals.alias("original").join(broadcast_if_small(resends).alias("resend"), list(TRIP_SORT_KEY))
     return matched.selectExpr(
@@ -126,5 +170,7 @@ def _pairs(originals: DataFrame, resends: DataFrame) -> DataFrame:
 def _one_row_per_copy(pairs: DataFrame) -> DataFrame:
     """Repeat each row ``copies`` times, in chunks that are spread over the tasks so that no key is left to one."""
     chunks = pairs.withColumn("done", F.expr(f"explode(sequence(0, copies - 1, {_PAIRS_PER_CHUNK}))"))
+    # An explicit number of tasks, because adaptive execution would size the chunks by their few bytes.
+    spread = chunks.repartition(pairs.sparkSession.sparkContext.defaultParallelism, *chunks.columns)
     copy = F.expr(f"explode(array_repeat(true, int(least(copies - done, {_PAIRS_PER_CHUNK}))))")
-    return chunks.repartition(*chunks.columns).withColumn("copy", copy).drop("copies", "done", "copy")
+    return spread.withColumn("copy", copy).drop("copies", "done", "copy")

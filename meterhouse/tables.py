@@ -9,6 +9,8 @@ ACCEPTED_RECORDS = "landing.accepted_records"
 REFUSED_RECORDS = "landing.refused_records"
 FILE_VERDICTS = "landing.file_verdicts"
 LOADED_FILES = "landing.loaded_files"
+LOADED_RECORDS = "landing.cleansed"
+QUARANTINE = "landing.quarantine"
 
 ZONES = "lookups.zones"
 REFUSED_ZONE_LINES = "lookups.refused_zone_lines"
@@ -21,10 +23,8 @@ STAGED_PAYMENT_TYPES = "staging.payment_types"
 STAGED_RATE_CODES = "staging.rate_codes"
 
 CLEANSED = "intermediate.cleansed"
-QUARANTINE = "intermediate.quarantine"
 DEDUPED = "intermediate.deduped"
 ENRICHED = "intermediate.enriched"
-LIVE_FACT = "intermediate.live_fact"
 
 DIM_ZONE = "marts.dim_zone"
 DIM_DATE = "marts.dim_date"
@@ -37,6 +37,9 @@ FILTER_TOTALS = "marts.filter_totals"
 
 DASHBOARD_MARTS = (TRIPS_BY_TIME, REVENUE_BY_PICKUP_ZONE, PAYMENT_TYPE_BEHAVIOR, TIP_RATE_BY_TIME)
 
+LIVE_FACT = "live.trip_fact"
+LIVE_TRIPS_BY_TIME = "live.trips_by_time"
+
 FINDINGS = "quality.findings"
 QUALITY_REPORT = "quality.report"
 TRIP_SAMPLE = "quality.trip_sample"
@@ -49,7 +52,7 @@ TRIP_NORMS = "summaries.trip_norms"
 
 SEEN_RIDES = "streams.seen_rides"
 HOURLY_VOLUME = "streams.hourly_volume"
-ZONE_DEMAND = "streams.zone_demand"
+ZONE_PICKUPS = "streams.zone_pickups"
 OUTAGE_SESSIONS = "streams.outage_sessions"
 ZERO_TIP_ALERTS = "streams.zero_tip_alerts"
 SEEN_ORIGINALS = "streams.seen_originals"
