@@ -29,7 +29,10 @@ def expected_sql(query: Query) -> str | None:
     It is kept as ``sql/<query name>.sql`` beside the query, and may use the relations in ``sql/trip_relations.sql``.
     """
     own = resources.files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
-    if not own.is_file():
-        return None
+    return over_trip_relations(own.read_text(encoding="utf-8")) if own.is_file() else None
+
+
+def over_trip_relations(statement: str) -> str:
+    """A DuckDB query, completed with the definitions in ``sql/trip_relations.sql``."""
     shared = (resources.files("meterhouse") / "sql" / "trip_relations.sql").read_text(encoding="utf-8")
-    return f"{shared}select * from (\n{own.read_text(encoding='utf-8')})"
+    return f"{shared}select * from (\n{statement})"

@@ -31,7 +31,7 @@ renamed as (
 
 staged as (
     select columns(lambda name: not regexp_matches(name, '_(usd|miles)$')),
-        (round(nullif(columns('_(usd|miles)$'), 'nan'::double) * 100) / 100)::decimal(10, 2)
+        if(isnan(columns('_(usd|miles)$')), null, round(columns('_(usd|miles)$') * 100) / 100)::decimal(10, 2)
     from renamed
 ),
 

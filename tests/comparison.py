@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from meterhouse.catalog import over_trip_relations
+
 TABLES = (
     "trip_records",
     "late_trip_records",
@@ -28,6 +30,11 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def rows_of(folder: str | Path, statement: str) -> list[tuple]:
+    """The result of a DuckDB query that may use the library's shared relations, such as ``rides``."""
+    return connect(folder).sql(over_trip_relations(statement)).fetchall()
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Both have the same columns, types and rows. Only doubles may differ, by floating-point error."""
     types = {field.name: field.type for field in actual.schema}
