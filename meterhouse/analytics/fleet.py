@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window, WindowSpec
@@ -28,7 +29,8 @@ def peak_trips_in_progress(rides: DataFrame, period: Period = REPORTING_PERIOD)
     events = changes.union(midnights).withColumn("minute", clock.ticks("instant", clock.MINUTE))
 
     contenders = broadcast_if_few(_minutes_that_may_peak(events), at_most=period.days * _MINUTES_PER_DAY)
-    instants = events.join(contenders, "minute").groupBy(*contenders.columns, "instant").agg(F.expr("sum(change) net"))
+    contending = events.join(contenders, "minute")
+    instants = contending.groupBy(*contenders.columns, "instant").agg(F.expr("sum(change) as net"))
     levels = _with_opening_level(instants, Window.partitionBy("minute").orderBy("instant"))
     days = (
         levels.withColumn("level", F.expr("minute_opening + opening + net"))
@@ -59,28 +61,27 @@ def zone_net_flow(rides: DataFrame) -> DataFrame:
 def next_pickup_wait(rides: DataFrame, max_wait: timedelta = clock.HOUR) -> DataFrame:
     """Per dropoff zone and hour of day: how long until the same vendor's next pickup there, if within ``max_wait``.
 
-    This is a forward as-of join, done as a sweep over dropoffs and pickups together. Time is cut into slots as long
-    as ``max_wait``, and each slot borrows the first pickup of the next, so a busy zone is spread over all its slots
-    and a task sees each instant once.
+    This is a forward as-of join, done as a sweep over dropoffs and pickups together. One sweep runs over the minutes
+    of a zone and lends each the first pickup after it. The other runs over the distinct instants of one minute, so a
+    busy zone or hour is spread over many tasks.
     """
-    reach, second, hour = (span // clock.MICROSECOND for span in (max_wait, clock.SECOND, clock.HOUR))
+    reach, second, minute, hour = (s // clock.MICROSECOND for s in (max_wait, clock.SECOND, clock.MINUTE, clock.HOUR))
     timed = rides.dropna(subset=TRIP_KEY).withColumns(
         {"pickup": clock.ticks("pickup_datetime"), "dropoff": clock.ticks("dropoff_datetime")}
     )
     events = timed.selectExpr(
         "vendor_id",
-        f"""stack(3,
-            dropoff_location_id, dropoff div {reach}, dropoff, bigint(null), 1,
-            pickup_location_id, pickup div {reach}, pickup, pickup, 0,
-            pickup_location_id, pickup div {reach} - 1, pickup - pickup % {reach}, pickup, 0
-        ) as (location_id, slot, instant, pickup, dropoffs)""",
+        "stack(2, dropoff_location_id, dropoff, bigint(null), 1L, pickup_location_id, pickup, pickup, 0L)"
+        " as (location_id, instant, pickup, dropoffs)",
+    ).withColumn("minute", F.expr(f"instant div {minute}"))
+
+    place = ("location_id", "vendor_id")
+    lent = _dropoffs_with_next_pickup(events, place, "minute").selectExpr(
+        *place, "minute", f"(minute + 1) * {minute} as instant", "next_pickup as pickup", "0L as dropoffs"
     )
-    instants = events.groupBy("slot", "location_id", "vendor_id", "instant").agg(
-        F.min("pickup").alias("pickup"), F.sum("dropoffs").alias("dropoffs")
+    waits = _dropoffs_with_next_pickup(events.unionByName(lent), ("minute", *place), "instant").withColumn(
+        "seconds", F.expr(f"if(next_pickup - instant <= {reach}, (next_pickup - instant) / {second}, null)")
     )
-    backwards = Window.partitionBy("slot", "location_id", "vendor_id").orderBy(F.desc("instant"))
-    wait = F.min("pickup").over(backwards.rowsBetween(Window.unboundedPreceding, -1)) - F.col("instant")
-    waits = instants.withColumn("seconds", F.when(wait <= reach, wait / second)).where("dropoffs > 0")
     return waits.groupBy("location_id", F.expr(f"instant div {hour} % 24").alias("hour_of_day")).agg(
         F.sum("dropoffs").alias("dropoff_count"),
         F.expr("sum(if(seconds is null, 0, dropoffs)) as matched_count"),
@@ -89,6 +90,13 @@ def next_pickup_wait(rides: DataFrame, max_wait: timedelta = clock.HOUR) -> Data
     )
 
 
+def _dropoffs_with_next_pickup(events: DataFrame, group: Sequence[str], time: str) -> DataFrame:
+    """Per ``group`` and ``time`` with any: the ``dropoffs``, and the group's first pickup at a later ``time``."""
+    merged = events.groupBy(*group, time).agg(F.expr("min(pickup) as pickup"), F.expr("sum(dropoffs) as dropoffs"))
+    later = Window.partitionBy(*group).orderBy(F.desc(time)).rowsBetween(Window.unboundedPreceding, -1)
+    return merged.withColumn("next_pickup", F.min("pickup").over(later)).where("dropoffs > 0")
+
+
 def _minutes_that_may_peak(events: DataFrame) -> DataFrame:
     """The minutes that, if all their pickups came first, would match the highest closing level of their day."""
     minutes = events.groupBy("minute").agg(

@@ -15,6 +15,7 @@ from meterhouse.operators.ranks import covers, with_positions
 from meterhouse.sources.scratch import materialize
 
 _WALK_STEPS_PER_JOB = 8
+_IS_STAY = "departures is not null"
 
 # A path's cost packs its seconds above its number of links, so that one sum and one minimum serve both.
 _LINK_BITS = 20
@@ -26,39 +27,24 @@ def zone_rank(rides: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     A vehicle follows one of the rides that start in its zone with probability ``damping``, and otherwise, or if
     there is none, jumps to any zone. The errors of all scores add up to at most ``tolerance``.
     """
-    routes = materialize(rides.dropna(subset=ROUTE).groupBy(*ROUTE).count().toDF("origin", "target", "rides"))
-    ends = routes.selectExpr("stack(2, origin, rides, 0L, target, 0L, rides) as (location_id, leaving, arriving)")
-    zones = materialize(
-        ends.groupBy("location_id").agg(F.sum("leaving").alias("departures"), F.sum("arriving").alias("arrivals"))
-    )
-    zone_count = zones.count()
-    moves = materialize(
-        routes.join(zones, F.expr("origin = location_id")).select(
-            "location_id", "target", (damping * F.col("rides") / F.col("departures")).alias("chance")
-        )
-    )
-
-    def walk(scores: DataFrame, jumps: float) -> DataFrame:
-        followed = moves.join(scores, "location_id").selectExpr("target as location_id", "score * chance as score")
-        landed = zones.select("location_id", F.lit(jumps / zone_count).alias("score"))
-        return followed.union(landed).groupBy("location_id").agg(F.sum("score").alias("score"))
-
-    scores, jumps, error = zones.select("location_id", F.expr(f"try_divide(1, {zone_count}) as score")), 1 - damping, 1
-    while zone_count and error > tolerance:
-        # The share of vehicles that jump is held fixed for a few steps, which then run as a single job.
-        walked = scores
+    if not (0 <= damping < 1 and tolerance > 0):
+        raise ValueError("the walk converges only with a damping below 1 and a positive tolerance")
+    moves = _moves(rides, damping)
+    # Visits are counted per jump into each zone. They are proportional to the scores and need no total per step.
+    zones = moves.where(_IS_STAY).selectExpr("location_id", f"1 / (1 - {damping}D) as visits")
+    while True:
         for _ in range(_WALK_STEPS_PER_JOB):
-            walked = walk(walked, jumps)
-        before = scores.toDF("location_id", "before")
-        walked = materialize(walked.join(before, "location_id").join(zones, "location_id"))
-        mass, moving, change = walked.selectExpr(
-            "sum(score)", "sum(if(departures > 0, score, 0))", "sum(abs(score - before))"
+            zones = _walk(zones, moves)
+        zones = materialize(zones)
+        total, jumps_per_zone, last_change = zones.selectExpr(
+            "sum(visits)", f"avg(visits * if(departures > 0, 1 - {damping}D, 1))", "sum(abs(visits - before))"
         ).first()
-        scores = walked.select("location_id", (F.col("score") / mass).alias("score"))
-        jumps = 1 - damping * moving / mass
-        shrink = damping**_WALK_STEPS_PER_JOB
-        error = 2 * change * shrink / (1 - shrink) / mass
-    return scores.join(zones, "location_id")
+        # Each further step would change at most ``damping`` times as much, and normalising at most doubles the error.
+        if total is None or 2 * last_change / total * damping / (1 - damping) <= tolerance:
+            score = (F.col("visits") / F.lit(total)).alias("score")
+            return zones.select("location_id", score, "departures", "arrivals")
+        # Rescaling to one jump per zone removes the part of the error that shrinks slowest.
+        zones = zones.withColumn("visits", F.col("visits") / jumps_per_zone)
 
 
 def zone_links(rides: DataFrame, min_rides: int = 3, min_seconds: int = 60) -> DataFrame:
@@ -83,7 +69,9 @@ def fastest_paths(links: DataFrame) -> DataFrame:
     paths = materialize(links.selectExpr(*ends, f"shiftleft(seconds, {_LINK_BITS}) + 1 as cost", "seconds as direct"))
     reach = 1
     while not (longest := paths.where(link_count == reach)).isEmpty():
-        first_part = longest.selectExpr("from_location_id", "to_location_id as via", "cost as cost_to_via")
+        # Spread explicitly, since each of these few rows is about to meet every path from its end.
+        spread = longest.repartition(links.sparkSession.sparkContext.defaultParallelism, "from_location_id")
+        first_part = spread.selectExpr("from_location_id", "to_location_id as via", "cost as cost_to_via")
         second_part = paths.selectExpr("from_location_id as via", "to_location_id", "cost")
         extended = first_part.join(second_part, "via").selectExpr(*ends, "cost_to_via + cost as cost", "null as direct")
         candidates = extended.where("from_location_id != to_location_id").unionByName(paths)
@@ -95,3 +83,26 @@ def fastest_paths(links: DataFrame) -> DataFrame:
         link_count.alias("link_count"),
         F.col("direct").alias("direct_seconds"),
     )
+
+
+def _moves(rides: DataFrame, damping: float) -> DataFrame:
+    """The ``chance`` of following each route, and for each zone a *stay* of chance 0 that carries its counts."""
+    routes = materialize(rides.dropna(subset=ROUTE).groupBy(*ROUTE).count().toDF("origin", "target", "rides"))
+    ends = routes.selectExpr("stack(2, origin, rides, 0L, target, 0L, rides) as (location_id, leaving, arriving)")
+    zones = ends.groupBy("location_id").agg(F.expr("sum(leaving) as departures"), F.expr("sum(arriving) as arrivals"))
+    stays = zones.selectExpr("*", "location_id as target", "0D as chance")
+    followed = routes.join(zones, F.expr("origin = location_id")).selectExpr(
+        "location_id", "target", f"{damping}D * rides / departures as chance"
+    )
+    return materialize(stays.unionByName(followed, allowMissingColumns=True))
+
+
+def _walk(zones: DataFrame, moves: DataFrame) -> DataFrame:
+    """The ``visits`` of the zones one step later. The hint lets the join reuse the partitioning of the step before."""
+    leaving = moves.join(zones.select("location_id", "visits").hint("shuffle_hash"), "location_id")
+    return leaving.groupBy(F.expr("target as location_id")).agg(
+        F.expr("1 + sum(visits * chance) as visits"),
+        F.expr(f"max(if({_IS_STAY}, visits, null)) as before"),
+        F.expr("max(departures) as departures"),
+        F.expr("max(arrivals) as arrivals"),
+    )

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse import tables
 from meterhouse.catalog import all_queries
-from meterhouse.operators.staging import stage_zones
-from meterhouse.plans import incremental, loading, maintenance, snapshots
+from meterhouse.operators.staging import stage_payment_types, stage_zones
+from meterhouse.plans import loading, maintenance, snapshots
 from meterhouse.plans.build import Inputs, build_warehouse
+from meterhouse.plans.incremental import Updater
 from meterhouse.session import start_session
 from meterhouse.settings import DEFAULT_RULES, Period, Rules, SuspectBounds
 from meterhouse.sources import schemas
@@ -27,6 +28,7 @@ from meterhouse.streaming import monitors, upkeep
 from meterhouse.streaming.inbox import read_inbox
 
 MARTS = {tables.short_name(name): name for name in tables.DASHBOARD_MARTS}
+LOOKUP_SCHEMAS = {"zones": schemas.ZONES, "payment_types": schemas.PAYMENT_TYPES, "rate_codes": schemas.RATE_CODES}
 STREAMING_JOBS = {
     "ingest_trips": upkeep.ingest_trips,
     "trip_fact": upkeep.trip_fact,
@@ -61,12 +63,7 @@ def build(spark: SparkSession, options: Namespace) -> int:
     if options.input:
         inputs = Inputs.of(Dataset(spark, options.input))
     else:
-        inputs = Inputs(
-            _landed(spark, options),
-            scan_csv_lookup(spark, _needed(options, "zones"), schemas.ZONES),
-            scan_csv_lookup(spark, _needed(options, "payment_types"), schemas.PAYMENT_TYPES),
-            scan_csv_lookup(spark, _needed(options, "rate_codes"), schemas.RATE_CODES),
-        )
+        inputs = Inputs(_landed(spark, options), **{name: _lookup(spark, options, name) for name in LOOKUP_SCHEMAS})
     made = build_warehouse(inputs, options.warehouse, _rules(options), lean=options.lean, resume=options.resume)
     made.summary().show(truncate=False)
     print("published" if made.published else "not published; the draft's quality_findings say why")
@@ -99,19 +96,19 @@ def gate(spark: SparkSession, options: Namespace) -> None:
 
 
 def update(spark: SparkSession, options: Namespace) -> None:
-    """Merge the landed files that are new into the live fact and its hourly mart."""
-    _report(incremental.take_new_files(Warehouse(spark, options.warehouse), _landed(spark, options), _rules(options)))
+    """Merge the landed files that are new into the live fact, and refresh the marts."""
+    _report(_updater(spark, options).take_new_files(_landed(spark, options)))
 
 
 def withdraw(spark: SparkSession, options: Namespace) -> None:
     """Take one file out of the live fact, so that the records it had replaced come back."""
-    _report(incremental.withdraw_file(Warehouse(spark, options.warehouse), options.filename))
+    _report(_updater(spark, options).withdraw_file(options.filename))
 
 
 def backfill(spark: SparkSession, options: Namespace) -> None:
     """Replace the live fact's trips in --period with those of the landed files."""
     _needed(options, "period")
-    _report(incremental.backfill_period(Warehouse(spark, options.warehouse), _landed(spark, options), _rules(options)))
+    _report(_updater(spark, options).backfill_period(_landed(spark, options), _rules(options).period))
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
@@ -159,9 +156,7 @@ def _parser() -> ArgumentParser:
     add("name", choices=all_queries(), metavar="name", help="see the list command")
     add("--input", required=True, help="folder of input tables")
 
-    add = command(build, _warehouse_option, _landing_options, _zones_option, _rule_options)
-    add("--payment-types", help="CSV file of payment codes and labels")
-    add("--rate-codes", help="CSV file of rate codes and labels")
+    add = command(build, _warehouse_option, _landing_options, _lookup_options, _rule_options)
     add("--input", help="folder of input tables, instead of --landing and the three CSV files")
     add("--resume", action="store_true", help="keep the finished stages of a stopped build")
     add("--lean", action="store_true", help="do not store the cleansed and enriched copies of the trips")
@@ -178,12 +173,12 @@ def _parser() -> ArgumentParser:
     add("--draft", action="store_true", help="read the latest build, even if it was not published")
     add("--version", type=int, help="read an earlier commit")
 
-    command(gate, _warehouse_option, _landing_options, _zones_option, _rule_options, _output_options)
-    command(update, _warehouse_option, _landing_options, _rule_options)
-    command(withdraw, _warehouse_option)("filename", help="as in source_filename")
-    command(backfill, _warehouse_option, _landing_options, _rule_options)
+    command(gate, _warehouse_option, _landing_options, _lookup_options, _rule_options, _output_options)
+    command(update, _warehouse_option, _landing_options, _lookup_options, _rule_options)
+    command(withdraw, _warehouse_option, _lookup_options, _rule_options)("filename", help="as in source_filename")
+    command(backfill, _warehouse_option, _landing_options, _lookup_options, _rule_options)
 
-    add = command(stream, _warehouse_option, _zones_option, _rule_options)
+    add = command(stream, _warehouse_option, _lookup_options, _rule_options)
     add("job", choices=STREAMING_JOBS)
     add("--inbox", required=True, help="folder that trip files arrive in")
     add("--resend-inbox", help="folder that resent files arrive in, for match_resends")
@@ -199,8 +194,10 @@ def _warehouse_option(parser: ArgumentParser) -> None:
     parser.add_argument("--warehouse", required=True, help="folder of the warehouse")
 
 
-def _zones_option(parser: ArgumentParser) -> None:
+def _lookup_options(parser: ArgumentParser) -> None:
     parser.add_argument("--zones", help="CSV file of zone id, borough, name and service zone")
+    parser.add_argument("--payment-types", help="CSV file of payment codes and labels")
+    parser.add_argument("--rate-codes", help="CSV file of rate codes and labels")
 
 
 def _landing_options(parser: ArgumentParser) -> None:
@@ -234,8 +231,17 @@ def _landed(spark: SparkSession, options: Namespace) -> DataFrame:
     return records
 
 
+def _lookup(spark: SparkSession, options: Namespace, name: str) -> DataFrame:
+    return scan_csv_lookup(spark, _needed(options, name), LOOKUP_SCHEMAS[name])
+
+
 def _zones(spark: SparkSession, options: Namespace) -> DataFrame:
-    return stage_zones(scan_csv_lookup(spark, _needed(options, "zones"), schemas.ZONES))
+    return stage_zones(_lookup(spark, options, "zones"))
+
+
+def _updater(spark: SparkSession, options: Namespace) -> Updater:
+    payment_types = stage_payment_types(_lookup(spark, options, "payment_types"))
+    return Updater(options.warehouse, _zones(spark, options), payment_types, _rules(options))
 
 
 def _needed(options: Namespace, name: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterhouse import tables
 from meterhouse.dashboard import panels, slices
 from meterhouse.operators.dimensions import dim_date
-from meterhouse.operators.direct_marts import hourly_mart, payment_mart, tip_mart, zone_mart
+from meterhouse.operators.direct_marts import hourly_mart, payment_mart, payment_totals, tip_mart, zone_mart
 from meterhouse.operators.enrichment import join_pickup_zone
 from meterhouse.operators.populations import trusted_trips
 from meterhouse.operators.staging import stage_zones
@@ -49,7 +49,7 @@ def top_pickup_zones(spark: SparkSession, folder: str, count: int = 15) -> DataF
 
 def payment_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each payment label's share of trips, and its revenue."""
-    return panels.payment_share(payment_mart(Dataset(spark, folder)))
+    return panels.payment_share(payment_totals(Dataset(spark, folder)))
 
 
 def payment_comparison(spark: SparkSession, folder: str) -> DataFrame:

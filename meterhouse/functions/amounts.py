@@ -59,10 +59,9 @@ def total_or_zero(value: str) -> Column:
     return from_hundredths(f"coalesce(sum({hundredths_sql(value)}), 0)")
 
 
-def exact_mean(value: str) -> Column:
-    """Aggregate: the mean of the non-null values to hundredths, halves away from zero. Null if there are none.
+def exact_mean(summed: str, count: str) -> Column:
+    """The mean of ``count`` values whose hundredths add up to ``summed``, halves away from zero; null without any.
 
     Spark's ``avg`` rounds decimals twice, and on doubles depends on the order of the rows.
     """
-    summed = f"cast(sum({hundredths_sql(value)}) as decimal(19,0))"
-    return F.expr(f"cast(try_divide({summed}, 100 * count(nanvl(double({value}), null))) as {AMOUNT})")
+    return F.expr(f"cast(try_divide(cast({summed} as decimal(19,0)), 100 * {count}) as {AMOUNT})")

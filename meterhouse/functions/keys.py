@@ -7,11 +7,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from meterhouse.columns import ROUTE
+
 
 def surrogate_key(columns: Sequence[str]) -> Column:
     """A stable id for a key of numbers and times: the MD5 of its values as text, joined by dashes."""
-    texts = ", ".join(f"coalesce(string({name}), 'null')" for name in columns)
-    return F.expr(f"md5(concat_ws('-', {texts}))")
+    return F.expr(f"md5(concat_ws('-', {_as_texts(columns)}))")
+
+
+def trip_id() -> Column:
+    """The id of a staged trip: its pickup in microseconds since 1970, its length, both zones and its vendor.
+
+    Unlike a hash, it can never be shared by two trips, and it sorts by time. An MD5 would also take more space in
+    Parquet than all other columns of a trip together.
+    """
+    parts = (
+        "(pickup_datetime - timestamp_ntz '1970-01-01') div interval 1 microsecond",
+        "(dropoff_datetime - pickup_datetime) div interval 1 microsecond",
+        *ROUTE,
+        "vendor_id",
+    )
+    return F.expr(f"concat_ws('_', {_as_texts(parts)})")
 
 
 def key_hash(columns: Sequence[str], seed: int = 0) -> Column:
@@ -19,3 +35,7 @@ def key_hash(columns: Sequence[str], seed: int = 0) -> Column:
     # Spark's hash functions skip nulls, so that (null, 5) and (5, null) would collide without the markers.
     parts = ", ".join([str(seed), *columns, *(f"{name} is null" for name in columns)])
     return F.expr(f"xxhash64({parts})")
+
+
+def _as_texts(values: Sequence[str]) -> str:
+    return ", ".join(f"coalesce(string({value}), 'null')" for value in values)

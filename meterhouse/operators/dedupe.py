@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.columns import STAGED_COLUMNS, TRIP_KEY, TRIP_SORT_KEY
 from meterhouse.functions.amounts import total
-from meterhouse.functions.keys import key_hash, surrogate_key
+from meterhouse.functions.clock import day_of
+from meterhouse.functions.keys import key_hash, trip_id
 from meterhouse.operators.cleansing import is_suspect
 from meterhouse.operators.combining import broadcast_if_small
 from meterhouse.settings import SuspectBounds
@@ -42,23 +43,22 @@ def narrowed(cleansed: DataFrame, needed: Collection[str]) -> DataFrame:
     return cleansed.drop(*(name for name in _PREFERENCE if name not in _deciding(needed)))
 
 
-def rivals_of(few: DataFrame, records: DataFrame) -> DataFrame:
-    """The ``records`` that share a trip key with one of ``few``, found without shuffling them if those are few enough.
+def rivals_of(some: DataFrame, cleansed: DataFrame) -> DataFrame:
+    """The ``cleansed`` records that share a trip key with one of ``some`` other cleansed records.
 
-    Keys are compared by hash. A chance match lets all records of an unrelated trip through, which changes no winner.
+    Nothing is shuffled if those are few, and otherwise only the records of their pickup days. Keys are compared by
+    hash; a chance match lets all records of an unrelated trip through, which changes no winner.
     """
-    hashes = materialize(few.select(key_hash(TRIP_KEY).alias("rival_hash")).distinct())
-    return records.join(broadcast_if_small(hashes), key_hash(TRIP_KEY) == F.col("rival_hash"), "left_semi")
-
-
-def with_surrogate_key(rows: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
-    """Put an id that depends only on ``columns`` in front."""
-    return rows.select(surrogate_key(columns).alias(name), "*")
+    day = day_of("pickup_datetime")
+    wanted = materialize(some.select(day.alias("rival_day"), key_hash(TRIP_KEY).alias("rival_hash")).distinct())
+    days = [row.rival_day for row in wanted.select("rival_day").distinct().collect()]
+    is_rival = key_hash(TRIP_KEY) == F.col("rival_hash")
+    return cleansed.where(day.isin(days)).join(broadcast_if_small(wanted), is_rival, "left_semi")
 
 
 def dedupe_trips(cleansed: DataFrame) -> DataFrame:
     """One record per trip, with ``trip_surrogate_id``. The id is added after the shuffle, to keep that narrow."""
-    return with_surrogate_key(preferred_records(cleansed), "trip_surrogate_id", TRIP_KEY)
+    return preferred_records(cleansed).select(trip_id().alias("trip_surrogate_id"), "*")
 
 
 def drop_suspects(deduped: DataFrame) -> DataFrame:

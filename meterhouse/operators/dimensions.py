@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.functions import clock
-from meterhouse.operators.dedupe import with_surrogate_key
+from meterhouse.functions.keys import surrogate_key
 from meterhouse.settings import REPORTING_PERIOD, Period
 
 
@@ -53,6 +55,11 @@ def dim_date(spark: SparkSession, period: Period = REPORTING_PERIOD) -> DataFram
     return days.drop("hour_of_day")
 
 
+def with_surrogate_key(rows: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
+    """Put a hashed id that depends only on ``columns`` in front."""
+    return rows.select(surrogate_key(columns).alias(name), "*")
+
+
 def dim_zone(zones: DataFrame) -> DataFrame:
     """Staged zones with a ``zone_key`` that depends only on the id. Names repeat, so they identify nothing."""
     return with_surrogate_key(zones, "zone_key", ["location_id"])

@@ -1,4 +1,4 @@
-"""The four marts straight from raw records, for when no warehouse has been built.
+"""The marts straight from raw records, for when no warehouse has been built.
 
 Each reads and shuffles only the columns that its own figures depend on.
 """
@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from meterhouse.operators import enrichment, marts
+from meterhouse.operators import enrichment, marts, sums
 from meterhouse.operators.populations import trusted_trips
 from meterhouse.operators.staging import stage_payment_types, stage_zones
 from meterhouse.settings import DEFAULT_RULES, Rules
@@ -29,27 +29,25 @@ def payment_mart(data: Dataset, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return marts.payment_type_behavior(_measured_trips(data, rules), stage_payment_types(data.payment_types()))
 
 
+def payment_totals(data: Dataset, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Only the labels, trips and revenue of the payment mart, which need neither zones nor measures."""
+    trips = trusted_trips(data.trips(), ("payment_type", "total_amount_usd"), rules)
+    figures = sums.trips_in().alias("trip_count"), sums.total_of("total_amount_usd").alias("total_revenue_usd")
+    by_type = sums.as_sums(trips).groupBy("payment_type").agg(*figures)
+    return enrichment.join_payment_label(by_type, stage_payment_types(data.payment_types()))
+
+
 def tip_mart(data: Dataset, rules: Rules = DEFAULT_RULES) -> DataFrame:
     trips = trusted_trips(data.trips(), marts.TIP_INPUTS, rules)
     return marts.tip_rate_by_time(enrichment.with_tip_observability(enrichment.with_tip_pct(trips)))
 
 
 def all_marts(data: Dataset, rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
-    """All four by table name, from a single deduplication."""
-    unused = ("vendor_id", "dropoff_datetime", "dropoff_location_id", "source_filename")
-    trips = materialize(_measured_trips(data, rules).drop(*unused))
-    return marts.dashboard_marts(trips, stage_zones(data.zones()), stage_payment_types(data.payment_types()))
+    """All four by table name, from a single pass over the records."""
+    daily = materialize(sums.daily_sums(_measured_trips(data, rules)))
+    return marts.dashboard_marts(daily, stage_zones(data.zones()), stage_payment_types(data.payment_types()))
 
 
 def _measured_trips(data: Dataset, rules: Rules) -> DataFrame:
-    service_zones = stage_zones(data.zones()).select("location_id", "service_zone")
-    return (
-        trusted_trips(data.trips(), marts.PAYMENT_INPUTS, rules)
-        .transform(enrichment.join_pickup_zone, service_zones)
-        .transform(enrichment.join_dropoff_zone, service_zones)
-        .transform(enrichment.with_airport_flag)
-        .drop("pickup_service_zone", "dropoff_service_zone")
-        .transform(enrichment.with_trip_duration)
-        .transform(enrichment.with_tip_pct)
-        .transform(enrichment.with_tip_observability)
-    )
+    trips = trusted_trips(data.trips(), marts.PAYMENT_INPUTS, rules)
+    return enrichment.with_mart_measures(trips, stage_zones(data.zones()))

@@ -83,6 +83,19 @@ def enrich_trips(deduped: DataFrame, zones: DataFrame, payment_types: DataFrame,
     )
 
 
+def with_mart_measures(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add only what the marts need of :func:`enrich_trips`, to trips that may have been narrowed."""
+    service_zones = zones.select("location_id", "service_zone")
+    return (
+        trips.transform(join_pickup_zone, service_zones)
+        .transform(join_dropoff_zone, service_zones)
+        .transform(with_airport_flag)
+        .transform(with_trip_duration)
+        .transform(with_tip_pct)
+        .transform(with_tip_observability)
+    )
+
+
 def trip_fact(enriched: DataFrame) -> DataFrame:
     """The trips that reports can trust, without the columns that only served cleansing."""
     return drop_suspects(enriched).drop("source_filename")

@@ -1,7 +1,8 @@
 """The four aggregates behind the dashboard.
 
-Each takes the trip fact, or any table of trusted trips with the columns that it reads. Trips are grouped by codes
-alone and labelled afterwards, so no text is hashed per trip, and partial aggregation absorbs busy zones and hours.
+Each takes the trip fact, any table of trusted trips with the columns that it reads, or summaries of them (see
+:mod:`meterhouse.operators.sums`). Trips are grouped by codes alone and labelled afterwards, so no text is hashed per
+trip, and partial aggregation absorbs busy zones and hours.
 """
 
 from __future__ import annotations
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 
 from meterhouse import tables
 from meterhouse.functions import clock
-from meterhouse.functions.amounts import exact_mean, total
 from meterhouse.operators.enrichment import join_payment_label, join_pickup_zone
+from meterhouse.operators.sums import as_sums, mean_of, total_of, trips_in
 from meterhouse.settings import CARD_PAYMENT
 
 # The record columns, besides the trip key, that each mart depends on.
@@ -24,52 +25,52 @@ TIP_INPUTS = ("payment_type", "fare_amount_usd", "tip_amount_usd")
 
 def trips_by_time(fact: DataFrame) -> DataFrame:
     """Volume, revenue, distance and duration per pickup date and hour. Empty hours have no row."""
-    measures = {
-        "trip_count": F.count("*"),
-        "total_fare_usd": total("fare_amount_usd"),
-        "total_revenue_usd": total("total_amount_usd"),
-        "avg_trip_distance_miles": exact_mean("trip_distance_miles"),
-        "avg_trip_duration_minutes": exact_mean("trip_duration_minutes"),
+    figures = {
+        "trip_count": trips_in(),
+        "total_fare_usd": total_of("fare_amount_usd"),
+        "total_revenue_usd": total_of("total_amount_usd"),
+        "avg_trip_distance_miles": mean_of("trip_distance_miles"),
+        "avg_trip_duration_minutes": mean_of("trip_duration_minutes"),
     }
-    hourly = fact.groupBy(
-        clock.day_of("pickup_datetime").alias("pickup_date"), clock.hour_of("pickup_datetime").alias("pickup_hour")
-    ).agg(*(measure.alias(name) for name, measure in measures.items()))
-    return hourly.select(
+    hours = as_sums(fact).groupBy("pickup_date", "pickup_hour")
+    return hours.agg(*(figure.alias(name) for name, figure in figures.items())).select(
         "pickup_date",
         "pickup_hour",
         clock.iso_week("pickup_date").alias("iso_week"),
         clock.weekday_name("pickup_date").alias("day_of_week"),
         clock.is_weekend("pickup_date").alias("is_weekend"),
-        *measures,
+        *figures,
     )
 
 
 def revenue_by_pickup_zone(fact: DataFrame, zones: DataFrame) -> DataFrame:
     """Revenue, fares and tips per pickup zone. Tips are summed over all payment types."""
-    by_zone = fact.groupBy("pickup_location_id").agg(
-        F.count("*").alias("trip_count"),
-        total("total_amount_usd").alias("total_revenue_usd"),
-        total("fare_amount_usd").alias("total_fare_usd"),
-        exact_mean("fare_amount_usd").alias("avg_fare_usd"),
-        total("tip_amount_usd").alias("total_tips_usd"),
-        exact_mean("total_amount_usd").alias("avg_total_amount_usd"),
+    by_zone = as_sums(fact).groupBy("pickup_location_id")
+    figures = by_zone.agg(
+        trips_in().alias("trip_count"),
+        total_of("total_amount_usd").alias("total_revenue_usd"),
+        total_of("fare_amount_usd").alias("total_fare_usd"),
+        mean_of("fare_amount_usd").alias("avg_fare_usd"),
+        total_of("tip_amount_usd").alias("total_tips_usd"),
+        mean_of("total_amount_usd").alias("avg_total_amount_usd"),
     )
-    return join_pickup_zone(by_zone, zones)
+    return join_pickup_zone(figures, zones)
 
 
 def payment_type_behavior(fact: DataFrame, payment_types: DataFrame) -> DataFrame:
     """Fares, tips, distance, duration and airport use per payment type."""
-    by_type = fact.groupBy("payment_type").agg(
-        F.count("*").alias("trip_count"),
-        total("total_amount_usd").alias("total_revenue_usd"),
-        exact_mean("fare_amount_usd").alias("avg_fare_usd"),
-        exact_mean("tip_amount_usd").alias("avg_tip_usd"),
-        exact_mean("tip_pct_of_fare").alias("avg_tip_pct"),
-        exact_mean("trip_distance_miles").alias("avg_trip_distance_miles"),
-        exact_mean("trip_duration_minutes").alias("avg_trip_duration_minutes"),
-        F.count_if("is_airport_trip").alias("airport_trip_count"),
+    by_type = as_sums(fact).groupBy("payment_type")
+    figures = by_type.agg(
+        trips_in().alias("trip_count"),
+        total_of("total_amount_usd").alias("total_revenue_usd"),
+        mean_of("fare_amount_usd").alias("avg_fare_usd"),
+        mean_of("tip_amount_usd").alias("avg_tip_usd"),
+        mean_of("tip_pct_of_fare").alias("avg_tip_pct"),
+        mean_of("trip_distance_miles").alias("avg_trip_distance_miles"),
+        mean_of("trip_duration_minutes").alias("avg_trip_duration_minutes"),
+        trips_in("is_airport_trip").alias("airport_trip_count"),
     )
-    return join_payment_label(by_type, payment_types)
+    return join_payment_label(figures, payment_types)
 
 
 def filter_observed_tips(fact: DataFrame) -> DataFrame:
@@ -80,36 +81,30 @@ def filter_observed_tips(fact: DataFrame) -> DataFrame:
 def card_only_slice() -> list[Column]:
     """Aggregates over a group's card trips alone, so that both populations come from one pass."""
     by_card = f"payment_type = {CARD_PAYMENT}"
-    return [
-        F.count_if(F.expr(by_card)).alias("cc_trip_count"),
-        exact_mean(f"if({by_card}, tip_pct_of_fare, null)").alias("cc_avg_tip_pct"),
-    ]
+    return [trips_in(by_card).alias("cc_trip_count"), mean_of("tip_pct_of_fare", by_card).alias("cc_avg_tip_pct")]
 
 
 def tip_rate_by_time(fact: DataFrame) -> DataFrame:
     """Tipping per pickup weekday and hour. The rate is a mean of per-trip percentages, not a ratio of sums."""
-    slots = (
-        filter_observed_tips(fact)
-        .groupBy(
-            clock.weekday_number("pickup_datetime").alias("day_of_week_num"),
-            clock.hour_of("pickup_datetime").alias("hour_of_day"),
-        )
-        .agg(
-            F.count("*").alias("trip_count"),
-            exact_mean("tip_pct_of_fare").alias("avg_tip_pct"),
-            exact_mean("tip_amount_usd").alias("avg_tip_usd"),
-            exact_mean("fare_amount_usd").alias("avg_fare_usd"),
-            *card_only_slice(),
-        )
+    slots = filter_observed_tips(as_sums(fact)).groupBy(
+        clock.weekday_number("pickup_date").alias("day_of_week_num"), F.expr("pickup_hour as hour_of_day")
     )
-    return slots.select(clock.name_of_weekday("day_of_week_num").alias("day_of_week"), "*")
+    figures = slots.agg(
+        trips_in().alias("trip_count"),
+        mean_of("tip_pct_of_fare").alias("avg_tip_pct"),
+        mean_of("tip_amount_usd").alias("avg_tip_usd"),
+        mean_of("fare_amount_usd").alias("avg_fare_usd"),
+        *card_only_slice(),
+    )
+    return figures.select(clock.name_of_weekday("day_of_week_num").alias("day_of_week"), "*")
 
 
-def dashboard_marts(fact: DataFrame, zones: DataFrame, payment_types: DataFrame) -> dict[str, DataFrame]:
-    """All four, by table name."""
+def dashboard_marts(daily_sums: DataFrame, zones: DataFrame, payment_types: DataFrame) -> dict[str, DataFrame]:
+    """All four by table name, from stored :func:`~meterhouse.operators.sums.daily_sums` instead of the trips."""
+    by_zone, by_hour = daily_sums.where("is_by_zone"), daily_sums.where("not is_by_zone")
     return {
-        tables.TRIPS_BY_TIME: trips_by_time(fact),
-        tables.REVENUE_BY_PICKUP_ZONE: revenue_by_pickup_zone(fact, zones),
-        tables.PAYMENT_TYPE_BEHAVIOR: payment_type_behavior(fact, payment_types),
-        tables.TIP_RATE_BY_TIME: tip_rate_by_time(fact),
+        tables.TRIPS_BY_TIME: trips_by_time(by_hour),
+        tables.REVENUE_BY_PICKUP_ZONE: revenue_by_pickup_zone(by_zone, zones),
+        tables.PAYMENT_TYPE_BEHAVIOR: payment_type_behavior(by_hour, payment_types),
+        tables.TIP_RATE_BY_TIME: tip_rate_by_time(by_hour),
     }

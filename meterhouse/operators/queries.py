@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterhouse import tables
 from meterhouse.operators import dedupe, dimensions, direct_marts, enrichment, staging
 from meterhouse.operators.populations import cleansed_records
+from meterhouse.quality.findings import ParentCheck
 from meterhouse.quality.report import quality_report
 from meterhouse.quality.suites import warehouse_checks
 from meterhouse.settings import DEFAULT_RULES, Rules, SuspectBounds
@@ -118,11 +119,14 @@ def _store_checked(data: Dataset, location: str | None, name: str, rows: DataFra
     """Commit a table together with the findings of the checks that are declared on it."""
     warehouse = Warehouse(data.spark, location)
     warehouse.replace(name, rows)
-    parents = {
-        tables.DIM_ZONE: dimensions.dim_zone(staging.stage_zones(data.zones())),
-        tables.STAGED_PAYMENT_TYPES: staging.stage_payment_types(data.payment_types()),
-    }
-    stored = warehouse.read(name)
-    quality_report(warehouse, parents | {name: stored}, warehouse_checks(name))
+    stored, checks = warehouse.read(name), warehouse_checks(name)
+    parents = {check.parent: _parent(data, check.parent) for check in checks if isinstance(check, ParentCheck)}
+    quality_report(warehouse, parents | {name: stored}, checks)
     warehouse.commit()
     return stored
+
+
+def _parent(data: Dataset, name: str) -> DataFrame:
+    if name == tables.DIM_ZONE:
+        return dimensions.dim_zone(staging.stage_zones(data.zones()))
+    return staging.stage_payment_types(data.payment_types())

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from meterhouse import tables
 from meterhouse.functions.amounts import TOTAL, total
-from meterhouse.operators import dimensions, enrichment, marts, staging
+from meterhouse.operators import dimensions, enrichment, marts, staging, sums
 from meterhouse.operators.cleansing import cleanse_trips
 from meterhouse.operators.combining import stack
 from meterhouse.operators.dedupe import dedupe_trips
@@ -118,7 +118,7 @@ def build_warehouse(
             draft.replace(name, rows, BY_PICKUP_MONTH if name == tables.TRIP_FACT else None)
         return name, draft.read(name)
 
-    for stage in (partial(_load, rules=rules), _dedupe, _enrich, _select_fact, _aggregate):
+    for stage in (partial(_load, rules=rules), _dedupe, _enrich, _select_fact, _summarise, _aggregate):
         relations.update(side_by_side(spark, finish, stage(relations).items()))
         draft.commit()
         if stop_after in relations:
@@ -166,8 +166,12 @@ def _select_fact(made: Relations) -> Relations:
     return {tables.TRIP_FACT: enrichment.trip_fact(made[tables.ENRICHED])}
 
 
+def _summarise(made: Relations) -> Relations:
+    return {tables.DAILY_SUMS: sums.daily_sums(made[tables.TRIP_FACT])}
+
+
 def _aggregate(made: Relations) -> Relations:
-    return marts.dashboard_marts(made[tables.TRIP_FACT], made[tables.STAGED_ZONES], made[tables.STAGED_PAYMENT_TYPES])
+    return marts.dashboard_marts(made[tables.DAILY_SUMS], made[tables.STAGED_ZONES], made[tables.STAGED_PAYMENT_TYPES])
 
 
 def _fingerprint(relations: Relations) -> str | None:

@@ -1,11 +1,8 @@
-"""Keeping a warehouse current between full builds.
-
-Each job changes the ledger, the live fact and the live hourly mart in one commit, and can be repeated or restarted.
-"""
+"""Keeping a warehouse current file by file, as the alternative to rebuilding it."""
 
 from __future__ import annotations
 
-from dataclasses import asdict
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,39 +11,48 @@ from meterhouse import tables
 from meterhouse.operators.populations import cleansed_records
 from meterhouse.plans.live_fact import LiveFact
 from meterhouse.plans.loading import load_new_files
-from meterhouse.settings import DEFAULT_RULES, Rules
+from meterhouse.settings import DEFAULT_RULES, Period, Rules
 from meterhouse.sources.warehouse import Warehouse
 
 
-def take_new_files(warehouse: Warehouse, offered: DataFrame, rules: Rules = DEFAULT_RULES) -> list[date]:
-    """Load those of the offered files that are new, merge their records, and return the partitions rewritten."""
-    _keep_to_bounds(warehouse, rules)
-    earlier, fact = warehouse.frozen(), LiveFact(warehouse)
-    load_new_files(warehouse, offered, rules)
-    return _publish(fact, fact.merge(warehouse.read(tables.LOADED_RECORDS, since=earlier)))
-
-
-def withdraw_file(warehouse: Warehouse, filename: str) -> list[date]:
-    """Take a loaded file out again, so that the records it replaced come back, and return the partitions rewritten."""
-    fact = LiveFact(warehouse)
-    return _publish(fact, fact.retract(filename, warehouse.read(tables.LOADED_RECORDS)))
-
-
-def backfill_period(warehouse: Warehouse, raw: DataFrame, rules: Rules) -> list[date]:
-    """Replace the trips of ``rules.period`` with those in ``raw``, in any layout, and return the partitions written."""
-    _keep_to_bounds(warehouse, rules)
-    fact = LiveFact(warehouse)
-    return _publish(fact, fact.backfill(cleansed_records(raw, rules), rules.period))
-
-
-def _publish(fact: LiveFact, touched: list[date]) -> list[date]:
-    fact.refresh_hourly_mart(touched)
-    fact.warehouse.commit()
-    return sorted(touched)
-
-
-def _keep_to_bounds(warehouse: Warehouse, rules: Rules) -> None:
-    """Refuse other bounds than the first run's: the suspect flag helps to decide which record of a trip wins."""
-    stored = warehouse.notes.setdefault("live_bounds", asdict(rules.bounds))
-    if stored != asdict(rules.bounds):
-        raise ValueError(f"the live fact was flagged with the bounds {stored}; other bounds need a new warehouse")
+@dataclass(frozen=True)
+class Updater:
+    """Jobs that change the ledger, the live fact and the four marts at ``location`` in one commit.
+
+    Each can be repeated or restarted, and returns the pickup days that it rewrote. The lookups are staged ones.
+    """
+
+    location: str
+    zones: DataFrame
+    payment_types: DataFrame
+    rules: Rules = DEFAULT_RULES
+
+    def take_new_files(self, offered: DataFrame) -> list[date]:
+        """Load those files of the ``offered`` raw records that are new, and merge their records."""
+        fact = self._open()
+        earlier = fact.warehouse.frozen()
+        load_new_files(fact.warehouse, offered, self.rules)
+        return self._publish(fact, fact.merge(fact.warehouse.read(tables.LOADED_RECORDS, since=earlier)))
+
+    def withdraw_file(self, filename: str) -> list[date]:
+        """Take a loaded file out again, so that the records it had replaced come back."""
+        fact = self._open()
+        return self._publish(fact, fact.retract(filename, fact.warehouse.read(tables.LOADED_RECORDS)))
+
+    def backfill_period(self, raw: DataFrame, period: Period) -> list[date]:
+        """Replace the trips of ``period`` with those in ``raw``, which may have an older layout."""
+        fact = self._open()
+        return self._publish(fact, fact.backfill(cleansed_records(raw, replace(self.rules, period=period)), period))
+
+    def _open(self) -> LiveFact:
+        warehouse = Warehouse(self.zones.sparkSession, self.location)
+        # The suspect flag helps to decide which record of a trip wins, so all records must be flagged alike.
+        bounds = warehouse.notes.setdefault("live_bounds", asdict(self.rules.bounds))
+        if bounds != asdict(self.rules.bounds):
+            raise ValueError(f"the live fact was flagged with the bounds {bounds}; other bounds need a new warehouse")
+        return LiveFact(warehouse)
+
+    def _publish(self, fact: LiveFact, touched: list[date]) -> list[date]:
+        fact.refresh_marts(touched, self.zones, self.payment_types)
+        fact.warehouse.commit()
+        return sorted(touched)

@@ -11,7 +11,7 @@ Everything here writes but does not commit, so that a caller can publish the fac
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 from meterhouse import tables
 from meterhouse.functions.conditions import is_listed, within
 from meterhouse.operators.dedupe import drop_suspects, preferred_records, rivals_of
-from meterhouse.operators.enrichment import with_trip_duration
-from meterhouse.operators.marts import trips_by_time
-from meterhouse.settings import Period
+from meterhouse.operators.enrichment import with_mart_measures, with_trip_duration
+from meterhouse.operators.marts import dashboard_marts, trips_by_time
+from meterhouse.operators.sums import daily_sums
+from meterhouse.settings import AIRPORT_SERVICE_ZONE, Period
 from meterhouse.sources.warehouse import BY_PICKUP_DAY, Partitioning, Warehouse
 
 _WITHDRAWN = "withdrawn_files"
+_AIRPORTS = "airports_digest"
 
 
 class LiveFact:
@@ -71,8 +73,8 @@ class LiveFact:
         touched = self.partitioning.touched_by(self.warehouse.read(tables.LIVE_FACT).where(had_won))
         if touched:
             stored = self.warehouse.read(tables.LIVE_FACT, touched)
-            nearby = merged_so_far.where(self.partitioning.value().isin(touched)).select(*stored.columns)
-            self._rewrite(touched, self._without_withdrawn(stored.union(rivals_of(stored.where(had_won), nearby))))
+            rivals = rivals_of(stored.where(had_won), merged_so_far).select(*stored.columns)
+            self._rewrite(touched, self._without_withdrawn(stored.union(rivals)))
         return touched
 
     def backfill(self, cleansed: DataFrame, period: Period) -> list[date]:
@@ -87,11 +89,26 @@ class LiveFact:
 
     def refresh_hourly_mart(self, partitions: Collection[date]) -> None:
         """Recompute the live hourly mart for ``partitions`` of the fact. Hours that lost all their trips disappear."""
-        if tables.LIVE_TRIPS_BY_TIME not in self.warehouse.tables:
-            partitions = self.warehouse.partitions(tables.LIVE_FACT)
-        hours = trips_by_time(with_trip_duration(self.read(partitions)))
+        self._refresh(tables.LIVE_TRIPS_BY_TIME, lambda trips: trips_by_time(with_trip_duration(trips)), partitions)
+
+    def refresh_marts(self, partitions: Collection[date], zones: DataFrame, payment_types: DataFrame) -> None:
+        """Replace all four marts, reading only ``partitions`` of the fact; stored daily sums stand in for the rest.
+
+        Labels always follow the staged lookups given. The sums hold the airport flag, so all of them are redone if
+        the airports have changed.
+        """
+        airports = zones.where(is_listed("service_zone", [AIRPORT_SERVICE_ZONE]))
+        digest = airports.selectExpr("bit_xor(xxhash64(location_id))").first()[0]
+        if self.warehouse.notes.get(_AIRPORTS) != digest:
+            self.warehouse.notes[_AIRPORTS] = digest
+            self.warehouse.drop(tables.LIVE_DAILY_SUMS)
+        self._refresh(tables.LIVE_DAILY_SUMS, lambda trips: daily_sums(with_mart_measures(trips, zones)), partitions)
+        self.warehouse.replace_all(dashboard_marts(self.warehouse.read(tables.LIVE_DAILY_SUMS), zones, payment_types))
+
+    def _refresh(self, name: str, per_date: Callable[[DataFrame], DataFrame], partitions: Collection[date]) -> None:
+        trips = self.read(partitions if name in self.warehouse.tables else None)
         by_date = Partitioning("pickup_date", self.partitioning.grain)
-        self.warehouse.replace_partitions(tables.LIVE_TRIPS_BY_TIME, hours, by_date, partitions)
+        self.warehouse.replace_partitions(name, per_date(trips), by_date, partitions)
 
     def _rewrite(self, partitions: Collection[date], records: DataFrame) -> None:
         self.warehouse.replace_partitions(tables.LIVE_FACT, preferred_records(records), self.partitioning, partitions)

@@ -17,9 +17,9 @@ from meterhouse.functions.amounts import total
 from meterhouse.operators.combining import stack
 from meterhouse.operators.dedupe import narrowed
 from meterhouse.operators.direct_marts import all_marts
-from meterhouse.operators.marts import HOURLY_INPUTS
+from meterhouse.operators.marts import HOURLY_INPUTS, PAYMENT_INPUTS
 from meterhouse.operators.populations import cleansed_records
-from meterhouse.operators.staging import stage_zones
+from meterhouse.operators.staging import stage_payment_types, stage_zones
 from meterhouse.plans import build, loading, lookups, snapshots
 from meterhouse.plans.live_fact import LiveFact
 from meterhouse.resends.changes import daily_impact
@@ -123,6 +123,18 @@ def refresh_hourly_mart(spark: SparkSession, folder: str) -> DataFrame:
     return mart.withColumn("was_refreshed", F.col("pickup_date").isin(touched))
 
 
+def refresh_all_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the four marts, update them from only the days that the late files touch, and size up both versions."""
+    data, fact = Dataset(spark, folder), LiveFact(Warehouse(spark))
+    zones, payment_types = stage_zones(data.zones()), stage_payment_types(data.payment_types())
+    sizes = {}
+    for loaded, arrived in {"regular_files": data.trips(), "late_files": data.late_trips()}.items():
+        fact.refresh_marts(fact.merge(narrowed(cleansed_records(arrived), PAYMENT_INPUTS)), zones, payment_types)
+        fact.warehouse.commit()
+        sizes[loaded] = snapshots.mart_sizes(fact.warehouse).drop("location")
+    return stack("loaded", sizes)
+
+
 def backfill_archive_month(
     spark: SparkSession, folder: str, location: str | None = None, period: Period = ARCHIVE_MONTH
 ) -> DataFrame:

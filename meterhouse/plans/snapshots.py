@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from meterhouse import tables
 from meterhouse.dashboard.panels import display_order, listing
+from meterhouse.functions.amounts import TOTAL
 from meterhouse.operators.combining import stack
 from meterhouse.sources.warehouse import Warehouse
 
@@ -26,14 +27,22 @@ def export_marts(warehouse: Warehouse, snapshot_folder: str) -> DataFrame:
     # Rebalancing gives a mart of the usual size a single file, and a larger one as many as it needs.
     snapshots.replace_all({name: warehouse.read(name).hint("rebalance") for name in tables.DASHBOARD_MARTS})
     snapshots.commit()
+    for name in tables.DASHBOARD_MARTS:
+        log.info("exported %s to %s", name, *snapshots.folders(name))
+    return mart_sizes(snapshots).drop("total_revenue_usd")
+
+
+def mart_sizes(store: Warehouse) -> DataFrame:
+    """Per stored mart: ``mart_name``, ``row_count``, ``trip_count``, any ``total_revenue_usd``, and ``location``."""
     sizes = {}
     for name in tables.DASHBOARD_MARTS:
-        (location,) = snapshots.folders(name)
-        log.info("exported %s to %s", name, location)
-        sizes[tables.short_name(name)] = snapshots.read(name).agg(
-            F.count("*").alias("row_count"),
-            F.coalesce(F.sum("trip_count"), F.lit(0)).alias("trip_count"),
-            F.lit(location).alias("location"),
+        rows = store.read(name)
+        revenue = "sum(total_revenue_usd)" if "total_revenue_usd" in rows.columns else "null"
+        sizes[tables.short_name(name)] = rows.agg(
+            F.expr("count(*) as row_count"),
+            F.expr("coalesce(sum(trip_count), 0) as trip_count"),
+            F.expr(f"cast({revenue} as {TOTAL}) as total_revenue_usd"),
+            F.lit(",".join(store.folders(name))).alias("location"),
         )
     return stack("mart_name", sizes)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from meterhouse import settings, tables
 from meterhouse.columns import RAW_NAME, TIMES, TRIP_KEY
 from meterhouse.functions.conditions import Value, is_listed, is_outside
-from meterhouse.functions.keys import surrogate_key
+from meterhouse.functions.keys import trip_id
 from meterhouse.operators.cleansing import ENDS_AFTER_START
 from meterhouse.quality import checks
 from meterhouse.quality.findings import WARN, Check, ParentCheck, QueryCheck, RowCheck, UniqueCheck
@@ -99,7 +99,7 @@ def warehouse_checks(*only: str) -> list[Check]:
 
 
 def _key_collisions(cleansed: DataFrame) -> DataFrame:
-    return checks.check_key_collisions(cleansed).select(surrogate_key(TRIP_KEY).alias("bad_value"), "row_count")
+    return checks.check_key_collisions(cleansed).select(trip_id().alias("bad_value"), "row_count")
 
 
 def _zero_tip_rate(fact: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ _GRID = ("vendor_id", *ROUTE)
 _CELL = ("cell_x", "cell_y", *_GRID)
 
 # Cells per side of a tile. The cells of one tile are the most that a task has to order together.
-_TILE = 1024
+_TILE = 256
 
 
 def group_near_copies(records: DataFrame, tolerance: timedelta = SECOND) -> DataFrame:

@@ -20,7 +20,14 @@ def start_session(local_cores: int | None = None, config: Mapping[str, str] | No
 
     No result depends on these settings; the library works with any session.
     """
-    settings = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+    settings = {
+        # Otherwise every column operation makes a dozen calls into the JVM to record where it came from.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Lets a task write the months of a quarter without sorting its rows first.
+        "spark.sql.maxConcurrentOutputFileWriters": "4",
+        # One build generates several hundred classes.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+    }
     if local_cores:
         settings |= {
             "spark.master": f"local[{local_cores}]",

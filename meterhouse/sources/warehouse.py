@@ -23,6 +23,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from meterhouse.columns import TIMES
 from meterhouse.functions.clock import day_of, month_of
 from meterhouse.session import side_by_side
 from meterhouse.sources.files import Files, as_glob
@@ -30,6 +31,12 @@ from meterhouse.sources.scratch import scratch_folder
 
 PUBLISHED, DRAFT = "published", "draft"
 
+# Spark never reads Parquet's size statistics, and a dictionary is wasted on values that hardly repeat.
+_WRITE_OPTIONS = {
+    "parquet.size.statistics.enabled": False,
+    **{f"parquet.enable.dictionary#{name}": False for name in ("trip_surrogate_id", *TIMES)},
+}
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -199,13 +206,13 @@ class Warehouse:
         write = f"write={uuid4().hex}"
         target = f"{self._root(name)}/{write}"
         if partitioning is None:
-            rows.write.parquet(target)
+            rows.write.options(**_WRITE_OPTIONS).parquet(target)
             return {"schema": rows.schema.jsonValue(), "partitioning": None, "folders": [write]}
         laid_out = rows.withColumn("period", partitioning.value())
         if partitioning.grain == "day":
             # Otherwise each task writes a sliver of every day. Unlike repartition, rebalance splits a busy day.
             laid_out = laid_out.hint("rebalance", "period")
-        laid_out.write.partitionBy("period").parquet(target)
+        laid_out.write.options(**_WRITE_OPTIONS).partitionBy("period").parquet(target)
         folders = [f"{write}/{part}" for part in self._files.names(target) if part.startswith("period=")]
         return {"schema": rows.schema.jsonValue(), "partitioning": asdict(partitioning), "folders": folders}
 

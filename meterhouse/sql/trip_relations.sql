@@ -79,9 +79,10 @@ trusted as (
 
 deduped as (
     select
-        md5(concat_ws('-', coalesce(vendor_id::text, 'null'), pickup_datetime, dropoff_datetime,
-            coalesce(pickup_location_id::text, 'null'), coalesce(dropoff_location_id::text, 'null')
-        )) as trip_surrogate_id,
+        concat_ws('_', epoch_us(pickup_datetime), epoch_us(dropoff_datetime) - epoch_us(pickup_datetime),
+            coalesce(pickup_location_id::text, 'null'), coalesce(dropoff_location_id::text, 'null'),
+            coalesce(vendor_id::text, 'null')
+        ) as trip_surrogate_id,
         * exclude (scope)
     from winners
     where scope = 'regular'

@@ -25,6 +25,7 @@ STAGED_RATE_CODES = "staging.rate_codes"
 CLEANSED = "intermediate.cleansed"
 DEDUPED = "intermediate.deduped"
 ENRICHED = "intermediate.enriched"
+DAILY_SUMS = "intermediate.daily_sums"
 
 DIM_ZONE = "marts.dim_zone"
 DIM_DATE = "marts.dim_date"
@@ -38,6 +39,7 @@ FILTER_TOTALS = "marts.filter_totals"
 DASHBOARD_MARTS = (TRIPS_BY_TIME, REVENUE_BY_PICKUP_ZONE, PAYMENT_TYPE_BEHAVIOR, TIP_RATE_BY_TIME)
 
 LIVE_FACT = "live.trip_fact"
+LIVE_DAILY_SUMS = "live.daily_sums"
 LIVE_TRIPS_BY_TIME = "live.trips_by_time"
 
 FINDINGS = "quality.findings"

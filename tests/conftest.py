@@ -24,10 +24,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "3",
-            "spark.sql.codegen.cache.maxEntries": "2000",
+            # These two let the many small jobs share their compiled code.
+            "spark.sql.codegen.useIdInClassName": "false",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.driver.memory": "6g",
-            # Jobs this short end before the optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("OFF")

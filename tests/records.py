@@ -77,6 +77,10 @@ def staged_zones(spark: SparkSession, zones: Sequence[tuple] = ZONES) -> DataFra
     return spark.createDataFrame(lookup(zones, "location_id", "borough", "zone_name", "service_zone"))
 
 
+def staged_payment_types(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame(lookup(PAYMENT_TYPES, "payment_type", "payment_type_label"))
+
+
 def lookup(rows: Sequence[tuple], key: str, *labels: str) -> pa.Table:
     schema = pa.schema({key: pa.int64()} | dict.fromkeys(labels, pa.string()))
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)

@@ -57,12 +57,13 @@ def test_update_withdraw_backfill_and_tidy(spark, tmp_path, run, land):
 
     for name, total in (("01", 24.0), ("02", 30.0)):
         land(name, record(total=total))
-        assert "rewritten: 1" in run("update --landing @/landing --warehouse @/w")
+        assert "rewritten: 1" in run(f"update --landing @/landing {LOOKUPS} --warehouse @/w")
         assert totals() == [total]
-    run("withdraw 02.parquet --warehouse @/w")
+    run(f"withdraw 02.parquet {LOOKUPS} --warehouse @/w")
     land("old", record(MONDAY.replace(year=2025), total=9.0))
-    run("backfill --landing @/landing --pattern old.* --warehouse @/w --period 2025-01-01 2025-02-01")
+    run(f"backfill --landing @/landing --pattern old.* {LOOKUPS} --warehouse @/w --period 2025-01-01 2025-02-01")
     assert totals() == [9, 24]
+    assert "33.00" in run("mart revenue_by_pickup_zone --warehouse @/w --snapshots @/none")
     run("compact landing.cleansed --warehouse @/w")
     assert run("superseded --warehouse @/w --keep-versions 1").count("/landing/cleansed/") == 2
 

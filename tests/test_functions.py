@@ -19,6 +19,11 @@ def evaluate(spark, schema, rows, *expressions):
     return [tuple(row) if len(expressions) > 1 else row[0] for row in found]
 
 
+def mean_of(column):
+    hundredths = amounts.hundredths_sql(column)
+    return amounts.exact_mean(f"sum({hundredths})", f"count({hundredths})")
+
+
 def test_rounding_is_that_of_the_exact_scaled_double(spark):
     chance = random.Random(0)
     halves = [(chance.randrange(-(10**9), 10**9) + 0.5) / 100 for _ in range(2000)] + [0.005, -0.005, 1.005, 2.675]
@@ -52,12 +57,12 @@ def test_an_amount_that_does_not_fit_fails_the_job(spark, number, ansi):
 )
 def test_means_and_totals_are_exact(spark, numbers, mean, total):
     rows = [(number,) for number in numbers]
-    found = evaluate(spark, "x double", rows, amounts.exact_mean("x"), amounts.total("x"))
+    found = evaluate(spark, "x double", rows, mean_of("x"), amounts.total("x"))
     assert found == [(Decimal(mean), Decimal(total))]
 
 
 def test_aggregates_without_values(spark):
-    aggregates = amounts.exact_mean("x"), amounts.total("x"), amounts.total_or_zero("x")
+    aggregates = mean_of("x"), amounts.total("x"), amounts.total_or_zero("x")
     assert evaluate(spark, "x double", [(None,)], *aggregates) == [(None, None, 0)]
 
 

@@ -139,7 +139,7 @@ def test_components_of_a_shuffled_chain_a_star_and_a_loop(spark):
 @pytest.mark.parametrize("tolerance", [timedelta(seconds=1), timedelta(microseconds=4)])
 def test_near_copies_are_grouped_as_by_comparing_all_pairs(spark, tolerance):
     chance = random.Random(0)
-    tile = 1024 * tolerance
+    tile = 256 * tolerance
     corner = MONDAY - (MONDAY - MONDAY.min) % tile
     trips = [
         (origin, *(centre + chance.randint(-14, 14) * tolerance / 4 for _ in range(2)))

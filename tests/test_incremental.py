@@ -1,23 +1,36 @@
 """Loads, merges, withdrawals and backfills must end where a rebuild would, and touch nothing else."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from meterhouse import tables
+from meterhouse.operators import marts
+from meterhouse.operators.enrichment import with_mart_measures
 from meterhouse.operators.populations import cleansed_records, trusted_trips
-from meterhouse.plans import incremental, loading, lookups
+from meterhouse.operators.staging import stage_zones
+from meterhouse.plans import loading, lookups
+from meterhouse.plans.incremental import Updater
 from meterhouse.plans.live_fact import LiveFact
 from meterhouse.plans.queries import upsert_zone_lookup
 from meterhouse.settings import Period, Rules, SuspectBounds
 from meterhouse.sources.dataset import Dataset
 from meterhouse.sources.warehouse import BY_PICKUP_DAY, BY_PICKUP_MONTH, Warehouse
 from tests.odd_tables import LATE_FILES
-from tests.records import MONDAY, bag, on_day, raw_trips, record, staged_zones, values
+from tests.records import MONDAY, bag, on_day, raw_trips, record, staged_payment_types, staged_zones, values
 
 GRAINS = pytest.mark.parametrize("partitioning", [BY_PICKUP_DAY, BY_PICKUP_MONTH], ids=lambda layout: layout.grain)
 
+FIRST = [on_day(1), on_day(2), on_day(3)]
+LATE = [on_day(2, file="02", total=30.0), on_day(3, file="02", passengers=9), on_day(1, file="02", fare=None)]
+TOUCHED = [date(2026, 1, 2), date(2026, 1, 3)]
+
+
+def revenue_by_day(warehouse, mart):
+    return {day.day: revenue for day, revenue in values(warehouse.read(mart), "pickup_date", "total_revenue_usd")}
+
 
 @GRAINS
 def test_merging_in_any_order_and_twice_equals_a_rebuild(spark, folders, partitioning):
@@ -54,26 +67,46 @@ def test_a_backfill_replaces_its_period_and_nothing_else(spark, partitioning):
     assert fact.warehouse.partitions(tables.LIVE_FACT, since=earlier) == [partitioning.holding(date(2026, 1, 2))]
 
 
+def test_the_hourly_mart_is_refreshed_only_on_the_touched_dates(spark):
+    fact = LiveFact(Warehouse(spark))
+    fact.refresh_hourly_mart(fact.merge(cleansed_records(raw_trips(spark, *FIRST))))
+    earlier = fact.warehouse.frozen()
+    for _ in range(2):
+        fact.refresh_hourly_mart(fact.merge(cleansed_records(raw_trips(spark, *LATE))))
+        assert revenue_by_day(fact.warehouse, tables.LIVE_TRIPS_BY_TIME) == {1: 24, 2: 30}
+    assert fact.warehouse.partitions(tables.LIVE_TRIPS_BY_TIME, since=earlier) == TOUCHED[:1]
+
+
 def test_updates_rewrite_only_the_days_they_touch(spark, location):
-    def hours():
-        mart = Warehouse(spark, location).read(tables.LIVE_TRIPS_BY_TIME)
-        return {day.day: revenue for day, revenue in values(mart, "pickup_date", "total_revenue_usd")}
-
-    first = [on_day(1), on_day(2), on_day(3)]
-    late = [on_day(2, file="02", total=30.0), on_day(3, file="02", passengers=9), on_day(1, file="02", fare=None)]
-    incremental.take_new_files(Warehouse(spark, location), raw_trips(spark, *first))
-    earlier, touched = Warehouse(spark, location), [date(2026, 1, 2), date(2026, 1, 3)]
-
-    assert incremental.take_new_files(Warehouse(spark, location), raw_trips(spark, *first, *late)) == touched
-    assert hours() == {1: 24, 2: 30}
-    assert incremental.take_new_files(Warehouse(spark, location), raw_trips(spark, *first, *late)) == []
-    assert incremental.withdraw_file(Warehouse(spark, location), "02") == touched
-    assert hours() == {1: 24, 2: 24, 3: 24}
-    for name in (tables.LIVE_FACT, tables.LIVE_TRIPS_BY_TIME):
-        assert Warehouse(spark, location).partitions(name, since=earlier) == touched
+    updater = Updater(location, staged_zones(spark), staged_payment_types(spark))
+    updater.take_new_files(raw_trips(spark, *FIRST))
+    earlier = Warehouse(spark, location)
+
+    assert updater.take_new_files(raw_trips(spark, *FIRST, *LATE)) == TOUCHED
+    assert updater.take_new_files(raw_trips(spark, *FIRST, *LATE)) == []
+    assert revenue_by_day(Warehouse(spark, location), tables.TRIPS_BY_TIME) == {1: 24, 2: 30}
+    assert updater.withdraw_file("02") == TOUCHED
+    assert revenue_by_day(Warehouse(spark, location), tables.TRIPS_BY_TIME) == {1: 24, 2: 24, 3: 24}
+    for name in (tables.LIVE_FACT, tables.LIVE_DAILY_SUMS):
+        assert Warehouse(spark, location).partitions(name, since=earlier) == TOUCHED
 
     with pytest.raises(ValueError, match="bounds"):
-        incremental.take_new_files(earlier, raw_trips(spark), Rules(bounds=SuspectBounds(max_fare=10)))
+        replace(updater, rules=Rules(bounds=SuspectBounds(max_fare=10))).withdraw_file("01")
+
+
+def test_refreshed_marts_equal_rebuilt_ones_even_after_the_airports_change(spark, folders):
+    data, fact = Dataset(spark, folders["odd"]), LiveFact(Warehouse(spark))
+    zones, payment_types = stage_zones(data.zones()), staged_payment_types(spark)
+    deliveries = [data.trips().where(f"month(tpep_pickup_datetime) = {month}") for month in (1, 2, 3)]
+    for delivery, known_zones in zip(deliveries, (staged_zones(spark), zones, zones)):
+        fact.refresh_marts(fact.merge(cleansed_records(delivery)), known_zones, payment_types)
+    trips = with_mart_measures(trusted_trips(data.trips()), zones)
+    assert [bag(fact.warehouse.read(name)) for name in tables.DASHBOARD_MARTS] == [
+        bag(marts.trips_by_time(trips)),
+        bag(marts.revenue_by_pickup_zone(trips, zones)),
+        bag(marts.payment_type_behavior(trips, payment_types)),
+        bag(marts.tip_rate_by_time(trips)),
+    ]
 
 
 def test_a_load_that_stops_before_its_ledger_is_repeated_without_doubling(spark, location, monkeypatch):

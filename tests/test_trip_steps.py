@@ -13,14 +13,14 @@ from meterhouse.operators import cleansing, dedupe, dimensions, enrichment, mart
 from meterhouse.operators.populations import cleansed_records, trusted_trips
 from meterhouse.settings import Period, Rules, SuspectBounds
 from meterhouse.sources.dataset import Dataset
-from tests.records import MONDAY, PAYMENT_TYPES, RATE_CODES, bag, lookup, raw_trips, record, staged_zones, values
+from tests.records import MONDAY, RATE_CODES, bag, lookup, raw_trips, record, staged_payment_types, staged_zones, values
 
 
 def enriched(spark, *records):
     return enrichment.enrich_trips(
         dedupe.dedupe_trips(cleansed_records(raw_trips(spark, *records))),
         staged_zones(spark),
-        spark.createDataFrame(lookup(PAYMENT_TYPES, "payment_type", "payment_type_label")),
+        staged_payment_types(spark),
         spark.createDataFrame(lookup(RATE_CODES, "rate_code_id", "rate_code_label")),
     )
 
@@ -108,7 +108,12 @@ def test_nulls_in_a_key_are_equal_and_milliseconds_are_not(spark):
     raw = raw_trips(spark, record(), shifted, record(vendor=None), record(vendor=None))
     ids = values(dedupe.dedupe_trips(cleansed_records(raw)), "trip_surrogate_id")
     assert len(ids) == len(set(ids)) == 3
-    assert hashlib.md5(b"1-2026-01-05 10:00:00-2026-01-05 10:30:00-4-56").hexdigest() in ids
+    assert "1767607200000000_1800000000_4_56_1" in ids
+
+
+def test_a_hashed_trip_id_is_there_for_those_who_need_one(spark):
+    keyed = dimensions.with_surrogate_key(cleansed_records(raw_trips(spark, record())), "id", TRIP_KEY)
+    assert values(keyed, "id") == [hashlib.md5(b"1-2026-01-05 10:00:00-2026-01-05 10:30:00-4-56").hexdigest()]
 
 
 @pytest.mark.parametrize("needed", [(), ("total_amount_usd",), marts.HOURLY_INPUTS, marts.TIP_INPUTS])
