@@ -29,15 +29,18 @@ from meterhouse.streaming.inbox import read_inbox
 
 MARTS = {tables.short_name(name): name for name in tables.DASHBOARD_MARTS}
 LOOKUP_SCHEMAS = {"zones": schemas.ZONES, "payment_types": schemas.PAYMENT_TYPES, "rate_codes": schemas.RATE_CODES}
+MONITORS = {
+    "zone_pickups": monitors.zone_pickups,
+    "zero_tip_alerts": monitors.zero_tip_alerts,
+    "outage_sessions": monitors.outage_sessions,
+}
 STREAMING_JOBS = {
     "ingest_trips": upkeep.ingest_trips,
     "trip_fact": upkeep.trip_fact,
     "zone_revenue": upkeep.zone_revenue,
     "hourly_volume": upkeep.hourly_volume,
     "match_resends": upkeep.match_resends,
-    "zone_pickups": monitors.zone_pickups,
-    "zero_tip_alerts": monitors.zero_tip_alerts,
-    "outage_sessions": monitors.outage_sessions,
+    **MONITORS,
 }
 
 
@@ -114,6 +117,8 @@ def backfill(spark: SparkSession, options: Namespace) -> None:
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job on an inbox: until it has caught up or, with --every, for good."""
     job, rules = STREAMING_JOBS[options.job], _rules(options)
+    if options.job in MONITORS:
+        spark = monitors.monitor_session(spark)
     available = {
         "resends": lambda: read_inbox(spark, _needed(options, "resend_inbox"), options.max_files),
         "zones": lambda: _zones(spark, options),

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.functions.conditions import all_of, any_of, literal
+from meterhouse.functions.conditions import all_of, any_of, is_listed, literal
 from meterhouse.operators.combining import broadcast_if_small, union_all
 from meterhouse.quality.checks import check_unique
 
@@ -134,7 +134,9 @@ def labels_array(checks: Sequence[Check]) -> str:
 
 def _count_together(relations: Relations, checks: Sequence[Check]) -> DataFrame:
     by_table: dict[str, list[tuple[int, Tally]]] = {}
+    by_rule: dict[str, list[int]] = {}
     for number, check in enumerate(checks):
+        by_rule.setdefault(check.violations(), []).append(number)
         for tally in check.tallies():
             by_table.setdefault(tally.table, []).append((number, tally))
     counts = (
@@ -142,9 +144,9 @@ def _count_together(relations: Relations, checks: Sequence[Check]) -> DataFrame:
         .groupBy("check_no", "value", "value_hash")
         .agg(F.expr("count(*) as row_count"), F.expr("max(is_parent) as has_parent"))
     )
-    violations = " ".join(f"when {number} then {check.violations()}" for number, check in enumerate(checks))
+    violations = " ".join(f"when {is_listed('check_no', numbers)} then {rule}" for rule, numbers in by_rule.items())
     return (
-        counts.withColumn("violations", F.expr(f"bigint(case check_no {violations} end)"))
+        counts.withColumn("violations", F.expr(f"bigint(case {violations} end)"))
         .where("violations > 0")
         .selectExpr(
             f"inline(array({labels_array(checks)}[check_no]))",

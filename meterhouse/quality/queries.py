@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterhouse import tables
 from meterhouse.columns import RAW_NAME, TRIP_KEY
-from meterhouse.functions.amounts import TOTAL, amount
+from meterhouse.functions.amounts import TOTAL, hundredths
 from meterhouse.operators.combining import stack
 from meterhouse.operators.dedupe import narrowed, preferred_records
 from meterhouse.operators.populations import cleansed_records, timed_records, trusted_trips
@@ -78,7 +78,7 @@ def check_time_range(spark: SparkSession, folder: str, period: Period = REPORTIN
 def check_numeric_ranges(spark: SparkSession, folder: str, bounds: SuspectBounds = DEFAULT_RULES.bounds) -> DataFrame:
     """Distances, fares and passenger counts that, once rounded, lie outside their plausible ranges."""
     ranges = {RAW_NAME[name]: ends for name, ends in bounds.ranges.items()}
-    rounded = {name: amount(name) for name in ("trip_distance", "fare_amount")}
+    rounded = {name: hundredths(name) / 100 for name in ("trip_distance", "fare_amount")}
     offenders = checks.check_between(Dataset(spark, folder).trips().withColumns(rounded), ranges)
     bad_value = checks.offending_value(ranges, TOTAL).alias("bad_value")
     return offenders.select("column_name", bad_value, *_record_identity())

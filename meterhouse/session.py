@@ -32,6 +32,9 @@ def start_session(local_cores: int | None = None, config: Mapping[str, str] | No
         settings |= {
             "spark.master": f"local[{local_cores}]",
             "spark.sql.shuffle.partitions": str(local_cores),
+            # The one JVM runs all tasks, so it is sized and tuned for throughput.
+            "spark.driver.memory": f"{local_cores}g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
             # Listing local folders is quicker than scheduling a job to do it.
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
             "spark.ui.enabled": "false",

@@ -98,7 +98,7 @@ class Files:
 def input_files(rows: DataFrame) -> Iterator[FileFacts]:
     """The files that ``rows`` are read from. Each is looked up only when it is asked for."""
     systems: dict[tuple[str, str], Files] = {}
-    for uri in rows.inputFiles():
+    for uri in rows._jdf.inputFiles():
         store = urlsplit(uri)[:2]
         if store not in systems:
             systems[store] = Files(rows.sparkSession, uri)

@@ -4,14 +4,15 @@ They use Spark's own state store, and are small enough to be stored whole after
 records arrive weeks late and all of them count, and one clock set in the future would push a watermark past
 everything else. The reporting period bounds the state instead.
 
-Each job takes a stream of raw records and a warehouse location, and returns a writer that is ready to start.
+Each job takes a stream of raw records and a warehouse location, and returns a writer that is ready to start. Read
+that stream in a :func:`monitor_session`.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -27,6 +28,21 @@ from meterhouse.streaming.sinks import commit_each_batch, keep_as_table
 _WAS_HELD = f"store_and_fwd_flag = {literal(HELD_IN_VEHICLE)}"
 
 
+def monitor_session(spark: SparkSession, max_state_stores: int = 32) -> SparkSession:
+    """A copy of ``spark`` with few shuffle partitions, in which to run these jobs.
+
+    A stream commits one state store per shuffle partition in every batch. The thousands that suit the trips would
+    each hold a handful of these keys.
+    """
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in spark.conf.getAll.items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.shuffle.partitions", min(spark.sparkContext.defaultParallelism, max_state_stores))
+    return session
+
+
 def zone_pickups(records: DataFrame, location: str, period: Period = REPORTING_PERIOD) -> DataStreamWriter:
     """Keep each zone's pickups per quarter hour, and how many were held in the vehicle. See :func:`sliding_hour`."""
     quarters = (

@@ -17,9 +17,9 @@ from meterhouse.plans.live_fact import LiveFact
 from meterhouse.plans.loading import routing_report
 from meterhouse.settings import DEFAULT_RULES
 from meterhouse.sources.dataset import LATE_TRIPS, TRIPS, Dataset
-from meterhouse.sources.warehouse import BY_PICKUP_MONTH
+from meterhouse.sources.warehouse import BY_PICKUP_MONTH, Warehouse
 from meterhouse.streaming import monitors, upkeep
-from meterhouse.streaming.inbox import as_one_stream, replay
+from meterhouse.streaming.inbox import StreamingJob, as_one_stream, replay
 
 
 def stream_ingest_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,20 +58,22 @@ def stream_match_resends(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_zone_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Each zone's pickups over the last hour, for every quarter hour."""
-    columns = (*TIMES, "pickup_location_id", "store_and_fwd_flag")
-    filled = replay(spark, monitors.zone_pickups, Dataset(spark, folder).path(TRIPS), columns=columns)
+    filled = _monitored(spark, folder, monitors.zone_pickups, "pickup_location_id", "store_and_fwd_flag")
     return monitors.sliding_hour(filled.read(tables.ZONE_PICKUPS))
 
 
 def stream_outage_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions of store-and-forward records, which reveal where and when a vendor lost its connection."""
-    columns = (*TIMES, "vendor_id", "pickup_location_id", "store_and_fwd_flag")
-    filled = replay(spark, monitors.outage_sessions, Dataset(spark, folder).path(TRIPS), columns=columns)
-    return filled.read(tables.OUTAGE_SESSIONS)
+    columns = ("vendor_id", "pickup_location_id", "store_and_fwd_flag")
+    return _monitored(spark, folder, monitors.outage_sessions, *columns).read(tables.OUTAGE_SESSIONS)
 
 
 def stream_zero_tip_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Each vendor's daily card records without a tip, with an alert where their share is too high."""
-    columns = (*TIMES, "vendor_id", "payment_type", "tip_amount_usd")
-    filled = replay(spark, monitors.zero_tip_alerts, Dataset(spark, folder).path(TRIPS), columns=columns)
-    return filled.read(tables.ZERO_TIP_ALERTS)
+    columns = ("vendor_id", "payment_type", "tip_amount_usd")
+    return _monitored(spark, folder, monitors.zero_tip_alerts, *columns).read(tables.ZERO_TIP_ALERTS)
+
+
+def _monitored(spark: SparkSession, folder: str, job: StreamingJob, *columns: str) -> Warehouse:
+    trips = Dataset(spark, folder).path(TRIPS)
+    return Warehouse(spark, replay(monitors.monitor_session(spark), job, trips, columns=(*TIMES, *columns)).location)

@@ -27,7 +27,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             # These two let the many small jobs share their compiled code.
             "spark.sql.codegen.useIdInClassName": "false",
             "spark.sql.artifact.isolation.enabled": "false",
-            "spark.driver.memory": "6g",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -72,6 +72,7 @@ def test_update_withdraw_backfill_and_tidy(spark, tmp_path, run, land):
     ("arguments", "table"),
     [
         ("zone_revenue --zones @/zones.csv", tables.ZONE_REVENUE),
+        ("zero_tip_alerts", tables.ZERO_TIP_ALERTS),
         ("match_resends --resend-inbox @/landing", tables.RESEND_PAIRS),
     ],
 )

@@ -5,9 +5,10 @@ import pytest
 from meterhouse import tables
 from meterhouse.operators.staging import stage_trips
 from meterhouse.quality import checks, findings, suites
+from meterhouse.quality.queries import check_numeric_ranges
 from meterhouse.quality.report import quality_report
 from meterhouse.sources.warehouse import Warehouse
-from tests.records import MONDAY, on_day, raw_trips, record, values
+from tests.records import MONDAY, on_day, raw_trips, record, values, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -82,6 +83,10 @@ def test_a_range_check_can_be_strict_and_conditional(relations):
     assert values(checks.check_between(rows, ranges, strictly=True, where="code > 1"), "code") == [7, 7, 9]
 
 
+def test_a_fare_too_large_to_stage_is_still_reported(spark, tmp_path):
+    assert values(check_numeric_ranges(spark, write_tables(tmp_path, [record(fare=1e12)])), "bad_value") == [10**12]
+
+
 def test_repeated_parents_do_not_multiply_orphans(relations):
     assert values(checks.check_relationships(relations["child"], {"code": relations["parent"]}), "code") == [7, 7, 9]
 

@@ -105,6 +105,15 @@ def test_a_crash_in_mid_batch_neither_loses_nor_doubles(deliver, monkeypatch, jo
     assert deliver(job, [record()]).read(table).selectExpr(count).first()[0] == 3
 
 
+def test_monitors_get_few_state_stores_and_the_callers_other_settings(spark):
+    large = spark.newSession()
+    large.conf.set("spark.sql.shuffle.partitions", 20_000)
+    large.conf.set("spark.sql.parquet.compression.codec", "zstd")
+    small = monitors.monitor_session(large, max_state_stores=2)
+    assert [session.conf.get("spark.sql.shuffle.partitions") for session in (large, small)] == ["20000", "2"]
+    assert small.conf.get("spark.sql.parquet.compression.codec") == "zstd"
+
+
 def test_a_new_checkpoint_cannot_silently_skip_batches(deliver, tmp_path):
     def from_scratch(records, location):
         return upkeep.ingest_trips(records, location).option("checkpointLocation", str(tmp_path / "other"))
