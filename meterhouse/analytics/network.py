@@ -1,7 +1,7 @@
 """The zones as a network of trips. Every function takes distinct rides.
 
 Rides are reduced to one row per route first. The iterations then join tables whose size depends on the zones
-alone, and each step is written to shared storage, so plans stay short and lost executors cost one step at most.
+alone, and every pass is written to shared storage, so plans stay short and a lost executor costs one pass at most.
 """
 
 from __future__ import annotations

@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import fields
 from datetime import date
 
@@ -15,7 +15,7 @@ from meterhouse import tables
 from meterhouse.catalog import all_queries
 from meterhouse.operators.staging import stage_payment_types, stage_zones
 from meterhouse.plans import loading, maintenance, snapshots
-from meterhouse.plans.build import Inputs, build_warehouse
+from meterhouse.plans.build import INTERMEDIATE_TRIPS, Inputs, build_warehouse
 from meterhouse.plans.incremental import Updater
 from meterhouse.session import start_session
 from meterhouse.settings import DEFAULT_RULES, Period, Rules, SuspectBounds
@@ -28,6 +28,7 @@ from meterhouse.streaming import monitors, upkeep
 from meterhouse.streaming.inbox import read_inbox
 
 MARTS = {tables.short_name(name): name for name in tables.DASHBOARD_MARTS}
+COPIES = {tables.short_name(name): name for name in INTERMEDIATE_TRIPS}
 LOOKUP_SCHEMAS = {"zones": schemas.ZONES, "payment_types": schemas.PAYMENT_TYPES, "rate_codes": schemas.RATE_CODES}
 MONITORS = {
     "zone_pickups": monitors.zone_pickups,
@@ -67,7 +68,8 @@ def build(spark: SparkSession, options: Namespace) -> int:
         inputs = Inputs.of(Dataset(spark, options.input))
     else:
         inputs = Inputs(_landed(spark, options), **{name: _lookup(spark, options, name) for name in LOOKUP_SCHEMAS})
-    made = build_warehouse(inputs, options.warehouse, _rules(options), lean=options.lean, resume=options.resume)
+    keep = [COPIES[name] for name in options.keep]
+    made = build_warehouse(inputs, options.warehouse, _rules(options), keep=keep, resume=options.resume)
     made.summary().show(truncate=False)
     print("published" if made.published else "not published; the draft's quality_findings say why")
     return 0 if made.published else 1
@@ -100,7 +102,8 @@ def gate(spark: SparkSession, options: Namespace) -> None:
 
 def update(spark: SparkSession, options: Namespace) -> None:
     """Merge the landed files that are new into the live fact, and refresh the marts."""
-    _report(_updater(spark, options).take_new_files(_landed(spark, options)))
+    loaded = loading.loaded_filenames(Warehouse(spark, options.warehouse))
+    _report(_updater(spark, options).take_new_files(_landed(spark, options, loaded)))
 
 
 def withdraw(spark: SparkSession, options: Namespace) -> None:
@@ -164,7 +167,7 @@ def _parser() -> ArgumentParser:
     add = command(build, _warehouse_option, _landing_options, _lookup_options, _rule_options)
     add("--input", help="folder of input tables, instead of --landing and the three CSV files")
     add("--resume", action="store_true", help="keep the finished stages of a stopped build")
-    add("--lean", action="store_true", help="do not store the cleansed and enriched copies of the trips")
+    add("--keep", nargs="*", choices=COPIES, default=list(COPIES), help="copies of the trips to store (default: all)")
 
     add = command(export, _warehouse_option)
     add("--snapshots", required=True, help="folder of the snapshots")
@@ -229,9 +232,9 @@ def _rules(options: Namespace) -> Rules:
     return Rules(Period(*options.period) if options.period else DEFAULT_RULES.period, bounds, options.fare_floor)
 
 
-def _landed(spark: SparkSession, options: Namespace) -> DataFrame:
-    records = scan_union_by_name(spark, _needed(options, "landing"), options.pattern)
-    if not records.inputFiles():
+def _landed(spark: SparkSession, options: Namespace, skip: Collection[str] = ()) -> DataFrame:
+    records = scan_union_by_name(spark, _needed(options, "landing"), options.pattern, skip)
+    if not skip and not records.inputFiles():
         raise SystemExit(f"no file in {options.landing} matches {options.pattern}")
     return records
 

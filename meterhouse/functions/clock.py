@@ -41,6 +41,7 @@ def elapsed_seconds(start: str, end: str) -> Column:
 
 
 def day_of(time: str) -> Column:
+    """The calendar date."""
     return F.expr(f"date({time})")
 
 
@@ -50,6 +51,7 @@ def month_of(time: str) -> Column:
 
 
 def hour_of(time: str) -> Column:
+    """The hour of the day, from 0 to 23."""
     return F.expr(f"bigint(hour({time}))")
 
 
@@ -84,6 +86,7 @@ def is_weekend(time: str) -> Column:
 
 
 def iso_week(time: str) -> Column:
+    """The ISO 8601 week number."""
     return F.expr(f"bigint(weekofyear(date({time})))")
 
 

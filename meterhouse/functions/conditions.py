@@ -27,10 +27,12 @@ def literal(value: Value) -> str:
 
 
 def all_of(*conditions: str) -> str:
+    """Every one of ``conditions`` is true."""
     return f"(({') and ('.join(conditions)}))"
 
 
 def any_of(*conditions: str) -> str:
+    """At least one of ``conditions`` is true."""
     return f"(({') or ('.join(conditions)}))"
 
 

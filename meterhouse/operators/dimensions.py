@@ -34,10 +34,12 @@ def with_weekday(rows: DataFrame, time: str) -> DataFrame:
 
 
 def with_iso_week(rows: DataFrame, time: str) -> DataFrame:
+    """Add ``iso_week``, the week number without its year."""
     return rows.withColumn("iso_week", clock.iso_week(time))
 
 
 def with_weekend_flag(rows: DataFrame, time: str) -> DataFrame:
+    """Add ``is_weekend``, which is true on Saturday and Sunday."""
     return rows.withColumn("is_weekend", clock.is_weekend(time))
 
 

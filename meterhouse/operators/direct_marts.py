@@ -16,16 +16,19 @@ from meterhouse.sources.scratch import materialize
 
 
 def hourly_mart(data: Dataset, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Trips by pickup date and hour."""
     trips = trusted_trips(data.trips(), marts.HOURLY_INPUTS, rules)
     return marts.trips_by_time(enrichment.with_trip_duration(trips))
 
 
 def zone_mart(data: Dataset, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Revenue by pickup zone."""
     trips = trusted_trips(data.trips(), marts.ZONE_INPUTS, rules)
     return marts.revenue_by_pickup_zone(trips, stage_zones(data.zones()))
 
 
 def payment_mart(data: Dataset, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Behaviour by payment type."""
     return marts.payment_type_behavior(_measured_trips(data, rules), stage_payment_types(data.payment_types()))
 
 
@@ -38,6 +41,7 @@ def payment_totals(data: Dataset, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def tip_mart(data: Dataset, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Tip rates by weekday and hour."""
     trips = trusted_trips(data.trips(), marts.TIP_INPUTS, rules)
     return marts.tip_rate_by_time(enrichment.with_tip_observability(enrichment.with_tip_pct(trips)))
 

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,10 +34,8 @@ from meterhouse.sources.warehouse import BY_PICKUP_MONTH, DRAFT, Warehouse, offe
 log = logging.getLogger(__name__)
 
 STAGING_VIEWS = (tables.STAGED_TRIPS, tables.STAGED_ZONES, tables.STAGED_PAYMENT_TYPES, tables.STAGED_RATE_CODES)
-TRIP_TABLES = (tables.CLEANSED, tables.DEDUPED, tables.ENRICHED, tables.TRIP_FACT)
-
-# The copies of the trips that can be recomputed from the table before them without a shuffle.
-LEAN_VIEWS = (tables.CLEANSED, tables.ENRICHED)
+INTERMEDIATE_TRIPS = (tables.CLEANSED, tables.DEDUPED, tables.ENRICHED)
+TRIP_TABLES = (*INTERMEDIATE_TRIPS, tables.TRIP_FACT)
 
 
 @dataclass(frozen=True)
@@ -87,23 +86,24 @@ def build_warehouse(
     rules: Rules = DEFAULT_RULES,
     *,
     checks: Sequence[Check] | None = None,
-    lean: bool = False,
+    keep: Collection[str] = INTERMEDIATE_TRIPS,
     resume: bool = False,
     stop_after: str | None = None,
 ) -> Build:
     """Build every table at ``location``, check them, and replace the published ones if no error check fails.
 
     :param checks: the suite to run, by default all source and warehouse checks.
-    :param lean: offer the cleansed and enriched trips as views instead of storing them, which halves the writing.
+    :param keep: the intermediate copies of the trips to store, which is most of a build's work. The others are
+        offered as views. By default, views that would deduplicate all over again are checked only through the fact.
     :param resume: keep the finished stages of an earlier run, if it had the same input files and settings.
     :param stop_after: end, without publishing, after the stage that makes this table.
     """
     spark = inputs.trips.sparkSession
     relations = inputs.relations()
-    views = (*STAGING_VIEWS, *LEAN_VIEWS) if lean else STAGING_VIEWS
+    views = [*STAGING_VIEWS, *(name for name in INTERMEDIATE_TRIPS if name not in keep)]
 
     draft = Warehouse(spark, location, DRAFT)
-    run = {"input_files": _fingerprint(relations), "rules": rules.to_dict(), "lean": lean}
+    run = {"input_files": _fingerprint(relations), "rules": rules.to_dict(), "views": views}
     if not (resume and run["input_files"] and draft.notes.get("build") == run):
         draft.drop(*draft.tables)
         draft.notes = {"build": run}
@@ -124,7 +124,7 @@ def build_warehouse(
         if stop_after in relations:
             return Build(draft.location, relations)
 
-    report = quality_report(draft, relations, checks or [*source_checks(rules.period), *warehouse_checks()])
+    report = quality_report(draft, relations, checks or _usual_checks(rules, views))
     draft.store(tables.QUALITY_REPORT, report.grades())
     if report.passed:
         published = Warehouse(spark, draft.location)
@@ -174,6 +174,11 @@ def _aggregate(made: Relations) -> Relations:
     return marts.dashboard_marts(made[tables.DAILY_SUMS], made[tables.STAGED_ZONES], made[tables.STAGED_PAYMENT_TYPES])
 
 
+def _usual_checks(rules: Rules, views: Collection[str]) -> list[Check]:
+    costly = list(takewhile(lambda name: name in views, (tables.DEDUPED, tables.ENRICHED)))
+    return [check for check in (*source_checks(rules.period), *warehouse_checks()) if check.table not in costly]
+
+
 def _fingerprint(relations: Relations) -> str | None:
     """A digest of the input files' names, sizes and times, or ``None`` if an input has no files to know it by."""
     digest = hashlib.sha256()

@@ -56,6 +56,13 @@ def load_new_files(warehouse: Warehouse, offered: DataFrame, rules: Rules = DEFA
         warehouse.append(tables.LOADED_FILES, entries)
 
 
+def loaded_filenames(warehouse: Warehouse) -> set[str]:
+    """The names in the ledger, for leaving those files out of the listing of a landing folder."""
+    if tables.LOADED_FILES not in warehouse.tables:
+        return set()
+    return {row.source_filename for row in warehouse.read(tables.LOADED_FILES).select("source_filename").collect()}
+
+
 def load_report(warehouse: Warehouse) -> DataFrame:
     """The ledger of loaded files, with the ``cleansed_rows`` and ``suspect_rows`` that the table holds of each."""
     stored = warehouse.read(tables.LOADED_RECORDS).groupBy("source_filename")

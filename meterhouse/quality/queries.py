@@ -41,7 +41,7 @@ def warehouse_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     The plain ``unique`` and ``not_null`` checks on every table's key run too, and count towards the logged verdict.
     """
     inputs = Inputs.of(Dataset(spark, folder), with_late_files=True)
-    grades = build_warehouse(inputs, None, checks=suites.warehouse_checks(), lean=True).report.grades()
+    grades = build_warehouse(inputs, None, checks=suites.warehouse_checks(), keep=[tables.DEDUPED]).report.grades()
     return grades.where("check_name not in ('unique', 'not_null')").select("check_name", "violations", "status")
 
 

@@ -31,18 +31,22 @@ def raw_time_ranges(period: Period = REPORTING_PERIOD) -> dict[str, tuple[Value,
 
 
 def not_null(table: str, column: str, name: str = "not_null") -> RowCheck:
+    """Each row without a value is a violation."""
     return RowCheck(table, column, name, f"{column} is null")
 
 
 def accepted_values(table: str, column: str, values: Collection[Value]) -> RowCheck:
+    """Each distinct value that is not listed is a violation. Null passes."""
     return RowCheck(table, column, "accepted_values", f"not {is_listed(column, values)}", per_value=True)
 
 
 def in_range(table: str, column: str, low: Value, high: Value, severity: str = WARN) -> RowCheck:
+    """Each row outside the range is a violation. Null and both ends pass."""
     return RowCheck(table, column, "in_range", is_outside(column, low, high), severity=severity)
 
 
 def primary_key(table: str, column: str) -> list[Check]:
+    """The column identifies every row."""
     return [UniqueCheck(table, column), not_null(table, column)]
 
 

@@ -6,6 +6,9 @@ A trip file is a Parquet file, or a folder of Parquet parts. Its name, relative
 
 from __future__ import annotations
 
+from collections.abc import Container
+from pathlib import PurePosixPath
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,13 +30,13 @@ def scan_parquet_glob(spark: SparkSession, landing: str, pattern: str) -> DataFr
     return records.withColumn("filename", file_lineage(spark, landing, pattern))
 
 
-def scan_union_by_name(spark: SparkSession, landing: str, pattern: str) -> DataFrame:
+def scan_union_by_name(spark: SparkSession, landing: str, pattern: str, skip: Container[str] = ()) -> DataFrame:
     """Like :func:`scan_parquet_glob`, for files whose columns were added, removed, moved or retyped over time.
 
     Spark's own schema merging fails on a retyped column. So this reads one footer per file, and then scans all the
-    files of each layout together.
+    files of each layout together. Files whose names are in ``skip`` are not even opened.
     """
-    paths = _matching(spark, landing, pattern)
+    paths = _matching(spark, landing, pattern, skip)
     layouts: dict[StructType, list[str]] = {} if paths else {TRIP_FILE: []}
     for path, schema in zip(paths, side_by_side(spark, lambda path: spark.read.parquet(path).schema, paths)):
         layouts.setdefault(schema, []).append(path)
@@ -45,8 +48,7 @@ def scan_union_by_name(spark: SparkSession, landing: str, pattern: str) -> DataF
 def file_lineage(spark: SparkSession, landing: str, pattern: str) -> Column:
     """For the rows of a scan: the path under ``landing`` that ``pattern`` matched, without any part file below it."""
     after_landing = len(Files(spark, landing).uri(landing).rstrip("/")) + 2
-    levels = pattern.strip("/").count("/") + 1
-    name = f"substring_index(substr(_metadata.file_path, {after_landing}), '/', {levels})"
+    name = f"substring_index(substr(_metadata.file_path, {after_landing}), '/', {_levels(pattern)})"
     return F.expr(f"if(contains(_metadata.file_path, '%'), url_decode(replace({name}, '+', '%2B')), {name})")
 
 
@@ -65,5 +67,10 @@ def file_summary(raw: DataFrame) -> DataFrame:
     )
 
 
-def _matching(spark: SparkSession, landing: str, pattern: str) -> list[str]:
-    return [as_glob(path) for path in Files(spark, landing).matching(f"{as_glob(landing)}/{pattern}")]
+def _matching(spark: SparkSession, landing: str, pattern: str, skip: Container[str] = ()) -> list[str]:
+    paths = Files(spark, landing).matching(f"{as_glob(landing)}/{pattern}")
+    return [as_glob(path) for path in paths if "/".join(path.split("/")[-_levels(pattern) :]) not in skip]
+
+
+def _levels(pattern: str) -> int:
+    return len(PurePosixPath(pattern.strip("/")).parts)

@@ -5,7 +5,7 @@ import pytest
 from meterhouse import tables
 from meterhouse.operators import enrichment
 from meterhouse.plans import snapshots
-from meterhouse.plans.build import LEAN_VIEWS, TRIP_TABLES, Inputs, build_warehouse
+from meterhouse.plans.build import INTERMEDIATE_TRIPS, TRIP_TABLES, Inputs, build_warehouse
 from meterhouse.settings import Rules, SuspectBounds
 from meterhouse.sources.dataset import Dataset
 from meterhouse.sources.warehouse import DRAFT, Warehouse
@@ -71,11 +71,12 @@ def test_a_rerun_replaces_every_table_unless_an_error_blocks_it(spark, tmp_path,
     assert values(findings.where("table_name = 'raw.taxi_zones'"), "bad_value", "row_count") == [("4", 2)]
     assert findings.where("check_name = 'trip_key_unique'").count() == 3
 
-    assert build_warehouse(inputs_of(spark, tmp_path / "smaller", [on_day(9)]), location, lean=True).published
+    assert build_warehouse(inputs_of(spark, tmp_path / "smaller", [on_day(9)]), location, keep=()).published
     replaced = Warehouse(spark, location)
     assert values(replaced.read(tables.TRIPS_BY_TIME), "trip_count") == [1]
+    assert replaced.read(tables.QUALITY_REPORT).count() == 45
     assert "other.table" in replaced.tables
-    assert not set(LEAN_VIEWS) & set(replaced.tables)
+    assert not set(INTERMEDIATE_TRIPS) & set(replaced.tables)
 
 
 @pytest.mark.parametrize("stop_after", [tables.CLEANSED, tables.DEDUPED, tables.TRIPS_BY_TIME])

@@ -37,7 +37,7 @@ def land(tmp_path):
 def test_build_export_and_serve(spark, tmp_path, run, land):
     land("01", record(), on_day(6, fare=60.0))
     land("02", record(total=30.0))
-    assert "published" in run(f"build --landing @/landing {LOOKUPS} --warehouse @/w --max-fare 50 --lean")
+    assert "published" in run(f"build --landing @/landing {LOOKUPS} --warehouse @/w --max-fare 50 --keep")
     assert "trips_by_time" in run("export --warehouse @/w --snapshots @/snapshots")
     run("mart trips_by_time --warehouse @/elsewhere --snapshots @/snapshots --output @/served")
     assert values(spark.read.parquet(f"{tmp_path}/served"), "total_revenue_usd") == [30]
@@ -46,7 +46,7 @@ def test_build_export_and_serve(spark, tmp_path, run, land):
 
 def test_a_blocked_build_fails_and_its_draft_says_why(run, land):
     land("01", record(vendor=5))
-    run(f"build --landing @/landing {LOOKUPS} --warehouse @/w --lean", status=1)
+    run(f"build --landing @/landing {LOOKUPS} --warehouse @/w --keep deduped", status=1)
     assert "accepted_values" in run("sql --warehouse @/w --draft 'select * from quality_findings'")
     assert "error" in run("gate --landing @/landing --zones @/zones.csv --warehouse @/w").splitlines()[3]
 
@@ -59,6 +59,8 @@ def test_update_withdraw_backfill_and_tidy(spark, tmp_path, run, land):
         land(name, record(total=total))
         assert "rewritten: 1" in run(f"update --landing @/landing {LOOKUPS} --warehouse @/w")
         assert totals() == [total]
+    (tmp_path / "landing" / "01.parquet").write_text("made-up damage: a loaded file must not be opened again")
+    assert "rewritten: 0" in run(f"update --landing @/landing {LOOKUPS} --warehouse @/w")
     run(f"withdraw 02.parquet {LOOKUPS} --warehouse @/w")
     land("old", record(MONDAY.replace(year=2025), total=9.0))
     run(f"backfill --landing @/landing --pattern old.* {LOOKUPS} --warehouse @/w --period 2025-01-01 2025-02-01")

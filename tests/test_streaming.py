@@ -66,6 +66,13 @@ def test_each_pair_is_appended_once_whichever_side_comes_first(deliver):
     assert values(pairs, "tip_change_usd") == [1] * 6
 
 
+def test_the_pairs_of_a_hot_trip_are_all_written_by_several_tasks(deliver):
+    pairs = deliver(upkeep.match_resends, [record()] * 1501, [record(file="02")] * 700).read(tables.RESEND_PAIRS)
+    per_file = values(pairs.groupBy("_metadata.file_path").count(), "count")
+    assert sum(per_file) == 1501 * 700
+    assert max(per_file) < sum(per_file) / 2
+
+
 def test_a_late_record_merges_two_sessions(deliver):
     def sessions(*minutes):
         held = [record(MONDAY + timedelta(minutes=minute), flag="Y") for minute in minutes]
