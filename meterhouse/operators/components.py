@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,37 +13,69 @@ from meterhouse.operators.combining import broadcast_if_small
 from meterhouse.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, contractions: int = 2) -> DataFrame:
     """Map every ``node`` to the ``root``, the least node, of its component. Roots and lone nodes get no row.
 
-    ``edges`` has two columns of one orderable type. This is the alternation of large-star and small-star steps of
-    Kiveris et al., "Connected Components in MapReduce and Beyond" (2014): a chain halves with every pass, the edges
-    never grow in number, and no node's neighbours are collected.
+    ``edges`` has two columns, both whole numbers or both structs of them. Up to ``contractions`` times, edges that
+    sort near each other are first merged within their batch, which shortens an ordered chain by the size of a batch.
+
+    What is left takes the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
+    Beyond" (2014): any chain halves with every pass, the edges never grow, and no node's neighbours are collected.
     """
     first, second = edges.columns
     links = edges.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("root"))
     links = materialize(links.where("node != root").distinct())
     while not _are_stars(links):
+        if contractions:
+            return _by_contraction(links, contractions)
         links = _small_star(_large_star(links))
     return links
 
 
+def _by_contraction(links: DataFrame, contractions: int) -> DataFrame:
+    """Find components batch by batch, and then those of the smaller graph in which shared nodes tie them together."""
+    local = materialize(_roots_per_batch(links.orderBy("node")))
+    least = _least_neighbours(local)
+    ties = local.join(broadcast_if_small(least), "node").select("root", "least")
+    above = connected_components(ties, contractions - 1).withColumnRenamed("node", "least")
+    roots = least.join(broadcast_if_small(above), "least", "left").selectExpr("node", "coalesce(root, least) as root")
+    return materialize(roots.where("node != root"))
+
+
+def _roots_per_batch(links: DataFrame) -> DataFrame:
+    """Every node of each batch of ``links``, with the least node that this batch alone connects it to."""
+
+    def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pa.concat_arrays(batch.columns)
+            numbers = np.column_stack(ends.flatten() if pa.types.is_struct(ends.type) else [ends])
+            _, first_seen, ranks = np.unique(numbers, axis=0, return_index=True, return_inverse=True)
+            pairs, parent = ranks.reshape(2, -1), np.arange(len(first_seen))
+            while (parent[pairs[0]] != parent[pairs[1]]).any():
+                np.minimum.at(parent, parent[pairs].max(axis=0), parent[pairs].min(axis=0))
+                while (parent[parent] != parent).any():
+                    parent = parent[parent]
+            yield pa.record_batch([ends.take(first_seen), ends.take(first_seen[parent])], batch.schema.names)
+
+    return links.mapInArrow(find_roots, links.schema)
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every node past each of its smaller neighbours, to that neighbour's own least neighbour."""
-    onward = _least_neighbours(links).withColumnRenamed("node", "root")
+    onward = broadcast_if_small(_least_neighbours(links)).withColumnRenamed("node", "root")
     moved = links.join(onward, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
     return materialize(moved.distinct())
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point every node, and each of its smaller neighbours, to the least of those neighbours."""
-    moved = links.join(_least_neighbours(links), "node")
+    moved = links.join(broadcast_if_small(_least_neighbours(links)), "node")
     return materialize(moved.selectExpr("if(root = least, node, root) as node", "least as root").distinct())
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
     # Stored first, because adaptive execution cannot split a hot key in a join that directly follows a grouping.
-    return broadcast_if_small(materialize(links.groupBy("node").agg(F.min("root").alias("least"))))
+    return materialize(links.groupBy("node").agg(F.min("root").alias("least")))
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -20,7 +20,7 @@ from meterhouse.operators.components import connected_components
 from meterhouse.sources.scratch import materialize
 
 _GRID = ("vendor_id", *ROUTE)
-_CELL = ("cell_x", "cell_y", *_GRID)
+_CELL = (*_GRID, "cell_x", "cell_y")
 
 # Cells per side of a tile. The cells of one tile are the most that a task has to order together.
 _TILE = 256
@@ -93,5 +93,5 @@ def _linked_cells(points: DataFrame) -> DataFrame:
     )
     sweep = Window.partitionBy(*_CELL, "dx", "dy").orderBy("x")
     linked = outlines.withColumn("lowest_so_far", F.min("far_y").over(sweep)).where("lowest_so_far <= near_y")
-    neighbour = F.struct(F.expr("cell_x + dx as cell_x"), F.expr("cell_y + dy as cell_y"), *_GRID)
+    neighbour = F.struct(*_GRID, F.expr("cell_x + dx as cell_x"), F.expr("cell_y + dy as cell_y"))
     return linked.select(F.struct(*_CELL).alias("cell"), neighbour.alias("neighbour"))

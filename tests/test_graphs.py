@@ -9,6 +9,7 @@ import pytest
 
 from meterhouse.analytics import communities, network
 from meterhouse.analytics.queries import fastest_zone_paths, zone_communities, zone_rank
+from meterhouse.columns import ROUTE, TIMES
 from meterhouse.operators.components import connected_components
 from meterhouse.operators.ranks import exact_percentiles
 from meterhouse.operators.staging import rename_trips
@@ -129,10 +130,14 @@ def test_communities_form_across_shards(spark):
     assert list(labels) == [0] * 4 + [4] * 4 + [8] * 4
 
 
-def test_components_of_a_shuffled_chain_a_star_and_a_loop(spark):
+@pytest.mark.parametrize("contractions", [0, 2])
+def test_components_of_a_shuffled_chain_a_star_and_a_loop(spark, contractions):
+    in_small_batches = spark.newSession()
+    in_small_batches.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     chain = random.Random(0).sample(range(60), 60)
     edges = [*itertools.pairwise(chain), *((199, leaf) for leaf in range(100, 150)), (300, 300)]
-    found = values(connected_components(spark.createDataFrame(edges, "a long, b long")), "node", "root")
+    components = connected_components(in_small_batches.createDataFrame(edges, "a long, b long"), contractions)
+    found = values(components, "node", "root")
     assert found == [(node, 0) for node in range(1, 60)] + [(node, 100) for node in (*range(101, 150), 199)]
 
 
@@ -157,6 +162,13 @@ def test_near_copies_are_grouped_as_by_comparing_all_pairs(spark, tolerance):
     assert values(group_near_copies(rename_trips(raw), tolerance), *shown) == sorted(expected)
 
 
+def test_a_long_chain_of_near_copies_is_one_group(spark):
+    shifted = [f"{time} + id * interval 700 milliseconds as {time}" for time in TIMES]
+    copies = rename_trips(raw_trips(spark, record())).selectExpr("*", "explode(sequence(0, 19999)) as id")
+    groups = group_near_copies(copies.selectExpr("vendor_id", *shifted, *ROUTE, "source_filename"))
+    assert values(groups, "pickup_datetime", "key_count") == [(MONDAY, 20_000)]
+
+
 def test_percentiles_are_exact_with_ties_and_tiny_groups(spark):
     chance = random.Random(0)
     groups = {

@@ -10,6 +10,7 @@ from meterhouse.plans.build import Inputs
 from meterhouse.quality.findings import find_violations
 from meterhouse.quality.suites import source_checks
 from meterhouse.sources.dataset import Dataset
+from meterhouse.sources.warehouse import BY_PICKUP_DAY, Warehouse
 from tests.comparison import assert_same_rows, connect
 from tests.records import on_day, record, write_tables
 
@@ -112,6 +113,18 @@ def test_scans_read_only_the_columns_that_matter(unaided, folders, name, columns
     assert {scan.requiredSchema().size() for scan in scans} == {columns}
 
 
+def test_a_busy_day_is_written_by_several_tasks_and_a_quiet_one_by_one(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    # As on a cluster, there are far more partitions than days. Days that shared one would be split together.
+    session.conf.set("spark.sql.shuffle.partitions", 200)
+    pickup = "timestamp_ntz '2026-01-05' + if(id % 1000 = 0, interval 1 day, interval 0 days) as pickup_datetime"
+    warehouse = Warehouse(session)
+    warehouse.replace("any.trips", session.range(200_000, numPartitions=8).selectExpr("id", pickup), BY_PICKUP_DAY)
+    busy, quiet = (len(warehouse.read("any.trips", [day]).inputFiles()) for day in warehouse.partitions("any.trips"))
+    assert busy > quiet == 1
+
+
 def test_row_checks_reach_the_scan_so_that_clean_row_groups_are_skipped(unaided, folders):
     for scan in steps(QUERIES["check_not_null"](unaided, folders["sample"]), "Scan parquet"):
         assert "IsNull(vendorid)" in scan.metadata().apply("PushedFilters")

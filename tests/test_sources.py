@@ -1,6 +1,7 @@
 """Landed files, CSV lookups and scratch space."""
 
 from unittest.mock import Mock
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 import pytest
@@ -86,7 +87,8 @@ def test_good_zone_lines_are_staged_and_refused_ones_kept_with_their_text(spark,
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
     (file,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
-    assert spark.conf.get("spark.checkpoint.dir") in file
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert urlsplit(file).path.startswith(urlsplit(shared).path)
 
 
 def test_a_cluster_has_to_name_a_shared_folder():
