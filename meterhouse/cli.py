@@ -51,15 +51,18 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("meterhouse").setLevel(logging.INFO)
     if options.run is None:
-        for name, function in all_queries().items():
-            print(f"{name:28} {_purpose(function)}")
+        print("".join(f"{name:28} {_purpose(function)}\n" for name, function in all_queries().items()), end="")
         return 0
     return options.run(start_session(options.local_cores), options) or 0
 
 
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
-    _deliver(all_queries()[options.name](spark, options.input), options)
+    run = all_queries()[options.name]
+    kept_at = {"location": options.warehouse} if options.warehouse else {}
+    if kept_at and "location" not in inspect.signature(run).parameters:
+        raise SystemExit(f"{options.name} keeps nothing in a warehouse")
+    _deliver(run(spark, options.input, **kept_at), options)
 
 
 def build(spark: SparkSession, options: Namespace) -> int:
@@ -100,10 +103,14 @@ def gate(spark: SparkSession, options: Namespace) -> None:
     _deliver(loading.gate_report(warehouse).orderBy("source_filename"), options)
 
 
-def update(spark: SparkSession, options: Namespace) -> None:
-    """Merge the landed files that are new into the live fact, and refresh the marts."""
+def update(spark: SparkSession, options: Namespace) -> int:
+    """Merge new landed files into the live fact and refresh the marts. The exit status is 1 if any is held back."""
     loaded = loading.loaded_filenames(Warehouse(spark, options.warehouse))
-    _report(_updater(spark, options).take_new_files(_landed(spark, options, loaded)))
+    _report(_updater(spark, options).take_new_files(_landed(spark, options, loaded), options.accept_errors))
+    if options.accept_errors or Warehouse(spark, options.warehouse).read(tables.HELD_FILES).isEmpty():
+        return 0
+    print("files with errors were held back; landing_held_files lists them")
+    return 1
 
 
 def withdraw(spark: SparkSession, options: Namespace) -> None:
@@ -163,6 +170,7 @@ def _parser() -> ArgumentParser:
     add = command(query, _output_options)
     add("name", choices=all_queries(), metavar="name", help="see the list command")
     add("--input", required=True, help="folder of input tables")
+    add("--warehouse", help="keep the tables or the model that the query stores in this folder")
 
     add = command(build, _warehouse_option, _landing_options, _lookup_options, _rule_options)
     add("--input", help="folder of input tables, instead of --landing and the three CSV files")
@@ -182,7 +190,10 @@ def _parser() -> ArgumentParser:
     add("--version", type=int, help="read an earlier commit")
 
     command(gate, _warehouse_option, _landing_options, _lookup_options, _rule_options, _output_options)
-    command(update, _warehouse_option, _landing_options, _lookup_options, _rule_options)
+
+    add = command(update, _warehouse_option, _landing_options, _lookup_options, _rule_options)
+    add("--accept-errors", action="store_true", help="also take files that fail an error check")
+
     command(withdraw, _warehouse_option, _lookup_options, _rule_options)("filename", help="as in source_filename")
     command(backfill, _warehouse_option, _landing_options, _lookup_options, _rule_options)
 

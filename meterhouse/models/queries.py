@@ -2,12 +2,15 @@
 
 The trip models learn from records picked up before a cutoff and are applied to later ones, so their results double
 as a test on held-out data. Each is stored and then used as read back. Without training records there are no rows.
+Given a warehouse ``location``, a model is kept in a new folder under its ``models``; the folder is logged.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from datetime import date, timedelta
+from uuid import uuid4
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,9 +27,12 @@ from meterhouse.operators.populations import distinct_rides, plausible_records
 from meterhouse.operators.staging import rename_trips, stage_zones
 from meterhouse.settings import CASH_PAYMENT, REPORTING_PERIOD, Period
 from meterhouse.sources.dataset import Dataset
+from meterhouse.sources.files import as_glob
 from meterhouse.sources.scratch import scratch_folder
 from meterhouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 TRAINING_CUTOFF = date(2026, 3, 1)
 
 
@@ -35,30 +41,38 @@ def fit_fare_model(spark: SparkSession, folder: str) -> DataFrame:
     return tariff.fit_monthly_tariff(trip_models.with_duration(plausible_records(Dataset(spark, folder).trips())))
 
 
-def predict_trip_duration(spark: SparkSession, folder: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def predict_trip_duration(
+    spark: SparkSession, folder: str, location: str | None = None, cutoff: date = TRAINING_CUTOFF
+) -> DataFrame:
     """The actual and the predicted duration of every record from ``cutoff`` on."""
     records = trip_models.with_duration(_labelled(Dataset(spark, folder), plausible_records))
     model = trip_models.train_duration_model(records.where(_before(cutoff)))
-    scored = _apply_as_stored(model, trip_models.predict_duration, records.where(~_before(cutoff)), "predicted_seconds")
+    unseen = records.where(~_before(cutoff))
+    scored = _apply_as_stored(model, location, trip_models.predict_duration, unseen, "predicted_seconds")
     return scored.select(*TRIP_KEY, "actual_seconds", "predicted_seconds")
 
 
-def predict_zero_tip(spark: SparkSession, folder: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def predict_zero_tip(
+    spark: SparkSession, folder: str, location: str | None = None, cutoff: date = TRAINING_CUTOFF
+) -> DataFrame:
     """The chance that each card record from ``cutoff`` on has no tip: an expected rate for the zero-tip check."""
     cards = trip_models.card_records(_labelled(Dataset(spark, folder), plausible_records))
     model = trip_models.train_zero_tip_model(cards.where(_before(cutoff)))
     unseen = cards.where(~_before(cutoff))
-    scored = _apply_as_stored(model, trip_models.predict_zero_tip, unseen, "zero_tip_probability")
+    scored = _apply_as_stored(model, location, trip_models.predict_zero_tip, unseen, "zero_tip_probability")
     return scored.select(*TRIP_KEY, F.expr("tip_amount_usd = 0 as is_zero_tip"), "zero_tip_probability")
 
 
-def estimate_cash_tips(spark: SparkSession, folder: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def estimate_cash_tips(
+    spark: SparkSession, folder: str, location: str | None = None, cutoff: date = TRAINING_CUTOFF
+) -> DataFrame:
     """Estimated tips of all ``cash`` records, and of a ``holdout`` of card records on which they can be checked."""
     records = _labelled(Dataset(spark, folder), plausible_records)
     cards = trip_models.card_records(records)
     model = trip_models.train_tip_model(cards.where(_before(cutoff)))
-    unseen = {"holdout": cards.where(~_before(cutoff)), "cash": records.where(F.col("payment_type") == CASH_PAYMENT)}
-    scored = _apply_as_stored(model, trip_models.estimate_tips, stack("population", unseen), "estimated_tip_usd")
+    cash = records.where(F.col("payment_type") == CASH_PAYMENT)
+    unseen = stack("population", {"holdout": cards.where(~_before(cutoff)), "cash": cash})
+    scored = _apply_as_stored(model, location, trip_models.estimate_tips, unseen, "estimated_tip_usd")
     recorded = F.when(F.col("population") == "holdout", amount("tip_amount_usd"))
     return scored.select("population", *TRIP_KEY, recorded.alias("recorded_tip_usd"), "estimated_tip_usd")
 
@@ -92,10 +106,15 @@ def _before(cutoff: date) -> Column:
 
 
 def _apply_as_stored(
-    model: PipelineModel | None, apply: Callable[[PipelineModel, DataFrame], DataFrame], records: DataFrame, output: str
+    model: PipelineModel | None,
+    location: str | None,
+    apply: Callable[[PipelineModel, DataFrame], DataFrame],
+    records: DataFrame,
+    output: str,
 ) -> DataFrame:
     if model is None:
         return records.limit(0).withColumn(output, F.lit(None).cast("double"))
-    location = f"{scratch_folder(records.sparkSession, 'model')}/model"
-    model.save(location)
-    return apply(PipelineModel.load(location), records)
+    folder = f"{location or scratch_folder(records.sparkSession, 'warehouse')}/models/{output}/{uuid4().hex}"
+    model.save(folder)
+    log.info("the model for %s is stored in %s", output, folder)
+    return apply(PipelineModel.load(as_glob(folder)), records)

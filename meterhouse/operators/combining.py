@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.conditions import literal
-from meterhouse.sources.files import input_files
+from meterhouse.sources.files import input_file_sizes
 
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 BROADCAST_LIMIT_ROWS = 1_000_000
@@ -22,8 +22,8 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     the join then shuffles, and adaptive execution splits the partitions of hot keys.
     """
     size = 0
-    for file in input_files(table):
-        size += file.size
+    for file_size in input_file_sizes(table):
+        size += file_size
         if size > BROADCAST_LIMIT_BYTES:
             return table
     return F.broadcast(table) if size else table

@@ -51,6 +51,7 @@ def _roots_per_batch(links: DataFrame) -> DataFrame:
             numbers = np.column_stack(ends.flatten() if pa.types.is_struct(ends.type) else [ends])
             _, first_seen, ranks = np.unique(numbers, axis=0, return_index=True, return_inverse=True)
             pairs, parent = ranks.reshape(2, -1), np.arange(len(first_seen))
+            # Hang the greater root of each pair under the lesser, flatten the trees, and repeat until all pairs agree.
             while (parent[pairs[0]] != parent[pairs[1]]).any():
                 np.minimum.at(parent, parent[pairs].max(axis=0), parent[pairs].min(axis=0))
                 while (parent[parent] != parent).any():

@@ -6,7 +6,6 @@ can go on from there. The draft is then checked, and published in one step unles
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -28,7 +27,7 @@ from meterhouse.quality.suites import source_checks, warehouse_checks
 from meterhouse.session import side_by_side
 from meterhouse.settings import DEFAULT_RULES, Rules
 from meterhouse.sources.dataset import Dataset
-from meterhouse.sources.files import input_files
+from meterhouse.sources.files import fingerprint
 from meterhouse.sources.warehouse import BY_PICKUP_MONTH, DRAFT, Warehouse, offer_view
 
 log = logging.getLogger(__name__)
@@ -103,7 +102,7 @@ def build_warehouse(
     views = [*STAGING_VIEWS, *(name for name in INTERMEDIATE_TRIPS if name not in keep)]
 
     draft = Warehouse(spark, location, DRAFT)
-    run = {"input_files": _fingerprint(relations), "rules": rules.to_dict(), "views": views}
+    run = {"input_files": fingerprint(*relations.values()), "rules": rules.to_dict(), "views": views}
     if not (resume and run["input_files"] and draft.notes.get("build") == run):
         draft.drop(*draft.tables)
         draft.notes = {"build": run}
@@ -179,17 +178,6 @@ def _usual_checks(rules: Rules, views: Collection[str]) -> list[Check]:
     return [check for check in (*source_checks(rules.period), *warehouse_checks()) if check.table not in costly]
 
 
-def _fingerprint(relations: Relations) -> str | None:
-    """A digest of the input files' names, sizes and times, or ``None`` if an input has no files to know it by."""
-    digest = hashlib.sha256()
-    for rows in relations.values():
-        files = sorted(input_files(rows))
-        if not files:
-            return None
-        digest.update(repr(files).encode())
-    return digest.hexdigest()
-
-
 def _size_of(rows: DataFrame) -> DataFrame:
     revenue = F.lit(None)
     if "total_amount_usd" in rows.columns:

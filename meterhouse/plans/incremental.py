@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from meterhouse import tables
 from meterhouse.operators.populations import cleansed_records
 from meterhouse.plans.live_fact import LiveFact
-from meterhouse.plans.loading import load_new_files
+from meterhouse.plans.loading import hold_back_faulty_files, load_new_files
+from meterhouse.quality.checks import check_unique
 from meterhouse.settings import DEFAULT_RULES, Period, Rules
 from meterhouse.sources.warehouse import Warehouse
 
@@ -27,9 +28,15 @@ class Updater:
     payment_types: DataFrame
     rules: Rules = DEFAULT_RULES
 
-    def take_new_files(self, offered: DataFrame) -> list[date]:
-        """Load those files of the ``offered`` raw records that are new, and merge their records."""
+    def take_new_files(self, offered: DataFrame, accept_errors: bool = False) -> list[date]:
+        """Load those files of the ``offered`` raw records that are new, and merge their records.
+
+        Unless ``accept_errors``, a file that fails an error check is listed as held, and can be offered again.
+        """
         fact = self._open()
+        fact.warehouse.drop(tables.HELD_FILES)
+        if not accept_errors:
+            offered = hold_back_faulty_files(fact.warehouse, offered, self.zones, self.rules.period)
         earlier = fact.warehouse.frozen()
         load_new_files(fact.warehouse, offered, self.rules)
         return self._publish(fact, fact.merge(fact.warehouse.read(tables.LOADED_RECORDS, since=earlier)))
@@ -45,6 +52,9 @@ class Updater:
         return self._publish(fact, fact.backfill(cleansed_records(raw, replace(self.rules, period=period)), period))
 
     def _open(self) -> LiveFact:
+        for lookup, key in ((self.zones, "location_id"), (self.payment_types, "payment_type")):
+            if repeated := check_unique(lookup, key).first():
+                raise ValueError(f"{key} {repeated[key]} is listed more than once, which would multiply its trips")
         warehouse = Warehouse(self.zones.sparkSession, self.location)
         # The suspect flag helps to decide which record of a trip wins, so all records must be flagged alike.
         bounds = warehouse.notes.setdefault("live_bounds", asdict(self.rules.bounds))

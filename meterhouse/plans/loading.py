@@ -105,6 +105,16 @@ def gate_files(warehouse: Warehouse, offered: DataFrame, zones: DataFrame, perio
     warehouse.replace_all({tables.REFUSED_RECORDS: refused, tables.FILE_VERDICTS: verdicts})
 
 
+def hold_back_faulty_files(
+    warehouse: Warehouse, offered: DataFrame, zones: DataFrame, period: Period = REPORTING_PERIOD
+) -> DataFrame:
+    """The records of those offered files that have no errors. Only the verdicts on the others are written."""
+    offered = conform_trips(offered)
+    verdicts = materialize(grade_files(offered, zones, period))
+    warehouse.replace(tables.HELD_FILES, verdicts.where(F.col("status") == ERROR))
+    return _records_of(offered, verdicts.where(F.col("status") != ERROR))
+
+
 def gate_report(warehouse: Warehouse) -> DataFrame:
     """The latest verdict on every file, with its ``published_rows`` as counted in the published table."""
     published = _by_file(warehouse.read(tables.ACCEPTED_RECORDS)).agg(F.count("*").alias("published_rows"))

@@ -2,23 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import re
 from collections.abc import Iterator
-from typing import NamedTuple
-from urllib.parse import urlsplit
+from itertools import chain
+from urllib.parse import unquote
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass
 from pyspark.sql import DataFrame, SparkSession
 
 
-class FileFacts(NamedTuple):
-    uri: str
-    size: int
-    modified: int
-
-
 def as_glob(path: str) -> str:
     """``path`` as a glob that matches nothing else. Spark treats every path that it reads as a glob."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -52,10 +47,9 @@ class Files:
         paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         return sorted(self._class("scala.collection.mutable.ArraySeq").make(paths).mkString("\0").split("\0"))
 
-    def facts(self, uri: str) -> FileFacts:
-        """Size and modification time of a file that ``DataFrame.inputFiles`` names."""
-        status = self._system.getFileStatus(self._path(self._class("java.net.URI")(uri)))
-        return FileFacts(uri, status.getLen(), status.getModificationTime())
+    def size(self, uri: str) -> int:
+        """The bytes in a file that ``DataFrame.inputFiles`` names."""
+        return self._system.getFileStatus(self._path(self._class("java.net.URI")(uri))).getLen()
 
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
@@ -95,11 +89,18 @@ class Files:
         return getattr(self._jvm, name)
 
 
-def input_files(rows: DataFrame) -> Iterator[FileFacts]:
-    """The files that ``rows`` are read from. Each is looked up only when it is asked for."""
-    systems: dict[tuple[str, str], Files] = {}
-    for uri in rows._jdf.inputFiles():
-        store = urlsplit(uri)[:2]
-        if store not in systems:
-            systems[store] = Files(rows.sparkSession, uri)
-        yield systems[store].facts(uri)
+def input_file_sizes(rows: DataFrame) -> Iterator[int]:
+    """The bytes in each file that ``rows`` are read from. A file is looked up only when its size is asked for."""
+    return (Files(rows.sparkSession, uri).size(uri) for uri in rows._jdf.inputFiles())
+
+
+def fingerprint(*tables: DataFrame) -> str | None:
+    """A digest of the names, sizes and times of the files behind ``tables``; ``None`` if one of them has no files."""
+    uris = [sorted(rows.inputFiles()) for rows in tables]
+    if not all(uris):
+        return None
+    # Spark looks the files up in parallel, and opens none of them as long as their content is not selected.
+    paths = [as_glob(unquote(uri)) for uri in set(chain(*uris))]
+    files = tables[0].sparkSession.read.format("binaryFile").load(paths)
+    (states,) = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()
+    return hashlib.sha256(repr((uris, states)).encode()).hexdigest()

@@ -62,7 +62,7 @@ def replay(
         return job(*(read_inbox(spark, inbox, math.ceil(files / batches)) for inbox, files in inboxes), location)
 
     # With so long a pause between batches, the first run handles one and then sleeps until it is stopped.
-    first_run = writer().trigger(processingTime="1 day").start()
+    first_run = writer().trigger(processingTime="100000 days").start()
     try:
         while first_run.lastProgress is None and not first_run.awaitTermination(_POLL_SECONDS):
             pass

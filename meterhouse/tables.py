@@ -8,6 +8,7 @@ RAW_RATE_CODES = "raw.rate_codes"
 ACCEPTED_RECORDS = "landing.accepted_records"
 REFUSED_RECORDS = "landing.refused_records"
 FILE_VERDICTS = "landing.file_verdicts"
+HELD_FILES = "landing.held_files"
 LOADED_FILES = "landing.loaded_files"
 LOADED_RECORDS = "landing.cleansed"
 QUARANTINE = "landing.quarantine"

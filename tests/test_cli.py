@@ -70,6 +70,17 @@ def test_update_withdraw_backfill_and_tidy(spark, tmp_path, run, land):
     assert run("superseded --warehouse @/w --keep-versions 1").count("/landing/cleansed/") == 2
 
 
+def test_an_update_holds_back_a_file_with_errors_until_it_is_accepted(spark, tmp_path, run, land):
+    land("good", record())
+    land("faulty", record(vendor=5), record(vendor=2))
+    update = f"update --landing @/landing {LOOKUPS} --warehouse @/w"
+    run(update, status=1)
+    assert values(Warehouse(spark, f"{tmp_path}/w").read(tables.HELD_FILES), "source_filename") == ["faulty.parquet"]
+    assert values(LiveFact(Warehouse(spark, f"{tmp_path}/w")).read(), "vendor_id") == [1]
+    run(f"{update} --accept-errors")
+    assert values(LiveFact(Warehouse(spark, f"{tmp_path}/w")).read(), "vendor_id") == [1, 2, 5]
+
+
 @pytest.mark.parametrize(
     ("arguments", "table"),
     [
@@ -87,6 +98,8 @@ def test_a_stream_catches_up_and_ends(spark, tmp_path, run, land, arguments, tab
 def test_queries_are_listed_and_run_by_name(run, folders):
     assert "check_zero_tip_rate" in run("list")
     assert "total_cc_trips" in run(f"query check_zero_tip_rate --input {folders['odd']}")
+    run(f"query dim_zone --input {folders['odd']} --warehouse @/w")
+    assert "Old Market" in run("sql --warehouse @/w 'select zone_name from marts_dim_zone'")
 
 
 def test_a_pattern_that_matches_nothing_cannot_empty_the_warehouse(run):

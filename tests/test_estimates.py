@@ -15,7 +15,7 @@ from meterhouse.quality.queries import sample_trips_for_checks
 from meterhouse.quality.sampling import sample_trips
 from meterhouse.resends.queries import screen_late_records
 from meterhouse.sources.dataset import Dataset
-from meterhouse.sources.files import input_files
+from meterhouse.sources.files import input_file_sizes
 from meterhouse.sources.warehouse import Warehouse
 from tests.comparison import rows_of
 from tests.records import bag
@@ -70,7 +70,7 @@ def test_screening_never_misses_a_loaded_key_and_rarely_errs_on_a_new_one(spark,
     assert 0 < len(of_new_keys) < len(found)
     assert sum(of_new_keys) <= 0.01 * len(of_new_keys) + 2
     summary = Warehouse(spark, location).read(tables.LOADED_KEY_FILTER)
-    assert sum(file.size for file in input_files(summary)) < 3 * sum(loaded.values())
+    assert sum(input_file_sizes(summary)) < 3 * sum(loaded.values())
 
 
 def test_the_sample_has_whole_trips_in_fair_shares_from_every_zone(spark, folder, location):

@@ -92,6 +92,8 @@ def test_updates_rewrite_only_the_days_they_touch(spark, location):
 
     with pytest.raises(ValueError, match="bounds"):
         replace(updater, rules=Rules(bounds=SuspectBounds(max_fare=10))).withdraw_file("01")
+    with pytest.raises(ValueError, match="more than once"):
+        replace(updater, zones=updater.zones.union(updater.zones)).withdraw_file("01")
 
 
 def test_refreshed_marts_equal_rebuilt_ones_even_after_the_airports_change(spark, folders):

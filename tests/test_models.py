@@ -2,11 +2,14 @@
 
 import random
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 
 from meterhouse.models import queries
+from meterhouse.sources.files import as_glob
 from tests.comparison import rows_of
 from tests.records import MONDAY, amended, record, values, write_tables
 
@@ -103,6 +106,12 @@ def test_a_prediction_ignores_the_outcome_and_needs_only_one_training_record(spa
     assert first[-1] == second[-1] >= 0
 
 
+def test_a_model_can_be_kept_and_loaded_again(spark, tmp_path, location):
+    queries.predict_trip_duration(spark, write_tables(tmp_path / "inputs", [record()]), location)
+    (folder,) = Path(location, "models", "predicted_seconds").iterdir()
+    assert PipelineModel.load(as_glob(str(folder))).stages[-1].intercept == pytest.approx(np.log(1800))
+
+
 @pytest.mark.parametrize(("scale", "allowed"), [("sf0.01", 0.95), ("sf0.1", 0.5)])
 def test_the_forecast_beats_each_zones_flat_mean(spark, data_dir, scale, allowed):
     folder = str(data_dir / scale)

@@ -1,5 +1,6 @@
 """Landed files, CSV lookups and scratch space."""
 
+import os
 from unittest.mock import Mock
 from urllib.parse import urlsplit
 
@@ -7,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from meterhouse.sources import landing, lookups, schemas
+from meterhouse.sources.files import fingerprint
 from meterhouse.sources.queries import parse_zone_csv
 from meterhouse.sources.scratch import materialize, scratch_folder
 from meterhouse.sources.warehouse import Warehouse
@@ -54,6 +56,19 @@ def test_files_may_add_drop_move_and_retype_columns(spark, tmp_path):
     ]
 
 
+def test_a_fingerprint_changes_with_the_files_and_only_with_them(spark, tmp_path):
+    def digest():
+        return fingerprint(landing.scan_parquet_glob(spark, str(tmp_path), "*.parquet"))
+
+    path = tmp_path / "trips [é] a+b%20.parquet"
+    write_file(path, as_arrow([record()]))
+    first = digest()
+    assert digest() == first
+    os.utime(path, (0, 0))
+    assert digest() != first
+    assert fingerprint(spark.range(1)) is None
+
+
 def test_csv_labels_come_through_untouched(spark, tmp_path):
     path = tmp_path / "codes.csv"
     path.write_text('code,label\n1,N/A\n2," a, ""b""\nç "\n3,\n4,""\n5,NULL\n6,back\\slash\n', encoding="utf-8")
