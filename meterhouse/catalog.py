@@ -28,7 +28,10 @@ def expected_sql(query: Query) -> str | None:
 
     It is kept as ``sql/<query name>.sql`` beside the query, and may use the relations in ``sql/trip_relations.sql``.
     """
-    own = resources.files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+    package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
+    own = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return over_trip_relations(own.read_text(encoding="utf-8")) if own.is_file() else None
 
 
