@@ -128,7 +128,7 @@ def align_chain(chain: Sequence[Match], words: list, source: list, min_identity:
         while stretches:
             left = stretches[-1]
             gap = edit_distance(words[left.end : right.start], source[left.source_end : right.source_start])
-            bridged = Alignment(left.start, right.end, left.source_start, right.source_end, left.edits + gap + right.edits)
+            bridged = left._replace(end=right.end, source_end=right.source_end, edits=left.edits + gap + right.edits)
             if worth(bridged) < max(worth(left), worth(right)):
                 break
             stretches.pop()

@@ -134,11 +134,11 @@ def _with_places(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     """Add each turn's ``escaped`` text, the number of its ``message``, and the ``span`` that the text will take."""
     in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    previous, size = F.col("previous_role"), F.octet_length("escaped")
+    previous, size = F.col("previous"), F.octet_length("escaped")
     continues = F.col("role").eqNullSafe(previous)
     closing = F.when(previous.isNull(), "").otherwise(template.end)
     lead_in = F.when(continues, template.turn_break).otherwise(F.concat(closing, _header(template)))
     end = F.sum(F.octet_length(lead_in) + size).over(so_far)
-    marked = turns.withColumns({"escaped": template.escape(F.col("text")), "previous_role": F.lag("role").over(in_order)})
+    marked = turns.withColumns({"escaped": template.escape(F.col("text")), "previous": F.lag("role").over(in_order)})
     summed = marked.withColumns({"message": F.count_if(~continues).over(so_far), "end": end})
     return summed.withColumn("span", F.struct((F.col("end") - size).alias("start"), "end"))

@@ -7,6 +7,7 @@ a run of consecutive words of a benchmark item; a shorter item is one window.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +22,6 @@ from meterhouse.llm.words import ALPHANUMERIC, Words
 from meterhouse.operators.combining import union_all
 
 SPANS = "array<struct<start long, end long, first_word long, end_word long, item_ids array<string>>>"
-ADDED_COLUMNS = ("n_words", "hit_spans", "n_hit", "item_ids", "contaminated")
 # What a window takes in the hash set besides its text and its item's id.
 ENTRY_BYTES = 56
 WINDOWS_PER_SLICE = 10_000
@@ -38,7 +38,7 @@ class ContaminationRule:
 def benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """The distinct pairs of an ``item_id``, as text, and a normalised window of that item, ``phrase``."""
 
-    def windows_of(slices):
+    def windows_of(slices: Iterator[tuple]) -> Iterator[Columns]:
         for texts, item_ids in slices:
             words = _normalised(texts)
             lengths = np.minimum(words.counts, window_words)[words.owners]
@@ -78,12 +78,15 @@ def find_contamination(
 
     spans = F.col("hit_spans")
     n_hit = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end_word"] - span["first_word"])
-    counted = found.withColumns({"n_hit": n_hit, "item_ids": F.sort_array(F.array_distinct(F.flatten(spans["item_ids"])))})
+    item_ids = F.sort_array(F.array_distinct(F.flatten(spans["item_ids"])))
+    counted = found.withColumns({"n_hit": n_hit, "item_ids": item_ids})
     share_reached = 100 * F.col("n_hit") >= rule.min_percent * F.col("n_words")
     return counted.withColumn("contaminated", (F.col("n_hit") > 0) & share_reached)
 
 
-def decontaminate(documents: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()) -> DataFrame:
+def decontaminate(
+    documents: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
+) -> DataFrame:
     """``documents`` without the contaminated ones, and with the hit spans cut out of the ``text`` of the others.
 
     The columns stay as they are. A ``min_percent`` of 0 removes only whole documents, and one over 100 only spans.
@@ -111,7 +114,7 @@ def _hash_set(windows: pa.Table) -> dict:
     order, slot_bits = np.argsort(hashes), len(hashes).bit_length() + 4
     taken = np.zeros(1 << slot_bits, bool)
     taken[hashes >> (64 - slot_bits)] = True
-    return {"lengths": lengths, "shift": 64 - slot_bits, "taken": taken, "hashes": hashes[order], "windows": windows.take(order)}
+    return dict(lengths=lengths, shift=64 - slot_bits, taken=taken, hashes=hashes[order], windows=windows.take(order))
 
 
 def _verified_hits(words: Words, known: dict) -> list[tuple[int, int, str | None]]:

@@ -91,8 +91,8 @@ def fit_references(
     for row in words.withColumn("rank", rank).where(F.col("rank") <= n_common_words).collect():
         common[row.lang][bytes(row.word)] = row.n / totals[row.lang]
     return [
-        LanguageReference(lang, shares, tuple(common[lang]), (*common[lang].values(), max(1 - sum(common[lang].values()), 0)))
-        for lang, shares in sorted(char_shares.items())
+        LanguageReference(lang, char_shares[lang], tuple(shares), (*shares.values(), max(1 - sum(shares.values()), 0)))
+        for lang, shares in sorted(common.items())
     ]
 
 
@@ -232,13 +232,14 @@ def _tallies(texts: list[bytes], languages: pa.Array, classes: _CharClasses) ->
 
 def _median_shares(counts: DataFrame, min_documents: int) -> dict[str, tuple[float, ...]]:
     of_class = Window.partitionBy("lang", "char_class")
-    ranked = counts.withColumns({"all": F.sum("n").over(of_class), "up_to": F.sum("n").over(of_class.orderBy("per_mille"))})
+    up_to = F.sum("n").over(of_class.orderBy("per_mille"))
+    ranked = counts.withColumns({"all": F.sum("n").over(of_class), "up_to": up_to})
     medians = ranked.where((F.col("all") >= min_documents) & F.expr("2 * up_to >= all and 2 * (up_to - n) < all"))
     most_rows = MAX_LANGUAGES * len(CHAR_CLASSES)
-    rows = medians.select("lang", "char_class", "per_mille").orderBy("lang", "char_class").limit(most_rows + 1).collect()
+    rows = medians.select("lang", "char_class", "per_mille").take(most_rows + 1)
     if len(rows) > most_rows:
         raise ValueError(f"the column lang names more than {MAX_LANGUAGES} languages")
     found = defaultdict(list)
-    for lang, _, per_mille in rows:
+    for lang, _, per_mille in sorted(rows):
         found[lang].append(per_mille)
     return {lang: tuple(part / sum(parts) for part in parts) for lang, parts in found.items() if any(parts)}

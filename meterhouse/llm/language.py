@@ -83,12 +83,12 @@ def fit_language_model(documents: DataFrame) -> LanguageModel:
             buckets, bounds = _trigrams(texts)
             coded = languages.dictionary_encode()
             counts = np.bincount(np.repeat(coded.indices.to_numpy() << BUCKET_BITS, np.diff(bounds)) + buckets)
-            cells = np.flatnonzero(counts)
-            yield {"lang": coded.dictionary.take(cells >> BUCKET_BITS), "bucket": cells % 2**BUCKET_BITS, "n": counts[cells]}
+            codes, seen = np.divmod(np.flatnonzero(counts), 2**BUCKET_BITS)
+            yield {"lang": coded.dictionary.take(codes), "bucket": seen, "n": counts[counts > 0]}
 
     lang = F.col("lang").cast("string")
     labelled = documents.select("text", lang).where(lang != UNDETERMINED)
-    languages = [row.lang for row in labelled.select("lang").distinct().orderBy("lang").limit(MAX_LANGUAGES + 1).collect()]
+    languages = [row.lang for row in labelled.select("lang").distinct().orderBy("lang").take(MAX_LANGUAGES + 1)]
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"the column lang names more than {MAX_LANGUAGES} languages")
     partial = map_texts(labelled, count_trigrams, "lang string, bucket int, n long", "lang").where("bucket > 0")
@@ -117,8 +117,7 @@ def identify_languages(
     is like none of the model's, or stays in doubt. Ties go to the first language, repeated rows each vote and get
     the same verdict, and an empty table stays empty. Texts are read once and never shuffled.
     """
-    nothing = F.lit(None).cast("string")
-    host, declared = (nothing if hint is None else F.nullif(F.lower(hint.cast("string")), F.lit("")) for hint in (host, declared))
+    host, declared = (F.nullif(F.lower(F.lit(hint).cast("string")), F.lit("")) for hint in (host, declared))
     hints = {"suffix": address_suffix(host), "domain": registered_domain(host), "host": host, "declared": declared}
     rows = documents.select(F.struct(*keys).alias("keys"), "text", *(hint.alias(name) for name, hint in hints.items()))
     evidence = store(_with_text_evidence(rows, model, fusion).drop("text"))
@@ -126,7 +125,7 @@ def identify_languages(
     votes = lookup_table(_count_votes(evidence, list(hints), len(model.outcomes)))
     overall = np.ones(len(model.outcomes)) + sum(np.array(row.votes) for row in votes.where("level = 'all'").collect())
     for level in hints:
-        counts = votes.where(F.col("level") == level).select(F.col("key").alias(level), F.col("votes").alias(f"{level}_votes"))
+        counts = votes.where(F.col("level") == level).select("key", "votes").toDF(level, f"{level}_votes")
         evidence = evidence.join(counts, level, "left")
 
     log_prior = _log_prior(F.lit((overall / overall.sum()).tolist()), model.outcomes, fusion)

@@ -122,6 +122,7 @@ def _rolling_hashes(hashes: Column, window: int) -> Column:
         value = F.coalesce(F.get(hashes, line - age), F.lit(0))
         return F.shiftleft(value, age).bitwiseOR(F.shiftrightunsigned(value, 64 - age))
 
-    return F.transform(
-        hashes, lambda value, line: reduce(lambda rolled, age: rolled.bitwiseXOR(aged(line, age)), range(1, window), value)
-    )
+    def rolled(value: Column, line: Column) -> Column:
+        return reduce(lambda so_far, age: so_far.bitwiseXOR(aged(line, age)), range(1, window), value)
+
+    return F.transform(hashes, rolled)

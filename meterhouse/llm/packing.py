@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterhouse.llm.batches import Columns, map_texts
-from meterhouse.llm.frames import one_row_per_id, store, unused_name
+from meterhouse.llm.frames import one_row_per_id, store
 from meterhouse.llm.tokens import TOKEN_ID, Encoder
 from meterhouse.llm.words import cut_at, running_totals
 
@@ -95,20 +95,21 @@ def pack_pieces(pieces: DataFrame, limits: SequenceLimits = SequenceLimits(), po
     An empty table stays empty.
     """
     pieces = store(pieces.drop("sequence_id", "offset"))
-    pools, pool = max(1, math.ceil(pieces.count() / pool_size)), unused_name()
+    pools = max(1, math.ceil(pieces.count() / pool_size))
     identity = F.coalesce("doc_id", pieces.metadataColumn("_metadata")["row_index"])
 
     def pack_pool(members: pa.Table) -> pa.Table:
-        doc_ids, numbers, lengths = (members[name].fill_null(0).to_numpy() for name in ("doc_id", "piece", "length"))
+        doc_ids, numbers, lengths = (column.fill_null(0).to_numpy() for column in members.columns[:3])
         order = np.lexsort([numbers, doc_ids, -lengths])
         sequences, offsets = np.empty((2, len(order)), np.int64)
         sequences[order], offsets[order] = best_fit(lengths[order], limits)
-        sequence_ids = (members[pool][0].as_py() << 32) + sequences
-        return members.drop_columns(pool).append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
+        sequences += members["pool"][0].as_py() << 32
+        return pa.table({"row": members["row"], "sequence_id": sequences, "offset": offsets})
 
-    placed = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
-    dealt = pieces.withColumn(pool, F.pmod(F.xxhash64(identity, "piece"), F.lit(pools)))
-    return dealt.groupBy(pool).applyInArrow(pack_pool, placed)
+    pool = F.pmod(F.xxhash64(identity, "piece"), F.lit(pools))
+    dealt = pieces.select("doc_id", "piece", "length", pool.alias("pool"), F.struct("*").alias("row"))
+    placed = StructType().add("row", pieces.schema).add("sequence_id", "long").add("offset", "long")
+    return dealt.groupBy("pool").applyInArrow(pack_pool, placed).select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

@@ -128,7 +128,7 @@ def _minimizers(words: Words, kmers: np.ndarray, search: PassageSearch) -> np.nd
 
 
 def _matches(seeds: DataFrame) -> DataFrame:
-    """Each seed that an earlier document has too, as a ``match`` of source, word, source word and whether it goes on."""
+    """Each seed that an earlier document has too, as a ``match``: source, word, source word, whether it goes on."""
     holders = seeds.groupBy("seed").agg((F.min("doc_id") < F.max("doc_id")).alias("several"))
     shared = store(seeds.join(lookup_table(holders.where("several").select("seed")), "seed", "left_semi"))
     first_alike = store(shared.groupBy("seed", "sequel").agg(F.min(F.struct("doc_id", "word")).alias("alike")))
@@ -137,7 +137,8 @@ def _matches(seeds: DataFrame) -> DataFrame:
     joined = joined.join(broadcast_if_small(first_alike), ["seed", "sequel"], "left")
     goes_on = F.coalesce(F.col("alike.doc_id") < F.col("doc_id"), F.lit(False))
     source = F.when(goes_on, F.col("alike")).otherwise(F.col("earliest"))
-    return joined.select("doc_id", F.array(source["doc_id"], "word", source["word"], goes_on.cast("long")).alias("match"))
+    match = F.array(source["doc_id"], "word", source["word"], goes_on.cast("long"))
+    return joined.select("doc_id", match.alias("match"))
 
 
 def _chains(matches: DataFrame, search: PassageSearch) -> DataFrame:
@@ -151,7 +152,8 @@ def _chains(matches: DataFrame, search: PassageSearch) -> DataFrame:
         for source_id, alike in by_source.items():
             for chain in collinear_chains(alike, search.gap_cost, search.max_gap):
                 if chain[-1].end - chain[0].start >= search.min_chain_words:
-                    first, last = max(chain[0].source_start - search.min_words, 0), chain[-1].source_end + search.min_words
+                    first = max(chain[0].source_start - search.min_words, 0)
+                    last = chain[-1].source_end + search.min_words
                     yield source_id, first - first % EXCERPT_GRID, last + -last % EXCERPT_GRID, list(map(list, chain))
 
     def chain_documents(lists: pa.Array) -> pa.Array:
@@ -194,12 +196,22 @@ def _align(texts: list[bytes], evidence: list[list[dict] | None], search: Passag
 def _passages(text: bytes, chains: list[dict], search: PassageSearch) -> list[tuple]:
     words, found = text.lower().split(), set()
     for chain in chains:
-        skipped = chain["first"]
+        skipped, source = chain["first"], chain["excerpt"].split()
         matches = [Match(start, source_start - skipped, length) for start, source_start, length in chain["matches"]]
-        for start, end, first, last, edits in align_chain(matches, words, chain["excerpt"].split(), search.min_identity):
+        for start, end, first, last, edits in align_chain(matches, words, source, search.min_identity):
             if end - start >= search.min_words:
                 found.add((start, end - start, chain["source_id"], skipped + first, last - first, edits))
-    return sorted(found)
+    return _outermost(found)
+
+
+def _outermost(passages: set[tuple]) -> list[tuple]:
+    """The passages in text order, less those that lie within another. Of equal ones, the earliest source stays."""
+    kept, reached = [], 0
+    for passage in sorted(passages, key=lambda passage: (passage[0], -passage[1], passage[2:])):
+        if passage[0] + passage[1] > reached:
+            kept.append(passage)
+            reached = passage[0] + passage[1]
+    return kept
 
 
 def _union(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:

@@ -106,7 +106,8 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
         web.declared_language(F.col("html")).alias("declared"),
     )
     texts = documents.unionByName(pages, allowMissingColumns=True)
-    found = language.identify_languages(texts, model, ["doc_id", "page_id", "held_out"], F.col("source"), F.col("declared"))
+    keys = ["doc_id", "page_id", "held_out"]
+    found = language.identify_languages(texts, model, keys, host=F.col("source"), declared=F.col("declared"))
     return found.withColumn("kept", F.col("language") != language.UNDETERMINED)
 
 

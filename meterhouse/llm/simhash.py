@@ -41,7 +41,8 @@ class SimHash:
         Words are parted by ASCII white space, with A-Z in lower case. A text of too few words is one shingle.
         """
         words = text.lower().split()
-        shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(self.shingle_words, len(words))))))
+        shifted = (islice(words, skip, None) for skip in range(min(self.shingle_words, len(words))))
+        shingles = map(b" ".join, zip(*shifted))
         hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(self.seed)), np.uint64)
         votes = np.zeros(64, np.int64)
         for start in range(0, len(hashes), SHINGLES_PER_BLOCK):
@@ -58,7 +59,8 @@ class Pigeonring:
             raise ValueError("the greatest distance must be from 0 to 31 bits")
         self.max_distance = max_distance
         self.size = 2 * (max_distance + 1)
-        segments = [(1 << end) - (1 << start) for start, end in pairwise(64 * i // self.size for i in range(self.size + 1))]
+        edges = [64 * segment // self.size for segment in range(self.size + 1)]
+        segments = [(1 << end) - (1 << start) for start, end in pairwise(edges)]
         self._chains = [segments[start:] + segments[:start] for start in range(self.size)]
         self._prefixes = np.array([list(accumulate(chain)) for chain in self._chains], np.uint64)
         # Of the lengths that share a budget, the longest implies the others.
@@ -155,8 +157,8 @@ def _groups(documents: DataFrame, method: SimHash) -> DataFrame:
     prints = store(with_measures(rows, fingerprint_all, "fingerprint long").drop("text"))
     # Equal fingerprints become one node before anything is compared, however many copies there are.
     nodes = store(prints.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    roots = connected_components(link_fingerprints(nodes, method.max_distance))
-    rooted = prints.join(broadcast_if_small(nodes), "fingerprint", "left").join(broadcast_if_small(roots), "node", "left")
+    roots = broadcast_if_small(connected_components(link_fingerprints(nodes, method.max_distance)))
+    rooted = prints.join(broadcast_if_small(nodes), "fingerprint", "left").join(roots, "node", "left")
     return rooted.select("doc_id", "fingerprint", F.coalesce("root", "node").alias("component_id"))
 
 

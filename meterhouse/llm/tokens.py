@@ -100,7 +100,8 @@ def _word_pieces(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
     """Cut before each space that opens a word, and between a letter and a stop. Also gives each text's first piece."""
     data = b"".join(texts)
     text_starts = running_totals([len(text) for text in texts])
-    opens, letter, stop = (np.frombuffer(data.translate(kind), bool) for kind in (STARTS_NO_SPACE, IS_ASCII_LETTER, IS_STOP))
+    kinds = (STARTS_NO_SPACE, IS_ASCII_LETTER, IS_STOP)
+    opens, letter, stop = (np.frombuffer(data.translate(kind), bool) for kind in kinds)
     at_text = np.zeros(len(data) + 1, bool)
     at_text[text_starts] = True
     cuts = at_text.copy()

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 NOT_PROSE = (
     r"(?is)<!--.*?(?:-->|\z)|<(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)|</?[a-z!][^>]*+(?:>|\z)|&#?\w{1,10};"
 )
-DECLARED = r"""(?i)<(?:html\b[^<>]*?\blang|meta\b[^<>]*?content-language[^<>]*?\bcontent)\s*=\s*["']?([a-z]{2,3})(?![a-z])"""
+DECLARED = (
+    r"(?i)<(?:html\b[^<>]*?\blang|meta\b[^<>]*?content-language[^<>]*?\bcontent)"
+    r"""\s*=\s*["']?([a-z]{2,3})(?![a-z])"""
+)
 HOST = r"^(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 # Two labels, or three where a country sells names under a category, as in co.uk.
 DOMAIN = r"(?:^|\.)([^.]+\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.\d][^.]*))$"
