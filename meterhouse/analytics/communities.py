@@ -1,157 +1,100 @@
 """Service areas: groups of zones that mostly exchange trips among themselves.
 
-Modularity is a sum over communities, so separate sets of communities can be regrouped at the same time without
-undoing each other's gains. Each pass finds, with joins, the pairs of communities that would gain from a merge or
-from moving one zone; deals the communities into shards, keeping the best such pairs together; and lets a task
-regroup each shard. It ends when no pair can gain. Modularity rises with every pass, and nothing depends on chance.
+Every zone starts alone. Each pass works out, with joins, what every move of a zone and every merge of two communities
+would add to modularity, and makes many of those changes at once. Two rules keep them from undoing each other:
+a community either gives or takes in one pass, and a change has to gain even after it is charged for all the better
+ones with the same giver or taker. So modularity rises with every pass, and nothing depends on chance or on size.
 """
 
 from __future__ import annotations
 
-import itertools
-import math
-import sys
-from typing import NamedTuple
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.columns import ROUTE
+from meterhouse.operators.combining import broadcast_if_small
 from meterhouse.sources.scratch import materialize
 
-# Tasks get this module's functions with the job, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_LEAST_GAIN = 1e-9
-_ATTEMPTS = 12
 
+def zone_communities(rides: DataFrame, least_gain: float = 1e-9) -> DataFrame:
+    """Each zone of the rides between different zones, with its community, named by its least zone id.
 
-def zone_communities(rides: DataFrame, zones_per_shard: int = 2000) -> DataFrame:
-    """Each zone of the rides between different zones, with its community, named by its least zone id."""
+    The passes end when no move and no merge would raise ``modularity`` by more than ``least_gain``.
+    """
     routes = rides.groupBy(*ROUTE).count().toDF("origin", "target", "rides").where("origin != target")
     both_ways = routes.selectExpr("stack(2, origin, target, target, origin) as (location_id, other)", "rides")
     ties = materialize(both_ways.groupBy("location_id", "other").agg(F.sum("rides").alias("rides")))
     zones = ties.groupBy("location_id").agg(F.sum("rides").alias("ride_count"))
     members = materialize(zones.withColumn("community_id", F.col("location_id")))
-    zone_count, ride_ends = members.selectExpr("count(*)", "coalesce(sum(ride_count), 1)").first()
-    shards = max(1, math.ceil(zone_count / zones_per_shard))
-
-    dealt = members.withColumn("lot", F.col("community_id"))
-    for deal in itertools.count():
-        members = _regroup(dealt.withColumn("shard", F.pmod(F.xxhash64("lot", F.lit(deal)), shards)), ties, ride_ends)
-        pulls = materialize(_pulls(members, ties))
-        partners = materialize(_best_partners(pulls, ride_ends))
-        if partners.isEmpty():
+    (ride_ends,) = members.selectExpr("coalesce(sum(ride_count), 1)").first()
+
+    while True:
+        offers = materialize(_best_offers(members, ties, ride_ends).where(F.col("gain") > least_gain * ride_ends / 2))
+        if offers.isEmpty():
             break
-        pair = F.array_sort(F.array("community_id", "partner"))
-        dealt = members.join(partners, "community_id", "left").withColumn("lot", pair)
+        members = materialize(_changed(members, _compatible(offers, ride_ends)))
 
     term = f"sum(if(partner = community_id, rides, 0)) / {ride_ends} - pow(sum(rides) / {ride_ends}, 2)"
-    terms = pulls.groupBy("community_id").agg(F.expr(term).alias("term"))
-    return members.withColumn("modularity", terms.agg(F.sum("term")).scalar())
+    figures = F.min("location_id").alias("least_zone"), F.expr(term).alias("term")
+    communities = materialize(_labelled(ties, members).groupBy("community_id").agg(*figures))
+    return members.join(broadcast_if_small(communities), "community_id").select(
+        "location_id",
+        "ride_count",
+        F.col("least_zone").alias("community_id"),
+        communities.agg(F.sum("term")).scalar().alias("modularity"),
+    )
 
 
-def _pulls(members: DataFrame, ties: DataFrame) -> DataFrame:
-    """The ``rides`` that each member shares with each community, its ``partner``, its own included."""
+def _labelled(ties: DataFrame, members: DataFrame) -> DataFrame:
+    """The ties, with the ``community_id`` and ``ride_count`` of one end and the community of the other, ``partner``."""
+    members = broadcast_if_small(members)
     partners = members.selectExpr("location_id as other", "community_id as partner")
-    shared = ties.join(partners, "other").groupBy("location_id", "partner").agg(F.sum("rides").alias("rides"))
-    return shared.join(members, "location_id")
-
-
-def _best_partners(pulls: DataFrame, ride_ends: int) -> DataFrame:
-    """For each community that can gain from a merge or a move: the ``partner`` with which it gains most."""
-    volumes = pulls.groupBy("community_id").agg(F.sum("rides").cast("double").alias("volume"))
-    at_home = F.expr("sum(if(partner = community_id, rides, 0)) over (partition by location_id)")
-    abroad = (
-        pulls.withColumn("at_home", at_home)
-        .where("partner != community_id")
-        .join(volumes, "community_id")
-        .join(volumes.toDF("partner", "partner_volume"), "partner")
-    )
-    best_move = f"max(rides - at_home - ride_count * (partner_volume - volume + ride_count) / {ride_ends})"
-    merge = f"sum(rides) - volume * partner_volume / {ride_ends}"
-    pairs = abroad.groupBy("community_id", "partner", "volume", "partner_volume").agg(
-        F.expr(f"2 * greatest({best_move}, {merge}) / {ride_ends} as gain")
+    return ties.join(partners, "other").join(members, "location_id")
+
+
+def _best_offers(members: DataFrame, ties: DataFrame, ride_ends: int) -> DataFrame:
+    """The best ``partner`` for each ``mover``, which is a zone or, if null, all of its community.
+
+    ``gain`` is in rides: those that come to lie inside a community, less those that chance alone would put there.
+    """
+    volumes = members.groupBy("community_id").agg(F.sum("ride_count").cast("double").alias("volume"))
+    movers = _labelled(ties, members).selectExpr(
+        "community_id", "partner", "rides", "stack(2, location_id, ride_count, null, null) as (mover, ride_count)"
     )
-    both_ways = pairs.where(F.col("gain") > _LEAST_GAIN).selectExpr(
-        "gain", "stack(2, community_id, partner, partner, community_id) as (community_id, partner)"
+    pulls = movers.groupBy("community_id", "mover", "ride_count", "partner").agg(F.sum("rides").alias("rides"))
+    of_mover = Window.partitionBy("community_id", "mover")
+    left_behind = F.sum(F.expr("if(partner = community_id and mover is not null, rides, 0)")).over(of_mover)
+    offers = (
+        pulls.join(volumes, "community_id")
+        .join(volumes.toDF("partner", "partner_volume"), "partner")
+        .withColumns({"left_behind": left_behind, "weight": F.coalesce("ride_count", "volume")})
+        .where("partner != community_id and not ride_count <=> volume")
+        .withColumn("gain", F.expr(f"rides - left_behind - weight * (partner_volume - volume + weight) / {ride_ends}"))
     )
-    return both_ways.groupBy("community_id").agg(F.expr("max(struct(gain, partner)).partner as partner"))
-
-
-def _regroup(dealt: DataFrame, ties: DataFrame, ride_ends: int) -> DataFrame:
-    def regroup_shard(zones: pd.DataFrame, inner: pd.DataFrame) -> pd.DataFrame:
-        zones, inner = zones.sort_values("location_id"), inner.sort_values("location_id")
-        ids = zones.location_id.to_numpy()
-        ends = ids.searchsorted(inner.location_id), ids.searchsorted(inner.other)
-        graph = _Graph(*ends, inner.rides.to_numpy(float), zones.ride_count.to_numpy(float), ride_ends)
-        starts = [np.unique(zones.community_id, return_inverse=True)[1]]
-        starts += [np.random.default_rng(seed).integers(len(ids), size=len(ids)) for seed in range(1, _ATTEMPTS)]
-        attempts = (_louvain(graph, start, np.random.default_rng(seed)) for seed, start in enumerate(starts))
-        best = max(attempts, key=graph.modularity)
-        least_ids = ids[np.unique(best, return_index=True)[1]]
-        return zones[["location_id", "ride_count"]].assign(community_id=least_ids[best])
-
-    zones = dealt.select("shard", "location_id", "ride_count", "community_id")
-    shard_of = zones.selectExpr("location_id", "shard as tie_shard")
-    inner = ties.join(shard_of, "location_id").join(shard_of.toDF("other", "tie_shard"), ["other", "tie_shard"])
-    shards = zones.groupBy("shard").cogroup(inner.groupBy("tie_shard"))
-    return materialize(shards.applyInPandas(regroup_shard, "location_id long, ride_count long, community_id long"))
-
-
-class _Graph(NamedTuple):
-    """The ties within a shard, in both directions and sorted by ``node``, and each node's rides in the whole city."""
-
-    node: np.ndarray
-    other: np.ndarray
-    rides: np.ndarray
-    volume: np.ndarray
-    ride_ends: int
-
-    def modularity(self, labels: np.ndarray) -> float:
-        inside = self.rides[labels[self.node] == labels[self.other]].sum()
-        return inside / self.ride_ends - ((np.bincount(labels, self.volume) / self.ride_ends) ** 2).sum()
-
-    def of_groups(self, labels: np.ndarray) -> _Graph:
-        """The graph in which each group of nodes has become one node."""
-        node, other = labels[self.node], labels[self.other]
-        pairs, pair_of = np.unique((node * len(labels) + other)[node != other], return_inverse=True)
-        rides = np.bincount(pair_of, self.rides[node != other])
-        return _Graph(*divmod(pairs, len(labels)), rides, np.bincount(labels, self.volume), self.ride_ends)
-
-
-def _louvain(graph: _Graph, labels: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Improve ``labels`` until no move of a node, and no merge of groups, raises modularity.
-
-    After Blondel et al., "Fast unfolding of communities in large networks" (2008).
-    """
-    while True:
-        labels = _settle(graph, labels.copy(), random.permutation(len(labels)))
-        groups = labels.max() + 1
-        if groups == len(labels):
-            return labels
-        merged = _louvain(graph.of_groups(labels), np.arange(groups), random)
-        if merged.max() + 1 == groups:
-            return labels
-        labels = merged[labels]
-
-
-def _settle(graph: _Graph, labels: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Move each node to the group that pulls it most until none moves, and number the groups from 0."""
-    first_tie = graph.node.searchsorted(np.arange(len(labels) + 1))
-    volumes = np.bincount(labels, graph.volume, len(labels))
-    moved = True
-    while moved:
-        moved = False
-        for node in order:
-            ties, volume = slice(first_tie[node], first_tie[node + 1]), graph.volume[node]
-            volumes[labels[node]] -= volume
-            shared = np.bincount(labels[graph.other[ties]], graph.rides[ties], len(labels))
-            pull = (shared - volume * volumes / graph.ride_ends) / graph.ride_ends
-            if pull.max() > pull[labels[node]] + _LEAST_GAIN / 10:
-                labels[node], moved = pull.argmax(), True
-            volumes[labels[node]] += volume
-    return np.unique(labels, return_inverse=True)[1]
+    ranked = offers.withColumn("rank", F.row_number().over(of_mover.orderBy(F.desc("gain"), "partner")))
+    return ranked.where("rank = 1").select("community_id", "mover", "weight", "partner", "gain")
+
+
+def _compatible(offers: DataFrame, ride_ends: int) -> DataFrame:
+    """Offers that still gain when all of them are taken. The best of all is always among them."""
+    merit = F.struct("gain", -F.col("weight"), "community_id", "mover")
+    sides = offers.select(F.explode(F.array("community_id", "partner")).alias("party"), merit.alias("merit"))
+    # A community's best offer settles whether it gives or takes, and whether it gives single zones or all.
+    roles = sides.groupBy("party").agg(F.max("merit").alias("best"))
+    roles = roles.selectExpr("party", "best.community_id = party as gives", "best.mover is null as gives_all")
+    givers, takers = roles.toDF("community_id", "gives", "gives_all"), roles.toDF("partner", "partner_gives", "unused")
+    allowed = offers.join(givers, "community_id").join(takers, "partner")
+    allowed = allowed.where("gives and not partner_gives and gives_all = (mover is null)")
+
+    better = Window.orderBy(merit.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ahead = (F.sum("weight").over(better.partitionBy(party)) for party in ("community_id", "partner"))
+    charge = F.col("weight") * sum(F.coalesce(weights, F.lit(0.0)) for weights in ahead) / ride_ends
+    return allowed.withColumn("charge", charge).where("gain > charge")
+
+
+def _changed(members: DataFrame, taken: DataFrame) -> DataFrame:
+    merges = taken.where("mover is null").selectExpr("community_id", "partner as merged_into")
+    moves = taken.selectExpr("mover as location_id", "partner as moved_to")
+    marked = members.join(merges, "community_id", "left").join(moves, "location_id", "left")
+    community = F.coalesce("moved_to", "merged_into", "community_id")
+    return marked.select("location_id", "ride_count", community.alias("community_id"))

@@ -123,9 +123,9 @@ def test_communities_of_a_small_city_are_the_best_possible(spark):
     assert modularity(ties, labels) == pytest.approx(max(modularity(ties, other) for other in every_grouping))
 
 
-def test_communities_form_across_shards(spark):
+def test_loosely_tied_cliques_stay_apart(spark):
     edges = [(a, b, 5) for a, b in itertools.combinations(range(12), 2) if a // 4 == b // 4] + [(0, 4, 1), (4, 8, 1)]
-    found = communities.zone_communities(rides_along(spark, edges), zones_per_shard=5)
+    found = communities.zone_communities(rides_along(spark, edges))
     _, labels = assert_are_settled_communities(found, edges)
     assert list(labels) == [0] * 4 + [4] * 4 + [8] * 4
 
