@@ -59,6 +59,11 @@ def is_listed(column: str, values: Collection[Value]) -> str:
     return f"({column} in ({', '.join(map(literal, values))}))"
 
 
+def is_finite(value: str) -> str:
+    """``value`` is neither infinite nor NaN. Null gives null."""
+    return f"(abs({value}) < double('inf'))"
+
+
 def exceeds_share(part: str, whole: str, limit: float) -> str:
     """The count ``part`` is strictly more than ``limit`` times ``whole``, judged without floating-point error."""
     return f"(({part}) > ({whole}) * cast({limit} as decimal(12,10)))"

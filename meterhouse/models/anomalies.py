@@ -10,12 +10,14 @@ The functions take unrounded records with the labels of both zones.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.columns import ROUTE, TIMES, TRIP_KEY
 from meterhouse.functions.clock import elapsed_seconds
-from meterhouse.functions.conditions import holds
+from meterhouse.functions.conditions import holds, is_finite
 from meterhouse.functions.keys import key_hash
 from meterhouse.operators.cleansing import is_possible, is_suspect
 from meterhouse.operators.combining import broadcast_if_small
@@ -33,7 +35,8 @@ _PEERS = (
     ("fare", ("rate_code_id", "distance_band")),
     ("fare", ()),
 )
-_MIN_PEERS = 30
+_READINGS = {"distance": "trip_distance_miles", "fare": "fare_amount_usd"}
+MIN_PEERS = 30
 
 # Measures are compared on a roughly logarithmic scale in steps of one percent, which bounds every histogram.
 _STEPS_PER_BAND = 25
@@ -41,8 +44,8 @@ _MIN_SPREAD = 10
 _QUARTILE_GAP_IN_SIGMAS = 1.349
 
 
-def learn_norms(records: DataFrame) -> DataFrame:
-    """The model: the ``median`` and ``spread`` of each large enough group, under a hash of its ``peers``."""
+def learn_norms(records: DataFrame, min_peers: int = MIN_PEERS) -> DataFrame:
+    """The model: the ``median`` and ``spread`` of each group of ``min_peers`` or more, by a hash of its ``peers``."""
     memberships = [
         F.struct(_peers(at).alias("peers"), F.col(name).alias("value")) for at, (name, _) in enumerate(_PEERS)
     ]
@@ -50,7 +53,7 @@ def learn_norms(records: DataFrame) -> DataFrame:
     histogram = with_positions(values.groupBy("peers", "value").count(), ["peers"], "value")
     lower, median, upper = (F.max(F.when(covers(F.expr(f"group_size * {n} div 4")), F.col("value"))) for n in (1, 2, 3))
     spread = F.greatest((upper - lower) / _QUARTILE_GAP_IN_SIGMAS, F.lit(_MIN_SPREAD))
-    large_groups = histogram.where(F.col("group_size") >= _MIN_PEERS).groupBy("peers")
+    large_groups = histogram.where(F.col("group_size") >= min_peers).groupBy("peers")
     return large_groups.agg(median.alias("median"), spread.alias("spread"))
 
 
@@ -62,6 +65,9 @@ def score_records(
     ``distance_z``, ``duration_z`` and ``fare_z`` are distances from the peers' median, in spreads. ``anomaly_score``
     is the largest in absolute value, and from ``threshold`` on ``suspected_fault`` names it, as in
     ``fare_too_high``. ``passes_fixed_bounds`` tells whether cleansing would find the record's values in order.
+
+    A record of which nothing could be judged has no score, and is not ``is_judged``. A reading that is infinite or
+    not a number is a fault whatever the peers, as in ``fare_not_finite``, and scores infinitely high.
     """
     scored, norms = _with_measures(records), broadcast_if_small(norms)
     candidates: dict[str, list[Column]] = {}
@@ -69,7 +75,9 @@ def score_records(
         scored = scored.join(norms.alias(f"norm_{at}"), _peers(at) == F.col(f"norm_{at}.peers"), "left")
         candidates.setdefault(name, []).append(F.expr(f"({name} - norm_{at}.median) / norm_{at}.spread"))
     scored = scored.withColumns({f"{name}_z": F.coalesce(*closest_first) for name, closest_first in candidates.items()})
-    scored = scored.withColumn("anomaly_score", F.greatest(F.lit(0.0), *(F.abs(f"{name}_z") for name in candidates)))
+    broken = F.coalesce(*(F.when(~F.expr(is_finite(value)), f"{name}_not_finite") for name, value in _READINGS.items()))
+    farthest = F.greatest(*(F.abs(f"{name}_z") for name in candidates))
+    scored = scored.withColumn("anomaly_score", F.when(broken.isNotNull(), math.inf).otherwise(farthest))
     faults = (
         F.expr(f"case anomaly_score when {name}_z then '{name}_too_high' when -{name}_z then '{name}_too_low' end")
         for name in candidates
@@ -82,8 +90,9 @@ def score_records(
         "fare_amount_usd",
         *(f"{name}_z" for name in candidates),
         "anomaly_score",
+        F.col("anomaly_score").isNotNull().alias("is_judged"),
         is_anomaly.alias("is_anomaly"),
-        F.when(is_anomaly, F.coalesce(*faults)).alias("suspected_fault"),
+        F.when(is_anomaly, F.coalesce(broken, *faults)).alias("suspected_fault"),
         F.expr(f"{holds(is_possible(rules.fare_floor))} and not {is_suspect(rules.bounds)} as passes_fixed_bounds"),
     )
 

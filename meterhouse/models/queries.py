@@ -88,10 +88,12 @@ def cluster_zones_by_rhythm(spark: SparkSession, folder: str) -> DataFrame:
     return zone_models.cluster_by_rhythm(distinct_rides(Dataset(spark, folder).trips()))
 
 
-def score_trip_anomalies(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+def score_trip_anomalies(
+    spark: SparkSession, folder: str, location: str | None = None, min_peers: int = anomalies.MIN_PEERS
+) -> DataFrame:
     """Every record scored for how far its distance, duration and fare are from those of similar trips."""
     data = Dataset(spark, folder)
-    learned = anomalies.learn_norms(_labelled(data, plausible_records))
+    learned = anomalies.learn_norms(_labelled(data, plausible_records), min_peers)
     norms = Warehouse(spark, location).store(tables.TRIP_NORMS, learned)
     return anomalies.score_records(_labelled(data, rename_trips), norms)
 

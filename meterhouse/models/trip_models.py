@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.columns import RAW_CHARGES, STAGED_NAME, TIMES
 from meterhouse.functions.clock import elapsed_seconds, hour_of, is_weekend
+from meterhouse.functions.conditions import is_finite
 from meterhouse.settings import CARD_PAYMENT
 from meterhouse.sources.scratch import materialize
 
@@ -30,7 +31,6 @@ _DURATION_CATEGORIES = ("time_slot", "pickup_area", "dropoff_area", "rate", "dis
 _TIP_CATEGORIES = ("time_slot", "pickup_area", "rate", "vendor", "fare_band")
 _HASHED_FEATURES = 1024
 _RIDGE = 1e-3
-_MAX_EXTRAS_USD = 1000
 
 
 def with_duration(records: DataFrame) -> DataFrame:
@@ -56,8 +56,11 @@ def train_duration_model(records: DataFrame) -> PipelineModel | None:
 
 
 def predict_duration(model: PipelineModel, records: DataFrame) -> DataFrame:
-    """Add ``predicted_seconds``, from what is known of a trip apart from its end and its charges."""
-    seconds = _clamped(F.exp("prediction"), SHORTEST_SECONDS, LONGEST_SECONDS)
+    """Add ``predicted_seconds``, from what is known of a trip apart from its end and its charges.
+
+    A prediction is kept within the durations that the model learns from, ``SHORTEST_SECONDS`` to ``LONGEST_SECONDS``.
+    """
+    seconds = F.least(F.greatest(F.exp("prediction"), F.lit(SHORTEST_SECONDS)), F.lit(LONGEST_SECONDS))
     return model.transform(_with_features(records)).select(*records.columns, seconds.alias("predicted_seconds"))
 
 
@@ -75,9 +78,12 @@ def predict_zero_tip(model: PipelineModel, records: DataFrame) -> DataFrame:
 
 
 def train_tip_model(cards: DataFrame) -> PipelineModel | None:
-    """Fit the tip as a share of the bill, zero tips included. Weighting by the bill makes the estimates add up."""
-    cells = _with_features(cards).groupBy(*_TIP_CATEGORIES)
-    sums = cells.agg(F.expr("sum(least(tip_amount_usd, 2 * bill)) / sum(bill) as label"), F.sum("bill").alias("weight"))
+    """Fit the tip as a share of the bill, zero tips included. Weighting by the bill makes the estimates add up.
+
+    Every finite tip counts in full. The bill is the fare and every other charge that is finite and positive.
+    """
+    cells = _with_features(cards.where(is_finite("tip_amount_usd"))).groupBy(*_TIP_CATEGORIES)
+    sums = cells.agg(F.expr("sum(tip_amount_usd) / sum(bill) as label"), F.sum("bill").alias("weight"))
     return _fit(sums, _TIP_CATEGORIES, LinearRegression(solver="normal"))
 
 
@@ -89,7 +95,7 @@ def estimate_tips(model: PipelineModel, records: DataFrame) -> DataFrame:
 
 def _with_features(records: DataFrame) -> DataFrame:
     extras = [STAGED_NAME[name] for name in RAW_CHARGES if name not in ("fare_amount", "tip_amount")]
-    charged_on_top = F.expr(" + ".join(f"coalesce(nanvl({name}, null), 0)" for name in extras))
+    charged_on_top = F.expr(" + ".join(f"if({name} > 0 and {is_finite(name)}, {name}, 0)" for name in extras))
     return records.withColumns(
         {
             "time_slot": _category(is_weekend("pickup_datetime"), hour_of("pickup_datetime")),
@@ -100,7 +106,7 @@ def _with_features(records: DataFrame) -> DataFrame:
             "distance_band": _category(F.expr("floor(2 * log1p(trip_distance_miles))")),
             "fare_band": _category(F.expr("floor(2 * log1p(fare_amount_usd))")),
             "log_distance": F.expr("ln(trip_distance_miles + 0.1)"),
-            "bill": F.col("fare_amount_usd") + _clamped(charged_on_top, 0, _MAX_EXTRAS_USD),
+            "bill": F.col("fare_amount_usd") + charged_on_top,
         }
     )
 
@@ -115,7 +121,3 @@ def _fit(cells: DataFrame, features: Sequence[str], learner: Estimator) -> Pipel
 
 def _category(*parts: Column | str) -> Column:
     return F.concat_ws("|", *parts)
-
-
-def _clamped(value: Column, low: float, high: float) -> Column:
-    return F.least(F.greatest(value, F.lit(float(low))), F.lit(float(high)))

@@ -17,7 +17,8 @@ from meterhouse.sources.scratch import materialize
 _PRIOR_RIDES = 8
 
 _CLUSTERING_SEEDS = range(6)
-_ZONES_PER_TASK = 100_000
+# The partitions steer the seeding of k-means, so their number must not follow the size of the input or the cluster.
+_ZONE_PARTITIONS = 4
 
 
 def forecast_demand(rides: DataFrame, history: Period, horizon_days: int = 7) -> DataFrame:
@@ -69,12 +70,11 @@ def cluster_by_rhythm(rides: DataFrame, clusters: int = 4, min_rides: int = 20)
     zones = by_hour.groupBy(zone).agg(F.sum("count").alias("trip_count"), F.expr(f"array({shares}) as profile"))
     zones = materialize(zones.where(F.col("trip_count") >= min_rides))
 
-    zone_count, profile_count = zones.agg(F.count("*"), F.count_distinct("profile")).first()
-    if profile_count <= clusters:
+    if zones.select("profile").distinct().count() <= clusters:
         assigned = zones.withColumn("centre", F.col("profile"))
     else:
         points = zones.withColumn("features", array_to_vector("profile"))
-        in_order = points.repartition(zone_count // _ZONES_PER_TASK + 1, zone).sortWithinPartitions(zone)
+        in_order = points.repartition(_ZONE_PARTITIONS, zone).sortWithinPartitions(zone)
         model = _best_k_means(in_order, clusters)
         centres = F.lit([centre.tolist() for centre in model.clusterCenters()])
         assigned = model.transform(points).withColumn("centre", centres[F.col("prediction")])

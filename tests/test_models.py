@@ -177,7 +177,24 @@ def test_meter_faults_within_the_fixed_bounds_stand_out(spark, tmp_path):
     assert values(flagged, *shown) == sorted((name, name, True) for name in faults)
 
 
-def test_every_record_gets_a_finite_anomaly_score(spark, folder):
-    scores = np.array(values(queries.score_trip_anomalies(spark, folder), "anomaly_score"))
-    assert len(scores) == one_value(folder, "select count(*) from trip_records")
-    assert np.isfinite(scores).all() and scores.min() >= 0
+def test_every_record_is_scored_or_marked_as_not_judged(spark, folder):
+    found = values(queries.score_trip_anomalies(spark, folder), "is_judged", "anomaly_score")
+    assert len(found) == one_value(folder, "select count(*) from trip_records")
+    assert all(score >= 0 if is_judged else score is None for is_judged, score in found)
+    broken = "select count(*) from trip_records where not isfinite(fare_amount) or not isfinite(trip_distance)"
+    assert found.count((True, np.inf)) == one_value(folder, broken)
+
+
+def test_a_reading_that_is_not_finite_is_a_fault_even_without_peers(spark, tmp_path):
+    trips = [record(file="a"), record(file="b", fare=np.inf), record(file="c", distance=np.nan)]
+    folder, shown = write_tables(tmp_path, trips), ("source_filename", "is_judged", "is_anomaly", "suspected_fault")
+    faults = [("b", True, True, "fare_not_finite"), ("c", True, True, "distance_not_finite")]
+    assert values(queries.score_trip_anomalies(spark, folder), *shown) == [("a", False, None, None), *faults]
+    lenient = queries.score_trip_anomalies(spark, folder, min_peers=1)
+    assert values(lenient, *shown) == [("a", True, False, None), *faults]
+
+
+def test_a_generous_tip_and_large_extras_count_in_full_and_infinite_ones_not_at_all(spark, tmp_path):
+    training = [record(fare=10.0, tip=100.0, extra=np.inf), record(tip=np.inf)]
+    folder = write_tables(tmp_path, [*training, record(MARCH, payment=2, fare=10.0, tolls_amount=1990.0)])
+    assert values(queries.estimate_cash_tips(spark, folder), "estimated_tip_usd") == [pytest.approx(20_000)]
