@@ -61,9 +61,9 @@ def zone_net_flow(rides: DataFrame) -> DataFrame:
 def next_pickup_wait(rides: DataFrame, max_wait: timedelta = clock.HOUR) -> DataFrame:
     """Per dropoff zone and hour of day: how long until the same vendor's next pickup there, if within ``max_wait``.
 
-    This is a forward as-of join, done as a sweep over dropoffs and pickups together. One sweep runs over the minutes
-    of a zone and lends each the first pickup after it. The other runs over the distinct instants of one minute, so a
-    busy zone or hour is spread over many tasks.
+    This is a forward as-of join, done as a sweep over dropoffs and pickups together. They are shuffled once, by
+    minute, so a busy zone or hour is spread over many tasks. A second sweep, over one row per minute, lends each
+    minute the first pickup after it.
     """
     reach, second, minute, hour = (s // clock.MICROSECOND for s in (max_wait, clock.SECOND, clock.MINUTE, clock.HOUR))
     timed = rides.dropna(subset=TRIP_KEY).withColumns(
@@ -71,16 +71,20 @@ def next_pickup_wait(rides: DataFrame, max_wait: timedelta = clock.HOUR) -> Data
     )
     events = timed.selectExpr(
         "vendor_id",
-        "stack(2, dropoff_location_id, dropoff, bigint(null), 1L, pickup_location_id, pickup, pickup, 0L)"
-        " as (location_id, instant, pickup, dropoffs)",
+        "stack(2, dropoff_location_id, dropoff, false, pickup_location_id, pickup, true)"
+        " as (location_id, instant, is_pickup)",
     ).withColumn("minute", F.expr(f"instant div {minute}"))
 
-    place = ("location_id", "vendor_id")
-    lent = _dropoffs_with_next_pickup(events, place, "minute").selectExpr(
-        *place, "minute", f"(minute + 1) * {minute} as instant", "next_pickup as pickup", "0L as dropoffs"
-    )
-    waits = _dropoffs_with_next_pickup(events.unionByName(lent), ("minute", *place), "instant").withColumn(
-        "seconds", F.expr(f"if(next_pickup - instant <= {reach}, (next_pickup - instant) / {second}, null)")
+    place = ["location_id", "vendor_id"]
+    slot = ["minute", *place]
+    # With the filter that the join implies stated up front, both sweeps have the same input and share one shuffle.
+    events = events.where("minute is not null and location_id is not null and vendor_id is not null").repartition(*slot)
+    lent = _dropoffs_with_next_pickup(events, place, "minute").selectExpr(*slot, "next_pickup as after_minute")
+    wait = "coalesce(next_pickup, after_minute) - instant"
+    waits = (
+        _dropoffs_with_next_pickup(events, slot, "instant")
+        .join(lent, slot, "left")
+        .withColumn("seconds", F.expr(f"if({wait} <= {reach}, ({wait}) / {second}, null)"))
     )
     return waits.groupBy("location_id", F.expr(f"instant div {hour} % 24").alias("hour_of_day")).agg(
         F.sum("dropoffs").alias("dropoff_count"),
@@ -92,7 +96,9 @@ def next_pickup_wait(rides: DataFrame, max_wait: timedelta = clock.HOUR) -> Data
 
 def _dropoffs_with_next_pickup(events: DataFrame, group: Sequence[str], time: str) -> DataFrame:
     """Per ``group`` and ``time`` with any: the ``dropoffs``, and the group's first pickup at a later ``time``."""
-    merged = events.groupBy(*group, time).agg(F.expr("min(pickup) as pickup"), F.expr("sum(dropoffs) as dropoffs"))
+    merged = events.groupBy(*group, time).agg(
+        F.expr("min(if(is_pickup, instant, null)) as pickup"), F.expr("count_if(not is_pickup) as dropoffs")
+    )
     later = Window.partitionBy(*group).orderBy(F.desc(time)).rowsBetween(Window.unboundedPreceding, -1)
     return merged.withColumn("next_pickup", F.min("pickup").over(later)).where("dropoffs > 0")
 

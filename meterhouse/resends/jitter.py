@@ -10,17 +10,19 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterhouse.columns import ROUTE, TIMES, TRIP_KEY, TRIP_SORT_KEY
+from meterhouse.columns import ROUTE, TIMES, TRIP_KEY
 from meterhouse.functions.clock import MICROSECOND, SECOND, ticks
-from meterhouse.operators.combining import broadcast_if_small
+from meterhouse.functions.conditions import holds
+from meterhouse.operators.combining import broadcast_if_small, union_all
 from meterhouse.operators.components import connected_components
 from meterhouse.sources.scratch import materialize
 
 _GRID = ("vendor_id", *ROUTE)
 _CELL = (*_GRID, "cell_x", "cell_y")
+_KEY_SUMMARY = (*TRIP_KEY, "record_count", "1L as key_count", "latest_filename")
 
 # Cells per side of a tile. The cells of one tile are the most that a task has to order together.
 _TILE = 256
@@ -34,9 +36,13 @@ def group_near_copies(records: DataFrame, tolerance: timedelta = SECOND) -> Data
     if tolerance < MICROSECOND:
         raise ValueError("the tolerance must be at least one microsecond")
     points = _on_grid(records.dropna(subset=TRIP_KEY), tolerance)
-    crowded_cells = broadcast_if_small(materialize(_crowded_cells(points)))
-    lone = _distinct_keys(points.join(crowded_cells, list(_CELL), "left_anti"))
-    crowded = _on_grid(materialize(_distinct_keys(points.join(crowded_cells, list(_CELL), "left_semi"))), tolerance)
+    # Nearly every cell holds one key, which its summary spells out. Only the others are looked into again.
+    cells = materialize(_cell_summaries(points))
+    lone = cells.where("not is_crowded").selectExpr(*_KEY_SUMMARY)
+    mixed_cells = broadcast_if_small(materialize(cells.where("has_several").select(*_CELL)))
+    keys = points.groupBy(*TIMES, *_CELL).agg(*_record_figures())
+    near_others = cells.where("is_crowded and not has_several"), keys.join(mixed_cells, list(_CELL), "left_semi")
+    crowded = _on_grid(materialize(union_all(part.selectExpr(*_KEY_SUMMARY) for part in near_others)), tolerance)
 
     roots = connected_components(_linked_cells(crowded)).select("node.*", "root")
     groups = (
@@ -60,20 +66,23 @@ def _on_grid(records: DataFrame, width: timedelta) -> DataFrame:
     return records.withColumns(position)
 
 
-def _distinct_keys(records: DataFrame) -> DataFrame:
-    keys = records.groupBy(*TRIP_SORT_KEY).agg(
-        F.expr("count(*) as record_count"), F.expr("max(source_filename) as latest_filename")
-    )
-    return keys.selectExpr(*TRIP_KEY, "record_count", "1L as key_count", "latest_filename")
+def _record_figures() -> tuple[Column, Column]:
+    return F.expr("count(*) as record_count"), F.expr("max(source_filename) as latest_filename")
 
 
-def _crowded_cells(points: DataFrame) -> DataFrame:
-    """The cells, usually very few, that hold different points or may have an occupied cell next to them."""
-    cells = points.groupBy(*_CELL).agg(F.expr("min(x) < max(x) or min(y) < max(y) as has_several"))
+def _cell_summaries(points: DataFrame) -> DataFrame:
+    """Each cell's earliest times and records, and whether it ``has_several`` keys or may have neighbours."""
+    # Spark sorts for this grouping, and is quickest with the most selective column first.
+    cells = points.groupBy("cell_x", "cell_y", *_GRID).agg(
+        *(F.min(time).alias(time) for time in TIMES),
+        *_record_figures(),
+        F.expr("min(x) < max(x) or min(y) < max(y) as has_several"),
+    )
     tile = Window.partitionBy(F.expr(f"cell_x div {_TILE}"), F.expr(f"cell_y div {_TILE}"), *_GRID).orderBy("cell_x")
     beside = cells.withColumns({"previous_x": F.lag("cell_x").over(tile), "next_x": F.lead("cell_x").over(tile)})
     on_border = f"(cell_x + 1) % {_TILE} < 2 or (cell_y + 1) % {_TILE} < 2"
-    return beside.where(f"has_several or cell_x - previous_x < 2 or next_x - cell_x < 2 or {on_border}").select(*_CELL)
+    is_crowded = holds(f"has_several or cell_x - previous_x < 2 or next_x - cell_x < 2 or {on_border}")
+    return beside.withColumn("is_crowded", F.expr(is_crowded)).drop("previous_x", "next_x")
 
 
 def _linked_cells(points: DataFrame) -> DataFrame:

@@ -9,7 +9,9 @@ from meterhouse.operators.populations import cleansed_records
 from meterhouse.plans.build import Inputs
 from meterhouse.quality.findings import find_violations
 from meterhouse.quality.suites import source_checks
+from meterhouse.resends import jitter
 from meterhouse.sources.dataset import Dataset
+from meterhouse.sources.scratch import materialize
 from meterhouse.sources.warehouse import BY_PICKUP_DAY, Warehouse
 from tests.comparison import assert_same_rows, connect
 from tests.records import on_day, record, write_tables
@@ -46,6 +48,11 @@ def steps(rows, name):
     return found
 
 
+def rows_shuffled(rows):
+    """How many rows each shuffle moved when ``rows`` were collected."""
+    return [step.metrics().apply("shuffleRecordsWritten").value() for step in steps(rows, "Exchange")]
+
+
 def fact_of(data):
     lookups = staging.stage_zones(data.zones()), staging.stage_payment_types(data.payment_types()), data.rate_codes()
     return enrichment.trip_fact(enrichment.enrich_trips(dedupe.dedupe_trips(cleansed_records(data.trips())), *lookups))
@@ -102,11 +109,30 @@ def test_results_are_the_same_when_nothing_can_be_broadcast(unaided, folders, mo
 def test_the_copies_of_a_hot_trip_collapse_before_any_shuffle(unaided, hot_folder, name):
     rows = QUERIES[name](unaided, hot_folder)
     rows.collect()
-    shuffled = [step.metrics().apply("shuffleRecordsWritten").value() for step in steps(rows, "Exchange")]
-    assert 0 < max(shuffled) < HOT_RECORDS / 100
+    assert 0 < max(rows_shuffled(rows)) < HOT_RECORDS / 100
     assert not steps(rows, "CartesianProduct") + steps(rows, "BroadcastNestedLoopJoin")
 
 
+def test_the_copies_of_a_hot_trip_collapse_in_every_step_of_grouping_near_copies(unaided, hot_folder, monkeypatch):
+    shuffled = []
+
+    def measured(rows):
+        rows.collect()
+        shuffled.extend(rows_shuffled(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(combining, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(jitter, "materialize", measured)
+    measured(QUERIES["dedupe_jittered_trips"](unaided, hot_folder))
+    assert 0 < max(shuffled) < HOT_RECORDS / 100
+
+
+def test_both_sweeps_of_the_as_of_join_share_one_shuffle_of_the_events(unaided, folders):
+    waits = QUERIES["next_pickup_wait"](unaided, folders["sample"])
+    waits.collect()
+    assert sum(rows_shuffled(waits)) < 6.5 * Dataset(unaided, folders["sample"]).trips().count()
+
+
 @pytest.mark.parametrize(("name", "columns"), [("daily_trend", 10), ("zone_net_flow", 5), ("source_freshness", 2)])
 def test_scans_read_only_the_columns_that_matter(unaided, folders, name, columns):
     scans = steps(QUERIES[name](unaided, folders["sample"]), "Scan parquet")
@@ -138,4 +164,4 @@ def test_a_suite_scans_each_table_once_and_shuffles_once(unaided, folders):
 def test_a_filter_on_the_pickup_day_applies_before_deduplication(unaided, hot_folder):
     one_day = fact_of(Dataset(unaided, hot_folder)).where(F.dayofmonth("pickup_datetime") == 9)
     assert len(one_day.collect()) == 1
-    assert [step.metrics().apply("shuffleRecordsWritten").value() for step in steps(one_day, "Exchange")] == [1]
+    assert rows_shuffled(one_day) == [1]
