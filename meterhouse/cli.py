@@ -8,28 +8,34 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import fields
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse import tables
 from meterhouse.catalog import all_queries
-from meterhouse.operators.staging import stage_payment_types, stage_zones
+from meterhouse.dashboard.panels import PANELS, TOP_ZONE_COUNTS, ZONE_METRICS
+from meterhouse.operators.staging import stage_payment_types, stage_rate_codes, stage_zones
 from meterhouse.plans import loading, maintenance, snapshots
 from meterhouse.plans.build import INTERMEDIATE_TRIPS, Inputs, build_warehouse
 from meterhouse.plans.incremental import Updater
+from meterhouse.quality.findings import ERROR
+from meterhouse.quality.report import VERDICT
 from meterhouse.session import start_session
 from meterhouse.settings import DEFAULT_RULES, Period, Rules, SuspectBounds
 from meterhouse.sources import schemas
 from meterhouse.sources.dataset import Dataset
 from meterhouse.sources.landing import scan_union_by_name
 from meterhouse.sources.lookups import scan_csv_lookup
+from meterhouse.sources.scratch import scratch_folder
 from meterhouse.sources.warehouse import DRAFT, PUBLISHED, Warehouse
 from meterhouse.streaming import monitors, upkeep
-from meterhouse.streaming.inbox import read_inbox
+from meterhouse.streaming.inbox import MAX_BATCH_BYTES, read_inbox
 
 MARTS = {tables.short_name(name): name for name in tables.DASHBOARD_MARTS}
 COPIES = {tables.short_name(name): name for name in INTERMEDIATE_TRIPS}
 LOOKUP_SCHEMAS = {"zones": schemas.ZONES, "payment_types": schemas.PAYMENT_TYPES, "rate_codes": schemas.RATE_CODES}
+GRADED_REPORTS = ("source_quality_report", "warehouse_quality_report")
 MONITORS = {
     "zone_pickups": monitors.zone_pickups,
     "zero_tip_alerts": monitors.zero_tip_alerts,
@@ -56,13 +62,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return options.run(start_session(options.local_cores), options) or 0
 
 
-def query(spark: SparkSession, options: Namespace) -> None:
-    """Run a ready-made query on a folder of input tables."""
-    run = all_queries()[options.name]
-    kept_at = {"location": options.warehouse} if options.warehouse else {}
-    if kept_at and "location" not in inspect.signature(run).parameters:
-        raise SystemExit(f"{options.name} keeps nothing in a warehouse")
-    _deliver(run(spark, options.input, **kept_at), options)
+def query(spark: SparkSession, options: Namespace) -> int:
+    """Run a ready-made query on a folder of input tables. The exit status is 1 if it is a report that finds errors."""
+    run, is_report = all_queries()[options.name], options.name in GRADED_REPORTS
+    location = options.warehouse or (scratch_folder(spark, "report") if is_report else None)
+    _deliver(run(spark, options.input, **_settings_for(run, location=location, **_widgets(options))), options)
+    return int(is_report and Warehouse(spark, location).notes[VERDICT] == ERROR)
 
 
 def build(spark: SparkSession, options: Namespace) -> int:
@@ -89,6 +94,12 @@ def mart(spark: SparkSession, options: Namespace) -> None:
     _deliver(reader.read_mart(MARTS[options.name]), options)
 
 
+def panel(spark: SparkSession, options: Namespace) -> None:
+    """Show a dashboard panel from the stored marts or their snapshots, without reading a trip."""
+    reader = snapshots.MartReader.open(spark, options.warehouse, options.snapshots)
+    _deliver(reader.panel(options.name, **_settings_for(PANELS[options.name][1], **_widgets(options))), options)
+
+
 def sql(spark: SparkSession, options: Namespace) -> None:
     """Run Spark SQL on a warehouse, whose table marts.trip_fact is the view marts_trip_fact, and so on."""
     Warehouse(spark, options.warehouse, DRAFT if options.draft else PUBLISHED, options.version).offer_views()
@@ -104,9 +115,9 @@ def gate(spark: SparkSession, options: Namespace) -> None:
 
 
 def update(spark: SparkSession, options: Namespace) -> int:
-    """Merge new landed files into the live fact and refresh the marts. The exit status is 1 if any is held back."""
-    loaded = loading.loaded_filenames(Warehouse(spark, options.warehouse))
-    _report(_updater(spark, options).take_new_files(_landed(spark, options, loaded), options.accept_errors))
+    """Merge new landed files into the trip fact and refresh the marts. The exit status is 1 if any is held back."""
+    updater = _updater(spark, options)
+    _report(updater.take_new_files(_landed(spark, options, updater.loaded_filenames()), options.accept_errors))
     if options.accept_errors or Warehouse(spark, options.warehouse).read(tables.HELD_FILES).isEmpty():
         return 0
     print("files with errors were held back; landing_held_files lists them")
@@ -114,12 +125,12 @@ def update(spark: SparkSession, options: Namespace) -> int:
 
 
 def withdraw(spark: SparkSession, options: Namespace) -> None:
-    """Take one file out of the live fact, so that the records it had replaced come back."""
+    """Take one file out of the trip fact, so that the records it had replaced come back."""
     _report(_updater(spark, options).withdraw_file(options.filename))
 
 
 def backfill(spark: SparkSession, options: Namespace) -> None:
-    """Replace the live fact's trips in --period with those of the landed files."""
+    """Replace the trips in --period with those of the landed files."""
     _needed(options, "period")
     _report(_updater(spark, options).backfill_period(_landed(spark, options), _rules(options).period))
 
@@ -129,14 +140,15 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     job, rules = STREAMING_JOBS[options.job], _rules(options)
     if options.job in MONITORS:
         spark = monitors.monitor_session(spark)
+    arrivals = partial(read_inbox, spark, pattern=options.pattern, max_batch_bytes=options.max_batch_mb << 20)
     available = {
-        "resends": lambda: read_inbox(spark, _needed(options, "resend_inbox"), options.max_files),
+        "resends": lambda: arrivals(_needed(options, "resend_inbox")),
         "zones": lambda: _zones(spark, options),
         "rules": lambda: rules,
         "period": lambda: rules.period,
     }
     wanted = {name: make() for name, make in available.items() if name in inspect.signature(job).parameters}
-    writer = job(read_inbox(spark, options.inbox, options.max_files), location=options.warehouse, **wanted)
+    writer = job(arrivals(options.inbox), location=options.warehouse, **wanted)
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer.trigger(**trigger).start().awaitTermination()
 
@@ -167,7 +179,7 @@ def _parser() -> ArgumentParser:
             add_options(own)
         return own.add_argument
 
-    add = command(query, _output_options)
+    add = command(query, _widget_options, _output_options)
     add("name", choices=all_queries(), metavar="name", help="see the list command")
     add("--input", required=True, help="folder of input tables")
     add("--warehouse", help="keep the tables or the model that the query stores in this folder")
@@ -182,7 +194,11 @@ def _parser() -> ArgumentParser:
 
     add = command(mart, _warehouse_option, _output_options)
     add("name", choices=MARTS)
-    add("--snapshots", required=True, help="folder of the snapshots")
+    add("--snapshots", help="folder of the snapshots")
+
+    add = command(panel, _warehouse_option, _widget_options, _output_options)
+    add("name", choices=PANELS)
+    add("--snapshots", help="folder of the snapshots")
 
     add = command(sql, _warehouse_option, _output_options)
     add("statement")
@@ -202,9 +218,10 @@ def _parser() -> ArgumentParser:
     add("--inbox", required=True, help="folder that trip files arrive in")
     add("--resend-inbox", help="folder that resent files arrive in, for match_resends")
     add("--every", help="pause between batches, such as '15 minutes'")
-    add("--max-files", type=int, help="most files in one batch")
+    add("--pattern", default="*.parquet", help="which files in an inbox to read (default: %(default)s)")
+    add("--max-batch-mb", type=int, default=MAX_BATCH_BYTES >> 20, help="most to read at once (default: %(default)s)")
 
-    command(compact, _warehouse_option)("table", help="such as landing.cleansed")
+    command(compact, _warehouse_option)("table", help="such as intermediate.cleansed")
     command(superseded, _warehouse_option)("--keep-versions", type=int, default=2)
     return parser
 
@@ -224,6 +241,12 @@ def _landing_options(parser: ArgumentParser) -> None:
     parser.add_argument("--pattern", default="*.parquet", help="which files in it to read (default: %(default)s)")
 
 
+def _widget_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--borough", help="rank only the zones of this borough")
+    parser.add_argument("--metric", choices=ZONE_METRICS, help="what to rank zones by")
+    parser.add_argument("--count", type=int, choices=TOP_ZONE_COUNTS, metavar="5..50", help="how many zones to rank")
+
+
 def _output_options(parser: ArgumentParser) -> None:
     parser.add_argument("--output", help="write the whole result as Parquet to this new folder")
     parser.add_argument("--rows", type=int, default=20, help="otherwise print this many rows (default: %(default)s)")
@@ -238,6 +261,18 @@ def _rule_options(parser: ArgumentParser) -> None:
         group.add_argument(flag, type=float, default=bound.default, help="suspect beyond %(default)s")
 
 
+def _widgets(options: Namespace) -> dict[str, object]:
+    return {name: getattr(options, name) for name in ("borough", "metric", "count")}
+
+
+def _settings_for(function: Callable, **settings: object) -> dict[str, object]:
+    """Those ``settings`` that were given. It is an error if ``function`` has no use for one."""
+    given = {name: value for name, value in settings.items() if value is not None}
+    if unused := given.keys() - inspect.signature(function).parameters.keys():
+        raise SystemExit(f"{function.__name__} takes no {' or '.join(sorted(unused))}")
+    return given
+
+
 def _rules(options: Namespace) -> Rules:
     bounds = SuspectBounds(**{bound.name: getattr(options, bound.name) for bound in fields(SuspectBounds)})
     return Rules(Period(*options.period) if options.period else DEFAULT_RULES.period, bounds, options.fare_floor)
@@ -260,7 +295,8 @@ def _zones(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _updater(spark: SparkSession, options: Namespace) -> Updater:
     payment_types = stage_payment_types(_lookup(spark, options, "payment_types"))
-    return Updater(options.warehouse, _zones(spark, options), payment_types, _rules(options))
+    rate_codes = stage_rate_codes(_lookup(spark, options, "rate_codes")) if options.rate_codes else None
+    return Updater(options.warehouse, _zones(spark, options), payment_types, _rules(options), rate_codes)
 
 
 def _needed(options: Namespace, name: str) -> str:

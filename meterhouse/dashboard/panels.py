@@ -208,3 +208,17 @@ def _position(order: WindowSpec) -> Column:
 
 def _two_digits(number: str) -> Column:
     return F.lpad(F.col(number).cast("string"), 2, "0")
+
+
+# Each panel by name, with the mart that it is drawn from.
+PANELS = {
+    "dashboard_kpis": (tables.TRIPS_BY_TIME, headline_figures),
+    "trip_volume_by_grain": (tables.TRIPS_BY_TIME, volume_by_grain),
+    "pickup_boroughs": (tables.REVENUE_BY_PICKUP_ZONE, distinct_boroughs),
+    "top_zones": (tables.REVENUE_BY_PICKUP_ZONE, top_zones),
+    "top_pickup_zones": (tables.REVENUE_BY_PICKUP_ZONE, zone_rankings),
+    "payment_share": (tables.PAYMENT_TYPE_BEHAVIOR, payment_share),
+    "payment_comparison": (tables.PAYMENT_TYPE_BEHAVIOR, payment_comparison),
+    "tip_rate_heatmap": (tables.TIP_RATE_BY_TIME, pivot_tip_rate),
+    "tip_sample_heatmap": (tables.TIP_RATE_BY_TIME, pivot_trip_count),
+}

@@ -1,4 +1,4 @@
-"""Dashboard panels computed from a folder of input tables."""
+"""Dashboard panels computed from a folder of input tables. ``MartReader.panel`` serves them from stored marts."""
 
 from __future__ import annotations
 

@@ -23,13 +23,14 @@ _PREFERENCE = {"source_filename": "desc", "is_suspect_row": "asc", "total_amount
 _PREFERENCE |= {name: "asc" for name in STAGED_COLUMNS if name not in (*TRIP_KEY, *_PREFERENCE)}
 
 
-def preferred_records(cleansed: DataFrame) -> DataFrame:
+def preferred_records(cleansed: DataFrame, *last_resort: str) -> DataFrame:
     """Keep the preferred record of each trip key, of whole cleansed records or of :func:`narrowed` ones.
 
     Spark keeps each task's best record per key before the shuffle, so a heavily repeated key sends one row per task.
+    Between equal records, the SQL sort orders ``last_resort`` decide.
     """
     deciding = _deciding(cleansed.columns)
-    order = ", ".join(f"{name} {_PREFERENCE[name]} nulls last" for name in deciding)
+    order = ", ".join([*(f"{name} {_PREFERENCE[name]} nulls last" for name in deciding), *last_resort])
     place = F.expr(f"row_number() over (partition by {', '.join(TRIP_SORT_KEY)} order by {order})")
     return cleansed.withColumn("place", place).where("place = 1").drop("place")
 
@@ -43,17 +44,32 @@ def narrowed(cleansed: DataFrame, needed: Collection[str]) -> DataFrame:
     return cleansed.drop(*(name for name in _PREFERENCE if name not in _deciding(needed)))
 
 
+class TripKeys:
+    """The hashed trip keys of some records, stored once, and their pickup ``days``, which the calendar bounds."""
+
+    def __init__(self, records: DataFrame) -> None:
+        keys = records.select(day_of("pickup_datetime").alias("rival_day"), key_hash(TRIP_KEY).alias("rival_hash"))
+        self._keys = materialize(keys.distinct())
+        self.days = sorted(row.rival_day for row in self._keys.select("rival_day").distinct().collect())
+
+    def rivals_in(self, others: DataFrame) -> DataFrame:
+        """Those of ``others`` that have one of these keys. Nothing is shuffled if the keys are few.
+
+        A chance match of hashes lets all records of an unrelated trip through, which changes no winner.
+        """
+        return others.join(broadcast_if_small(self._keys), key_hash(TRIP_KEY) == F.col("rival_hash"), "left_semi")
+
+
 def rivals_of(some: DataFrame, cleansed: DataFrame) -> DataFrame:
-    """The ``cleansed`` records that share a trip key with one of ``some`` other cleansed records.
+    """The ``cleansed`` records that share a trip key with one of ``some`` others. Only their days are searched."""
+    keys = TripKeys(some)
+    return keys.rivals_in(cleansed.where(day_of("pickup_datetime").isin(keys.days)))
 
-    Nothing is shuffled if those are few, and otherwise only the records of their pickup days. Keys are compared by
-    hash; a chance match lets all records of an unrelated trip through, which changes no winner.
-    """
-    day = day_of("pickup_datetime")
-    wanted = materialize(some.select(day.alias("rival_day"), key_hash(TRIP_KEY).alias("rival_hash")).distinct())
-    days = [row.rival_day for row in wanted.select("rival_day").distinct().collect()]
-    is_rival = key_hash(TRIP_KEY) == F.col("rival_hash")
-    return cleansed.where(day.isin(days)).join(broadcast_if_small(wanted), is_rival, "left_semi")
+
+def join_on_trip(records: DataFrame, stored: DataFrame, how: str) -> DataFrame:
+    """A ``left_semi`` or ``left_anti`` join of ``records`` with ``stored`` ones by trip key, null equal to null."""
+    keys = broadcast_if_small(stored).select(*(F.col(name).alias(f"other_{name}") for name in TRIP_SORT_KEY))
+    return records.join(keys, [F.expr(f"{name} <=> other_{name}") for name in TRIP_SORT_KEY], how)
 
 
 def dedupe_trips(cleansed: DataFrame) -> DataFrame:

@@ -1,33 +1,37 @@
 """The full build, from raw records and lookups to checked and published dimensions, trip fact and marts.
 
 Tables are written to a draft branch of the warehouse, which records each finished stage so that a stopped build
-can go on from there. The draft is then checked, and published in one step unless an error check fails.
+can go on from there. Checks run alongside the later stages, and the draft is published in one step unless an error
+check fails.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import takewhile
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from meterhouse import tables
 from meterhouse.functions.amounts import TOTAL, total
 from meterhouse.operators import dimensions, enrichment, marts, staging, sums
 from meterhouse.operators.cleansing import cleanse_trips
-from meterhouse.operators.combining import stack
+from meterhouse.operators.combining import stack, union_all
 from meterhouse.operators.dedupe import dedupe_trips
-from meterhouse.quality.findings import Check, Relations
+from meterhouse.plans.live_fact import WITHDRAWN_FILES
+from meterhouse.quality.findings import Check, Relations, find_violations
 from meterhouse.quality.report import QualityReport, quality_report
 from meterhouse.quality.suites import source_checks, warehouse_checks
 from meterhouse.session import side_by_side
 from meterhouse.settings import DEFAULT_RULES, Rules
 from meterhouse.sources.dataset import Dataset
 from meterhouse.sources.files import fingerprint
+from meterhouse.sources.scratch import materialize
 from meterhouse.sources.warehouse import BY_PICKUP_MONTH, DRAFT, Warehouse, offer_view
 
 log = logging.getLogger(__name__)
@@ -36,6 +40,10 @@ STAGING_VIEWS = (tables.STAGED_TRIPS, tables.STAGED_ZONES, tables.STAGED_PAYMENT
 INTERMEDIATE_TRIPS = (tables.CLEANSED, tables.DEDUPED, tables.ENRICHED)
 TRIP_TABLES = (*INTERMEDIATE_TRIPS, tables.TRIP_FACT)
 
+# The notes that tell updates that the tables are as a build left them, and how their records were flagged.
+BUILD, BOUNDS = "build", "live_bounds"
+_STATE_OF_UPDATES = (tables.LIVE_FACT, tables.LIVE_DAILY_SUMS, tables.LIVE_TRIPS_BY_TIME, tables.LOADED_FILES)
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -62,10 +70,14 @@ class Inputs:
 
 @dataclass(frozen=True)
 class Build:
-    """What a build made, and where. There is no ``report`` if it was told to stop early."""
+    """What a build made, and where. There is no ``report`` if it was told to stop early.
+
+    ``sizes`` are the rows and the revenue, as text, that were counted while a relation was written.
+    """
 
     location: str
     relations: Relations
+    sizes: Mapping[str, Sequence]
     report: QualityReport | None = None
 
     @property
@@ -76,7 +88,15 @@ class Build:
         """The ``row_count`` of each relation from staging to the marts, and the revenue of those that carry any."""
         listed = (*TRIP_TABLES, tables.DIM_ZONE, tables.DIM_DATE, *tables.DASHBOARD_MARTS)
         shown = {"staged": tables.STAGED_TRIPS} | {tables.short_name(n): n for n in listed if n in self.relations}
-        return stack("relation_name", {label: _size_of(self.relations[name]) for label, name in shown.items()})
+        return stack("relation_name", {label: self._size_of(name) for label, name in shown.items()})
+
+    def _size_of(self, name: str) -> DataFrame:
+        rows = self.relations[name]
+        if name not in self.sizes:
+            return rows.agg(*_size_figures(rows))
+        row_count, revenue = map(F.lit, self.sizes[name])
+        figures = row_count.cast("long").alias("row_count"), revenue.cast(TOTAL).alias("total_revenue_usd")
+        return rows.sparkSession.range(1, numPartitions=1).select(*figures)
 
 
 def build_warehouse(
@@ -91,46 +111,72 @@ def build_warehouse(
 ) -> Build:
     """Build every table at ``location``, check them, and replace the published ones if no error check fails.
 
+    The result takes the place of whatever updates had merged there. Files that were withdrawn stay out.
+
     :param checks: the suite to run, by default all source and warehouse checks.
     :param keep: the intermediate copies of the trips to store, which is most of a build's work. The others are
-        offered as views. By default, views that would deduplicate all over again are checked only through the fact.
+        offered as views, and are checked all the same. Updates need the cleansed records to have been kept.
     :param resume: keep the finished stages of an earlier run, if it had the same input files and settings.
     :param stop_after: end, without publishing, after the stage that makes this table.
     """
     spark = inputs.trips.sparkSession
     relations = inputs.relations()
     views = [*STAGING_VIEWS, *(name for name in INTERMEDIATE_TRIPS if name not in keep)]
+    checks = checks or [*source_checks(rules.period), *warehouse_checks()]
 
     draft = Warehouse(spark, location, DRAFT)
-    run = {"input_files": fingerprint(*relations.values()), "rules": rules.to_dict(), "views": views}
-    if not (resume and run["input_files"] and draft.notes.get("build") == run):
+    withdrawn = Warehouse(spark, draft.location).notes.get(WITHDRAWN_FILES, [])
+    run = {"input_files": fingerprint(*relations.values()), "rules": rules.to_dict(), "views": views, "less": withdrawn}
+    if not (resume and run["input_files"] and draft.notes.get(BUILD) == run):
         draft.drop(*draft.tables)
-        draft.notes = {"build": run}
+        draft.notes = {BUILD: run, BOUNDS: asdict(rules.bounds), "sizes": {}}
+    if withdrawn:
+        log.warning("the withdrawn files %s are left out", withdrawn)
+        relations[tables.RAW_TRIPS] = relations[tables.RAW_TRIPS].where(~F.col("filename").isin(withdrawn))
 
     def finish(relation: tuple[str, DataFrame]) -> tuple[str, DataFrame]:
         name, rows = relation
-        if name in views:
-            return name, offer_view(name, rows)
-        if name in draft.tables:
-            log.info("%s is kept from the earlier run", name)
-        else:
-            draft.replace(name, rows, BY_PICKUP_MONTH if name == tables.TRIP_FACT else None)
-        return name, draft.read(name)
-
-    for stage in (partial(_load, rules=rules), _dedupe, _enrich, _select_fact, _summarise, _aggregate):
-        relations.update(side_by_side(spark, finish, stage(relations).items()))
-        draft.commit()
-        if stop_after in relations:
-            return Build(draft.location, relations)
-
-    report = quality_report(draft, relations, checks or _usual_checks(rules, views))
+        return name, offer_view(name, rows) if name in views else _store_once(draft, name, rows)
+
+    def find(due: Sequence[Check]) -> DataFrame:
+        return materialize(find_violations(relations, due))
+
+    with ThreadPoolExecutor(1) as background:
+        early, found = [], []
+        for stage in (partial(_load, rules=rules), _dedupe, _enrich, _select_fact, _summarise, _aggregate):
+            relations.update(side_by_side(spark, finish, stage(relations).items()))
+            draft.commit()
+            if stop_after in relations:
+                return Build(draft.location, relations, draft.notes["sizes"])
+            # The stages after this one are small, and would leave most cores idle.
+            if stage is _select_fact and (early := [check for check in checks if check.table in relations]):
+                found.append(background.submit(inheritable_thread_target(spark)(find), early))
+        late = [check for check in checks if check not in early]
+        findings = union_all([*([find(late)] if late else []), *(job.result() for job in found)])
+
+    report = quality_report(draft, relations, checks, findings)
     draft.store(tables.QUALITY_REPORT, report.grades())
     if report.passed:
         published = Warehouse(spark, draft.location)
-        published.drop(*views)
+        published.drop(*views, *_STATE_OF_UPDATES)
         published.adopt(draft)
         published.commit()
-    return Build(draft.location, relations, report)
+    return Build(draft.location, relations, draft.notes["sizes"], report)
+
+
+def _store_once(draft: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """Write a table unless an earlier run has. A copy of the trips is sized up on the way, which saves a scan."""
+    if name in draft.tables:
+        log.info("%s is kept from the earlier run", name)
+    elif name in TRIP_TABLES:
+        size, partitioning = Observation(), BY_PICKUP_MONTH if name == tables.TRIP_FACT else None
+        draft.replace(name, rows.observe(size, *_size_figures(rows)), partitioning)
+        # Spark may optimise the observation away with the rest of a plan that turns out to have no rows.
+        if not draft.read(name).isEmpty():
+            draft.notes["sizes"][name] = [None if figure is None else str(figure) for figure in size.get.values()]
+    else:
+        draft.replace(name, rows)
+    return draft.read(name)
 
 
 # The stages, in order. Each derives relations that are independent of each other from those made before it.
@@ -173,15 +219,10 @@ def _aggregate(made: Relations) -> Relations:
     return marts.dashboard_marts(made[tables.DAILY_SUMS], made[tables.STAGED_ZONES], made[tables.STAGED_PAYMENT_TYPES])
 
 
-def _usual_checks(rules: Rules, views: Collection[str]) -> list[Check]:
-    costly = list(takewhile(lambda name: name in views, (tables.DEDUPED, tables.ENRICHED)))
-    return [check for check in (*source_checks(rules.period), *warehouse_checks()) if check.table not in costly]
-
-
-def _size_of(rows: DataFrame) -> DataFrame:
+def _size_figures(rows: DataFrame) -> tuple[Column, Column]:
     revenue = F.lit(None)
     if "total_amount_usd" in rows.columns:
         revenue = total("total_amount_usd")
     elif "total_revenue_usd" in rows.columns:
         revenue = F.sum("total_revenue_usd")
-    return rows.agg(F.count("*").alias("row_count"), revenue.cast(TOTAL).alias("total_revenue_usd"))
+    return F.count("*").alias("row_count"), revenue.cast(TOTAL).alias("total_revenue_usd")

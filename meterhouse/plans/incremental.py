@@ -1,4 +1,4 @@
-"""Keeping a warehouse current file by file, as the alternative to rebuilding it."""
+"""Keeping a warehouse current file by file, from nothing or from where a build left it."""
 
 from __future__ import annotations
 
@@ -8,25 +8,40 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from meterhouse import tables
+from meterhouse.functions.conditions import within
+from meterhouse.operators.dimensions import dim_zone
 from meterhouse.operators.populations import cleansed_records
+from meterhouse.operators.staging import stage_rate_codes
+from meterhouse.plans import loading
+from meterhouse.plans.build import BOUNDS, BUILD
 from meterhouse.plans.live_fact import LiveFact
-from meterhouse.plans.loading import hold_back_faulty_files, load_new_files
 from meterhouse.quality.checks import check_unique
 from meterhouse.settings import DEFAULT_RULES, Period, Rules
+from meterhouse.sources import schemas
 from meterhouse.sources.warehouse import Warehouse
 
+# What a build stores on its way and updates do not keep current.
+_BY_PRODUCTS = (tables.DEDUPED, tables.ENRICHED, tables.DAILY_SUMS)
+
 
 @dataclass(frozen=True)
 class Updater:
-    """Jobs that change the ledger, the live fact and the four marts at ``location`` in one commit.
+    """Jobs that change the ledger, the cleansed records, the trip fact and the four marts in one commit.
 
-    Each can be repeated or restarted, and returns the pickup days that it rewrote. The lookups are staged ones.
+    They work on the tables that a build at ``location`` published, if there was one. The first of them after a
+    build lists its files in the ledger and lays its trips out by day, once. Each can be repeated or restarted, and
+    returns the pickup days that it touched. The lookups are staged ones; ``rate_codes`` default to those last used.
     """
 
     location: str
     zones: DataFrame
     payment_types: DataFrame
     rules: Rules = DEFAULT_RULES
+    rate_codes: DataFrame | None = None
+
+    def loaded_filenames(self) -> set[str]:
+        """The names in the ledger, for leaving those files out of the listing of a landing folder."""
+        return loading.loaded_filenames(self._open().warehouse)
 
     def take_new_files(self, offered: DataFrame, accept_errors: bool = False) -> list[date]:
         """Load those files of the ``offered`` raw records that are new, and merge their records.
@@ -36,33 +51,62 @@ class Updater:
         fact = self._open()
         fact.warehouse.drop(tables.HELD_FILES)
         if not accept_errors:
-            offered = hold_back_faulty_files(fact.warehouse, offered, self.zones, self.rules.period)
+            offered = loading.hold_back_faulty_files(fact.warehouse, offered, self.zones, self.rules.period)
         earlier = fact.warehouse.frozen()
-        load_new_files(fact.warehouse, offered, self.rules)
-        return self._publish(fact, fact.merge(fact.warehouse.read(tables.LOADED_RECORDS, since=earlier)))
+        loading.load_new_files(fact.warehouse, offered, self.rules)
+        return self._publish(fact, fact.merge(fact.warehouse.read(tables.CLEANSED, since=earlier)))
 
     def withdraw_file(self, filename: str) -> list[date]:
         """Take a loaded file out again, so that the records it had replaced come back."""
         fact = self._open()
-        return self._publish(fact, fact.retract(filename, fact.warehouse.read(tables.LOADED_RECORDS)))
+        return self._publish(fact, fact.retract(filename, fact.warehouse.read(tables.CLEANSED)))
 
     def backfill_period(self, raw: DataFrame, period: Period) -> list[date]:
         """Replace the trips of ``period`` with those in ``raw``, which may have an older layout."""
         fact = self._open()
-        return self._publish(fact, fact.backfill(cleansed_records(raw, replace(self.rules, period=period)), period))
+        records = cleansed_records(raw, replace(self.rules, period=period))
+        if tables.CLEANSED in fact.warehouse.tables:
+            # The period's old records must go too, or a later withdrawal would bring some of them back.
+            stored, in_period = fact.warehouse.read(tables.CLEANSED), within("pickup_datetime", period)
+            if not stored.where(in_period).isEmpty():
+                fact.warehouse.replace(tables.CLEANSED, stored.where(f"not {in_period}"))
+        earlier = fact.warehouse.frozen()
+        fact.warehouse.append(tables.CLEANSED, records)
+        return self._publish(fact, fact.backfill(fact.warehouse.read(tables.CLEANSED, since=earlier), period))
 
     def _open(self) -> LiveFact:
-        for lookup, key in ((self.zones, "location_id"), (self.payment_types, "payment_type")):
+        warehouse = Warehouse(self.zones.sparkSession, self.location)
+        for lookup in (self.zones, self.payment_types, self._rate_codes(warehouse)):
+            key = lookup.columns[0]
             if repeated := check_unique(lookup, key).first():
                 raise ValueError(f"{key} {repeated[key]} is listed more than once, which would multiply its trips")
-        warehouse = Warehouse(self.zones.sparkSession, self.location)
         # The suspect flag helps to decide which record of a trip wins, so all records must be flagged alike.
-        bounds = warehouse.notes.setdefault("live_bounds", asdict(self.rules.bounds))
+        bounds = warehouse.notes.setdefault(BOUNDS, asdict(self.rules.bounds))
         if bounds != asdict(self.rules.bounds):
-            raise ValueError(f"the live fact was flagged with the bounds {bounds}; other bounds need a new warehouse")
+            raise ValueError(f"the stored trips were flagged with the bounds {bounds}; other bounds need a rebuild")
+        if warehouse.notes.pop(BUILD, None):
+            self._take_over_build(warehouse)
         return LiveFact(warehouse)
 
+    def _take_over_build(self, warehouse: Warehouse) -> None:
+        if tables.CLEANSED not in warehouse.tables:
+            raise ValueError("the last build did not keep its cleansed records, so it cannot be updated; build again")
+        warehouse.drop(tables.LIVE_FACT, tables.LIVE_DAILY_SUMS, tables.TRIP_FACT, *_BY_PRODUCTS)
+        loading.list_built_files(warehouse)
+        fact = LiveFact(warehouse)
+        self._publish(fact, fact.merge(warehouse.read(tables.CLEANSED)))
+
+    def _rate_codes(self, warehouse: Warehouse) -> DataFrame:
+        if self.rate_codes is not None:
+            return self.rate_codes
+        if tables.RATE_CODES in warehouse.tables:
+            return stage_rate_codes(warehouse.read(tables.RATE_CODES))
+        return warehouse.spark.read.schema(schemas.RATE_CODES).parquet()
+
     def _publish(self, fact: LiveFact, touched: list[date]) -> list[date]:
+        rate_codes = self._rate_codes(fact.warehouse)
+        fact.refresh_trip_fact(touched, self.zones, self.payment_types, rate_codes)
         fact.refresh_marts(touched, self.zones, self.payment_types)
+        fact.warehouse.replace_all({tables.DIM_ZONE: dim_zone(self.zones), tables.RATE_CODES: rate_codes})
         fact.warehouse.commit()
         return sorted(touched)

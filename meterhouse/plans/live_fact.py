@@ -11,7 +11,9 @@ Everything here writes but does not commit, so that a caller can publish the fac
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Collection
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -19,15 +21,28 @@ from pyspark.sql import functions as F
 
 from meterhouse import tables
 from meterhouse.functions.conditions import is_listed, within
-from meterhouse.operators.dedupe import drop_suspects, preferred_records, rivals_of
-from meterhouse.operators.enrichment import with_mart_measures, with_trip_duration
+from meterhouse.functions.keys import trip_id
+from meterhouse.operators.combining import union_all
+from meterhouse.operators.dedupe import TripKeys, drop_suspects, join_on_trip, preferred_records, rivals_of
+from meterhouse.operators.enrichment import enrich_trips, with_mart_measures, with_trip_duration
 from meterhouse.operators.marts import dashboard_marts, trips_by_time
 from meterhouse.operators.sums import daily_sums
 from meterhouse.settings import AIRPORT_SERVICE_ZONE, Period
+from meterhouse.sources.scratch import materialize
 from meterhouse.sources.warehouse import BY_PICKUP_DAY, Partitioning, Warehouse
 
-_WITHDRAWN = "withdrawn_files"
-_AIRPORTS = "airports_digest"
+log = logging.getLogger(__name__)
+
+WITHDRAWN_FILES = "withdrawn_files"
+
+
+@dataclass(frozen=True)
+class Changes:
+    """What a merge did: the partitions that its records fall into, and the records that came in and went out."""
+
+    touched: list[date]
+    gained: DataFrame
+    lost: DataFrame
 
 
 class LiveFact:
@@ -50,41 +65,61 @@ class LiveFact:
         return drop_suspects(self.warehouse.read(tables.LIVE_FACT, partitions))
 
     def merge(self, cleansed: DataFrame) -> list[date]:
-        """Apply records as inserts, updates and deletes, and return the partitions that they touch.
+        """:meth:`apply` records, and return the partitions that they touch."""
+        return self.apply(cleansed).touched
+
+    def apply(self, cleansed: DataFrame) -> Changes:
+        """Apply records as inserts, updates and deletes.
 
         The outcome is that of a rebuild from all records seen so far, so merging again or out of order is harmless.
+        Of the stored records, only those with an arriving key are ranked. Winners are appended, and a partition is
+        copied, without a shuffle, only if it loses a record.
         """
-        arrived = self._without_withdrawn(cleansed)
+        arrived, earlier, name = self._admitted(cleansed), self.warehouse.frozen(), tables.LIVE_FACT
         if not self.is_stored:
-            self._rewrite((), arrived)
-            return self.warehouse.partitions(tables.LIVE_FACT)
-        touched = self.partitioning.touched_by(arrived)
-        self._rewrite(touched, self.warehouse.read(tables.LIVE_FACT, touched).unionByName(arrived))
-        return touched
+            self.warehouse.append(name, preferred_records(arrived), self.partitioning)
+            return Changes(self.warehouse.partitions(name), self.warehouse.read(name), self.warehouse.read(name, ()))
+        keys = TripKeys(arrived)
+        touched = sorted({self.partitioning.holding(day) for day in keys.days})
+        rivals = materialize(keys.rivals_in(earlier.read(name, touched)))
+        contest = rivals.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
+        winners = preferred_records(contest, "is_new")
+        self.warehouse.append(name, winners.where("is_new").drop("is_new"), self.partitioning)
+        gained = self.warehouse.read(name, since=earlier)
+        lost = materialize(join_on_trip(rivals, gained, "left_semi"))
+        self._thin_out(self.partitioning.touched_by(lost), earlier, lambda old: join_on_trip(old, lost, "left_anti"))
+        return Changes(touched, gained, lost)
 
     def retract(self, filename: str, merged_so_far: DataFrame) -> list[date]:
         """Make the fact what it would be had ``filename`` never arrived, and return the partitions rewritten.
 
-        The fact keeps no replaced records, so those that now come back are looked up in ``merged_so_far``. The name is
-        remembered and its records are ignored from now on; a corrected file has to come under a new name.
+        The fact keeps no replaced records, so those that now come back are looked up in ``merged_so_far``. If any
+        record of the file was merged, its name is refused from now on, and a corrected file needs a new one.
+        An unknown name changes nothing.
         """
-        self.warehouse.notes[_WITHDRAWN] = sorted({filename, *self.warehouse.notes.get(_WITHDRAWN, ())})
-        had_won = is_listed("source_filename", [filename])
-        touched = self.partitioning.touched_by(self.warehouse.read(tables.LIVE_FACT).where(had_won))
+        is_withdrawn, earlier = F.col("source_filename") == filename, self.warehouse.frozen()
+        touched = self.partitioning.touched_by(earlier.read(tables.LIVE_FACT).where(is_withdrawn))
+        if not touched and merged_so_far.where(is_withdrawn).isEmpty():
+            log.warning("no record of %s was merged, so there is nothing to withdraw", filename)
+            return []
+        self.warehouse.notes[WITHDRAWN_FILES] = sorted({filename, *self._withdrawn})
         if touched:
-            stored = self.warehouse.read(tables.LIVE_FACT, touched)
-            rivals = rivals_of(stored.where(had_won), merged_so_far).select(*stored.columns)
-            self._rewrite(touched, self._without_withdrawn(stored.union(rivals)))
+            had_won = earlier.read(tables.LIVE_FACT, touched).where(is_withdrawn)
+            rivals = rivals_of(had_won, merged_so_far).where(~F.col("source_filename").isin(self._withdrawn))
+            successors = preferred_records(rivals.select(*had_won.columns))
+            self.warehouse.append(tables.LIVE_FACT, successors, self.partitioning)
+            self._thin_out(touched, earlier, lambda old: old.where(~is_withdrawn))
         return touched
 
     def backfill(self, cleansed: DataFrame, period: Period) -> list[date]:
         """Replace the trips picked up in ``period`` with those in ``cleansed``, and return the partitions rewritten."""
         touched = sorted({self.partitioning.holding(day) for day in period.dates()})
-        in_period = within("pickup_datetime", period)
-        records = self._without_withdrawn(cleansed).where(in_period)
-        if self.is_stored:
-            records = self.warehouse.read(tables.LIVE_FACT, touched).where(f"not {in_period}").unionByName(records)
-        self._rewrite(touched, records)
+        in_period, earlier = within("pickup_datetime", period), self.warehouse.frozen()
+        winners = preferred_records(self._admitted(cleansed).where(in_period))
+        self.warehouse.append(tables.LIVE_FACT, winners, self.partitioning)
+        if tables.LIVE_FACT in earlier.tables:
+            occupied = set(touched) & set(earlier.partitions(tables.LIVE_FACT))
+            self._thin_out(occupied, earlier, lambda old: old.where(f"not {in_period}"))
         return touched
 
     def refresh_hourly_mart(self, partitions: Collection[date]) -> None:
@@ -97,22 +132,58 @@ class LiveFact:
         Labels always follow the staged lookups given. The sums hold the airport flag, so all of them are redone if
         the airports have changed.
         """
-        airports = zones.where(is_listed("service_zone", [AIRPORT_SERVICE_ZONE]))
-        digest = airports.selectExpr("bit_xor(xxhash64(location_id))").first()[0]
-        if self.warehouse.notes.get(_AIRPORTS) != digest:
-            self.warehouse.notes[_AIRPORTS] = digest
-            self.warehouse.drop(tables.LIVE_DAILY_SUMS)
+        airports = zones.where(is_listed("service_zone", [AIRPORT_SERVICE_ZONE])).select("location_id")
+        self._drop_if_changed(tables.LIVE_DAILY_SUMS, airports)
         self._refresh(tables.LIVE_DAILY_SUMS, lambda trips: daily_sums(with_mart_measures(trips, zones)), partitions)
         self.warehouse.replace_all(dashboard_marts(self.warehouse.read(tables.LIVE_DAILY_SUMS), zones, payment_types))
 
+    def refresh_trip_fact(self, partitions: Collection[date], *lookups: DataFrame) -> None:
+        """Rewrite ``partitions`` of the published, labelled fact, or all of it if one of the staged lookups changed.
+
+        The ``lookups`` are the zones, the payment types and the rate codes.
+        """
+        self._drop_if_changed(tables.TRIP_FACT, *lookups)
+        trips = self._stale_trips(tables.TRIP_FACT, partitions).select(trip_id().alias("trip_surrogate_id"), "*")
+        labelled = enrich_trips(trips, *lookups).drop("source_filename")
+        self.warehouse.replace_partitions(
+            tables.TRIP_FACT, labelled, self.partitioning, partitions, already_grouped=True
+        )
+
     def _refresh(self, name: str, per_date: Callable[[DataFrame], DataFrame], partitions: Collection[date]) -> None:
-        trips = self.read(partitions if name in self.warehouse.tables else None)
         by_date = Partitioning("pickup_date", self.partitioning.grain)
-        self.warehouse.replace_partitions(name, per_date(trips), by_date, partitions)
+        self.warehouse.replace_partitions(name, per_date(self._stale_trips(name, partitions)), by_date, partitions)
+
+    def _stale_trips(self, derived: str, partitions: Collection[date]) -> DataFrame:
+        """The trips of ``partitions``, or all trips if there is no table ``derived`` to bring up to date."""
+        return self.read(partitions if derived in self.warehouse.tables else None)
+
+    def _drop_if_changed(self, derived: str, *lookups: DataFrame) -> None:
+        rows = union_all(lookup.select(F.xxhash64(F.to_json(F.struct("*"))).alias("hash")) for lookup in lookups)
+        digest, note = rows.agg(F.bit_xor("hash")).first()[0], f"lookups of {derived}"
+        if self.warehouse.notes.get(note) != digest:
+            self.warehouse.notes[note] = digest
+            self.warehouse.drop(derived)
+
+    def _thin_out(
+        self, partitions: Collection[date], earlier: Warehouse, survivors: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Make ``partitions`` the ``survivors`` of their ``earlier`` records, plus whatever was appended since."""
+        if partitions:
+            appended = self.warehouse.read(tables.LIVE_FACT, partitions, since=earlier)
+            records = survivors(earlier.read(tables.LIVE_FACT, partitions)).union(appended)
+            self.warehouse.replace_partitions(
+                tables.LIVE_FACT, records, self.partitioning, partitions, already_grouped=True
+            )
 
-    def _rewrite(self, partitions: Collection[date], records: DataFrame) -> None:
-        self.warehouse.replace_partitions(tables.LIVE_FACT, preferred_records(records), self.partitioning, partitions)
-
-    def _without_withdrawn(self, records: DataFrame) -> DataFrame:
-        withdrawn = self.warehouse.notes.get(_WITHDRAWN)
-        return records.where(~F.col("source_filename").isin(withdrawn)) if withdrawn else records
+    @property
+    def _withdrawn(self) -> list[str]:
+        return self.warehouse.notes.get(WITHDRAWN_FILES, [])
+
+    def _admitted(self, records: DataFrame) -> DataFrame:
+        """``records`` without those of withdrawn files, which are logged."""
+        if not self._withdrawn:
+            return records
+        is_refused = F.col("source_filename").isin(self._withdrawn)
+        for filename, count in records.where(is_refused).groupBy("source_filename").count().collect():
+            log.warning("%d records were turned away, because %s was withdrawn", count, filename)
+        return records.where(~is_refused)

@@ -28,13 +28,13 @@ from meterhouse.sources.warehouse import Warehouse
 def route_records(warehouse: Warehouse, raw: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
     """Append each raw record to either the cleansed table or, with its reasons, the quarantine."""
     staged = stage_trips(raw)
-    routed = {tables.LOADED_RECORDS: cleanse_trips(staged, rules), tables.QUARANTINE: rejected_trips(staged, rules)}
+    routed = {tables.CLEANSED: cleanse_trips(staged, rules), tables.QUARANTINE: rejected_trips(staged, rules)}
     side_by_side(warehouse.spark, lambda name: warehouse.append(name, routed[name]), routed)
 
 
 def routing_report(warehouse: Warehouse) -> DataFrame:
     """Records and their summed totals per file and ``outcome``: ``clean``, ``suspect`` or ``rejected``."""
-    kept = warehouse.read(tables.LOADED_RECORDS).selectExpr("*", "if(is_suspect_row, 'suspect', 'clean') as outcome")
+    kept = warehouse.read(tables.CLEANSED).selectExpr("*", "if(is_suspect_row, 'suspect', 'clean') as outcome")
     rejected = warehouse.read(tables.QUARANTINE).selectExpr("*", "'rejected' as outcome")
     return (
         kept.unionByName(rejected, allowMissingColumns=True)
@@ -52,12 +52,18 @@ def load_new_files(warehouse: Warehouse, offered: DataFrame, rules: Rules = DEFA
         entries = entries.join(warehouse.read(tables.LOADED_FILES), "source_filename", "left_anti")
     entries = materialize(entries)
     if is_first_run or not entries.isEmpty():
-        warehouse.append(tables.LOADED_RECORDS, cleansed_records(_records_of(offered, entries), rules))
+        warehouse.append(tables.CLEANSED, cleansed_records(_records_of(offered, entries), rules))
         warehouse.append(tables.LOADED_FILES, entries)
 
 
+def list_built_files(warehouse: Warehouse) -> None:
+    """Start the ledger with the files that a build left cleansed records of, as run 0 and without their raw rows."""
+    files = warehouse.read(tables.CLEANSED).select("source_filename").distinct()
+    warehouse.replace(tables.LOADED_FILES, files.selectExpr("*", "0L as load_run", "bigint(null) as raw_rows"))
+
+
 def loaded_filenames(warehouse: Warehouse) -> set[str]:
-    """The names in the ledger, for leaving those files out of the listing of a landing folder."""
+    """The names in the ledger."""
     if tables.LOADED_FILES not in warehouse.tables:
         return set()
     return {row.source_filename for row in warehouse.read(tables.LOADED_FILES).select("source_filename").collect()}
@@ -65,9 +71,9 @@ def loaded_filenames(warehouse: Warehouse) -> set[str]:
 
 def load_report(warehouse: Warehouse) -> DataFrame:
     """The ledger of loaded files, with the ``cleansed_rows`` and ``suspect_rows`` that the table holds of each."""
-    stored = warehouse.read(tables.LOADED_RECORDS).groupBy("source_filename")
+    stored = warehouse.read(tables.CLEANSED).groupBy("source_filename")
     counts = stored.agg(F.count("*").alias("cleansed_rows"), F.count_if("is_suspect_row").alias("suspect_rows"))
-    return warehouse.read(tables.LOADED_FILES).join(counts, "source_filename", "left").fillna(0)
+    return warehouse.read(tables.LOADED_FILES).join(counts, "source_filename", "left").fillna(0, counts.columns[1:])
 
 
 def grade_files(raw: DataFrame, zones: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:

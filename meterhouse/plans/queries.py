@@ -42,9 +42,9 @@ def build_warehouse(
 
 def resume_stopped_build(spark: SparkSession, folder: str, stop_after: str = tables.DEDUPED) -> DataFrame:
     """Stop a build midway, start it again, and report trips and revenue per month of the fact that it stores."""
-    inputs, keep = build.Inputs.of(Dataset(spark, folder)), [tables.DEDUPED]
-    stopped = build.build_warehouse(inputs, None, keep=keep, stop_after=stop_after)
-    fact = build.build_warehouse(inputs, stopped.location, keep=keep, resume=True).relations[tables.TRIP_FACT]
+    inputs = build.Inputs.of(Dataset(spark, folder))
+    stopped = build.build_warehouse(inputs, None, stop_after=stop_after)
+    fact = build.build_warehouse(inputs, stopped.location, resume=True).relations[tables.TRIP_FACT]
     return fact.groupBy(clock.month_of("pickup_datetime").alias("pickup_month")).agg(
         F.count("*").alias("trip_count"), total("total_amount_usd").alias("total_revenue_usd")
     )

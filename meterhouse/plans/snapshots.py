@@ -3,36 +3,71 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse import tables
-from meterhouse.dashboard.panels import display_order, listing
+from meterhouse.dashboard.panels import PANELS, display_order, listing
 from meterhouse.functions.amounts import TOTAL
 from meterhouse.operators.combining import stack
+from meterhouse.session import side_by_side
+from meterhouse.sources.files import Files, as_glob
 from meterhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
+class Snapshots:
+    """A folder in which each mart is plain Parquet at a fixed path, such as ``marts/trips_by_time``."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark, self.folder = spark, folder.rstrip("/")
+        self._files = Files(spark, self.folder)
+
+    @property
+    def tables(self) -> list[str]:
+        return [name for name in tables.DASHBOARD_MARTS if self._files.exists(*self.folders(name))]
+
+    def folders(self, name: str) -> list[str]:
+        return [f"{self.folder}/marts/{tables.short_name(name)}"]
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(*map(as_glob, self.folders(name)))
+
+    def replace_all(self, contents: Mapping[str, DataFrame]) -> None:
+        """Write all marts beside their paths first, and then swap each in. Replaced ones are kept in ``_exports``.
+
+        A path is never half written, but is missing for the moment between two renames.
+        """
+        export = f"{self.folder}/_exports/{uuid4().hex}"
+        side_by_side(self.spark, lambda name: contents[name].write.parquet(f"{export}/{name}"), contents)
+        self._files.make_folder(f"{self.folder}/marts")
+        for name in contents:
+            (path,) = self.folders(name)
+            if self._files.exists(path):
+                self._files.move(path, f"{export}/{name}.replaced")
+            self._files.move(f"{export}/{name}", path)
+
+
 def export_marts(warehouse: Warehouse, snapshot_folder: str) -> DataFrame:
-    """Snapshot the four marts into ``snapshot_folder``, which is created if need be.
+    """Snapshot the four marts into ``snapshot_folder``, which is created if need be, in place of earlier snapshots.
 
-    The new snapshots take the place of earlier ones all at once. Returns each one's ``mart_name``, ``row_count``,
-    ``trip_count`` and ``location``, as read back.
+    Returns each one's ``mart_name``, ``row_count``, ``trip_count`` and ``location``, as read back.
     """
-    snapshots = Warehouse(warehouse.spark, snapshot_folder)
+    snapshots = Snapshots(warehouse.spark, snapshot_folder)
     # Rebalancing gives a mart of the usual size a single file, and a larger one as many as it needs.
     snapshots.replace_all({name: warehouse.read(name).hint("rebalance") for name in tables.DASHBOARD_MARTS})
-    snapshots.commit()
     for name in tables.DASHBOARD_MARTS:
         log.info("exported %s to %s", name, *snapshots.folders(name))
-    return mart_sizes(snapshots).drop("total_revenue_usd")
+    # These four rows are fetched now, since the next export moves the files that they describe.
+    return warehouse.spark.createDataFrame(mart_sizes(snapshots).drop("total_revenue_usd").toArrow())
 
 
-def mart_sizes(store: Warehouse) -> DataFrame:
+def mart_sizes(store: Warehouse | Snapshots) -> DataFrame:
     """Per stored mart: ``mart_name``, ``row_count``, ``trip_count``, any ``total_revenue_usd``, and ``location``."""
     sizes = {}
     for name in tables.DASHBOARD_MARTS:
@@ -52,14 +87,14 @@ class MartReader:
     """Read-only access to the marts. ``source`` is ``warehouse`` or ``snapshot``."""
 
     source: str
-    store: Warehouse
+    store: Warehouse | Snapshots
 
     @classmethod
-    def open(cls, spark: SparkSession, warehouse_location: str, snapshot_folder: str) -> MartReader:
+    def open(cls, spark: SparkSession, warehouse_location: str, snapshot_folder: str | None = None) -> MartReader:
         """Use the warehouse if marts were published there, else the snapshots."""
-        for source, location in (("warehouse", warehouse_location), ("snapshot", snapshot_folder)):
-            store = Warehouse(spark, location)
-            if set(tables.DASHBOARD_MARTS) <= set(store.tables):
+        places = (("warehouse", Warehouse, warehouse_location), ("snapshot", Snapshots, snapshot_folder))
+        for source, kind, location in places:
+            if location and set(tables.DASHBOARD_MARTS) <= set((store := kind(spark, location)).tables):
                 return cls(source, store)
         raise LookupError(f"there are no marts in {warehouse_location} or {snapshot_folder}")
 
@@ -67,6 +102,11 @@ class MartReader:
         """A mart in the order that the dashboard shows."""
         return self.store.read(name).orderBy(*display_order(name))
 
+    def panel(self, name: str, **settings: object) -> DataFrame:
+        """One of ``PANELS``, with the ``settings`` of its widgets, from the one stored mart that it shows."""
+        mart, draw = PANELS[name]
+        return draw(self.store.read(mart), **settings)
+
     def listings(self) -> DataFrame:
         """Position, label and trips of every row of every mart."""
         listed = {tables.short_name(name): listing(name, self.store.read(name)) for name in tables.DASHBOARD_MARTS}

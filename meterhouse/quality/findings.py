@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.functions.conditions import all_of, any_of, is_listed, literal
+from meterhouse.functions.conditions import all_of, any_of, exceeds_share, is_listed, literal
 from meterhouse.operators.combining import broadcast_if_small, union_all
 from meterhouse.quality.checks import check_unique
 
@@ -25,13 +25,13 @@ Relations = Mapping[str, DataFrame]
 
 
 class Tally(NamedTuple):
-    """Count the rows of ``table`` that meet ``condition`` by a value or a hash. Rows of a parent only mark theirs."""
+    """Count the rows of ``table`` that meet ``condition`` by a value or a hash, and those that have ``mark`` too."""
 
     table: str
     condition: str
     value: str = "null"
     value_hash: str = "null"
-    is_parent: bool = False
+    mark: str = "false"
 
 
 @dataclass(frozen=True)
@@ -52,19 +52,27 @@ class Check:
         return []
 
     def violations(self) -> str:
-        """SQL for the violations that one value stands for, given its ``row_count`` and whether it ``has_parent``."""
+        """SQL for the violations that one value stands for, given its ``row_count`` and ``marked_rows``."""
         return "1"
 
+    def bad_value(self) -> str:
+        """SQL for what a finding shows of that value."""
+        return "coalesce(value, string(value_hash))"
+
 
 @dataclass(frozen=True)
 class RowCheck(Check):
-    """No row may meet the SQL condition ``offence``. Each that does is a violation or, ``per_value``, each value."""
+    """No row may meet the SQL condition ``offence``. Each that does is a violation or, ``per_value``, each value.
+
+    Findings name the offending rows by the column ``row_id``, if there is one, and otherwise only count them.
+    """
 
     offence: str
     per_value: bool = False
+    row_id: str = "null"
 
     def tallies(self) -> list[Tally]:
-        return [Tally(self.table, self.offence, self.column if self.per_value else "null")]
+        return [Tally(self.table, self.offence, self.column if self.per_value else self.row_id)]
 
     def violations(self) -> str:
         return "1" if self.per_value else "row_count"
@@ -94,11 +102,29 @@ class ParentCheck(Check):
     def tallies(self) -> list[Tally]:
         return [
             Tally(self.table, f"{self.column} is not null", self.column),
-            Tally(self.parent, "true", self.parent_column, is_parent=True),
+            Tally(self.parent, "true", self.parent_column, mark="true"),
         ]
 
     def violations(self) -> str:
-        return "if(has_parent, 0, row_count)"
+        return "if(marked_rows > 0, 0, row_count)"
+
+
+@dataclass(frozen=True)
+class ShareCheck(Check):
+    """Of the rows that meet ``population``, at most the share ``limit`` may meet ``offence``. More is one violation."""
+
+    population: str
+    offence: str
+    limit: float
+
+    def tallies(self) -> list[Tally]:
+        return [Tally(self.table, self.population, mark=self.offence)]
+
+    def violations(self) -> str:
+        return f"if({exceeds_share('marked_rows', 'row_count', self.limit)}, 1, 0)"
+
+    def bad_value(self) -> str:
+        return "concat(marked_rows, ' of ', row_count)"
 
 
 @dataclass(frozen=True)
@@ -134,37 +160,43 @@ def labels_array(checks: Sequence[Check]) -> str:
 
 def _count_together(relations: Relations, checks: Sequence[Check]) -> DataFrame:
     by_table: dict[str, list[tuple[int, Tally]]] = {}
-    by_rule: dict[str, list[int]] = {}
     for number, check in enumerate(checks):
-        by_rule.setdefault(check.violations(), []).append(number)
         for tally in check.tallies():
             by_table.setdefault(tally.table, []).append((number, tally))
     counts = (
         union_all(_scan_once(relations[table], tallies) for table, tallies in by_table.items())
         .groupBy("check_no", "value", "value_hash")
-        .agg(F.expr("count(*) as row_count"), F.expr("max(is_parent) as has_parent"))
+        .agg(F.expr("count(*) as row_count"), F.expr("count_if(mark) as marked_rows"))
     )
-    violations = " ".join(f"when {is_listed('check_no', numbers)} then {rule}" for rule, numbers in by_rule.items())
     return (
-        counts.withColumn("violations", F.expr(f"bigint(case {violations} end)"))
+        counts.withColumn("violations", F.expr(_by_check([check.violations() for check in checks])).cast("long"))
         .where("violations > 0")
         .selectExpr(
             f"inline(array({labels_array(checks)}[check_no]))",
-            "coalesce(value, string(value_hash)) as bad_value",
+            f"{_by_check([check.bad_value() for check in checks])} as bad_value",
             "row_count",
             "violations",
         )
     )
 
 
+def _by_check(expressions: Sequence[str]) -> str:
+    """SQL that picks from ``expressions`` by ``check_no``."""
+    users: dict[str, list[int]] = {}
+    for number, expression in enumerate(expressions):
+        users.setdefault(expression, []).append(number)
+    cases = " ".join(f"when {is_listed('check_no', numbers)} then {sql}" for sql, numbers in users.items())
+    return f"case {cases} end"
+
+
 def _scan_once(rows: DataFrame, tallies: Sequence[tuple[int, Tally]]) -> DataFrame:
     entries = ", ".join(
-        f"{number}, {tally.condition}, string({tally.value}), bigint({tally.value_hash}), {tally.is_parent}"
+        f"{number}, {tally.condition}, string({tally.value}), bigint({tally.value_hash}), {tally.mark}"
         for number, tally in tallies
     )
     return (
         rows.where(any_of(*(tally.condition for _, tally in tallies)))
-        .selectExpr(f"stack({len(tallies)}, {entries}) as (check_no, counts, value, value_hash, is_parent)")
+        .selectExpr(f"stack({len(tallies)}, {entries}) as (check_no, counts, value, value_hash, mark)")
         .where("counts")
     )
 

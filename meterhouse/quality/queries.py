@@ -16,7 +16,7 @@ from meterhouse.operators.populations import cleansed_records, timed_records, tr
 from meterhouse.operators.staging import rename_trips, stage_trips
 from meterhouse.plans.build import Inputs, build_warehouse
 from meterhouse.quality import checks, deliveries, profiling, suites
-from meterhouse.quality.report import quality_report
+from meterhouse.quality.report import VERDICT, quality_report
 from meterhouse.quality.sampling import sample_trips
 from meterhouse.settings import DEFAULT_RULES, REPORTING_PERIOD, ZERO_TIP_LIMIT, Period, Rules, SuspectBounds
 from meterhouse.sources.dataset import Dataset
@@ -27,21 +27,28 @@ FRESHNESS_AS_OF = datetime(2026, 6, 1)
 
 
 def source_quality_report(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
-    """Every declared check on the landed trips and the lookups, graded pass, warn or error. Logs the verdict."""
+    """Every declared check on the landed trips and the lookups, graded pass, warn or error.
+
+    The grades, the findings and the overall verdict are stored in the warehouse at ``location``.
+    """
     inputs = Inputs.of(Dataset(spark, folder), with_late_files=True)
     warehouse = Warehouse(spark, location)
-    grades = quality_report(warehouse, inputs.relations(), suites.source_checks()).grades()
-    warehouse.commit()
+    report = quality_report(warehouse, inputs.relations(), suites.source_checks())
+    grades = warehouse.store(tables.QUALITY_REPORT, report.grades())
     return grades.withColumn("table_name", F.substring_index("table_name", ".", -1))
 
 
-def warehouse_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+def warehouse_quality_report(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Build from the regular and late files, and grade the named key, lookup and business checks.
 
-    The plain ``unique`` and ``not_null`` checks on every table's key run too, and count towards the logged verdict.
+    The plain ``unique`` and ``not_null`` checks on every table's key run too, and count towards the verdict.
+    That and all grades are stored in the warehouse at ``location``; the build itself is a temporary one.
     """
     inputs = Inputs.of(Dataset(spark, folder), with_late_files=True)
-    grades = build_warehouse(inputs, None, checks=suites.warehouse_checks(), keep=[tables.DEDUPED]).report.grades()
+    report = build_warehouse(inputs, None, checks=suites.warehouse_checks(), keep=[tables.DEDUPED]).report
+    warehouse = Warehouse(spark, location)
+    warehouse.notes[VERDICT] = report.verdict
+    grades = warehouse.store(tables.QUALITY_REPORT, report.grades())
     return grades.where("check_name not in ('unique', 'not_null')").select("check_name", "violations", "status")
 
 

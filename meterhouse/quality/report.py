@@ -28,6 +28,8 @@ from meterhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+VERDICT = "verdict"
+
 
 @dataclass(frozen=True)
 class QualityReport:
@@ -42,6 +44,10 @@ class QualityReport:
         """The overall verdict. Warnings do not fail it."""
         return all(check.severity != ERROR for check in self.violations)
 
+    @property
+    def verdict(self) -> str:
+        return PASS if self.passed else ERROR
+
     def grades(self) -> DataFrame:
         """One row per check, with its ``violations`` and ``status``."""
         one_row = self.findings.sparkSession.range(1, numPartitions=1)
@@ -50,18 +56,24 @@ class QualityReport:
         return totals.withColumn("status", F.expr(f"if(violations > 0, severity, '{PASS}')")).drop("severity")
 
 
-def quality_report(warehouse: Warehouse, relations: Relations, checks: Sequence[Check]) -> QualityReport:
-    """Run ``checks``, write their findings to ``warehouse`` without committing, and log those that do not pass."""
+def quality_report(
+    warehouse: Warehouse, relations: Relations, checks: Sequence[Check], found: DataFrame | None = None
+) -> QualityReport:
+    """Run ``checks``, and write their findings and the overall verdict to ``warehouse`` without committing.
+
+    A caller that already has the result of :func:`find_violations` for them can pass it as ``found``.
+    """
     if not checks or len({check.labels for check in checks}) < len(checks):
         raise ValueError("a suite needs at least one check, and checks on the same column need different names")
-    report = _store_findings(warehouse, checks, find_violations(relations, checks))
+    report = _store_findings(warehouse, checks, find_violations(relations, checks) if found is None else found)
     if doubted := [check for check in report.violations if isinstance(check, UniqueCheck)]:
         report = _store_findings(warehouse, checks, confirm_repeats(report.findings, relations, doubted))
 
     for check, count in report.violations.items():
         level = logging.ERROR if check.severity == ERROR else logging.WARNING
         log.log(level, "%s.%s has %d violations of %s", check.table, check.column, count, check.name)
-    log.log(logging.INFO if report.passed else logging.ERROR, "verdict: %s", PASS if report.passed else ERROR)
+    warehouse.notes[VERDICT] = report.verdict
+    log.log(logging.INFO if report.passed else logging.ERROR, "verdict: %s", report.verdict)
     return report
 
 

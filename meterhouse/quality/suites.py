@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +13,7 @@ from meterhouse.functions.conditions import Value, is_listed, is_outside
 from meterhouse.functions.keys import trip_id
 from meterhouse.operators.cleansing import ENDS_AFTER_START
 from meterhouse.quality import checks
-from meterhouse.quality.findings import WARN, Check, ParentCheck, QueryCheck, RowCheck, UniqueCheck
+from meterhouse.quality.findings import WARN, Check, ParentCheck, QueryCheck, RowCheck, ShareCheck, UniqueCheck
 from meterhouse.settings import REPORTING_PERIOD, Period
 
 REQUIRED_RAW_COLUMNS = tuple(RAW_NAME[name] for name in TRIP_KEY)
@@ -77,6 +78,8 @@ def source_checks(period: Period = REPORTING_PERIOD) -> list[Check]:
 def warehouse_checks(*only: str) -> list[Check]:
     """Checks on the built relations, or ``only`` on the named ones."""
     fact, by_zone, by_payment = tables.TRIP_FACT, tables.REVENUE_BY_PICKUP_ZONE, tables.PAYMENT_TYPE_BEHAVIOR
+    of_trips = partial(RowCheck, fact, row_id="trip_surrogate_id")
+    by_card, untipped = f"payment_type = {settings.CARD_PAYMENT}", "tip_amount_usd = 0"
     declared = [
         QueryCheck(tables.CLEANSED, "trip_surrogate_id", "key_collisions", _key_collisions, severity=WARN),
         *primary_key(tables.DEDUPED, "trip_surrogate_id"),
@@ -84,9 +87,9 @@ def warehouse_checks(*only: str) -> list[Check]:
         UniqueCheck(fact, "trip_surrogate_id", "trip_key_unique"),
         not_null(fact, "trip_surrogate_id"),
         ParentCheck(fact, "pickup_location_id", "fact_zone_known", tables.DIM_ZONE, "location_id"),
-        RowCheck(fact, "dropoff_datetime", "pickup_before_dropoff", f"not {ENDS_AFTER_START}"),
-        RowCheck(fact, "total_amount_usd", "negative_revenue", checks.UNEXPLAINED_REFUND, severity=WARN),
-        QueryCheck(fact, "tip_amount_usd", "zero_tip_rate", _zero_tip_rate, severity=WARN),
+        of_trips("dropoff_datetime", "pickup_before_dropoff", f"not {ENDS_AFTER_START}"),
+        of_trips("total_amount_usd", "negative_revenue", checks.UNEXPLAINED_REFUND, severity=WARN),
+        ShareCheck(fact, "tip_amount_usd", "zero_tip_rate", by_card, untipped, settings.ZERO_TIP_LIMIT, severity=WARN),
         *lookup_checks(tables.STAGED_PAYMENT_TYPES, "payment_type", "payment_type_label"),
         *lookup_checks(tables.STAGED_RATE_CODES, "rate_code_id", "rate_code_label"),
         *primary_key(tables.DIM_ZONE, "zone_key"),
@@ -104,9 +107,3 @@ def warehouse_checks(*only: str) -> list[Check]:
 
 def _key_collisions(cleansed: DataFrame) -> DataFrame:
     return checks.check_key_collisions(cleansed).select(trip_id().alias("bad_value"), "row_count")
-
-
-def _zero_tip_rate(fact: DataFrame) -> DataFrame:
-    return checks.check_zero_tip_rate(fact).selectExpr(
-        "concat(zero_tip_cc_trips, ' of ', total_cc_trips) as bad_value", "zero_tip_cc_trips as row_count"
-    )

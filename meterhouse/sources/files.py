@@ -51,6 +51,10 @@ class Files:
         """The bytes in a file that ``DataFrame.inputFiles`` names."""
         return self._system.getFileStatus(self._path(self._class("java.net.URI")(uri))).getLen()
 
+    def total_size(self, folder: str) -> int:
+        """The bytes in all files under ``folder``."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 

@@ -139,16 +139,24 @@ class Warehouse:
         self.replace_partitions(name, rows, partitioning, ())
 
     def replace_partitions(
-        self, name: str, rows: DataFrame, partitioning: Partitioning | None, partitions: Collection[date]
+        self,
+        name: str,
+        rows: DataFrame,
+        partitioning: Partitioning | None,
+        partitions: Collection[date],
+        already_grouped: bool = False,
     ) -> None:
-        """Empty ``partitions``, even those that get no new rows, and add ``rows``. The rest stays as stored."""
+        """Empty ``partitions``, even those that get no new rows, and add ``rows``. The rest stays as stored.
+
+        Rows that are read from files of the same partitioning are ``already_grouped``, and need no shuffle.
+        """
         if name in self._tables:
             stored = StructType.fromJson(self._tables[name]["schema"]).simpleString()
             if stored != rows.schema.simpleString():
                 raise ValueError(f"{name} holds {stored}, not {rows.schema.simpleString()}")
             if partitioning != self.partitioning(name):
                 raise ValueError(f"{name} is partitioned by {self.partitioning(name)}, not by {partitioning}")
-        written = self._write(name, rows, partitioning)
+        written = self._write(name, rows, partitioning, already_grouped)
         with self._lock:
             emptied = set(_folders_of(self._stored_folders(name), partitions))
             kept = [folder for folder in self._stored_folders(name) if folder not in emptied]
@@ -202,14 +210,14 @@ class Warehouse:
     def _root(self, name: str) -> str:
         return f"{self.location}/{name.replace('.', '/')}"
 
-    def _write(self, name: str, rows: DataFrame, partitioning: Partitioning | None) -> dict:
+    def _write(self, name: str, rows: DataFrame, partitioning: Partitioning | None, grouped: bool = False) -> dict:
         write = f"write={uuid4().hex}"
         target = f"{self._root(name)}/{write}"
         if partitioning is None:
             rows.write.options(**_WRITE_OPTIONS).parquet(target)
             return {"schema": rows.schema.jsonValue(), "partitioning": None, "folders": [write]}
         laid_out = rows.withColumn("period", partitioning.value())
-        if partitioning.grain == "day":
+        if partitioning.grain == "day" and not grouped:
             # Otherwise each task writes a sliver of every day. Unlike repartition, rebalance splits a busy day.
             laid_out = laid_out.hint("rebalance", "period")
         laid_out.write.options(**_WRITE_OPTIONS).partitionBy("period").parquet(target)

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from meterhouse.columns import RAW_NAME, STAGED_COLUMNS
 from meterhouse.session import side_by_side
-from meterhouse.sources.files import as_glob
+from meterhouse.sources.files import Files, as_glob
+from meterhouse.sources.landing import file_lineage
 from meterhouse.sources.schemas import TRIP_RECORDS
 from meterhouse.sources.scratch import scratch_folder
 from meterhouse.sources.warehouse import Warehouse
@@ -19,20 +20,22 @@ from meterhouse.sources.warehouse import Warehouse
 # Takes one stream per source and then a warehouse location.
 StreamingJob = Callable[..., DataStreamWriter]
 
-_MAX_RECORDS_PER_PIECE = 200_000
+MAX_BATCH_BYTES = 16 << 30
+_MAX_RECORDS_PER_PIECE = 5_000_000
 _POLL_SECONDS = 0.02
 
 
-def read_inbox(spark: SparkSession, inbox: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """The raw records of the Parquet files that appear under ``inbox``, a folder or a glob, as a stream.
+def read_inbox(
+    spark: SparkSession, inbox: str, pattern: str = "*.parquet", max_batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
+    """The raw records of the trip files that match ``pattern`` as they appear in the folder ``inbox``, as a stream.
 
-    A record that does not say which file it came in gets the name of the one that it is read from.
+    A record that does not say which file it came in is named as a batch scan of that folder would name it.
     """
     # By default Spark ignores a file that was modified over a week before the newest one. Late files all count.
-    reader = spark.readStream.schema(TRIP_RECORDS).options(recursiveFileLookup=True, maxFileAge="36500d")
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(inbox).withColumn("filename", F.expr("coalesce(filename, _metadata.file_name)"))
+    settings = {"recursiveFileLookup": True, "maxFileAge": "36500d", "maxBytesPerTrigger": max_batch_bytes}
+    records = spark.readStream.schema(TRIP_RECORDS).options(**settings).parquet(f"{as_glob(inbox)}/{pattern}")
+    return records.withColumn("filename", F.coalesce("filename", file_lineage(spark, inbox, pattern)))
 
 
 def as_one_stream(job: StreamingJob) -> StreamingJob:
@@ -46,20 +49,27 @@ def replay(
     *stored: str,
     columns: Collection[str] = STAGED_COLUMNS,
     batches: int = 3,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> Warehouse:
     """Feed whole ``stored`` tables, one per source of ``job``, through it, and return the warehouse that it filled.
 
-    Use this to try a job on history before pointing it at a live inbox. The tables' files arrive in about as many
-    ``batches``, and the job is stopped after the first of them and restarted from its checkpoint.
-
-    Tables are streamed from where they lie. Only one that has too few files is first cut into more, in a scratch
-    folder; naming the staged ``columns`` that the job reads keeps that copy small.
+    Use this to try a job on history before pointing it at a live inbox. Each table is cut into pieces in a scratch
+    folder; naming the staged ``columns`` that the job reads keeps that copy small. The pieces arrive in about as many
+    ``batches``, or in as many more as ``max_batch_bytes`` demands. The job is stopped after the first of them and
+    restarted from its checkpoint.
     """
-    inboxes = side_by_side(spark, lambda table: _in_enough_files(spark, table, columns, 2 * batches), stored)
+
+    def arrivals(table: str) -> DataFrame:
+        inbox = _cut_into_pieces(spark, table, columns, 2 * batches)
+        # Room for two pieces and a half, since they differ a little in size.
+        share = math.ceil(1.25 * Files(spark, inbox).total_size(inbox) / batches)
+        return read_inbox(spark, inbox, max_batch_bytes=min(share, max_batch_bytes))
+
+    streams = side_by_side(spark, arrivals, stored)
     location = scratch_folder(spark, "warehouse")
 
     def writer() -> DataStreamWriter:
-        return job(*(read_inbox(spark, inbox, math.ceil(files / batches)) for inbox, files in inboxes), location)
+        return job(*streams, location)
 
     # With so long a pause between batches, the first run handles one and then sleeps until it is stopped.
     first_run = writer().trigger(processingTime="100000 days").start()
@@ -76,14 +86,10 @@ def replay(
     return Warehouse(spark, location)
 
 
-def _in_enough_files(spark: SparkSession, table: str, columns: Collection[str], enough: int) -> tuple[str, int]:
-    """A folder with the records of ``table`` in ``enough`` files, if there are that many, and its number of files."""
-    records = spark.read.schema(TRIP_RECORDS).parquet(table)
-    if len(records.inputFiles()) < enough:
-        pieces = f"{scratch_folder(spark, 'inbox')}/records"
-        per_piece = min(max(records.count() // enough, 1), _MAX_RECORDS_PER_PIECE)
-        needed = records.select(*(RAW_NAME[name] for name in columns))
-        needed.write.option("maxRecordsPerFile", per_piece).parquet(pieces)
-        table = as_glob(pieces)
-        records = spark.read.schema(TRIP_RECORDS).parquet(table)
-    return table, len(records.inputFiles())
+def _cut_into_pieces(spark: SparkSession, table: str, columns: Collection[str], pieces: int) -> str:
+    """A new folder with the records of ``table`` in about as many files as ``pieces``, or more if it is large."""
+    records, inbox = spark.read.schema(TRIP_RECORDS).parquet(table), f"{scratch_folder(spark, 'inbox')}/records"
+    per_piece = min(math.ceil(records.count() / pieces), _MAX_RECORDS_PER_PIECE)
+    named = records.withColumn("filename", F.expr("coalesce(filename, _metadata.file_name)"))
+    named.select(*(RAW_NAME[name] for name in columns)).write.option("maxRecordsPerFile", per_piece).parquet(inbox)
+    return inbox

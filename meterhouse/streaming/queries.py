@@ -1,7 +1,6 @@
 """The final tables of the streaming jobs, after a folder of input tables has been replayed through each.
 
-A replay delivers the records in several batches, and stops and restarts the job on the way. Its batches span weeks,
-so the jobs partition what they remember by month.
+A replay delivers the records in several batches, and stops and restarts the job on the way.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from meterhouse.plans.live_fact import LiveFact
 from meterhouse.plans.loading import routing_report
 from meterhouse.settings import DEFAULT_RULES
 from meterhouse.sources.dataset import LATE_TRIPS, TRIPS, Dataset
-from meterhouse.sources.warehouse import BY_PICKUP_MONTH, Warehouse
+from meterhouse.sources.warehouse import Warehouse
 from meterhouse.streaming import monitors, upkeep
 from meterhouse.streaming.inbox import StreamingJob, as_one_stream, replay
 
@@ -30,14 +29,13 @@ def stream_ingest_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_trip_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The trip fact as kept current on a stream, a later file's version of a trip replacing an earlier one."""
-    job = partial(upkeep.trip_fact, partitioning=BY_PICKUP_MONTH)
-    return LiveFact(replay(spark, job, Dataset(spark, folder).path(TRIPS))).read()
+    return LiveFact(replay(spark, upkeep.trip_fact, Dataset(spark, folder).path(TRIPS))).read()
 
 
 def stream_zone_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Trips and revenue per pickup zone, with amounts taken back when a trip is corrected or withdrawn."""
     data = Dataset(spark, folder)
-    job = as_one_stream(partial(upkeep.zone_revenue, zones=stage_zones(data.zones()), partitioning=BY_PICKUP_MONTH))
+    job = as_one_stream(partial(upkeep.zone_revenue, zones=stage_zones(data.zones())))
     columns = (*TRIP_KEY, *DEFAULT_RULES.bounds.ranges, "total_amount_usd", "source_filename")
     return replay(spark, job, data.path(TRIPS), data.path(LATE_TRIPS), columns=columns).read(tables.ZONE_REVENUE)
 
@@ -45,13 +43,13 @@ def stream_zone_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def stream_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct trips per hour and pickup borough, counted on a stream that has resends."""
     data = Dataset(spark, folder)
-    job = partial(upkeep.hourly_volume, zones=stage_zones(data.zones()), partitioning=BY_PICKUP_MONTH)
+    job = partial(upkeep.hourly_volume, zones=stage_zones(data.zones()))
     return replay(spark, job, data.path(TRIPS), columns=TRIP_KEY).read(tables.HOURLY_VOLUME)
 
 
 def stream_match_resends(spark: SparkSession, folder: str) -> DataFrame:
     """Resent records matched with their originals across two streams, with the change in tip and total."""
-    data, job = Dataset(spark, folder), partial(upkeep.match_resends, partitioning=BY_PICKUP_MONTH)
+    data, job = Dataset(spark, folder), upkeep.match_resends
     filled = replay(spark, job, data.path(TRIPS), data.path(LATE_TRIPS), columns=upkeep.VERSION_COLUMNS)
     return filled.read(tables.RESEND_PAIRS)
 

@@ -2,8 +2,8 @@
 
 A correction can come at any time, so nothing can be forgotten, and a state store would end up holding all trips and
 would send every copy of a key to one task. These jobs keep that memory in Parquet tables partitioned by pickup time
-instead: copies within a batch collapse before the shuffle, and the batch meets only the partitions that it touches.
-``partitioning`` should suit the batches: days for a live feed, months for deliveries that span weeks.
+instead: copies within a batch collapse before the shuffle, and of the days that the batch touches, only the stored
+rows with one of its keys are compared with it.
 
 Each job takes streams of raw records and a warehouse location, and returns a writer that is ready to start.
 """
@@ -23,7 +23,7 @@ from meterhouse.functions import clock
 from meterhouse.functions.amounts import TOTAL, total_or_zero
 from meterhouse.functions.conditions import within
 from meterhouse.operators.combining import broadcast_if_small, stack
-from meterhouse.operators.dedupe import narrowed
+from meterhouse.operators.dedupe import TripKeys, drop_suspects, narrowed
 from meterhouse.operators.enrichment import join_pickup_zone
 from meterhouse.operators.populations import cleansed_records, timed_records
 from meterhouse.operators.staging import stage_trips
@@ -65,18 +65,16 @@ def zone_revenue(
 ) -> DataStreamWriter:
     """Keep trips and revenue per pickup zone. A correction takes back the amount of the record that it replaces."""
 
-    def by_zone(trips: DataFrame, sign: int) -> DataFrame:
+    def by_zone(records: DataFrame, sign: int) -> DataFrame:
+        trips = drop_suspects(records)
         return trips.groupBy("pickup_location_id").agg(
             (sign * F.count("*")).alias("trip_count"),
             (sign * total_or_zero("total_amount_usd")).cast(TOTAL).alias("total_revenue_usd"),
         )
 
     def apply(warehouse: Warehouse, batch: DataFrame) -> None:
-        earlier, fact = warehouse.frozen(), LiveFact(warehouse, partitioning)
-        touched = fact.merge(batch)
-        deltas = by_zone(fact.read(touched), +1)
-        if tables.LIVE_FACT in earlier.tables:
-            deltas = deltas.union(by_zone(LiveFact(earlier).read(touched), -1))
+        changes = LiveFact(warehouse, partitioning).apply(batch)
+        deltas = by_zone(changes.gained, +1).union(by_zone(changes.lost, -1))
         totals = _added_to_totals(warehouse, tables.ZONE_REVENUE, deltas, ["pickup_location_id"])
         named = join_pickup_zone(totals.where("trip_count > 0"), zones.select("location_id", "zone_name"))
         warehouse.replace(tables.ZONE_REVENUE, named)
@@ -97,8 +95,9 @@ def hourly_volume(
         earlier = warehouse.frozen()
         keys = batch.selectExpr("*", "false as is_known")
         if tables.SEEN_RIDES in earlier.tables:
-            seen = earlier.read(tables.SEEN_RIDES, partitioning.touched_by(batch))
-            keys = keys.union(seen.selectExpr("*", "true as is_known"))
+            arrived = TripKeys(batch)
+            seen = earlier.read(tables.SEEN_RIDES, set(map(partitioning.holding, arrived.days)))
+            keys = keys.union(arrived.rivals_in(seen).selectExpr("*", "true as is_known"))
         rides = keys.groupBy(*TRIP_KEY).agg(F.expr("max(is_known) as is_known"))
         warehouse.append(tables.SEEN_RIDES, rides.where("not is_known").drop("is_known"), partitioning)
         deltas = join_pickup_zone(warehouse.read(tables.SEEN_RIDES, since=earlier), zones).select(

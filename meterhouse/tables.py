@@ -10,7 +10,6 @@ REFUSED_RECORDS = "landing.refused_records"
 FILE_VERDICTS = "landing.file_verdicts"
 HELD_FILES = "landing.held_files"
 LOADED_FILES = "landing.loaded_files"
-LOADED_RECORDS = "landing.cleansed"
 QUARANTINE = "landing.quarantine"
 
 ZONES = "lookups.zones"

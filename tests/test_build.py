@@ -1,13 +1,17 @@
 """The full build: publishing, blocking, stopping, resuming and exporting."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from meterhouse import tables
+from meterhouse.catalog import all_queries
+from meterhouse.dashboard.panels import PANELS
 from meterhouse.operators import enrichment
-from meterhouse.plans import snapshots
+from meterhouse.plans import build, queries, snapshots
 from meterhouse.plans.build import INTERMEDIATE_TRIPS, TRIP_TABLES, Inputs, build_warehouse
 from meterhouse.settings import Rules, SuspectBounds
 from meterhouse.sources.dataset import Dataset
+from meterhouse.sources.files import as_glob
 from meterhouse.sources.warehouse import DRAFT, Warehouse
 from tests.records import MONDAY, ZONES, bag, on_day, record, values, write_tables
 
@@ -74,7 +78,7 @@ def test_a_rerun_replaces_every_table_unless_an_error_blocks_it(spark, tmp_path,
     assert build_warehouse(inputs_of(spark, tmp_path / "smaller", [on_day(9)]), location, keep=()).published
     replaced = Warehouse(spark, location)
     assert values(replaced.read(tables.TRIPS_BY_TIME), "trip_count") == [1]
-    assert replaced.read(tables.QUALITY_REPORT).count() == 45
+    assert replaced.read(tables.QUALITY_REPORT).count() == 49
     assert "other.table" in replaced.tables
     assert not set(INTERMEDIATE_TRIPS) & set(replaced.tables)
 
@@ -121,7 +125,10 @@ def test_snapshots_equal_their_marts_however_often_they_are_exported(spark, loca
         ("tip_rate_by_time", 3, 3),
         ("trips_by_time", 4, 4),
     ]
-    assert contents(Warehouse(spark, location)) == {name: bag(published.read(name)) for name in tables.DASHBOARD_MARTS}
+    for name in tables.DASHBOARD_MARTS:
+        path = f"{location}/marts/{tables.short_name(name)}"
+        assert bag(spark.read.parquet(as_glob(path))) == bag(published.read(name))
+        assert pq.read_table(path).num_rows == published.read(name).count()
 
 
 def test_marts_are_read_from_the_warehouse_or_else_the_snapshots(spark, tmp_path, location, published):
@@ -133,3 +140,33 @@ def test_marts_are_read_from_the_warehouse_or_else_the_snapshots(spark, tmp_path
         assert [row.pickup_location_id for row in reader.read_mart(tables.REVENUE_BY_PICKUP_ZONE).collect()] == [4, 132]
     with pytest.raises(LookupError):
         snapshots.MartReader.open(spark, nowhere, nowhere)
+
+
+@pytest.mark.parametrize("name", PANELS)
+def test_a_served_panel_reads_only_its_mart_and_equals_the_one_from_raw_records(spark, tmp_path, published, name):
+    served = snapshots.MartReader.open(spark, published.location).panel(name)
+    assert set(served.inputFiles()) == set(published.read(PANELS[name][0]).inputFiles())
+    assert bag(served) == bag(all_queries()[name](spark, write_tables(tmp_path, TRIPS)))
+
+
+def test_findings_name_the_offending_trips(published):
+    refund = published.read(tables.TRIP_FACT).where("total_amount_usd < 0")
+    findings = published.read(tables.FINDINGS).where("check_name = 'negative_revenue'")
+    assert values(findings, "bad_value") == values(refund, "trip_surrogate_id")
+
+
+def test_the_summary_does_not_read_the_stored_trips_again(unbroken, published):
+    read = set(unbroken.summary().inputFiles())
+    assert all(read.isdisjoint(published.read(name).inputFiles()) for name in TRIP_TABLES)
+
+
+def test_the_resumed_query_stores_every_table_of_an_unbroken_build(spark, tmp_path, published, monkeypatch):
+    builds = []
+
+    def recorded(*arguments, **settings):
+        builds.append(build_warehouse(*arguments, **settings))
+        return builds[-1]
+
+    monkeypatch.setattr(build, "build_warehouse", recorded)
+    queries.resume_stopped_build(spark, write_tables(tmp_path, TRIPS))
+    assert contents(Warehouse(spark, builds[-1].location)) == contents(published)

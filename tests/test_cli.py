@@ -10,7 +10,18 @@ from meterhouse.cli import main
 from meterhouse.plans.live_fact import LiveFact
 from meterhouse.sources.schemas import TRIP_FILE
 from meterhouse.sources.warehouse import Warehouse
-from tests.records import MONDAY, PAYMENT_TYPES, RATE_CODES, ZONES, as_arrow, on_day, record, values, write_file
+from tests.records import (
+    MONDAY,
+    PAYMENT_TYPES,
+    RATE_CODES,
+    ZONES,
+    as_arrow,
+    on_day,
+    record,
+    values,
+    write_file,
+    write_tables,
+)
 
 LOOKUPS = "--zones @/zones.csv --payment-types @/payments.csv --rate-codes @/rates.csv"
 
@@ -42,6 +53,10 @@ def test_build_export_and_serve(spark, tmp_path, run, land):
     run("mart trips_by_time --warehouse @/elsewhere --snapshots @/snapshots --output @/served")
     assert values(spark.read.parquet(f"{tmp_path}/served"), "total_revenue_usd") == [30]
     assert "Old Market" in run("sql --warehouse @/w 'select pickup_zone_name from marts_trip_fact'")
+    assert "Old Market" in run("panel top_zones --warehouse @/w --borough Centre --metric trips --count 5")
+    assert "Old Market" not in run("panel top_zones --warehouse @/elsewhere --snapshots @/snapshots --borough North")
+    with pytest.raises(SystemExit, match="takes no borough"):
+        run("panel payment_share --warehouse @/w --borough North")
 
 
 def test_a_blocked_build_fails_and_its_draft_says_why(run, land):
@@ -66,8 +81,8 @@ def test_update_withdraw_backfill_and_tidy(spark, tmp_path, run, land):
     run(f"backfill --landing @/landing --pattern old.* {LOOKUPS} --warehouse @/w --period 2025-01-01 2025-02-01")
     assert totals() == [9, 24]
     assert "33.00" in run("mart revenue_by_pickup_zone --warehouse @/w --snapshots @/none")
-    run("compact landing.cleansed --warehouse @/w")
-    assert run("superseded --warehouse @/w --keep-versions 1").count("/landing/cleansed/") == 2
+    run("compact intermediate.cleansed --warehouse @/w")
+    assert run("superseded --warehouse @/w --keep-versions 1").count("/intermediate/cleansed/") == 3
 
 
 def test_an_update_holds_back_a_file_with_errors_until_it_is_accepted(spark, tmp_path, run, land):
@@ -102,6 +117,14 @@ def test_queries_are_listed_and_run_by_name(run, folders):
     assert "Old Market" in run("sql --warehouse @/w 'select zone_name from marts_dim_zone'")
 
 
+@pytest.mark.parametrize(("vendor", "status", "verdict"), [(1, 0, "pass"), (5, 1, "error")])
+def test_a_report_stores_its_verdict_and_sets_the_exit_status(spark, tmp_path, run, vendor, status, verdict):
+    report = f"query source_quality_report --input {write_tables(tmp_path / 'inputs', [record(vendor=vendor)])}"
+    run(report, status)
+    run(f"{report} --warehouse @/w", status)
+    assert Warehouse(spark, f"{tmp_path}/w").notes["verdict"] == verdict
+
+
 def test_a_pattern_that_matches_nothing_cannot_empty_the_warehouse(run):
     with pytest.raises(SystemExit, match="no file"):
         run(f"build --landing @/landing {LOOKUPS} --warehouse @/w")

@@ -11,7 +11,8 @@ from meterhouse.operators import marts
 from meterhouse.operators.enrichment import with_mart_measures
 from meterhouse.operators.populations import cleansed_records, trusted_trips
 from meterhouse.operators.staging import stage_zones
-from meterhouse.plans import loading, lookups
+from meterhouse.plans import live_fact, loading, lookups
+from meterhouse.plans.build import Inputs, build_warehouse
 from meterhouse.plans.incremental import Updater
 from meterhouse.plans.live_fact import LiveFact
 from meterhouse.plans.queries import upsert_zone_lookup
@@ -19,7 +20,17 @@ from meterhouse.settings import Period, Rules, SuspectBounds
 from meterhouse.sources.dataset import Dataset
 from meterhouse.sources.warehouse import BY_PICKUP_DAY, BY_PICKUP_MONTH, Warehouse
 from tests.odd_tables import LATE_FILES
-from tests.records import MONDAY, bag, on_day, raw_trips, record, staged_payment_types, staged_zones, values
+from tests.records import (
+    MONDAY,
+    bag,
+    on_day,
+    raw_trips,
+    record,
+    staged_payment_types,
+    staged_zones,
+    values,
+    write_tables,
+)
 
 GRAINS = pytest.mark.parametrize("partitioning", [BY_PICKUP_DAY, BY_PICKUP_MONTH], ids=lambda layout: layout.grain)
 
@@ -54,6 +65,67 @@ def test_withdrawn_files_stay_withdrawn(spark, folders):
     assert bag(fact.read()) == expected
 
 
+def test_withdrawing_a_file_that_never_came_bans_nothing_and_a_ban_is_reported(spark, caplog):
+    fact = LiveFact(Warehouse(spark))
+    first, late = (cleansed_records(raw_trips(spark, *records)) for records in (FIRST, LATE))
+    fact.merge(first)
+    assert fact.retract("02", first) == [] and not fact.warehouse.notes
+    fact.merge(late)
+    assert values(fact.read(), "total_amount_usd") == [24, 30]
+    fact.retract("02", first.union(late))
+    fact.merge(late)
+    assert "2 records were turned away, because 02 was withdrawn" in caplog.text
+
+
+def test_a_merge_ranks_only_rivals_and_copies_only_days_that_lose_a_record(spark, monkeypatch):
+    fact, ranked, rank = LiveFact(Warehouse(spark)), [], live_fact.preferred_records
+    stored = [on_day(day, vendor=vendor) for day in (1, 2, 3) for vendor in range(2000)]
+    fact.merge(cleansed_records(raw_trips(spark, *stored)))
+    folders = fact.warehouse.folders(tables.LIVE_FACT)
+
+    def counted(records, *order):
+        ranked.append(records.count())
+        return rank(records, *order)
+
+    monkeypatch.setattr(live_fact, "preferred_records", counted)
+    correction, copy, new = on_day(1, vendor=7, file="02", total=30.0), on_day(2, vendor=7), on_day(3, vendor=None)
+    changes = fact.apply(cleansed_records(raw_trips(spark, correction, copy, new)))
+    assert ranked == [5] and fact.read().count() == 6001
+    assert (values(changes.gained, "total_amount_usd"), values(changes.lost, "total_amount_usd")) == ([24, 30], [24])
+    assert [folder in fact.warehouse.folders(tables.LIVE_FACT) for folder in folders] == [False, True, True]
+
+
+def test_updates_after_a_build_end_where_a_rebuild_would(spark, tmp_path, location):
+    inputs = Inputs.of(Dataset(spark, write_tables(tmp_path, FIRST)))
+    updater = Updater(location, staged_zones(spark), staged_payment_types(spark))
+
+    def assert_equals_a_build_of(*records):
+        raw = replace(inputs, trips=raw_trips(spark, *records))
+        rebuilt = build_warehouse(raw, None, keep=(), stop_after=tables.TRIPS_BY_TIME).relations
+        for name in (tables.TRIP_FACT, *tables.DASHBOARD_MARTS):
+            published = Warehouse(spark, location).read(name)
+            assert (published.columns, bag(published)) == (rebuilt[name].columns, bag(rebuilt[name]))
+
+    assert build_warehouse(inputs, location).published
+    assert updater.take_new_files(raw_trips(spark, *LATE)) == TOUCHED
+    assert updater.loaded_filenames() == {"01", "02"}
+    assert_equals_a_build_of(*FIRST, *LATE)
+
+    refilled, amendment = on_day(1, file="00", total=9.0), on_day(1, file="03", total=11.0)
+    updater.backfill_period(raw_trips(spark, refilled), Period(date(2026, 1, 1), date(2026, 1, 2)))
+    assert_equals_a_build_of(refilled, *FIRST[1:], *LATE)
+
+    updater.take_new_files(raw_trips(spark, amendment))
+    for filename in ("02", "03"):
+        updater.withdraw_file(filename)
+    assert_equals_a_build_of(refilled, *FIRST[1:])
+
+    assert build_warehouse(replace(inputs, trips=raw_trips(spark, *FIRST, *LATE)), location, keep=()).published
+    assert values(Warehouse(spark, location).read(tables.TRIP_FACT), "total_amount_usd") == [24] * 3
+    with pytest.raises(ValueError, match="did not keep its cleansed records"):
+        updater.take_new_files(raw_trips(spark, on_day(9, file="04")))
+
+
 @GRAINS
 def test_a_backfill_replaces_its_period_and_nothing_else(spark, partitioning):
     fact = LiveFact(Warehouse(spark), partitioning)
@@ -123,7 +195,7 @@ def test_a_load_that_stops_before_its_ledger_is_repeated_without_doubling(spark,
     monkeypatch.setattr(stopped, "append", append_rows_only)
     with pytest.raises(KeyboardInterrupt):
         loading.load_new_files(stopped, offered)
-    assert stopped.tables == [tables.LOADED_RECORDS]
+    assert stopped.tables == [tables.CLEANSED]
 
     restarted = Warehouse(spark, location)
     loading.load_new_files(restarted, offered)

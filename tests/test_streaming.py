@@ -8,12 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from meterhouse import tables
+from meterhouse.operators.populations import trusted_trips
 from meterhouse.plans.live_fact import LiveFact
+from meterhouse.sources.landing import scan_parquet_glob
 from meterhouse.sources.schemas import TRIP_FILE
 from meterhouse.sources.warehouse import Warehouse
 from meterhouse.streaming import monitors, upkeep
 from meterhouse.streaming.inbox import read_inbox, replay
-from tests.records import MONDAY, as_arrow, on_day, record, staged_zones, values, write_file
+from tests.records import MONDAY, as_arrow, bag, on_day, record, staged_zones, values, write_file
 
 
 @pytest.fixture
@@ -94,7 +96,7 @@ def test_an_alert_is_withdrawn_when_the_share_falls(deliver):
 @pytest.mark.parametrize(
     ("job", "table", "count"),
     [
-        (upkeep.ingest_trips, tables.LOADED_RECORDS, "count(*)"),
+        (upkeep.ingest_trips, tables.CLEANSED, "count(*)"),
         (monitors.zone_pickups, tables.ZONE_PICKUPS, "sum(record_count)"),
     ],
 )
@@ -130,12 +132,22 @@ def test_a_new_checkpoint_cannot_silently_skip_batches(deliver, tmp_path):
         deliver(from_scratch, [record()])
 
 
-def test_a_table_of_many_files_is_replayed_in_place(spark, tmp_path):
-    for day in range(1, 10):
+def test_a_stream_and_a_scan_of_files_in_parts_pick_the_same_winner(spark, tmp_path, location):
+    inbox = tmp_path / "in box"
+    write_file(inbox / "2026-02.parquet" / "part-00007.parquet", as_arrow([record(total=10.0)], TRIP_FILE))
+    write_file(inbox / "2026-03.parquet" / "part-00001.parquet", as_arrow([record(total=99.0)], TRIP_FILE))
+    upkeep.trip_fact(read_inbox(spark, str(inbox)), location).trigger(availableNow=True).start().awaitTermination()
+    streamed = LiveFact(Warehouse(spark, location)).read()
+    assert values(streamed, "source_filename", "total_amount_usd") == [("2026-03.parquet", 99)]
+    assert bag(streamed) == bag(trusted_trips(scan_parquet_glob(spark, str(inbox), "*.parquet")))
+
+
+def test_the_batches_of_a_replay_are_bounded_in_bytes(spark, tmp_path):
+    for day in range(1, 6):
         write_file(tmp_path / f"day-{day}.parquet", as_arrow([on_day(day)], TRIP_FILE))
-    filled = replay(spark, upkeep.ingest_trips, str(tmp_path))
-    assert filled.version == 3
-    origins = values(filled.read(tables.LOADED_RECORDS), "source_filename")
+    filled = replay(spark, upkeep.ingest_trips, str(tmp_path), max_batch_bytes=1)
+    assert filled.version == 5
+    origins = values(filled.read(tables.CLEANSED), "source_filename")
     assert origins == sorted(file.name for file in tmp_path.iterdir())
 
 
@@ -149,4 +161,4 @@ def test_a_single_file_is_replayed_in_several_batches_with_one_restart(spark, tm
 
     filled = replay(spark, job, str(tmp_path / "all.parquet"))
     assert (versions_at_start, filled.version) == ([0, 1], 3)
-    assert filled.read(tables.LOADED_RECORDS).count() == 30
+    assert filled.read(tables.CLEANSED).count() == 30
