@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -24,7 +24,6 @@ from meterhouse.llm.batches import Columns, map_texts, with_measures
 from meterhouse.llm.chaining import Match, align_chain, collinear_chains
 from meterhouse.llm.frames import attach, lookup_table, one_row_per_id, store, without_spans
 from meterhouse.llm.words import Words
-from meterhouse.operators.combining import broadcast_if_small
 
 SEEDS = "doc_id long, word int, seed long, sequel long"
 CHAINS = "array<struct<source_id long, first int, last int, matches array<array<int>>>>"
@@ -33,6 +32,9 @@ FINDINGS = """n_words long, n_repeated_words long, repeated_spans array<struct<s
     passages array<struct<first_word int, n_words int, source_id long, source_word int, source_words int, edits int>>"""
 # Excerpts begin and end at multiples of this many words, so that the chains into one passage share an excerpt.
 EXCERPT_GRID = 32
+# A seed is hot from about this many occurrences on, if it is also among so many most frequent ones.
+HOT_OCCURRENCES, MAX_HOT_SEEDS = 1024, 500_000
+HOT_SAMPLE_STRIDE = 128
 
 
 @dataclass(frozen=True)
@@ -129,16 +131,41 @@ def _minimizers(words: Words, kmers: np.ndarray, search: PassageSearch) -> np.nd
 
 def _matches(seeds: DataFrame) -> DataFrame:
     """Each seed that an earlier document has too, as a ``match``: source, word, source word, whether it goes on."""
-    holders = seeds.groupBy("seed").agg((F.min("doc_id") < F.max("doc_id")).alias("several"))
-    shared = store(seeds.join(lookup_table(holders.where("several").select("seed")), "seed", "left_semi"))
-    first_alike = store(shared.groupBy("seed", "sequel").agg(F.min(F.struct("doc_id", "word")).alias("alike")))
-    first_of_all = lookup_table(first_alike.groupBy("seed").agg(F.min("alike").alias("earliest")))
-    joined = shared.join(first_of_all, "seed").where("earliest.doc_id < doc_id")
-    joined = joined.join(broadcast_if_small(first_alike), ["seed", "sequel"], "left")
-    goes_on = F.coalesce(F.col("alike.doc_id") < F.col("doc_id"), F.lit(False))
+    hot = F.broadcast(store(_hot_seeds(seeds)))
+    traced = _trace_by_sorting(seeds.join(hot, "seed", "left_anti")).unionByName(
+        _trace_by_joining(store(seeds.join(hot, "seed", "left_semi")))
+    )
+    goes_on = F.col("sequel").isNotNull() & (F.col("alike.doc_id") < F.col("doc_id"))
     source = F.when(goes_on, F.col("alike")).otherwise(F.col("earliest"))
     match = F.array(source["doc_id"], "word", source["word"], goes_on.cast("long"))
-    return joined.select("doc_id", match.alias("match"))
+    return traced.where("earliest.doc_id < doc_id").select("doc_id", match.alias("match"))
+
+
+def _hot_seeds(seeds: DataFrame) -> DataFrame:
+    """The most frequent seeds, going by a sample. This chooses how a seed is traced, and never what is found."""
+    sample = seeds.where(F.pmod(F.xxhash64("doc_id", "word"), F.lit(HOT_SAMPLE_STRIDE)) == 0)
+    frequent = sample.groupBy("seed").count().where(F.col("count") * HOT_SAMPLE_STRIDE >= HOT_OCCURRENCES)
+    return frequent.orderBy(F.desc("count"), "seed").limit(MAX_HOT_SEEDS).select("seed")
+
+
+def _trace_by_sorting(seeds: DataFrame) -> DataFrame:
+    """Add the ``earliest`` place of each seed, and the earliest with the same sequel, ``alike``, in one shuffle."""
+    first_place = F.min(F.struct("doc_id", "word"))
+    counted = seeds.withColumn("occurrences", F.count("*").over(Window.partitionBy("seed")))
+    shared = counted.where("occurrences > 1").drop("occurrences")
+    return shared.withColumns(
+        {
+            "earliest": first_place.over(Window.partitionBy("seed")),
+            "alike": first_place.over(Window.partitionBy("seed", "sequel")),
+        }
+    )
+
+
+def _trace_by_joining(seeds: DataFrame) -> DataFrame:
+    """Like :func:`_trace_by_sorting`, by partial minima and joins that can spread one seed over many tasks."""
+    alike = lookup_table(seeds.groupBy("seed", "sequel").agg(F.min(F.struct("doc_id", "word")).alias("alike")))
+    earliest = lookup_table(alike.groupBy("seed").agg(F.min("alike").alias("earliest")))
+    return seeds.join(earliest, "seed").join(alike, ["seed", "sequel"], "left")
 
 
 def _chains(matches: DataFrame, search: PassageSearch) -> DataFrame:
