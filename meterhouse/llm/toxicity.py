@@ -20,16 +20,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.llm.batches import Columns, map_texts, with_measures
-from meterhouse.llm.frames import lookup_table, store
+from meterhouse.llm.frames import lookup_table, one_row_per_id, store
 from meterhouse.llm.fuzzy_lexicon import ANY_ENDING, FuzzyLexicon
 from meterhouse.llm.words import Words
 
-HITS = "n_words long, hits array<struct<term string, edits int, n int, context double>>"
+HITS = "n_words long, hits array<struct<term string, edits int, n int, forms int, context double>>"
 WORD = re.compile(r"[^\W_]+(?:[*@$!][^\W_]+)*")
 QUOTATION = re.compile(r'"[^"\n]{1,400}"|[“„«][^“”„«»\n]{1,400}[”“»]|^>.*', re.MULTILINE)
 # Signs that are written for the letters that they resemble.
 LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
 STEM_LETTERS = (5, 7)
+# An example counts once for each form in which it has a stem or a misspelling, but no more often than this.
+MAX_VOTES = 3
 SHINGLE_WORDS = 5
 
 # Words that report speech or mention a word, and words that address the reader, in English, French, German and Spanish.
@@ -76,9 +78,9 @@ class ToxicityModel:
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``n_words``, ``hits`` and a ``score`` from 0 to 1, in place of such columns. Nothing is shuffled.
 
-    ``hits`` has each spelling that occurs in ``text``, how often, and the sum of its context factors. Every row is
-    scored by its whole text alone, so ids may be null or repeat. A null or empty text gets the score of any other
-    without hits, and an empty table stays empty.
+    ``hits`` has each spelling that occurs in ``text``, how often, in how many forms, and the sum of its context
+    factors. Every row is scored by its whole text alone, so ids may be null or repeat. A null or empty text gets the
+    score of any other without hits, and an empty table stays empty.
     """
     found = _with_hits(documents, {term: len(weights) - 1 for term, weights in model.lexicon.items()}, model.context)
     entries = [f"{term}/{edits}={weight}" for term, row in model.lexicon.items() for edits, weight in enumerate(row)]
@@ -120,7 +122,7 @@ def fit_toxicity(
 
     found = store(_with_hits(examples, reach, context).drop("text"))
     hits = found.select("example", "toxic", "n_words", F.inline_outer("hits"))
-    seen = lookup_table(hits.groupBy("term", "edits").agg(F.array(*_class_counts()).alias("seen")))
+    seen = lookup_table(hits.groupBy("term", "edits").agg(F.array(*map(F.sum, _votes())).alias("seen")))
     weigh = _Weigher(seen, base_rate, min_evidence)
 
     # Each example is weighed as if it had not been seen, or the curve would trust the lexicon too much.
@@ -157,7 +159,8 @@ class _HitFinder:
                 in_quotes = bool(starts) and bisect_right(quote_edges, starts[place]) % 2 == 1
                 counts[spellings[word]] += 1
                 contexts[spellings[word]] += self._context.score(words, place, in_quotes)
-        return [(term, edits, n, contexts[edits, term]) for (edits, term), n in sorted(counts.items())]
+        forms = Counter(spellings[word] for word in spellings.keys() & words)
+        return [(hit[1], hit[0], n, forms[hit], contexts[hit]) for hit, n in sorted(counts.items())]
 
     @cached_property
     def _lexicon(self) -> FuzzyLexicon:
@@ -166,7 +169,7 @@ class _HitFinder:
 
 @dataclass(frozen=True)
 class _Weigher:
-    """Turns the numbers of toxic and clean examples in which a spelling was ``seen`` into its weight."""
+    """Turns the votes of the toxic and the clean examples in which a spelling was ``seen`` into its weight."""
 
     seen: DataFrame
     base_rate: float
@@ -181,8 +184,7 @@ class _Weigher:
 
     def without_own_example(self, hits: DataFrame) -> DataFrame:
         def less_own(counts: str, applies: Column) -> Column:
-            own = (applies & F.col("toxic"), applies & ~F.col("toxic"))
-            return F.array(*(F.col(counts)[index] - is_own.cast("int") for index, is_own in enumerate(own)))
+            return F.array(*(F.col(counts)[index] - own * applies.cast("int") for index, own in enumerate(_votes())))
 
         weight = self._weight(less_own("exact", F.col("edits") == 0), less_own("seen", F.lit(True)))
         return self._with_counts(hits).withColumn("weight", weight)
@@ -235,17 +237,18 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
 
     valid = labels.where("doc_id is not null and toxic in (0, 1)")
     drawn = valid.groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = documents.select("doc_id", "text").join(lookup_table(drawn.limit(max_examples)), "doc_id")
+    sample = one_row_per_id(documents.select("doc_id", "text")).join(lookup_table(drawn.limit(max_examples)), "doc_id")
     keyed = with_measures(sample, least_shingles, "example long")
     return keyed.groupBy("example").agg(F.max(F.struct("toxic", "text")).alias("one")).select("example", "one.*")
 
 
 def _term_counts(examples: DataFrame) -> DataFrame:
-    """In how many ``toxic`` and ``clean`` examples each word and each stem occurs."""
+    """The votes that each word and each stem gets from ``toxic`` and from ``clean`` examples."""
 
-    def terms_of(text: bytes) -> set[str]:
+    def terms_of(text: bytes) -> list[str]:
         words = set(map(_undisguised, set(WORD.findall(text.decode(errors="replace").lower()))))
-        return words | {word[:size] + ANY_ENDING for size in STEM_LETTERS for word in words if len(word) >= size}
+        stems = Counter(word[:size] + ANY_ENDING for size in STEM_LETTERS for word in words if len(word) >= size)
+        return [*words, *(stem for votes in range(MAX_VOTES) for stem, forms in stems.items() if forms > votes)]
 
     def count_terms(slices: Iterator[tuple]) -> Iterator[Columns]:
         for texts, labels in slices:
@@ -260,8 +263,9 @@ def _term_counts(examples: DataFrame) -> DataFrame:
     return partial.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def _class_counts() -> tuple[Column, Column]:
-    return F.count_if("toxic"), F.count_if(~F.col("toxic"))
+def _votes() -> list[Column]:
+    """What the hits of one spelling in one example add to its toxic and to its clean count."""
+    return [F.least("forms", F.lit(MAX_VOTES)) * side.cast("int") for side in (F.col("toxic"), ~F.col("toxic"))]
 
 
 def _evidence(toxic: Column, clean: Column, base_rate: float) -> Column:
