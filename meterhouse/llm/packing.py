@@ -15,10 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from meterhouse.llm.batches import Columns, map_texts
-from meterhouse.llm.frames import one_row_per_id, store
+from meterhouse.llm.frames import one_row_per_id, store, unused_name
 from meterhouse.llm.tokens import TOKEN_ID, Encoder
 from meterhouse.llm.words import cut_at, running_totals
 
@@ -95,21 +94,23 @@ def pack_pieces(pieces: DataFrame, limits: SequenceLimits = SequenceLimits(), po
     An empty table stays empty.
     """
     pieces = store(pieces.drop("sequence_id", "offset"))
-    pools = max(1, math.ceil(pieces.count() / pool_size))
-    identity = F.coalesce("doc_id", pieces.metadataColumn("_metadata")["row_index"])
+    pools, address = max(1, math.ceil(pieces.count() / pool_size)), unused_name()
+    stored_at = pieces.metadataColumn("_metadata")
+    addressed = pieces.withColumn(address, F.concat_ws("#", stored_at["row_index"], stored_at["file_name"]))
+    identity = F.coalesce("doc_id", F.substring_index(address, "#", 1).cast("long"))
 
     def pack_pool(members: pa.Table) -> pa.Table:
-        doc_ids, numbers, lengths = (column.fill_null(0).to_numpy() for column in members.columns[:3])
+        doc_ids, numbers, lengths = (members[name].fill_null(0).to_numpy() for name in ("doc_id", "piece", "length"))
         order = np.lexsort([numbers, doc_ids, -lengths])
-        sequences, offsets = np.empty((2, len(order)), np.int64)
-        sequences[order], offsets[order] = best_fit(lengths[order], limits)
+        sequences, offsets = best_fit(lengths[order], limits)
         sequences += members["pool"][0].as_py() << 32
-        return pa.table({"row": members["row"], "sequence_id": sequences, "offset": offsets})
+        return pa.table({address: members[address].take(order), "sequence_id": sequences, "offset": offsets})
 
     pool = F.pmod(F.xxhash64(identity, "piece"), F.lit(pools))
-    dealt = pieces.select("doc_id", "piece", "length", pool.alias("pool"), F.struct("*").alias("row"))
-    placed = StructType().add("row", pieces.schema).add("sequence_id", "long").add("offset", "long")
-    return dealt.groupBy("pool").applyInArrow(pack_pool, placed).select("row.*", "sequence_id", "offset")
+    dealt = addressed.select("doc_id", "piece", "length", address, pool.alias("pool")).groupBy("pool")
+    # Only lengths go to Python. The token ids meet their places afterwards, in the JVM.
+    places = dealt.applyInArrow(pack_pool, f"{address} string, sequence_id long, offset long")
+    return addressed.join(places, address).drop(address)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
