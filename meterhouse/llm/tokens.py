@@ -6,20 +6,20 @@ import json
 import os
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import pairwise
+from itertools import chain, filterfalse
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from meterhouse.llm.words import cut_at, running_totals
 
 TOKEN_ID = np.dtype("<u4")
 CACHED_PIECES = 500_000
-PIECES_PER_CALL = 2_000
+MODEL_EXTRAS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
 
 STOPS = b",.\n"
 IS_STOP = bytes(byte in STOPS for byte in range(256))
@@ -42,38 +42,43 @@ class Encoder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         definition = Path(path).read_text(encoding="utf-8")
-        self._by_words = _encodes_word_by_word(json.loads(definition))
+        settings = json.loads(definition)
+        self._token_bytes = _token_bytes(settings) if _encodes_word_by_word(settings) else None
         self._definition = spark.sparkContext.broadcast(definition)
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: Sequence[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, each followed by ``end_id``, and the offsets that part them, from 0 to the end."""
-        if self._by_words:
-            pieces, first_pieces = _word_pieces(texts)
-            distinct = pieces.dictionary_encode()
-            spelled = distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
-            encoded = pa.array(self._recall(spelled), pa.large_binary()).take(distinct.indices)
-        else:
-            encoded, first_pieces = pa.array(self._tokenize(texts), pa.large_binary()), np.arange(len(texts) + 1)
-        _, offsets, data = encoded.buffers()
-        bounds = np.frombuffer(offsets, np.int64)[first_pieces] // TOKEN_ID.itemsize
-        ids = np.frombuffer(data, TOKEN_ID, count=bounds[-1])
+        texts = [text.decode(errors="replace").encode() for text in texts]
+        ids, bounds = self._tokenize(texts) if self._token_bytes is None else self._by_pieces(texts)
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
+    def _by_pieces(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        pieces, first_pieces = _word_pieces(texts)
+        distinct = pieces.dictionary_encode()
+        packed = self._recall(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
+        _, offsets, data = pa.array(packed, pa.large_binary()).take(distinct.indices).buffers()
+        bounds = np.frombuffer(offsets, np.int64)[first_pieces] // TOKEN_ID.itemsize
+        return np.frombuffer(data, TOKEN_ID, count=bounds[-1]), bounds
+
     def _recall(self, pieces: list[bytes]) -> list[bytes]:
         if len(self._known) > CACHED_PIECES:
             self._known.clear()
-        new = [piece for piece in pieces if piece not in self._known]
-        self._known.update(zip(new, self._tokenize(new)))
-        return [self._known[piece] for piece in pieces]
-
-    def _tokenize(self, pieces: Sequence[bytes]) -> list[bytes]:
-        packed = []
-        for start, end in pairwise(range(0, len(pieces) + PIECES_PER_CALL, PIECES_PER_CALL)):
-            strings = [piece.decode(errors="replace") for piece in pieces[start:end]]
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            packed += [pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
-        return packed
+        self._learn(list(filterfalse(self._known.__contains__, pieces)))
+        return list(map(self._known.__getitem__, pieces))
+
+    def _learn(self, pieces: list[bytes]) -> None:
+        """Encode new pieces. Those that open a word are strung together, and parted again by the size of each token."""
+        data, edges = b"".join(pieces), running_totals(list(map(len, pieces)))
+        heads = np.union1d(0, edges[~_opens_word(data, edges)[edges]])
+        ids, _ = self._tokenize(cut_at(data, heads).to_pylist())
+        bounds = np.searchsorted(running_totals(self._token_bytes[ids]), edges)
+        self._known.update(zip(pieces, cut_at(ids.tobytes(), bounds * TOKEN_ID.itemsize).to_numpy(False)))
+
+    def _tokenize(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), TOKEN_ID)
+        return ids, running_totals(list(map(len, encodings)))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -85,27 +90,43 @@ class Encoder:
         return tokenizer
 
 
-def _encodes_word_by_word(definition: dict) -> bool:
+def _encodes_word_by_word(settings: dict) -> bool:
     """Whether the tokenizer splits by the byte-level pattern alone, and no added token can reach across a cut."""
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
+    if not (splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and model.get("type") == "BPE"):
+        return False
     reaching = [
         token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"].encode()) & set(b" " + STOPS)
-        for token in definition.get("added_tokens", [])
+        for token in settings["added_tokens"]
     ]
-    by_pattern = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    return by_pattern and not (splitter["add_prefix_space"] or definition.get("normalizer") or any(reaching))
+    extras = [splitter["add_prefix_space"], settings.get("normalizer"), *map(model.get, MODEL_EXTRAS), *reaching]
+    return not any(extras) and model["vocab"].keys() >= set(ByteLevel.alphabet())
+
+
+def _token_bytes(settings: dict) -> np.ndarray:
+    """How many bytes of text each id stands for. A byte-level vocabulary spells each byte as one character."""
+    sizes = {token_id: len(token) for token, token_id in settings["model"]["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in settings["added_tokens"]}
+    return np.array([sizes.get(token_id, 0) for token_id in range(max(sizes) + 1)], np.int32)
 
 
 def _word_pieces(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
     """Cut before each space that opens a word, and between a letter and a stop. Also gives each text's first piece."""
-    data = b"".join(texts)
-    text_starts = running_totals([len(text) for text in texts])
-    kinds = (STARTS_NO_SPACE, IS_ASCII_LETTER, IS_STOP)
-    opens, letter, stop = (np.frombuffer(data.translate(kind), bool) for kind in kinds)
-    at_text = np.zeros(len(data) + 1, bool)
-    at_text[text_starts] = True
-    cuts = at_text.copy()
-    cuts[:-2] |= (np.frombuffer(data, np.uint8)[:-1] == ord(" ")) & opens[1:] & ~at_text[1:-1]
-    cuts[1:-1] |= letter[:-1] & stop[1:]
+    data, text_starts = b"".join(texts), running_totals(list(map(len, texts)))
+    cuts = _opens_word(data, text_starts)
+    cuts[1:-1] |= _flags(data, IS_ASCII_LETTER)[:-1] & _flags(data, IS_STOP)[1:]
+    cuts[text_starts] = True
     offsets = np.flatnonzero(cuts)
     return cut_at(data, offsets), np.searchsorted(offsets, text_starts)
+
+
+def _opens_word(data: bytes, edges: np.ndarray) -> np.ndarray:
+    """For each offset, whether it has a space that is followed, before the next edge, by anything but white space."""
+    opens = np.zeros(len(data) + 1, bool)
+    opens[:-2] = (np.frombuffer(data, np.uint8)[:-1] == ord(" ")) & _flags(data, STARTS_NO_SPACE)[1:]
+    opens[edges - 1] = False
+    return opens
+
+
+def _flags(data: bytes, table: bytes) -> np.ndarray:
+    return np.frombuffer(data.translate(table), bool)
