@@ -56,8 +56,13 @@ class FuzzyLexicon:
         """Where ``letter`` leads if it is surplus, or stands for the next letter of a term."""
         reached = []
         for node, edits in nodes:
-            reached.append((node, edits + (node not in self._endings)))
-            reached += [(child, edits + (letter != expected)) for expected, child in self._children[node].items()]
+            children = self._children[node]
+            if node in self._endings:
+                reached.append((node, edits))
+            elif edits < self._reach[node]:
+                reached += [(node, edits + 1), *((child, edits + 1) for child in children.values())]
+            if letter in children:
+                reached.append((children[letter], edits))
         return reached
 
     def _state(self, reached: list[tuple[int, int]]) -> tuple | None:
@@ -66,8 +71,11 @@ class FuzzyLexicon:
         while reached:
             node, edits = reached.pop()
             if edits < fewest.get(node, self._reach[node] + 1):
-                fewest[node] = edits
-                reached += [(child, edits + (child not in self._endings)) for child in self._children[node].values()]
+                fewest[node], children = edits, self._children[node]
+                if edits < self._reach[node]:
+                    reached += [(child, edits + 1) for child in children.values()]
+                if ANY_ENDING in children:
+                    reached.append((children[ANY_ENDING], edits))
         if not fewest:
             return None
         nodes = tuple(sorted(fewest.items()))

@@ -13,7 +13,7 @@ from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from itertools import chain, filterfalse, pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -33,6 +33,7 @@ STEM_LETTERS = (5, 7)
 # An example counts once for each form in which it has a stem or a misspelling, but no more often than this.
 MAX_VOTES = 3
 SHINGLE_WORDS = 5
+REMEMBERED_WORDS = 500_000
 
 # Words that report speech or mention a word, and words that address the reader, in English, French, German and Spanish.
 REPORTING = frozenset(
@@ -133,20 +134,26 @@ def fit_toxicity(
 
 
 class _HitFinder:
-    """Finds the spellings of a lexicon in texts. Its automaton is built up as a task goes."""
+    """Finds the spellings of a lexicon in texts. Its automaton, and a list of words to skip, grow as a task goes."""
 
     def __init__(self, reach: Mapping[str, int], context: ContextRule) -> None:
         self._reach, self._context = reach, context
+        self._harmless: set[str] = set()
 
     def __call__(self, texts: list[bytes]) -> Columns:
         lowered = [text.decode(errors="replace").lower() for text in texts]
         words = [WORD.findall(text) for text in lowered]
-        spellings = {word: found for word in set().union(*words) if (found := self._spelling(word))}
+        spellings = self._spellings(words)
         hits = [self._hits(*document, spellings) for document in zip(lowered, words)]
         return {"n_words": list(map(len, words)), "hits": hits}
 
-    def _spelling(self, word: str) -> tuple[int, str] | None:
-        return self._lexicon.nearest(_undisguised(word))
+    def _spellings(self, words: list[list[str]]) -> dict[str, tuple[int, str]]:
+        if len(self._harmless) > REMEMBERED_WORDS:
+            self._harmless.clear()
+        doubtful = set(filterfalse(self._harmless.__contains__, chain.from_iterable(words)))
+        spellings = {word: found for word in doubtful if (found := self._lexicon.nearest(_undisguised(word)))}
+        self._harmless |= doubtful.difference(spellings)
+        return spellings
 
     def _hits(self, text: str, words: list[str], spellings: Mapping[str, tuple[int, str]]) -> list[tuple]:
         if spellings.keys().isdisjoint(words):
