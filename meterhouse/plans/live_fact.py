@@ -45,6 +45,17 @@ class Changes:
     lost: DataFrame
 
 
+def stored_rivals(warehouse: Warehouse, name: str, arrived: DataFrame) -> DataFrame:
+    """The rows of a partitioned table that share a trip key with an ``arrived`` record.
+
+    Records for partitions that are still empty are left out of the search. Those are most of a timely delivery, so
+    the keys that remain are usually few enough to broadcast.
+    """
+    partitioning = warehouse.partitioning(name)
+    keys = TripKeys(arrived.where(partitioning.value().isin(warehouse.partitions(name))))
+    return keys.rivals_in(warehouse.read(name, set(map(partitioning.holding, keys.days))))
+
+
 class LiveFact:
     """The live fact of a warehouse. Its methods take cleansed records, which should all share the same bounds.
 
@@ -79,9 +90,8 @@ class LiveFact:
         if not self.is_stored:
             self.warehouse.append(name, preferred_records(arrived), self.partitioning)
             return Changes(self.warehouse.partitions(name), self.warehouse.read(name), self.warehouse.read(name, ()))
-        keys = TripKeys(arrived)
-        touched = sorted({self.partitioning.holding(day) for day in keys.days})
-        rivals = materialize(keys.rivals_in(earlier.read(name, touched)))
+        touched = sorted(self.partitioning.touched_by(arrived))
+        rivals = materialize(stored_rivals(earlier, name, arrived))
         contest = rivals.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
         winners = preferred_records(contest, "is_new")
         self.warehouse.append(name, winners.where("is_new").drop("is_new"), self.partitioning)

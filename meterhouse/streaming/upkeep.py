@@ -23,11 +23,11 @@ from meterhouse.functions import clock
 from meterhouse.functions.amounts import TOTAL, total_or_zero
 from meterhouse.functions.conditions import within
 from meterhouse.operators.combining import broadcast_if_small, stack
-from meterhouse.operators.dedupe import TripKeys, drop_suspects, narrowed
+from meterhouse.operators.dedupe import drop_suspects, narrowed
 from meterhouse.operators.enrichment import join_pickup_zone
 from meterhouse.operators.populations import cleansed_records, timed_records
 from meterhouse.operators.staging import stage_trips
-from meterhouse.plans.live_fact import LiveFact
+from meterhouse.plans.live_fact import LiveFact, stored_rivals
 from meterhouse.plans.loading import route_records
 from meterhouse.session import side_by_side
 from meterhouse.settings import DEFAULT_RULES, REPORTING_PERIOD, Period, Rules
@@ -95,9 +95,7 @@ def hourly_volume(
         earlier = warehouse.frozen()
         keys = batch.selectExpr("*", "false as is_known")
         if tables.SEEN_RIDES in earlier.tables:
-            arrived = TripKeys(batch)
-            seen = earlier.read(tables.SEEN_RIDES, set(map(partitioning.holding, arrived.days)))
-            keys = keys.union(arrived.rivals_in(seen).selectExpr("*", "true as is_known"))
+            keys = keys.union(stored_rivals(earlier, tables.SEEN_RIDES, batch).selectExpr("*", "true as is_known"))
         rides = keys.groupBy(*TRIP_KEY).agg(F.expr("max(is_known) as is_known"))
         warehouse.append(tables.SEEN_RIDES, rides.where("not is_known").drop("is_known"), partitioning)
         deltas = join_pickup_zone(warehouse.read(tables.SEEN_RIDES, since=earlier), zones).select(
