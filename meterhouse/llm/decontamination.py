@@ -117,35 +117,42 @@ def _hash_set(windows: pa.Table) -> dict:
     return dict(lengths=lengths, shift=64 - slot_bits, taken=taken, hashes=hashes[order], windows=windows.take(order))
 
 
-def _verified_hits(words: Words, known: dict) -> list[tuple[int, int, str | None]]:
-    """The first word, end and item of every occurrence of a known window, by first word."""
-    hits = []
+def _verified_hits(words: Words, known: dict) -> tuple[list[tuple[int, int, bytes]], dict[bytes, list]]:
+    """The first word, end and phrase of every occurrence of a known window, in order; and each phrase's items.
+
+    A phrase is looked up once, so one that many items share costs no more per occurrence than any other.
+    """
+    hits, items = [], {}
     for length in known["lengths"]:
         hashes = words.window_hashes(length)
         firsts = np.flatnonzero(known["taken"][hashes >> known["shift"]] & (words.room >= length))
         lows, highs = (np.searchsorted(known["hashes"], hashes[firsts], side) for side in ("left", "right"))
         for first, low, high in np.column_stack([firsts, lows, highs])[lows < highs].tolist():
             phrase = words.phrase(first, length)
-            entries = known["windows"][low:high].to_pylist()
-            hits += [(first, first + length, entry["item_id"]) for entry in entries if entry["phrase"] == phrase]
-    return sorted(hits, key=lambda hit: hit[0])
+            if phrase not in items:
+                entries = known["windows"][low:high].to_pylist()
+                items[phrase] = [entry["item_id"] for entry in entries if entry["phrase"] == phrase]
+            if items[phrase]:
+                hits.append((first, first + length, phrase))
+    return sorted(hits), items
 
 
 def _hit_spans(texts: list[bytes], known: Broadcast) -> Columns:
     words = _normalised(texts)
+    hits, items = _verified_hits(words, known.value)
     runs = []
-    for first, end, item_id in _verified_hits(words, known.value):
+    for first, end, phrase in hits:
         if runs and first < runs[-1][1]:
             runs[-1][1] = max(runs[-1][1], end)
-            runs[-1][2].add(item_id)
+            runs[-1][2].add(phrase)
         else:
-            runs.append([first, end, {item_id}])
+            runs.append([first, end, {phrase}])
     spans = [[] for _ in texts]
-    for first, end, item_ids in runs:
+    for first, end, phrases in runs:
         owner = words.owners[first]
         byte, word = words.text_starts[owner], words.bounds[owner]
         place = words.starts[first] - byte, words.ends[end - 1] - byte, first - word, end - word
-        spans[owner].append((*place, sorted(item_ids - {None})))
+        spans[owner].append((*place, sorted(set().union(*map(items.get, phrases)) - {None})))
     return {"n_words": words.counts, "hit_spans": spans}
 
 

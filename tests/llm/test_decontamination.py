@@ -67,9 +67,10 @@ def test_odd_rows_match_brute_force_however_the_set_is_split(spark, broadcast_by
 def test_a_hash_that_matches_by_chance_is_no_hit():
     known = decontamination._hash_set(pa.table({"item_id": ["1"], "phrase": [b"real words"]}))
     words = decontamination._normalised([b"some real words"])
-    assert decontamination._verified_hits(words, known) == [(1, 3, "1")]
+    hits, items = decontamination._verified_hits(words, known)
+    assert [(first, end, *items[phrase]) for first, end, phrase in hits] == [(1, 3, "1")]
     known["windows"] = pa.table({"item_id": ["1"], "phrase": [b"other words"]})
-    assert decontamination._verified_hits(words, known) == []
+    assert decontamination._verified_hits(words, known)[0] == []
 
 
 def test_contaminated_documents_go_and_lesser_traces_are_cut_out(spark):
@@ -87,3 +88,9 @@ def test_either_table_may_be_empty(spark):
     assert find_contamination(documents(spark, []), table(spark, BENCHMARK, ITEMS)).count() == 0
     (row,) = find_contamination(documents(spark, [QUESTION]), table(spark, [], ITEMS)).collect()
     assert (row.n_words, row.n_hit, row.item_ids, row.contaminated) == (30, 0, [], False)
+
+
+def test_a_window_of_many_items_in_a_text_that_repeats_it_throughout(spark):
+    items = spark.range(20_000).selectExpr("id as item_id", "repeat('la ', 13) as text")
+    (row,) = find_contamination(documents(spark, ["la " * 50_000]), items).collect()
+    assert (row.n_hit, len(row.hit_spans), len(row.item_ids)) == (50_000, 1, 20_000)
