@@ -6,7 +6,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import date
 from functools import partial
 
@@ -14,19 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse import tables
 from meterhouse.catalog import all_queries
-from meterhouse.dashboard.panels import PANELS, TOP_ZONE_COUNTS, ZONE_METRICS
+from meterhouse.dashboard.page import Widgets
+from meterhouse.dashboard.panels import GRAINS, PANELS, TIP_POPULATIONS, TOP_ZONE_COUNTS, ZONE_METRICS
 from meterhouse.operators.staging import stage_payment_types, stage_rate_codes, stage_zones
-from meterhouse.plans import loading, maintenance, snapshots
+from meterhouse.plans import loading, maintenance, snapshots, versions
 from meterhouse.plans.build import INTERMEDIATE_TRIPS, Inputs, build_warehouse
 from meterhouse.plans.incremental import Updater
 from meterhouse.quality.findings import ERROR
 from meterhouse.quality.report import VERDICT
 from meterhouse.session import start_session
 from meterhouse.settings import DEFAULT_RULES, Period, Rules, SuspectBounds
-from meterhouse.sources import schemas
+from meterhouse.sources import lookups, schemas
 from meterhouse.sources.dataset import Dataset
 from meterhouse.sources.landing import scan_union_by_name
-from meterhouse.sources.lookups import scan_csv_lookup
 from meterhouse.sources.scratch import scratch_folder
 from meterhouse.sources.warehouse import DRAFT, PUBLISHED, Warehouse
 from meterhouse.streaming import monitors, upkeep
@@ -77,7 +77,8 @@ def build(spark: SparkSession, options: Namespace) -> int:
     else:
         inputs = Inputs(_landed(spark, options), **{name: _lookup(spark, options, name) for name in LOOKUP_SCHEMAS})
     keep = [COPIES[name] for name in options.keep]
-    made = build_warehouse(inputs, options.warehouse, _rules(options), keep=keep, resume=options.resume)
+    switches = {name: getattr(options, name) for name in ("resume", "by_day", "accept_errors")}
+    made = build_warehouse(inputs, options.warehouse, _rules(options), keep=keep, **switches)
     made.summary().show(truncate=False)
     print("published" if made.published else "not published; the draft's quality_findings say why")
     return 0 if made.published else 1
@@ -100,6 +101,18 @@ def panel(spark: SparkSession, options: Namespace) -> None:
     _deliver(reader.panel(options.name, **_settings_for(PANELS[options.name][1], **_widgets(options))), options)
 
 
+def dashboard(spark: SparkSession, options: Namespace) -> None:
+    """Give every cell of every panel, from the stored marts or their snapshots."""
+    reader = snapshots.MartReader.open(spark, options.warehouse, options.snapshots)
+    _deliver(reader.page(Widgets(**_settings_for(Widgets, **_widgets(options)))), options)
+
+
+def compare(spark: SparkSession, options: Namespace) -> None:
+    """List the cells of the four marts that differ between two published versions."""
+    old, new = (Warehouse(spark, options.warehouse, version=version) for version in (options.old, options.new))
+    _deliver(versions.compare_marts(old, new).orderBy("mart_name", "row_label", "column_name"), options)
+
+
 def sql(spark: SparkSession, options: Namespace) -> None:
     """Run Spark SQL on a warehouse, whose table marts.trip_fact is the view marts_trip_fact, and so on."""
     Warehouse(spark, options.warehouse, DRAFT if options.draft else PUBLISHED, options.version).offer_views()
@@ -132,7 +145,24 @@ def withdraw(spark: SparkSession, options: Namespace) -> None:
 def backfill(spark: SparkSession, options: Namespace) -> None:
     """Replace the trips in --period with those of the landed files."""
     _needed(options, "period")
-    _report(_updater(spark, options).backfill_period(_landed(spark, options), _rules(options).period))
+    updater = _updater(spark, options)
+    # An old period must not become the reporting period of a warehouse that this run starts.
+    updater = replace(updater, rules=replace(updater.rules, period=DEFAULT_RULES.period))
+    load = updater.backfill_new_files if options.add else updater.backfill_period
+    _report(load(_landed(spark, options), Period(*options.period)))
+
+
+def extend(spark: SparkSession, options: Namespace) -> None:
+    """Move the end of the reporting period, and admit the loaded records that the old end kept out."""
+    _report(Updater.of(spark, options.warehouse).extend_period(options.end))
+
+
+def relabel(spark: SparkSession, options: Namespace) -> None:
+    """Carry a new edition of the zone file through the zone dimension, the trip fact and the marts."""
+    parsed = lookups.parse_zone_lines(lookups.scan_numbered_lines(spark, options.zones))
+    _report(Updater.of(spark, options.warehouse).relabel_zones(lookups.accepted_zones(parsed)))
+    print("lines that were left out:")
+    _deliver(lookups.refused_zone_lines(parsed).orderBy("line_no"), options)
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
@@ -187,6 +217,8 @@ def _parser() -> ArgumentParser:
     add = command(build, _warehouse_option, _landing_options, _lookup_options, _rule_options)
     add("--input", help="folder of input tables, instead of --landing and the three CSV files")
     add("--resume", action="store_true", help="keep the finished stages of a stopped build")
+    add("--by-day", action="store_true", help="lay the trips out by day, so that the first update need not")
+    add("--accept-errors", action="store_true", help="publish even if an error check fails")
     add("--keep", nargs="*", choices=COPIES, default=list(COPIES), help="copies of the trips to store (default: all)")
 
     add = command(export, _warehouse_option)
@@ -200,6 +232,13 @@ def _parser() -> ArgumentParser:
     add("name", choices=PANELS)
     add("--snapshots", help="folder of the snapshots")
 
+    add = command(dashboard, _warehouse_option, _widget_options, _output_options)
+    add("--snapshots", help="folder of the snapshots")
+
+    add = command(compare, _warehouse_option, _output_options)
+    add("old", type=int, help="number of the earlier version")
+    add("new", type=int, nargs="?", help="number of the later version (default: the latest)")
+
     add = command(sql, _warehouse_option, _output_options)
     add("statement")
     add("--draft", action="store_true", help="read the latest build, even if it was not published")
@@ -211,7 +250,11 @@ def _parser() -> ArgumentParser:
     add("--accept-errors", action="store_true", help="also take files that fail an error check")
 
     command(withdraw, _warehouse_option, _lookup_options, _rule_options)("filename", help="as in source_filename")
-    command(backfill, _warehouse_option, _landing_options, _lookup_options, _rule_options)
+    command(extend, _warehouse_option)("end", type=date.fromisoformat, help="the day after the new last day")
+    command(relabel, _warehouse_option, _output_options)("zones", help="CSV file with the new edition")
+
+    add = command(backfill, _warehouse_option, _landing_options, _lookup_options, _rule_options)
+    add("--add", action="store_true", help="keep the period's stored trips, and skip the files already loaded")
 
     add = command(stream, _warehouse_option, _lookup_options, _rule_options)
     add("job", choices=STREAMING_JOBS)
@@ -242,6 +285,8 @@ def _landing_options(parser: ArgumentParser) -> None:
 
 
 def _widget_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--grain", choices=GRAINS, help="what to count trip volume by")
+    parser.add_argument("--population", choices=TIP_POPULATIONS, help="whose tips the heatmaps show")
     parser.add_argument("--borough", help="rank only the zones of this borough")
     parser.add_argument("--metric", choices=ZONE_METRICS, help="what to rank zones by")
     parser.add_argument("--count", type=int, choices=TOP_ZONE_COUNTS, metavar="5..50", help="how many zones to rank")
@@ -262,7 +307,7 @@ def _rule_options(parser: ArgumentParser) -> None:
 
 
 def _widgets(options: Namespace) -> dict[str, object]:
-    return {name: getattr(options, name) for name in ("borough", "metric", "count")}
+    return {widget.name: getattr(options, widget.name) for widget in fields(Widgets)}
 
 
 def _settings_for(function: Callable, **settings: object) -> dict[str, object]:
@@ -286,7 +331,7 @@ def _landed(spark: SparkSession, options: Namespace, skip: Collection[str] = ())
 
 
 def _lookup(spark: SparkSession, options: Namespace, name: str) -> DataFrame:
-    return scan_csv_lookup(spark, _needed(options, name), LOOKUP_SCHEMAS[name])
+    return lookups.scan_csv_lookup(spark, _needed(options, name), LOOKUP_SCHEMAS[name])
 
 
 def _zones(spark: SparkSession, options: Namespace) -> DataFrame:

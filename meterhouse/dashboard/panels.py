@@ -17,6 +17,8 @@ from meterhouse.functions.amounts import TOTAL
 
 ZONE_METRICS = {"revenue": "total_revenue_usd", "trips": "trip_count", "avg_fare": "avg_fare_usd"}
 TOP_ZONE_COUNTS = range(5, 51)
+GRAINS = ("day", "week", "hour")
+TIP_POPULATIONS = ("observed", "card")
 _ZONE_COLUMNS = (
     "pickup_location_id",
     "pickup_borough",
@@ -37,16 +39,20 @@ def display_order(mart: str) -> list[Column]:
     }[mart]
 
 
-def listing(mart: str, rows: DataFrame) -> DataFrame:
-    """A mart as the list that the dashboard shows: ``row_position``, ``row_label`` and ``trip_count``."""
-    label = {
+def row_label(mart: str) -> Column:
+    """The key of a mart's row as the text ``row_label``, which is null for a null id."""
+    return {
         tables.TRIPS_BY_TIME: F.concat_ws(" ", F.col("pickup_date").cast("string"), _two_digits("pickup_hour")),
         tables.REVENUE_BY_PICKUP_ZONE: F.col("pickup_location_id").cast("string"),
         tables.PAYMENT_TYPE_BEHAVIOR: F.col("payment_type").cast("string"),
         tables.TIP_RATE_BY_TIME: F.concat_ws(" ", F.col("day_of_week_num").cast("string"), _two_digits("hour_of_day")),
-    }[mart]
+    }[mart].alias("row_label")
+
+
+def listing(mart: str, rows: DataFrame) -> DataFrame:
+    """A mart as the list that the dashboard shows: ``row_position``, ``row_label`` and ``trip_count``."""
     position = _position(Window.orderBy(*display_order(mart)))
-    return rows.select(position.alias("row_position"), label.alias("row_label"), "trip_count")
+    return rows.select(position.alias("row_position"), row_label(mart), "trip_count")
 
 
 def kpi_totals() -> list[Column]:
@@ -87,15 +93,15 @@ def volume_by_hour(hourly: DataFrame) -> DataFrame:
     return _volume(hourly, "pickup_hour")
 
 
-def volume_by_grain(hourly: DataFrame) -> DataFrame:
-    """All three roll-ups in one pass, as ``grain`` and a ``bucket`` label that sorts as text."""
+def volume_by_grain(hourly: DataFrame, grain: str | None = None) -> DataFrame:
+    """One of the three roll-ups, or all in one pass, as ``grain`` and a ``bucket`` label that sorts as text."""
     buckets = hourly.select(
         "trip_count",
         F.col("pickup_date").cast("string").alias("day"),
         _two_digits("iso_week").alias("week"),
         _two_digits("pickup_hour").alias("hour"),
     )
-    return _volume(buckets.unpivot("trip_count", None, "grain", "bucket"), "grain", "bucket")
+    return _volume(buckets.unpivot("trip_count", grain, "grain", "bucket"), "grain", "bucket")
 
 
 def calendar_coverage(hourly: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -125,8 +131,13 @@ def top_zones(zone_mart: DataFrame, metric: str = "revenue", count: int = 15, bo
     return best.select(*_ZONE_COLUMNS).orderBy(column, F.desc_nulls_first("pickup_location_id"))
 
 
-def zone_rankings(zone_mart: DataFrame, count: int = 15) -> DataFrame:
-    """The best ``count`` zones for every metric, citywide (``borough_filter`` null) and within each borough."""
+def zone_rankings(
+    zone_mart: DataFrame, count: int = 15, metric: str | None = None, borough: str | None = None
+) -> DataFrame:
+    """The best ``count`` zones for every metric, citywide (``borough_filter`` null) and within each borough.
+
+    Naming a ``metric`` or a ``borough`` picks one ranking, which is otherwise by revenue and citywide.
+    """
     _check_zone_count(count)
     filters = F.array_distinct(F.array(F.lit(None), "pickup_borough"))
     metrics = [
@@ -134,6 +145,9 @@ def zone_rankings(zone_mart: DataFrame, count: int = 15) -> DataFrame:
         for metric, column in ZONE_METRICS.items()
     ]
     entries = zone_mart.withColumn("borough_filter", F.explode(filters)).select("*", F.inline(F.array(*metrics)))
+    if metric is not None or borough is not None:
+        is_chosen = (F.col("sort_metric") == (metric or "revenue")) & F.col("borough_filter").eqNullSafe(borough)
+        entries = entries.where(is_chosen)
     ranking = Window.partitionBy("borough_filter", "sort_metric").orderBy(*_best_zones_first("value"))
     best = entries.withColumn("zone_rank", F.row_number().over(ranking)).where(F.col("zone_rank") <= count)
     return best.select("borough_filter", "sort_metric", F.col("zone_rank").cast("long"), *_ZONE_COLUMNS)
@@ -155,10 +169,14 @@ def payment_share(payment_mart: DataFrame) -> DataFrame:
     )
 
 
+def payment_table(payment_mart: DataFrame) -> DataFrame:
+    """Every figure of every payment type, the most used first."""
+    return payment_mart.orderBy(*display_order(tables.PAYMENT_TYPE_BEHAVIOR))
+
+
 def payment_comparison(payment_mart: DataFrame) -> DataFrame:
     """The table that compares behaviour across payment types, the most used first."""
-    ordered = payment_mart.orderBy(*display_order(tables.PAYMENT_TYPE_BEHAVIOR))
-    return ordered.drop("payment_type", "total_revenue_usd")
+    return payment_table(payment_mart).drop("payment_type", "total_revenue_usd")
 
 
 def pivot_tip_rate(tip_mart: DataFrame, population: str | None = None) -> DataFrame:
@@ -218,6 +236,7 @@ PANELS = {
     "top_zones": (tables.REVENUE_BY_PICKUP_ZONE, top_zones),
     "top_pickup_zones": (tables.REVENUE_BY_PICKUP_ZONE, zone_rankings),
     "payment_share": (tables.PAYMENT_TYPE_BEHAVIOR, payment_share),
+    "payment_type_behavior": (tables.PAYMENT_TYPE_BEHAVIOR, payment_table),
     "payment_comparison": (tables.PAYMENT_TYPE_BEHAVIOR, payment_comparison),
     "tip_rate_heatmap": (tables.TIP_RATE_BY_TIME, pivot_tip_rate),
     "tip_sample_heatmap": (tables.TIP_RATE_BY_TIME, pivot_trip_count),

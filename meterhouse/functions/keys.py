@@ -19,11 +19,12 @@ def trip_id() -> Column:
     """The id of a staged trip: its pickup in microseconds since 1970, its length, both zones and its vendor.
 
     Unlike a hash, it can never be shared by two trips, and it sorts by time. An MD5 would also take more space in
-    Parquet than all other columns of a trip together.
+    Parquet than all other columns of a trip together. Without a pickup, the length counts from 1970.
     """
+    epoch = "timestamp_ntz '1970-01-01'"
     parts = (
-        "(pickup_datetime - timestamp_ntz '1970-01-01') div interval 1 microsecond",
-        "(dropoff_datetime - pickup_datetime) div interval 1 microsecond",
+        f"(pickup_datetime - {epoch}) div interval 1 microsecond",
+        f"(dropoff_datetime - coalesce(pickup_datetime, {epoch})) div interval 1 microsecond",
         *ROUTE,
         "vendor_id",
     )

@@ -47,6 +47,13 @@ def cleanse_trips(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return flag_suspect_rows(accepted, rules.bounds)
 
 
+def deferred_trips(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The further records that :func:`cleanse_trips` would give if the period had no end."""
+    start, end = literal(rules.period.start), literal(rules.period.end)
+    too_late = staged.where(f"pickup_datetime >= {start} and dropoff_datetime >= {end}")
+    return flag_suspect_rows(filter_valid_trips(too_late, rules.fare_floor), rules.bounds)
+
+
 def rejected_trips(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Exactly the records that :func:`cleanse_trips` drops, with every broken rule listed in ``reasons``."""
     broken = {

@@ -74,7 +74,12 @@ def join_on_trip(records: DataFrame, stored: DataFrame, how: str) -> DataFrame:
 
 def dedupe_trips(cleansed: DataFrame) -> DataFrame:
     """One record per trip, with ``trip_surrogate_id``. The id is added after the shuffle, to keep that narrow."""
-    return preferred_records(cleansed).select(trip_id().alias("trip_surrogate_id"), "*")
+    return with_trip_id(preferred_records(cleansed))
+
+
+def with_trip_id(records: DataFrame) -> DataFrame:
+    """Put ``trip_surrogate_id`` in front."""
+    return records.select(trip_id().alias("trip_surrogate_id"), "*")
 
 
 def drop_suspects(deduped: DataFrame) -> DataFrame:

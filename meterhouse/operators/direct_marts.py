@@ -29,7 +29,8 @@ def zone_mart(data: Dataset, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def payment_mart(data: Dataset, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Behaviour by payment type."""
-    return marts.payment_type_behavior(_measured_trips(data, rules), stage_payment_types(data.payment_types()))
+    trips = _measured_trips(data.trips(), stage_zones(data.zones()), rules)
+    return marts.payment_type_behavior(trips, stage_payment_types(data.payment_types()))
 
 
 def payment_totals(data: Dataset, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -46,12 +47,12 @@ def tip_mart(data: Dataset, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return marts.tip_rate_by_time(enrichment.with_tip_observability(enrichment.with_tip_pct(trips)))
 
 
-def all_marts(data: Dataset, rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
+def all_marts(data: Dataset, rules: Rules = DEFAULT_RULES, with_late_files: bool = False) -> dict[str, DataFrame]:
     """All four by table name, from a single pass over the records."""
-    daily = materialize(sums.daily_sums(_measured_trips(data, rules)))
-    return marts.dashboard_marts(daily, stage_zones(data.zones()), stage_payment_types(data.payment_types()))
+    raw, zones = data.landed_trips() if with_late_files else data.trips(), stage_zones(data.zones())
+    daily = materialize(sums.daily_sums(_measured_trips(raw, zones, rules)))
+    return marts.dashboard_marts(daily, zones, stage_payment_types(data.payment_types()))
 
 
-def _measured_trips(data: Dataset, rules: Rules) -> DataFrame:
-    trips = trusted_trips(data.trips(), marts.PAYMENT_INPUTS, rules)
-    return enrichment.with_mart_measures(trips, stage_zones(data.zones()))
+def _measured_trips(raw: DataFrame, zones: DataFrame, rules: Rules) -> DataFrame:
+    return enrichment.with_mart_measures(trusted_trips(raw, marts.PAYMENT_INPUTS, rules), zones)

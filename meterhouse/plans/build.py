@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark import inheritable_thread_target
@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 from meterhouse import tables
 from meterhouse.functions.amounts import TOTAL, total
 from meterhouse.operators import dimensions, enrichment, marts, staging, sums
-from meterhouse.operators.cleansing import cleanse_trips
+from meterhouse.operators.cleansing import cleanse_trips, deferred_trips
 from meterhouse.operators.combining import stack, union_all
-from meterhouse.operators.dedupe import dedupe_trips
+from meterhouse.operators.dedupe import dedupe_trips, preferred_records, with_trip_id
 from meterhouse.plans.live_fact import WITHDRAWN_FILES
+from meterhouse.plans.loading import ledger_entries
 from meterhouse.quality.findings import Check, Relations, find_violations
+from meterhouse.quality.offenders import offending_trips
 from meterhouse.quality.report import QualityReport, quality_report
 from meterhouse.quality.suites import source_checks, warehouse_checks
 from meterhouse.session import side_by_side
@@ -32,7 +34,7 @@ from meterhouse.settings import DEFAULT_RULES, Rules
 from meterhouse.sources.dataset import Dataset
 from meterhouse.sources.files import fingerprint
 from meterhouse.sources.scratch import materialize
-from meterhouse.sources.warehouse import BY_PICKUP_MONTH, DRAFT, Warehouse, offer_view
+from meterhouse.sources.warehouse import BY_PICKUP_DAY, BY_PICKUP_MONTH, DRAFT, Partitioning, Warehouse, offer_view
 
 log = logging.getLogger(__name__)
 
@@ -40,8 +42,8 @@ STAGING_VIEWS = (tables.STAGED_TRIPS, tables.STAGED_ZONES, tables.STAGED_PAYMENT
 INTERMEDIATE_TRIPS = (tables.CLEANSED, tables.DEDUPED, tables.ENRICHED)
 TRIP_TABLES = (*INTERMEDIATE_TRIPS, tables.TRIP_FACT)
 
-# The notes that tell updates that the tables are as a build left them, and how their records were flagged.
-BUILD, BOUNDS = "build", "live_bounds"
+# The notes that tell updates that the tables are as a build left them, and which rules shaped them.
+BUILD, RULES = "build", "rules"
 _STATE_OF_UPDATES = (tables.LIVE_FACT, tables.LIVE_DAILY_SUMS, tables.LIVE_TRIPS_BY_TIME, tables.LOADED_FILES)
 
 
@@ -79,10 +81,7 @@ class Build:
     relations: Relations
     sizes: Mapping[str, Sequence]
     report: QualityReport | None = None
-
-    @property
-    def published(self) -> bool:
-        return self.report is not None and self.report.passed
+    published: bool = False
 
     def summary(self) -> DataFrame:
         """The ``row_count`` of each relation from staging to the marts, and the revenue of those that carry any."""
@@ -106,6 +105,8 @@ def build_warehouse(
     *,
     checks: Sequence[Check] | None = None,
     keep: Collection[str] = INTERMEDIATE_TRIPS,
+    by_day: bool = False,
+    accept_errors: bool = False,
     resume: bool = False,
     stop_after: str | None = None,
 ) -> Build:
@@ -116,6 +117,9 @@ def build_warehouse(
     :param checks: the suite to run, by default all source and warehouse checks.
     :param keep: the intermediate copies of the trips to store, which is most of a build's work. The others are
         offered as views, and are checked all the same. Updates need the cleansed records to have been kept.
+    :param by_day: lay the trips out as updates need them. That takes one more shuffle, which otherwise falls to the
+        first update, together with a new copy of the fact.
+    :param accept_errors: publish even if an error check fails. The checks run and are stored all the same.
     :param resume: keep the finished stages of an earlier run, if it had the same input files and settings.
     :param stop_after: end, without publishing, after the stage that makes this table.
     """
@@ -127,23 +131,27 @@ def build_warehouse(
     draft = Warehouse(spark, location, DRAFT)
     withdrawn = Warehouse(spark, draft.location).notes.get(WITHDRAWN_FILES, [])
     run = {"input_files": fingerprint(*relations.values()), "rules": rules.to_dict(), "views": views, "less": withdrawn}
+    run["by_day"] = by_day
     if not (resume and run["input_files"] and draft.notes.get(BUILD) == run):
         draft.drop(*draft.tables)
-        draft.notes = {BUILD: run, BOUNDS: asdict(rules.bounds), "sizes": {}}
+        draft.notes = {BUILD: run, RULES: rules.to_dict(), "sizes": {}}
     if withdrawn:
         log.warning("the withdrawn files %s are left out", withdrawn)
         relations[tables.RAW_TRIPS] = relations[tables.RAW_TRIPS].where(~F.col("filename").isin(withdrawn))
 
+    layouts = {tables.LIVE_FACT: BY_PICKUP_DAY, tables.TRIP_FACT: BY_PICKUP_DAY if by_day else BY_PICKUP_MONTH}
+    choose_records = (_lay_out_by_day, _identify) if by_day else (_dedupe,)
+
     def finish(relation: tuple[str, DataFrame]) -> tuple[str, DataFrame]:
         name, rows = relation
-        return name, offer_view(name, rows) if name in views else _store_once(draft, name, rows)
+        return name, offer_view(name, rows) if name in views else _store_once(draft, name, rows, layouts.get(name))
 
     def find(due: Sequence[Check]) -> DataFrame:
         return materialize(find_violations(relations, due))
 
     with ThreadPoolExecutor(1) as background:
         early, found = [], []
-        for stage in (partial(_load, rules=rules), _dedupe, _enrich, _select_fact, _summarise, _aggregate):
+        for stage in (partial(_load, rules=rules), *choose_records, _enrich, _select_fact, _summarise, _aggregate):
             relations.update(side_by_side(spark, finish, stage(relations).items()))
             draft.commit()
             if stop_after in relations:
@@ -155,27 +163,29 @@ def build_warehouse(
         findings = union_all([*([find(late)] if late else []), *(job.result() for job in found)])
 
     report = quality_report(draft, relations, checks, findings)
-    draft.store(tables.QUALITY_REPORT, report.grades())
-    if report.passed:
+    outcome = {tables.QUALITY_REPORT: report.grades(), tables.OFFENDING_TRIPS: offending_trips(relations, report)}
+    draft.replace_all(outcome)
+    draft.commit()
+    if is_accepted := report.passed or accept_errors:
         published = Warehouse(spark, draft.location)
         published.drop(*views, *_STATE_OF_UPDATES)
         published.adopt(draft)
         published.commit()
-    return Build(draft.location, relations, draft.notes["sizes"], report)
+    return Build(draft.location, relations, draft.notes["sizes"], report, is_accepted)
 
 
-def _store_once(draft: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+def _store_once(draft: Warehouse, name: str, rows: DataFrame, partitioning: Partitioning | None) -> DataFrame:
     """Write a table unless an earlier run has. A copy of the trips is sized up on the way, which saves a scan."""
     if name in draft.tables:
         log.info("%s is kept from the earlier run", name)
     elif name in TRIP_TABLES:
-        size, partitioning = Observation(), BY_PICKUP_MONTH if name == tables.TRIP_FACT else None
-        draft.replace(name, rows.observe(size, *_size_figures(rows)), partitioning)
+        size = Observation()
+        draft.replace_partitions(name, rows.observe(size, *_size_figures(rows)), partitioning, (), already_grouped=True)
         # Spark may optimise the observation away with the rest of a plan that turns out to have no rows.
         if not draft.read(name).isEmpty():
             draft.notes["sizes"][name] = [None if figure is None else str(figure) for figure in size.get.values()]
     else:
-        draft.replace(name, rows)
+        draft.replace(name, rows, partitioning)
     return draft.read(name)
 
 
@@ -187,6 +197,8 @@ def _load(made: Relations, rules: Rules) -> Relations:
     staged_zones = staging.stage_zones(made[tables.RAW_ZONES])
     return {
         tables.CLEANSED: cleanse_trips(staged_trips, rules),
+        tables.DEFERRED_RECORDS: deferred_trips(staged_trips, rules),
+        tables.LOADED_FILES: ledger_entries(made[tables.RAW_TRIPS]),
         tables.STAGED_TRIPS: staged_trips,
         tables.STAGED_ZONES: staged_zones,
         tables.PAYMENT_TYPES: made[tables.RAW_PAYMENT_TYPES],
@@ -200,6 +212,14 @@ def _dedupe(made: Relations) -> Relations:
     return {tables.DEDUPED: dedupe_trips(made[tables.CLEANSED])}
 
 
+def _lay_out_by_day(made: Relations) -> Relations:
+    return {tables.LIVE_FACT: preferred_records(made[tables.CLEANSED])}
+
+
+def _identify(made: Relations) -> Relations:
+    return {tables.DEDUPED: with_trip_id(made[tables.LIVE_FACT])}
+
+
 def _enrich(made: Relations) -> Relations:
     payment_types = staging.stage_payment_types(made[tables.PAYMENT_TYPES])
     rate_codes = staging.stage_rate_codes(made[tables.RATE_CODES])

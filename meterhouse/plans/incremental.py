@@ -2,35 +2,49 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass, replace
+import logging
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
+from operator import call
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterhouse import tables
 from meterhouse.functions.conditions import within
-from meterhouse.operators.dimensions import dim_zone
+from meterhouse.operators.cleansing import in_period
+from meterhouse.operators.dimensions import dim_date, dim_zone
 from meterhouse.operators.populations import cleansed_records
-from meterhouse.operators.staging import stage_rate_codes
+from meterhouse.operators.staging import stage_payment_types, stage_rate_codes
 from meterhouse.plans import loading
-from meterhouse.plans.build import BOUNDS, BUILD
+from meterhouse.plans.build import BUILD, RULES
 from meterhouse.plans.live_fact import LiveFact
+from meterhouse.plans.lookups import merge_zones
 from meterhouse.quality.checks import check_unique
+from meterhouse.session import side_by_side
 from meterhouse.settings import DEFAULT_RULES, Period, Rules
 from meterhouse.sources import schemas
+from meterhouse.sources.scratch import materialize
 from meterhouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # What a build stores on its way and updates do not keep current.
 _BY_PRODUCTS = (tables.DEDUPED, tables.ENRICHED, tables.DAILY_SUMS)
 
+_MARTS_WITH_ZONES = (tables.REVENUE_BY_PICKUP_ZONE, tables.PAYMENT_TYPE_BEHAVIOR)
+
 
 @dataclass(frozen=True)
 class Updater:
     """Jobs that change the ledger, the cleansed records, the trip fact and the four marts in one commit.
 
-    They work on the tables that a build at ``location`` published, if there was one. The first of them after a
-    build lists its files in the ledger and lays its trips out by day, once. Each can be repeated or restarted, and
-    returns the pickup days that it touched. The lookups are staged ones; ``rate_codes`` default to those last used.
+    They work on the tables that a build at ``location`` published, if there was one. Unless that build laid its
+    trips out by day, the first of them does. Each can be repeated or restarted, and returns the pickup days that it
+    touched. The lookups are staged ones; ``rate_codes`` default to those last used. The period of ``rules`` applies
+    to a new warehouse; after that, only :meth:`extend_period` or a build changes it.
     """
 
     location: str
@@ -39,9 +53,16 @@ class Updater:
     rules: Rules = DEFAULT_RULES
     rate_codes: DataFrame | None = None
 
+    @classmethod
+    def of(cls, spark: SparkSession, location: str) -> Updater:
+        """An updater with the lookups and rules that the published warehouse was last written with."""
+        warehouse = Warehouse(spark, location)
+        zones, payment_types, rate_codes = _stored_lookups(warehouse)
+        return cls(location, zones, payment_types, _stored_rules(warehouse), rate_codes)
+
     def loaded_filenames(self) -> set[str]:
         """The names in the ledger, for leaving those files out of the listing of a landing folder."""
-        return loading.loaded_filenames(self._open().warehouse)
+        return loading.loaded_filenames(Warehouse(self.zones.sparkSession, self.location))
 
     def take_new_files(self, offered: DataFrame, accept_errors: bool = False) -> list[date]:
         """Load those files of the ``offered`` raw records that are new, and merge their records.
@@ -49,40 +70,88 @@ class Updater:
         Unless ``accept_errors``, a file that fails an error check is listed as held, and can be offered again.
         """
         fact = self._open()
+        rules = replace(self.rules, period=_stored_rules(fact.warehouse).period)
+        if rules != self.rules:
+            log.warning("the warehouse keeps its period, from %s up to %s", rules.period.start, rules.period.end)
         fact.warehouse.drop(tables.HELD_FILES)
         if not accept_errors:
-            offered = loading.hold_back_faulty_files(fact.warehouse, offered, self.zones, self.rules.period)
+            offered = loading.hold_back_faulty_files(fact.warehouse, offered, self.zones, rules.period)
         earlier = fact.warehouse.frozen()
-        loading.load_new_files(fact.warehouse, offered, self.rules)
-        return self._publish(fact, fact.merge(fact.warehouse.read(tables.CLEANSED, since=earlier)))
+        loading.load_new_files(fact.warehouse, offered, rules, defer_later_records=True)
+        return self._merge_and_publish(fact, earlier)
 
     def withdraw_file(self, filename: str) -> list[date]:
         """Take a loaded file out again, so that the records it had replaced come back."""
         fact = self._open()
+        # A loaded file may have no records but deferred ones, and those must stay out too.
+        if not fact.warehouse.read(tables.LOADED_FILES).where(F.col("source_filename") == filename).isEmpty():
+            fact.refuse(filename)
         return self._publish(fact, fact.retract(filename, fact.warehouse.read(tables.CLEANSED)))
 
+    def backfill_new_files(self, raw: DataFrame, period: Period) -> list[date]:
+        """Add the trips of an old ``period`` from those files of ``raw`` that are new. Stored trips are kept."""
+        fact = self._open()
+        earlier = fact.warehouse.frozen()
+        loading.load_new_files(fact.warehouse, raw, replace(self.rules, period=period))
+        return self._merge_and_publish(fact, earlier)
+
     def backfill_period(self, raw: DataFrame, period: Period) -> list[date]:
         """Replace the trips of ``period`` with those in ``raw``, which may have an older layout."""
         fact = self._open()
         records = cleansed_records(raw, replace(self.rules, period=period))
         if tables.CLEANSED in fact.warehouse.tables:
             # The period's old records must go too, or a later withdrawal would bring some of them back.
-            stored, in_period = fact.warehouse.read(tables.CLEANSED), within("pickup_datetime", period)
-            if not stored.where(in_period).isEmpty():
-                fact.warehouse.replace(tables.CLEANSED, stored.where(f"not {in_period}"))
+            stored, is_replaced = fact.warehouse.read(tables.CLEANSED), within("pickup_datetime", period)
+            if not stored.where(is_replaced).isEmpty():
+                fact.warehouse.replace(tables.CLEANSED, stored.where(f"not {is_replaced}"))
+        loading.list_new_files(fact.warehouse, raw)
         earlier = fact.warehouse.frozen()
         fact.warehouse.append(tables.CLEANSED, records)
         return self._publish(fact, fact.backfill(fact.warehouse.read(tables.CLEANSED, since=earlier), period))
 
+    def extend_period(self, end: date) -> list[date]:
+        """Move the exclusive end of the period, and admit the records of loaded files that the old end kept out.
+
+        Those were set aside when their files were loaded, so no trip file is read. The same end changes nothing.
+        """
+        fact = self._open()
+        warehouse, rules = fact.warehouse, _stored_rules(fact.warehouse)
+        if end < rules.period.end:
+            raise ValueError(f"the period runs up to {rules.period.end}; a shorter one needs a rebuild")
+        if end == rules.period.end:
+            return []
+        period, earlier = Period(rules.period.start, end), warehouse.frozen()
+        deferred = warehouse.read(tables.DEFERRED_RECORDS)
+        warehouse.append(tables.CLEANSED, deferred.where(in_period(period)))
+        warehouse.replace(tables.DEFERRED_RECORDS, deferred.where(f"not {in_period(period)}"))
+        warehouse.replace(tables.DIM_DATE, dim_date(warehouse.spark, period))
+        warehouse.notes[RULES] = replace(rules, period=period).to_dict()
+        return self._merge_and_publish(fact, earlier)
+
+    def relabel_zones(self, edition: DataFrame) -> list[date]:
+        """Merge a new ``edition`` of staged zones into the stored ones, and carry it through the fact and the marts.
+
+        Only days with a trip in a new or changed zone are rewritten, and the hourly and tip marts stay as stored.
+        An edition without such a zone changes nothing.
+        """
+        fact = self._open()
+        zones, payment_types, rate_codes = _stored_lookups(fact.warehouse)
+        merged = materialize(merge_zones(zones, edition))
+        _require_unique_key(merged)
+        changed = merged.where("change_type in ('inserted', 'updated')")
+        if changed.isEmpty():
+            return []
+        relabeller = Updater(self.location, merged.drop("change_type"), payment_types, self.rules, rate_codes)
+        fact.note_lookups(relabeller.zones, payment_types, rate_codes)
+        return relabeller._publish(fact, fact.partitions_in_zones(changed), _MARTS_WITH_ZONES)
+
     def _open(self) -> LiveFact:
         warehouse = Warehouse(self.zones.sparkSession, self.location)
-        for lookup in (self.zones, self.payment_types, self._rate_codes(warehouse)):
-            key = lookup.columns[0]
-            if repeated := check_unique(lookup, key).first():
-                raise ValueError(f"{key} {repeated[key]} is listed more than once, which would multiply its trips")
+        lookups = self.zones, self.payment_types, self._rate_codes(warehouse)
+        side_by_side(warehouse.spark, _require_unique_key, lookups)
+        warehouse.notes.setdefault(RULES, self.rules.to_dict())
         # The suspect flag helps to decide which record of a trip wins, so all records must be flagged alike.
-        bounds = warehouse.notes.setdefault(BOUNDS, asdict(self.rules.bounds))
-        if bounds != asdict(self.rules.bounds):
+        if (bounds := _stored_rules(warehouse).bounds) != self.rules.bounds:
             raise ValueError(f"the stored trips were flagged with the bounds {bounds}; other bounds need a rebuild")
         if warehouse.notes.pop(BUILD, None):
             self._take_over_build(warehouse)
@@ -91,10 +160,13 @@ class Updater:
     def _take_over_build(self, warehouse: Warehouse) -> None:
         if tables.CLEANSED not in warehouse.tables:
             raise ValueError("the last build did not keep its cleansed records, so it cannot be updated; build again")
-        warehouse.drop(tables.LIVE_FACT, tables.LIVE_DAILY_SUMS, tables.TRIP_FACT, *_BY_PRODUCTS)
-        loading.list_built_files(warehouse)
         fact = LiveFact(warehouse)
-        self._publish(fact, fact.merge(warehouse.read(tables.CLEANSED)))
+        if not fact.is_stored:
+            fact.merge(warehouse.read(tables.CLEANSED))
+            warehouse.drop(tables.TRIP_FACT)
+        fact.adopt_daily_sums(warehouse.read(tables.DAILY_SUMS))
+        fact.note_lookups(*_stored_lookups(warehouse))
+        warehouse.drop(*_BY_PRODUCTS)
 
     def _rate_codes(self, warehouse: Warehouse) -> DataFrame:
         if self.rate_codes is not None:
@@ -103,10 +175,42 @@ class Updater:
             return stage_rate_codes(warehouse.read(tables.RATE_CODES))
         return warehouse.spark.read.schema(schemas.RATE_CODES).parquet()
 
-    def _publish(self, fact: LiveFact, touched: list[date]) -> list[date]:
+    def _merge_and_publish(self, fact: LiveFact, earlier: Warehouse) -> list[date]:
+        return self._publish(fact, fact.merge(fact.warehouse.read(tables.CLEANSED, since=earlier)))
+
+    def _publish(
+        self, fact: LiveFact, touched: list[date], marts: Collection[str] = tables.DASHBOARD_MARTS
+    ) -> list[date]:
         rate_codes = self._rate_codes(fact.warehouse)
-        fact.refresh_trip_fact(touched, self.zones, self.payment_types, rate_codes)
-        fact.refresh_marts(touched, self.zones, self.payment_types)
-        fact.warehouse.replace_all({tables.DIM_ZONE: dim_zone(self.zones), tables.RATE_CODES: rate_codes})
+        lookups = {
+            tables.DIM_ZONE: dim_zone(self.zones),
+            tables.PAYMENT_TYPES: self.payment_types.withColumnRenamed("payment_type", "payment_type_code"),
+            tables.RATE_CODES: rate_codes,
+        }
+        writes = (
+            partial(fact.refresh_trip_fact, touched, self.zones, self.payment_types, rate_codes),
+            partial(fact.refresh_marts, touched, self.zones, self.payment_types, marts),
+            partial(fact.warehouse.replace_all, lookups),
+        )
+        side_by_side(fact.warehouse.spark, call, writes)
         fact.warehouse.commit()
         return sorted(touched)
+
+
+def _stored_rules(warehouse: Warehouse) -> Rules:
+    return Rules.from_dict(warehouse.notes[RULES])
+
+
+def _stored_lookups(warehouse: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The staged zones, payment types and rate codes that the stored trips are labelled with."""
+    return (
+        warehouse.read(tables.DIM_ZONE).drop("zone_key"),
+        stage_payment_types(warehouse.read(tables.PAYMENT_TYPES)),
+        stage_rate_codes(warehouse.read(tables.RATE_CODES)),
+    )
+
+
+def _require_unique_key(lookup: DataFrame) -> None:
+    key = lookup.columns[0]
+    if repeated := check_unique(lookup, key).first():
+        raise ValueError(f"{key} {repeated[key]} is listed more than once, which would multiply its trips")

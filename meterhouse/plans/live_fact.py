@@ -20,10 +20,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse import tables
+from meterhouse.columns import ROUTE
 from meterhouse.functions.conditions import is_listed, within
-from meterhouse.functions.keys import trip_id
-from meterhouse.operators.combining import union_all
-from meterhouse.operators.dedupe import TripKeys, drop_suspects, join_on_trip, preferred_records, rivals_of
+from meterhouse.operators.combining import broadcast_if_small, union_all
+from meterhouse.operators.dedupe import (
+    TripKeys,
+    drop_suspects,
+    join_on_trip,
+    preferred_records,
+    rivals_of,
+    with_trip_id,
+)
 from meterhouse.operators.enrichment import enrich_trips, with_mart_measures, with_trip_duration
 from meterhouse.operators.marts import dashboard_marts, trips_by_time
 from meterhouse.operators.sums import daily_sums
@@ -112,7 +119,7 @@ class LiveFact:
         if not touched and merged_so_far.where(is_withdrawn).isEmpty():
             log.warning("no record of %s was merged, so there is nothing to withdraw", filename)
             return []
-        self.warehouse.notes[WITHDRAWN_FILES] = sorted({filename, *self._withdrawn})
+        self.refuse(filename)
         if touched:
             had_won = earlier.read(tables.LIVE_FACT, touched).where(is_withdrawn)
             rivals = rivals_of(had_won, merged_so_far).where(~F.col("source_filename").isin(self._withdrawn))
@@ -121,6 +128,10 @@ class LiveFact:
             self._thin_out(touched, earlier, lambda old: old.where(~is_withdrawn))
         return touched
 
+    def refuse(self, filename: str) -> None:
+        """Turn the records of a file away from now on."""
+        self.warehouse.notes[WITHDRAWN_FILES] = sorted({filename, *self._withdrawn})
+
     def backfill(self, cleansed: DataFrame, period: Period) -> list[date]:
         """Replace the trips picked up in ``period`` with those in ``cleansed``, and return the partitions rewritten."""
         touched = sorted({self.partitioning.holding(day) for day in period.dates()})
@@ -136,16 +147,36 @@ class LiveFact:
         """Recompute the live hourly mart for ``partitions`` of the fact. Hours that lost all their trips disappear."""
         self._refresh(tables.LIVE_TRIPS_BY_TIME, lambda trips: trips_by_time(with_trip_duration(trips)), partitions)
 
-    def refresh_marts(self, partitions: Collection[date], zones: DataFrame, payment_types: DataFrame) -> None:
-        """Replace all four marts, reading only ``partitions`` of the fact; stored daily sums stand in for the rest.
+    def partitions_in_zones(self, zones: DataFrame) -> list[date]:
+        """The partitions with a trip that starts or ends in one of some stored ``zones``."""
+        ends = self.read().select("pickup_datetime", F.explode(F.array(*ROUTE)).alias("location_id"))
+        return self.partitioning.touched_by(ends.join(broadcast_if_small(zones), "location_id", "left_semi"))
+
+    def adopt_daily_sums(self, sums: DataFrame) -> None:
+        """Take over daily sums that were made from these very trips, instead of summing them again."""
+        self.warehouse.replace(tables.LIVE_DAILY_SUMS, sums, self._by_date)
+
+    def note_lookups(self, zones: DataFrame, payment_types: DataFrame, rate_codes: DataFrame) -> None:
+        """Declare that the labelled fact and the sums follow these lookups, so that no refresh redoes them whole."""
+        self._note_digest(tables.TRIP_FACT, zones, payment_types, rate_codes)
+        self._note_digest(tables.LIVE_DAILY_SUMS, _airports(zones))
+
+    def refresh_marts(
+        self,
+        partitions: Collection[date],
+        zones: DataFrame,
+        payment_types: DataFrame,
+        marts: Collection[str] = tables.DASHBOARD_MARTS,
+    ) -> None:
+        """Replace ``marts``, reading only ``partitions`` of the fact; stored daily sums stand in for the rest.
 
         Labels always follow the staged lookups given. The sums hold the airport flag, so all of them are redone if
         the airports have changed.
         """
-        airports = zones.where(is_listed("service_zone", [AIRPORT_SERVICE_ZONE])).select("location_id")
-        self._drop_if_changed(tables.LIVE_DAILY_SUMS, airports)
+        self._drop_if_changed(tables.LIVE_DAILY_SUMS, _airports(zones))
         self._refresh(tables.LIVE_DAILY_SUMS, lambda trips: daily_sums(with_mart_measures(trips, zones)), partitions)
-        self.warehouse.replace_all(dashboard_marts(self.warehouse.read(tables.LIVE_DAILY_SUMS), zones, payment_types))
+        fresh = dashboard_marts(self.warehouse.read(tables.LIVE_DAILY_SUMS), zones, payment_types)
+        self.warehouse.replace_all({name: fresh[name] for name in marts})
 
     def refresh_trip_fact(self, partitions: Collection[date], *lookups: DataFrame) -> None:
         """Rewrite ``partitions`` of the published, labelled fact, or all of it if one of the staged lookups changed.
@@ -153,26 +184,35 @@ class LiveFact:
         The ``lookups`` are the zones, the payment types and the rate codes.
         """
         self._drop_if_changed(tables.TRIP_FACT, *lookups)
-        trips = self._stale_trips(tables.TRIP_FACT, partitions).select(trip_id().alias("trip_surrogate_id"), "*")
+        trips = with_trip_id(self._stale_trips(tables.TRIP_FACT, partitions))
         labelled = enrich_trips(trips, *lookups).drop("source_filename")
         self.warehouse.replace_partitions(
             tables.TRIP_FACT, labelled, self.partitioning, partitions, already_grouped=True
         )
 
     def _refresh(self, name: str, per_date: Callable[[DataFrame], DataFrame], partitions: Collection[date]) -> None:
-        by_date = Partitioning("pickup_date", self.partitioning.grain)
-        self.warehouse.replace_partitions(name, per_date(self._stale_trips(name, partitions)), by_date, partitions)
+        rows = per_date(self._stale_trips(name, partitions))
+        self.warehouse.replace_partitions(name, rows, self._by_date, partitions)
+
+    @property
+    def _by_date(self) -> Partitioning:
+        return Partitioning("pickup_date", self.partitioning.grain)
 
     def _stale_trips(self, derived: str, partitions: Collection[date]) -> DataFrame:
         """The trips of ``partitions``, or all trips if there is no table ``derived`` to bring up to date."""
         return self.read(partitions if derived in self.warehouse.tables else None)
 
     def _drop_if_changed(self, derived: str, *lookups: DataFrame) -> None:
+        if self._note_digest(derived, *lookups):
+            self.warehouse.drop(derived)
+
+    def _note_digest(self, derived: str, *lookups: DataFrame) -> bool:
+        """Record which lookups the table ``derived`` follows, and tell whether they differ from the last ones."""
         rows = union_all(lookup.select(F.xxhash64(F.to_json(F.struct("*"))).alias("hash")) for lookup in lookups)
         digest, note = rows.agg(F.bit_xor("hash")).first()[0], f"lookups of {derived}"
-        if self.warehouse.notes.get(note) != digest:
-            self.warehouse.notes[note] = digest
-            self.warehouse.drop(derived)
+        has_changed = self.warehouse.notes.get(note) != digest
+        self.warehouse.notes[note] = digest
+        return has_changed
 
     def _thin_out(
         self, partitions: Collection[date], earlier: Warehouse, survivors: Callable[[DataFrame], DataFrame]
@@ -197,3 +237,7 @@ class LiveFact:
         for filename, count in records.where(is_refused).groupBy("source_filename").count().collect():
             log.warning("%d records were turned away, because %s was withdrawn", count, filename)
         return records.where(~is_refused)
+
+
+def _airports(zones: DataFrame) -> DataFrame:
+    return zones.where(is_listed("service_zone", [AIRPORT_SERVICE_ZONE])).select("location_id")

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from meterhouse import tables
 from meterhouse.functions.amounts import total
 from meterhouse.functions.conditions import any_of
-from meterhouse.operators.cleansing import cleanse_trips, rejected_trips
+from meterhouse.operators.cleansing import cleanse_trips, deferred_trips, rejected_trips
 from meterhouse.operators.combining import broadcast_if_small
-from meterhouse.operators.populations import cleansed_records
 from meterhouse.operators.staging import conform_trips, stage_trips
 from meterhouse.quality.checks import with_orphan_flag
 from meterhouse.quality.findings import ERROR, PASS, WARN
@@ -43,23 +42,32 @@ def routing_report(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def load_new_files(warehouse: Warehouse, offered: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
-    """Append the cleansed records of those offered files that the ledger does not list yet, and list them."""
-    run = warehouse.notes["load_runs"] = warehouse.notes.get("load_runs", 0) + 1
-    entries = _by_file(offered).agg(F.lit(run).cast("long").alias("load_run"), F.count("*").alias("raw_rows"))
+def load_new_files(
+    warehouse: Warehouse, offered: DataFrame, rules: Rules = DEFAULT_RULES, defer_later_records: bool = False
+) -> None:
+    """Append the cleansed records of those offered files that the ledger does not list yet, and list them.
+
+    With ``defer_later_records``, those that end after the period are set aside until it is extended.
+    """
     is_first_run = tables.LOADED_FILES not in warehouse.tables
-    if not is_first_run:
-        entries = entries.join(warehouse.read(tables.LOADED_FILES), "source_filename", "left_anti")
-    entries = materialize(entries)
+    entries = _start_run(warehouse, offered)
     if is_first_run or not entries.isEmpty():
-        warehouse.append(tables.CLEANSED, cleansed_records(_records_of(offered, entries), rules))
+        staged = stage_trips(_records_of(offered, entries))
+        routed = {tables.CLEANSED: cleanse_trips(staged, rules)}
+        if defer_later_records:
+            routed[tables.DEFERRED_RECORDS] = deferred_trips(staged, rules)
+        side_by_side(warehouse.spark, lambda name: warehouse.append(name, routed[name]), routed)
         warehouse.append(tables.LOADED_FILES, entries)
 
 
-def list_built_files(warehouse: Warehouse) -> None:
-    """Start the ledger with the files that a build left cleansed records of, as run 0 and without their raw rows."""
-    files = warehouse.read(tables.CLEANSED).select("source_filename").distinct()
-    warehouse.replace(tables.LOADED_FILES, files.selectExpr("*", "0L as load_run", "bigint(null) as raw_rows"))
+def list_new_files(warehouse: Warehouse, offered: DataFrame) -> None:
+    """Add the offered files that the ledger lacks to it, for a caller that stores their records itself."""
+    warehouse.append(tables.LOADED_FILES, _start_run(warehouse, offered))
+
+
+def ledger_entries(raw: DataFrame, run: int = 0) -> DataFrame:
+    """Each file of ``raw`` with its ``load_run`` and ``raw_rows``. A build is run 0."""
+    return _by_file(raw).agg(F.lit(run).cast("long").alias("load_run"), F.count("*").alias("raw_rows"))
 
 
 def loaded_filenames(warehouse: Warehouse) -> set[str]:
@@ -127,6 +135,15 @@ def gate_report(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(tables.FILE_VERDICTS).join(published, "source_filename", "left").fillna(0)
 
 
+def _start_run(warehouse: Warehouse, offered: DataFrame) -> DataFrame:
+    """Number a new load, and give the entries for those offered files that the ledger lacks."""
+    run = warehouse.notes["load_runs"] = warehouse.notes.get("load_runs", 0) + 1
+    entries = ledger_entries(offered, run)
+    if tables.LOADED_FILES in warehouse.tables:
+        entries = entries.join(warehouse.read(tables.LOADED_FILES), "source_filename", "left_anti")
+    return materialize(entries)
+
+
 def _by_file(raw: DataFrame) -> GroupedData:
     return raw.groupBy(F.col("filename").alias("source_filename"))
 

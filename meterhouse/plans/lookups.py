@@ -38,7 +38,14 @@ def load_code_tables(warehouse: Warehouse, payment_types_csv: str, rate_codes_cs
 
 
 def upsert_zones(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
-    """Merge staged zones into the stored lookup, without committing, and return every zone with its ``change_type``.
+    """Merge staged zones into the stored lookup, without committing, and return the result of :func:`merge_zones`."""
+    changes = merge_zones(warehouse.read(tables.ZONES), incoming)
+    warehouse.replace(tables.ZONES, changes.drop("change_type"))
+    return changes
+
+
+def merge_zones(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Every zone of two staged editions, with the ``incoming`` labels if it has any, and with its ``change_type``.
 
     That is ``inserted``, ``updated``, ``unchanged`` or ``absent``. A zone that the new edition omits is kept,
     because stored trips may still point to it.
@@ -47,7 +54,7 @@ def upsert_zones(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
     def labelled(zones: DataFrame, name: str) -> DataFrame:
         return zones.select("location_id", F.struct(*ZONE_LABELS).alias(name))
 
-    both = labelled(warehouse.read(tables.ZONES), "old").join(labelled(incoming, "new"), "location_id", "full")
+    both = labelled(stored, "old").join(labelled(incoming, "new"), "location_id", "full")
     change = (
         F.when(F.isnull("old"), "inserted")
         .when(F.isnull("new"), "absent")
@@ -55,9 +62,7 @@ def upsert_zones(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     merged = both.select("location_id", F.coalesce("new", "old").alias("labels"), change.alias("change_type"))
-    changes = merged.select("location_id", "labels.*", "change_type")
-    warehouse.replace(tables.ZONES, changes.drop("change_type"))
-    return changes
+    return merged.select("location_id", "labels.*", "change_type")
 
 
 def with_affected_records(changes: DataFrame, raw: DataFrame) -> DataFrame:

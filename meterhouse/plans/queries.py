@@ -12,24 +12,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse import tables
+from meterhouse.dashboard.page import Widgets
 from meterhouse.functions import clock
 from meterhouse.functions.amounts import total
-from meterhouse.operators.combining import stack
+from meterhouse.operators.combining import stack, union_all
 from meterhouse.operators.dedupe import narrowed
 from meterhouse.operators.direct_marts import all_marts
 from meterhouse.operators.marts import HOURLY_INPUTS, PAYMENT_INPUTS
 from meterhouse.operators.populations import cleansed_records
 from meterhouse.operators.staging import stage_payment_types, stage_zones
-from meterhouse.plans import build, loading, lookups, snapshots
+from meterhouse.plans import build, loading, lookups, snapshots, versions
+from meterhouse.plans.incremental import Updater
 from meterhouse.plans.live_fact import LiveFact
 from meterhouse.resends.changes import daily_impact
 from meterhouse.settings import DEFAULT_RULES, Period, Rules
 from meterhouse.sources.dataset import Dataset
 from meterhouse.sources.lookups import accepted_zones, parse_zone_lines
 from meterhouse.sources.scratch import scratch_folder
-from meterhouse.sources.warehouse import BY_PICKUP_MONTH, Warehouse
+from meterhouse.sources.warehouse import BY_PICKUP_MONTH, DRAFT, Warehouse
 
 ARCHIVE_MONTH = Period(date(2025, 1, 1), date(2025, 2, 1))
+EXTENDED_END = date(2026, 5, 1)
 FAULTY_RESEND = "landing/trips_2026-04-21_resend.parquet"
 
 
@@ -67,6 +70,72 @@ def serve_marts(spark: SparkSession, folder: str) -> DataFrame:
     return stack("read_from", {reader.source: reader.listings() for reader in readers})
 
 
+def serve_dashboard(
+    spark: SparkSession, folder: str, snapshot_folder: str | None = None, widgets: Widgets = Widgets()
+) -> DataFrame:
+    """Publish and export the four marts, and give every cell of the dashboard's eight panels from them alone."""
+    warehouse = _warehouse_of_marts(Dataset(spark, folder))
+    snapshot_folder = snapshot_folder or scratch_folder(spark, "snapshots")
+    snapshots.export_marts(warehouse, snapshot_folder)
+    return snapshots.MartReader.open(spark, warehouse.location, snapshot_folder).page(widgets)
+
+
+def compare_builds(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the marts without and then with the late files, and list every cell in which the versions differ."""
+    data = Dataset(spark, folder)
+    warehouse = _warehouse_of_marts(data)
+    first = warehouse.version
+    warehouse.replace_all(all_marts(data, with_late_files=True))
+    warehouse.commit()
+    old, new = (Warehouse(spark, warehouse.location, version=version) for version in (first, warehouse.version))
+    return versions.compare_marts(old, new)
+
+
+def store_build_findings(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Build from the regular and late files, and list the trips behind its findings, even if they block publishing."""
+    inputs = build.Inputs.of(Dataset(spark, folder), with_late_files=True)
+    return Warehouse(spark, build.build_warehouse(inputs, location).location, DRAFT).read(tables.OFFENDING_TRIPS)
+
+
+def maintain_warehouse(
+    spark: SparkSession,
+    folder: str,
+    location: str | None = None,
+    period: Period = ARCHIVE_MONTH,
+    filename: str = FAULTY_RESEND,
+) -> DataFrame:
+    """Build, merge the late files, backfill the archive and withdraw a file, and report what each run published."""
+    data = Dataset(spark, folder)
+    published = [_built_for_upkeep(build.Inputs.of(data), location)]
+    updater = Updater.of(spark, published[0].location)
+    for run in (
+        lambda: updater.take_new_files(data.late_trips(), accept_errors=True),
+        lambda: updater.backfill_new_files(data.archive_trips(), period),
+        lambda: updater.withdraw_file(filename),
+    ):
+        run()
+        published.append(Warehouse(spark, updater.location))
+    figures = enumerate(map(versions.key_figures, published), 1)
+    return union_all(rows.selectExpr(f"{number}L as run_no", "*") for number, rows in figures)
+
+
+def extend_reporting_period(
+    spark: SparkSession, folder: str, location: str | None = None, end: date = EXTENDED_END
+) -> DataFrame:
+    """Build from all landed files, move the end of the period, and report per day what that let in."""
+    built = _built_for_upkeep(build.Inputs.of(Dataset(spark, folder), with_late_files=True), location)
+    Updater.of(spark, built.location).extend_period(end)
+    return versions.extension_report(built, Warehouse(spark, built.location))
+
+
+def relabel_warehouse(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Build, carry the new edition of the zone file through the stored tables, and list each trip's new labels."""
+    data = Dataset(spark, folder)
+    built = _built_for_upkeep(build.Inputs.of(data), location)
+    Updater.of(spark, built.location).relabel_zones(accepted_zones(parse_zone_lines(data.zone_csv_lines())))
+    return versions.relabelled_trips(built, Warehouse(spark, built.location))
+
+
 def quarantine_rejected_trips(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every regular or late record that cleansing drops, with all its reasons, as stored in the quarantine."""
     warehouse = Warehouse(spark)
@@ -166,6 +235,11 @@ def retract_source_file(
     return daily_impact(earlier.read(touched), fact.read(touched), fact.read(untouched))
 
 
+def _built_for_upkeep(inputs: build.Inputs, location: str | None) -> Warehouse:
+    made = build.build_warehouse(inputs, location, keep=[tables.CLEANSED], by_day=True, accept_errors=True)
+    return Warehouse(inputs.trips.sparkSession, made.location)
+
+
 def _warehouse_of_marts(data: Dataset) -> Warehouse:
     warehouse = Warehouse(data.spark)
     warehouse.replace_all(all_marts(data))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse import tables
+from meterhouse.dashboard.page import Widgets, page_cells
 from meterhouse.dashboard.panels import PANELS, display_order, listing
 from meterhouse.functions.amounts import TOTAL
 from meterhouse.operators.combining import stack
@@ -107,6 +108,10 @@ class MartReader:
         mart, draw = PANELS[name]
         return draw(self.store.read(mart), **settings)
 
+    def page(self, widgets: Widgets = Widgets()) -> DataFrame:
+        """Every cell of every panel, as a viewer who has set ``widgets`` sees them."""
+        return page_cells(self.store.read, widgets)
+
     def listings(self) -> DataFrame:
         """Position, label and trips of every row of every mart."""
         listed = {tables.short_name(name): listing(name, self.store.read(name)) for name in tables.DASHBOARD_MARTS}

@@ -143,9 +143,9 @@ def find_violations(relations: Relations, checks: Sequence[Check]) -> DataFrame:
 
 def confirm_repeats(findings: DataFrame, relations: Relations, checks: Sequence[UniqueCheck]) -> DataFrame:
     """Replace the repeated hashes that ``checks`` left in stored ``findings`` with the values that really repeat."""
-    confirmed = [findings.where(f"not {any_of(*map(_is_finding_of, checks))}")]
+    confirmed = [findings.where(f"not {any_of(*map(is_finding_of, checks))}")]
     for check in checks:
-        hashes = findings.where(_is_finding_of(check)).selectExpr("try_cast(bad_value as bigint) as repeated_hash")
+        hashes = findings.where(is_finding_of(check)).selectExpr("try_cast(bad_value as bigint) as repeated_hash")
         has_repeated_hash = F.expr(f"xxhash64({check.column}) = repeated_hash")
         candidates = relations[check.table].join(broadcast_if_small(hashes), has_repeated_hash, "left_semi")
         confirmed.append(_one_per_row(check, check_unique(candidates, check.column).toDF("bad_value", "row_count")))
@@ -206,5 +206,6 @@ def _one_per_row(check: Check, found: DataFrame) -> DataFrame:
     return found.selectExpr(labels, "string(bad_value) as bad_value", "row_count", "1L as violations")
 
 
-def _is_finding_of(check: Check) -> str:
+def is_finding_of(check: Check) -> str:
+    """Condition on a table of findings: the row belongs to ``check``."""
     return all_of(*(f"{name} = {literal(text)}" for name, text in zip(LABELS, check.labels)))

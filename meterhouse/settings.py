@@ -91,5 +91,11 @@ class Rules:
         period = [self.period.start.isoformat(), self.period.end.isoformat()]
         return {"period": period, "bounds": asdict(self.bounds), "fare_floor": self.fare_floor}
 
+    @classmethod
+    def from_dict(cls, stored: dict) -> Rules:
+        """The inverse of :meth:`to_dict`."""
+        period = Period(*map(date.fromisoformat, stored["period"]))
+        return cls(period, SuspectBounds(**stored["bounds"]), stored["fare_floor"])
+
 
 DEFAULT_RULES = Rules()

@@ -24,6 +24,12 @@ def scan_csv_lookup(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return rows.replace("", None)
 
 
+def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The ``line_no``, from 1, and ``line_text`` of one hand-edited file, which a single task reads."""
+    lines = spark.read.text(path, wholetext=True).select(F.posexplode(F.split("value", r"\r?\n")))
+    return lines.selectExpr("pos + 1L as line_no", "col as line_text")
+
+
 def zone_line_ids(lines: DataFrame) -> DataFrame:
     """The ``location_id`` that each line of a zone file starts with, or null, whatever the rest of it holds."""
     return lines.withColumn("location_id", F.regexp_extract("line_text", _LEADING_ID, 2).try_cast("long"))

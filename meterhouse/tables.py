@@ -10,6 +10,7 @@ REFUSED_RECORDS = "landing.refused_records"
 FILE_VERDICTS = "landing.file_verdicts"
 HELD_FILES = "landing.held_files"
 LOADED_FILES = "landing.loaded_files"
+DEFERRED_RECORDS = "landing.deferred_records"
 QUARANTINE = "landing.quarantine"
 
 ZONES = "lookups.zones"
@@ -43,6 +44,7 @@ LIVE_DAILY_SUMS = "live.daily_sums"
 LIVE_TRIPS_BY_TIME = "live.trips_by_time"
 
 FINDINGS = "quality.findings"
+OFFENDING_TRIPS = "quality.offending_trips"
 QUALITY_REPORT = "quality.report"
 TRIP_SAMPLE = "quality.trip_sample"
 

@@ -85,6 +85,19 @@ def test_update_withdraw_backfill_and_tidy(spark, tmp_path, run, land):
     assert run("superseded --warehouse @/w --keep-versions 1").count("/intermediate/cleansed/") == 3
 
 
+def test_extend_relabel_compare_and_serve_all_panels(spark, tmp_path, run, land):
+    land("01", record(), record(MONDAY.replace(month=4), vendor=5))
+    run(f"build --landing @/landing {LOOKUPS} --warehouse @/w --by-day --accept-errors --max-fare 50")
+    assert "rewritten: 1" in run("extend 2026-05-01 --warehouse @/w")
+    (tmp_path / "edition.csv").write_text('id,borough,name,service\r\n4,Centre,"New Market",Core Area\r\nx,y\r\n')
+    assert "malformed" in run("relabel @/edition.csv --warehouse @/w")
+    run("compare 2 --warehouse @/w --output @/changes")
+    assert values(spark.read.parquet(f"{tmp_path}/changes"), "old_value", "new_value") == [("Old Market", "New Market")]
+    run("dashboard --warehouse @/w --grain hour --population card --output @/page")
+    volume = spark.read.parquet(f"{tmp_path}/page").where("panel = 'trip_volume_by_grain'")
+    assert values(volume, "text_value", "number_value") == [("10", None), ("hour", None), (None, 2)]
+
+
 def test_an_update_holds_back_a_file_with_errors_until_it_is_accepted(spark, tmp_path, run, land):
     land("good", record())
     land("faulty", record(vendor=5), record(vendor=2))

@@ -9,7 +9,8 @@ from tests.comparison import assert_same_rows, connect
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if expected_sql(query)]
-WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
+# The dashboard shows its empty frames even without records, and test_upkeep compares those.
+WITHOUT_SQL = [name for name in QUERIES if name not in (*WITH_SQL, "serve_dashboard")]
 
 
 @pytest.fixture(scope="module")
