@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterable, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 # An extension gives up after this many edits in a row that did not pay off.
@@ -109,13 +110,18 @@ def collinear_chains(matches: Iterable[Match], gap_cost: float, max_gap: int) ->
     return [chain[::-1] for chain in chains]
 
 
+def cost_of_edit(min_identity: float) -> float:
+    """How many words pay for one edit. It is rounded down to a binary fraction, so that sums of it are exact."""
+    return int(2**20 / (1 - min_identity) + 1e-3) / 2**20
+
+
 def align_chain(chain: Sequence[Match], words: list, source: list, min_identity: float) -> list[Alignment]:
     """The stretches along ``chain`` in which at least ``min_identity`` of the ``words`` need no edit.
 
     The matches are verified first. A gap is bridged if the stretches on both sides of it are worth its edits, and
     the ends of a stretch are then extended for as long as that pays.
     """
-    edit_cost = 1 / (1 - min_identity)
+    edit_cost = cost_of_edit(min_identity)
 
     def worth(stretch: Alignment) -> float:
         return stretch.end - stretch.start - edit_cost * stretch.edits
@@ -143,6 +149,15 @@ def edit_distance(first: Sequence, second: Sequence) -> int:
     return next(edits for edits, front in enumerate(fronts) if front.get(len(second) - len(first)) == len(first))
 
 
+def source_length(words: Sequence, source: Sequence, edits: int) -> int:
+    """How many of the first words of ``source`` all ``words`` align to, given that ``edits`` lead to a last match."""
+    if not words:
+        return 0
+    front = next(islice(_wavefronts(words, range(len(words)), source, range(len(source))), edits, None))
+    shifts = [shift for shift, done in front.items() if done == len(words) and done + shift > 0]
+    return len(words) + min((shift for shift in shifts if source[len(words) + shift - 1] == words[-1]), key=abs)
+
+
 def _extended(stretch: Alignment, words: list, source: list, edit_cost: float) -> Alignment:
     def extension(places: range, source_places: range) -> tuple[int, int, int]:
         best_worth, best = -1.0, (0, 0, 0)
@@ -150,7 +165,7 @@ def _extended(stretch: Alignment, words: list, source: list, edit_cost: float) -
             if edits > best[2] + PATIENCE:
                 break
             shift = max(front, key=lambda shift: (front[shift], -abs(shift)))
-            if front[shift] - edit_cost * edits > best_worth:
+            if front[shift] - edit_cost * edits >= best_worth:
                 best_worth, best = front[shift] - edit_cost * edits, (front[shift], front[shift] + shift, edits)
         return best
 

@@ -5,12 +5,18 @@
    words for the length of a passage, or else the first of all. So a seed in a million documents makes a million
    matches, not their pairs, and yet no exact repeat can hide behind earlier fragments of itself.
 3. The matches between two documents are chained, and each chain is aligned against an excerpt of its source.
+
+That settles copies and lightly edited passages cheaply. What it leaves uncovered is then searched exhaustively:
+
+4. Each text is cut into anchors, so short that edits cannot spoil all those of a passage.
+5. An uncovered anchor is compared with the first place where an earlier document has the same words, to see if the
+   words around both make a passage. These matches are chained and aligned like the others.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,27 +29,37 @@ from pyspark.sql.types import DataType
 from meterhouse.llm.batches import Columns, map_texts, with_measures
 from meterhouse.llm.chaining import Match, align_chain, collinear_chains
 from meterhouse.llm.frames import attach, lookup_table, one_row_per_id, store, without_spans
-from meterhouse.llm.words import Words
+from meterhouse.llm.surroundings import FIRST_CODE, OUTSIDE, Surroundings
+from meterhouse.llm.words import Words, running_totals
 
 SEEDS = "doc_id long, word int, seed long, sequel long"
+ANCHORS = "doc_id long, word int, seed long, asks boolean"
+CONTEXTS = f"{ANCHORS}, bands int, context binary"
+PARTNERS = "doc_id long, word int, source_id long, source_word int"
 CHAINS = "array<struct<source_id long, first int, last int, matches array<array<int>>>>"
 EXCERPTS = "source_id long, first int, last int, excerpt binary"
-FINDINGS = """n_words long, n_repeated_words long, repeated_spans array<struct<start long, end long>>,
-    passages array<struct<first_word int, n_words int, source_id long, source_word int, source_words int, edits int>>"""
+PASSAGES = """passages
+    array<struct<first_word int, n_words int, source_id long, source_word int, source_words int, edits int>>"""
+FINDINGS = f"n_words long, n_repeated_words long, repeated_spans array<struct<start long, end long>>, {PASSAGES}"
 # Excerpts begin and end at multiples of this many words, so that the chains into one passage share an excerpt.
 EXCERPT_GRID = 32
 # A seed is hot from about this many occurrences on, if it is also among so many most frequent ones.
 HOT_OCCURRENCES, MAX_HOT_SEEDS = 1024, 500_000
 HOT_SAMPLE_STRIDE = 128
+# The places of a hot anchor are dealt into bands of about this many. Each two bands meet in a tile of their own.
+BAND_PLACES = 4096
 
 
 @dataclass(frozen=True)
 class PassageSearch:
     """A passage has at least ``min_words`` words, of which a share of ``min_identity`` need no edit.
 
-    Of any ``seed_window`` consecutive k-mers of ``seed_words`` words, one is a seed. An exact repeat of
-    ``min_words + seed_window - 1`` words, by default 50, is therefore always found. ``gap_cost`` is charged for each
-    word that a chain skips, and ``max_gap`` words in a row without a match end it.
+    It begins and ends with an unedited word. Wherever the edits fall, a passage of up to ``2 * min_words`` words is
+    found, or else one that overlaps it; a longer one is found by any such part of it. Its edges may be left out
+    where they have more edits than their words pay for.
+
+    Of any ``seed_window`` consecutive k-mers of ``seed_words`` words, one is a seed of the first, quick search.
+    ``gap_cost`` is charged for each word that a chain skips, and ``max_gap`` words in a row without a match end it.
     """
 
     min_words: int = 40
@@ -75,12 +91,17 @@ def find_repeated_passages(documents: DataFrame, search: PassageSearch = Passage
     """
     documents = one_row_per_id(documents)
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    chains = store(_chains(_matches(store(_seeds(texts, search))), search))
-    quoted = chains.join(store(_excerpts(texts, chains)), ["source_id", "first", "last"])
-    # A document has at most one match per seed, so this list is bounded by its own length.
-    per_document = quoted.groupBy("doc_id").agg(F.collect_list(F.struct("source_id", "first", "matches", "excerpt")))
-    marked, evidence = attach(documents, per_document)
-    return with_measures(marked, lambda *columns: _align(*columns, search), FINDINGS, evidence).drop(evidence)
+    around = Surroundings(search.min_words, search.min_identity)
+    evident = lookup_table(_evident_passages(texts, search))
+    contexts = _contexts(texts, _shared_anchors(_anchors(texts, evident, around)), around)
+    chains = _chains(store(_partners(contexts, around)), search, around.anchor_words, around.reach)
+
+    def align(batch: list[bytes], known: list, evidence: list) -> Columns:
+        return _findings(batch, [_all_passages(*document, search, around) for document in zip(batch, known, evidence)])
+
+    marked, known = attach(documents, evident)
+    marked, evidence = attach(marked, _evidence(texts, store(chains)))
+    return with_measures(marked, align, FINDINGS, known, evidence).drop(known, evidence)
 
 
 def remove_repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -93,6 +114,19 @@ def _words(texts: list[bytes]) -> Words:
     return Words([text.lower() for text in texts])
 
 
+def _evident_passages(texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """The ``passages`` that the sparse seeds lead to, for each ``doc_id`` with a chain of them."""
+
+    def align(batch: list[bytes], evidence: list[list[dict]]) -> Columns:
+        found = [_passages(text.lower().split(), chains, search) for text, chains in zip(batch, evidence)]
+        return {"passages": list(map(_outermost, found))}
+
+    matches = _matches(store(_seeds(texts, search)), search)
+    chains = store(_chains(matches, search, search.min_chain_words, search.min_words))
+    chained = texts.join(_evidence(texts, chains), "doc_id")
+    return with_measures(chained, align, PASSAGES, "evidence").select("doc_id", "passages")
+
+
 def _seeds(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """Each seed's place and hash, and the hash of the ``min_words`` words from there, if there are as many."""
 
@@ -129,15 +163,16 @@ def _minimizers(words: Words, kmers: np.ndarray, search: PassageSearch) -> np.nd
     return np.flatnonzero(chosen)
 
 
-def _matches(seeds: DataFrame) -> DataFrame:
-    """Each seed that an earlier document has too, as a ``match``: source, word, source word, whether it goes on."""
+def _matches(seeds: DataFrame, search: PassageSearch) -> DataFrame:
+    """Each seed that an earlier document has too, as a ``match``: source, word, source word and length."""
     hot = F.broadcast(store(_hot_seeds(seeds)))
     traced = _trace_by_sorting(seeds.join(hot, "seed", "left_anti")).unionByName(
         _trace_by_joining(store(seeds.join(hot, "seed", "left_semi")))
     )
     goes_on = F.col("sequel").isNotNull() & (F.col("alike.doc_id") < F.col("doc_id"))
     source = F.when(goes_on, F.col("alike")).otherwise(F.col("earliest"))
-    match = F.array(source["doc_id"], "word", source["word"], goes_on.cast("long"))
+    length = F.when(goes_on, search.min_words).otherwise(search.seed_words)
+    match = F.array(source["doc_id"], "word", source["word"], length)
     return traced.where("earliest.doc_id < doc_id").select("doc_id", match.alias("match"))
 
 
@@ -168,19 +203,148 @@ def _trace_by_joining(seeds: DataFrame) -> DataFrame:
     return seeds.join(earliest, "seed").join(alike, ["seed", "sequel"], "left")
 
 
-def _chains(matches: DataFrame, search: PassageSearch) -> DataFrame:
-    """The chains that are long enough, each with the ``first`` and ``last`` source word that its alignment may need."""
+def _anchors(texts: DataFrame, known: DataFrame, around: Surroundings) -> DataFrame:
+    """Each run of ``anchor_words`` words, hashed as ``seed``. It ``asks`` if it is an anchor that is still uncovered.
+
+    A run is left out if all of its context is an exact copy, since the original stands for it.
+    """
+    size = around.anchor_words
+
+    def anchors_of(slices: Iterator[tuple]) -> Iterator[Columns]:
+        for batch, doc_ids, passages in slices:
+            words = _words(batch)
+            covered, wanted = np.zeros(len(words), bool), words.room >= size
+            for found, start, end in zip(passages.to_pylist(), words.bounds, words.bounds[1:]):
+                for passage in found or []:
+                    first = start + passage["first_word"]
+                    last = first + passage["n_words"]
+                    covered[first : last - size + 1] = True
+                    if not passage["edits"]:
+                        inner_end = max(last - size + 1 - around.reach * (last < end), 0)
+                        wanted[first + around.reach * (first > start) : inner_end] = False
+            places = np.flatnonzero(wanted)
+            owners = words.owners[places]
+            word = places - words.bounds[owners]
+            yield {
+                "doc_id": doc_ids.take(owners),
+                "word": word,
+                "seed": words.window_hashes(size)[places].view(np.int64),
+                "asks": (word % size == 0) & ~covered[places] & (words.counts[owners] >= around.min_words),
+            }
+
+    return map_texts(texts.join(known, "doc_id", "left"), anchors_of, ANCHORS, "doc_id", "passages")
+
+
+def _shared_anchors(anchors: DataFrame) -> DataFrame:
+    """The anchors that ask and have earlier holders, and those holders, with the ``bands`` to deal them into."""
+    hot = F.broadcast(store(_hot_seeds(anchors)))
+    totals = {"places": F.count("*"), "first": F.min("doc_id"), "last": F.max(F.when(F.col("asks"), F.col("doc_id")))}
+    rare = anchors.join(hot, "seed", "left_anti").withColumns(
+        {name: total.over(Window.partitionBy("seed")) for name, total in totals.items()}
+    )
+    frequent = store(anchors.join(hot, "seed", "left_semi"))
+    counted = lookup_table(frequent.groupBy("seed").agg(*(total.alias(name) for name, total in totals.items())))
+    asks = F.col("asks") & (F.col("doc_id") > F.col("first"))
+    shared = rare.unionByName(frequent.join(counted, "seed")).where(asks | (F.col("doc_id") < F.col("last")))
+    bands = F.ceil(F.col("places") / BAND_PLACES).cast("int")
+    return shared.select("doc_id", "word", asks.alias("asks"), bands.alias("bands"))
+
+
+def _contexts(texts: DataFrame, anchors: DataFrame, around: Surroundings) -> DataFrame:
+    """The ``anchors`` with their ``seed`` and ``context``, which has four bytes of each word's hash."""
+
+    def contexts_of(slices: Iterator[tuple]) -> Iterator[Columns]:
+        width = 2 * around.reach + around.anchor_words
+        for batch, doc_ids, wanted in slices:
+            words = _words(batch)
+            padded_places = np.arange(len(words)) + around.reach * words.owners
+            codes = np.full(len(words) + around.reach * (len(batch) + 1), OUTSIDE, np.uint32)
+            codes[padded_places + around.reach] = np.maximum(words.hashes.astype(np.uint32), FIRST_CODE)
+            contexts = np.lib.stride_tricks.sliding_window_view(codes, width)
+            seeds = words.window_hashes(around.anchor_words).view(np.int64)
+            owners = np.repeat(np.arange(len(batch)), wanted.value_lengths())
+            for part in (slice(start, start + BAND_PLACES) for start in range(0, len(owners), BAND_PLACES)):
+                word, asks, bands = wanted.flatten()[part].flatten()
+                places = words.bounds[owners[part]] + word.to_numpy()
+                yield {
+                    "doc_id": doc_ids.take(owners[part]),
+                    "word": word,
+                    "seed": seeds[places],
+                    "asks": asks,
+                    "bands": bands,
+                    "context": [context.tobytes() for context in contexts[padded_places[places]]],
+                }
+
+    requests = anchors.groupBy("doc_id").agg(F.collect_list(F.struct("word", "asks", "bands")).alias("wanted"))
+    return map_texts(texts.join(store(requests), "doc_id"), contexts_of, CONTEXTS, "doc_id", "wanted")
+
+
+def _partners(contexts: DataFrame, around: Surroundings) -> DataFrame:
+    """For each anchor that asks, a ``match`` with its earliest holder, if they share a passage."""
+
+    def partners_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_tiles(batches):
+            tile, doc_id, word, holds, asks = (column.to_numpy() for column in rows.columns[:-1])
+            codes = np.frombuffer(b"".join(rows["context"].to_numpy()), np.uint32).reshape(len(rows), -1)
+            askers, held_before = np.flatnonzero(asks), running_totals(holds)
+            tile_starts = _run_starts(tile)[askers]
+            firsts, ends = held_before[tile_starts], held_before[np.maximum(tile_starts, _run_starts(doc_id)[askers])]
+            found = around.first_partners(codes, askers, np.flatnonzero(holds), firsts, ends)
+            own, other = askers[found >= 0], found[found >= 0]
+            yield pa.record_batch(
+                {"doc_id": doc_id[own], "word": word[own], "source_id": doc_id[other], "source_word": word[other]}
+            )
+
+    bands, band, tile = map(F.col, ("bands", "band", "tile"))
+    holding = F.sequence(band * bands, band * bands + bands - 1)
+    tiles = F.when(F.col("asks"), F.array_union(holding, F.sequence(band, bands * bands - 1, bands))).otherwise(holding)
+    banded = contexts.withColumns({"band": F.pmod(F.xxhash64("word", "doc_id"), bands), "bands": bands.cast("long")})
+    tiled = banded.withColumn("tile", F.explode(tiles)).select(
+        F.xxhash64("seed", "tile").alias("tile"),
+        "doc_id",
+        "word",
+        (F.floor(tile / bands) == band).alias("holds"),
+        (F.col("asks") & (tile % bands == band)).alias("asks"),
+        "context",
+    )
+    ordered = tiled.repartition("tile").sortWithinPartitions("tile", "doc_id", "word")
+    partners = ordered.mapInArrow(partners_of, PARTNERS)
+    match = F.array("source_id", "word", "source_word", F.lit(around.anchor_words))
+    return partners.groupBy("doc_id", "word").agg(F.min(match).alias("match")).drop("word")
+
+
+def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of ``batches``, which are sorted by ``tile``, in tables that part no tile."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        tiles = batch["tile"].to_numpy()
+        last_start = int(np.searchsorted(tiles, tiles[-1]))
+        if last_start:
+            yield pa.Table.from_batches([*waiting, batch[:last_start]])
+            waiting = []
+        waiting.append(batch[last_start:])
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    """For each value, where the run of equal values that it belongs to begins."""
+    return np.maximum.accumulate(np.where(values != np.roll(values, 1), np.arange(len(values)), 0))
+
+
+def _chains(matches: DataFrame, search: PassageSearch, min_span: int, margin: int) -> DataFrame:
+    """The chains over ``min_span`` words or more, each with its ``first`` and ``last`` source word, plus a margin."""
     layout = to_arrow_type(DataType.fromDDL(CHAINS))
 
     def chains_of(found: list[list[int]]) -> Iterator[tuple]:
         by_source = defaultdict(list)
-        for source_id, word, source_word, goes_on in found:
-            by_source[source_id].append(Match(word, source_word, search.min_words if goes_on else search.seed_words))
+        for source_id, *match in found:
+            by_source[source_id].append(Match(*match))
         for source_id, alike in by_source.items():
             for chain in collinear_chains(alike, search.gap_cost, search.max_gap):
-                if chain[-1].end - chain[0].start >= search.min_chain_words:
-                    first = max(chain[0].source_start - search.min_words, 0)
-                    last = chain[-1].source_end + search.min_words
+                if chain[-1].end - chain[0].start >= min_span:
+                    first = max(chain[0].source_start - margin, 0)
+                    last = chain[-1].source_end + margin
                     yield source_id, first - first % EXCERPT_GRID, last + -last % EXCERPT_GRID, list(map(list, chain))
 
     def chain_documents(lists: pa.Array) -> pa.Array:
@@ -191,6 +355,14 @@ def _chains(matches: DataFrame, search: PassageSearch) -> DataFrame:
     return per_document.select("doc_id", F.inline(F.arrow_udf(chain_documents, CHAINS)("found")))
 
 
+def _evidence(texts: DataFrame, chains: DataFrame) -> DataFrame:
+    """Each document's chains, with the excerpts of their sources."""
+    quoted = chains.join(store(_excerpts(texts, chains)), ["source_id", "first", "last"])
+    # A document has at most one match per seed, so this list is bounded by its own length.
+    evidence = F.collect_list(F.struct("source_id", "first", "matches", "excerpt"))
+    return quoted.groupBy("doc_id").agg(evidence.alias("evidence"))
+
+
 def _excerpts(texts: DataFrame, chains: DataFrame) -> DataFrame:
     """The words of each range of a source that some chain asks for."""
 
@@ -209,9 +381,8 @@ def _excerpts(texts: DataFrame, chains: DataFrame) -> DataFrame:
     return map_texts(texts.join(requests, "doc_id"), excerpts_of, EXCERPTS, "doc_id", "wanted")
 
 
-def _align(texts: list[bytes], evidence: list[list[dict] | None], search: PassageSearch) -> Columns:
+def _findings(texts: list[bytes], passages: list[list[tuple]]) -> Columns:
     words = _words(texts)
-    passages = [_passages(text, chains, search) if chains else [] for text, chains in zip(texts, evidence)]
     repeated, spans = [], []
     for found, word, byte in zip(passages, words.bounds, words.text_starts):
         ranges = _union([(first, first + length) for first, length, *_ in found])
@@ -220,14 +391,37 @@ def _align(texts: list[bytes], evidence: list[list[dict] | None], search: Passag
     return {"n_words": words.counts, "n_repeated_words": repeated, "repeated_spans": spans, "passages": passages}
 
 
-def _passages(text: bytes, chains: list[dict], search: PassageSearch) -> list[tuple]:
-    words, found = text.lower().split(), set()
+def _passages(words: list[bytes], chains: list[dict], search: PassageSearch) -> set[tuple]:
+    found = set()
     for chain in chains:
         skipped, source = chain["first"], chain["excerpt"].split()
         matches = [Match(start, source_start - skipped, length) for start, source_start, length in chain["matches"]]
         for start, end, first, last, edits in align_chain(matches, words, source, search.min_identity):
             if end - start >= search.min_words:
                 found.add((start, end - start, chain["source_id"], skipped + first, last - first, edits))
+    return found
+
+
+def _all_passages(
+    text: bytes, known: list[dict] | None, chains: list[dict] | None, search: PassageSearch, around: Surroundings
+) -> list[tuple]:
+    """The ``known`` passages, those along ``chains`` of anchors, and one around each anchor that these leave out."""
+    found = {tuple(passage.values()) for passage in known or []}
+    if not chains:
+        return _outermost(found)
+    words, size = text.lower().split(), around.anchor_words
+    found |= _passages(words, chains, search)
+    covered = np.zeros(len(words), bool)
+    for first, length, *_ in found:
+        covered[first : first + length] = True
+    for chain in sorted(chains, key=lambda chain: chain["matches"]):
+        skipped, source = chain["first"], chain["excerpt"].split()
+        anchors = [(at + step, to + step) for at, to, length in chain["matches"] for step in range(0, length, size)]
+        for at, to in anchors:
+            if not covered[at : at + size].all() and (aligned := around.align(words, at, source, to - skipped)):
+                start, end, first, last, edits = aligned
+                found.add((start, end - start, chain["source_id"], skipped + first, last - first, edits))
+                covered[start:end] = True
     return _outermost(found)
 
 

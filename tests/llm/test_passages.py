@@ -1,5 +1,6 @@
 """Repeated passages, and the chaining and alignment that find them."""
 
+import random
 from collections import defaultdict
 
 import pytest
@@ -31,6 +32,10 @@ def found_in(spark, *texts):
     return by_id(remove_repeated_passages(documents(spark, map(" ".join, texts))))
 
 
+def substituted(words, places):
+    return [f"{word}-edited" if at in places else word for at, word in enumerate(words)]
+
+
 @given(st.text("abc", max_size=12), st.text("abc", max_size=12))
 @settings(max_examples=500, deadline=None, database=None)
 def test_wavefronts_give_the_edit_distance(first, second):
@@ -80,6 +85,36 @@ def test_an_edited_passage_is_aligned_from_end_to_end_and_cut_out(spark):
     assert [found[key].n_repeated_words for key in range(4)] == [0, len(edited), 0, 0]
 
 
+def test_evenly_spread_edits_do_not_hide_a_passage(spark):
+    cases, texts = [(step, shift) for step in (5, 6, 8, 10) for shift in range(4)], []
+    for step, shift in cases:
+        passage = numbered(f"p{step}-{shift}-", 9 * step - 1)
+        texts += [passage, ["before"] * shift + substituted(passage, range(step - 1, len(passage), step))]
+    found = found_in(spark, *texts)
+    for case, (step, shift) in enumerate(cases):
+        assert found[2 * case + 1].passages == [(shift, 9 * step - 1, 2 * case, 0, 9 * step - 1, 8)]
+
+
+def test_every_pair_that_brute_force_calls_a_passage_is_found(spark):
+    pick, texts = random.Random(0), []
+    for case in range(400):
+        passage = numbered(f"p{case}-", pick.choice([40, 45, 60, 80, 120]))
+        edited = list(passage)
+        places = pick.sample(range(1, len(passage) - 1), int(len(passage) * pick.choice([0.1, 0.15, 0.2, 0.25])))
+        for at in sorted(places, reverse=True):
+            edited[at : at + 1] = pick.choice([["other"], ["other"], [], ["extra", passage[at]]])
+        texts += [passage, edited]
+    found, expected = found_in(spark, *texts), set()
+    for key in range(1, len(texts), 2):
+        own, other = texts[key], texts[key - 1]
+        if len(own) >= max(40, 5 * levenshtein(own, other)):
+            expected.add(key)
+        for first, length, source, source_first, source_length, edits in found[key].passages:
+            distance = edit_distance(own[first : first + length], other[source_first : source_first + source_length])
+            assert source == key - 1 and length >= 40 and distance <= edits <= length / 5
+    assert len(expected) > 200 and len({key for key in expected if found[key].passages}) == len(expected)
+
+
 def test_passages_that_swap_places_are_both_found(spark):
     first, second = numbered("a", 60), numbered("b", 55)
     found = found_in(spark, [*first, *second], [*second, "between", *first])
