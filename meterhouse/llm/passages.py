@@ -9,8 +9,8 @@
 That settles copies and lightly edited passages cheaply. What it leaves uncovered is then searched exhaustively:
 
 4. Each text is cut into anchors, so short that edits cannot spoil all those of a passage.
-5. An uncovered anchor is compared with the first place where an earlier document has the same words, to see if the
-   words around both make a passage. These matches are chained and aligned like the others.
+5. An uncovered anchor is compared with the places where earlier documents have the same words, until the words
+   around both make a passage. These matches are chained and aligned like the others.
 """
 
 from __future__ import annotations
@@ -280,7 +280,7 @@ def _contexts(texts: DataFrame, anchors: DataFrame, around: Surroundings) -> Dat
 
 
 def _partners(contexts: DataFrame, around: Surroundings) -> DataFrame:
-    """For each anchor that asks, a ``match`` with its earliest holder, if they share a passage."""
+    """For each anchor that asks, a ``match`` with the earliest place that it shares a passage with, if any."""
 
     def partners_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_tiles(batches):

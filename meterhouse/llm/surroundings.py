@@ -12,10 +12,13 @@ from functools import cached_property
 import numpy as np
 
 from meterhouse.llm.chaining import Alignment, cost_of_edit, source_length
+from meterhouse.llm.words import BASE, running_totals
 
 # The ends of two texts must not match each other, so on one side of a comparison ``OUTSIDE`` becomes ``UNMATCHED``.
 OUTSIDE, UNMATCHED, FIRST_CODE = 0, 1, 2
-PAIRS_AT_ONCE = 4096
+# Beyond this many earlier holders, an index of their trigrams is quicker than aligning with each.
+FEW_HOLDERS = 64
+PAIRS_AT_ONCE, ASKERS_AT_ONCE = 4096, 512
 
 
 @dataclass(frozen=True)
@@ -90,9 +93,32 @@ class Surroundings:
     def _candidates(
         self, asked: np.ndarray, held: np.ndarray, firsts: np.ndarray, ends: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Each row of ``asked`` with its earliest row of ``held``."""
-        own = np.flatnonzero(ends > firsts)
-        yield own, firsts[own]
+        """Sorted pairs of a row of ``asked`` and one of ``held``. No pair that shares a passage is left out."""
+        counts = ends - firsts
+        few, crowded = np.flatnonzero(counts <= FEW_HOLDERS), np.flatnonzero(counts > FEW_HOLDERS)
+        yield np.repeat(few, counts[few]), _ranges(firsts[few], counts[few])
+        if not len(crowded):
+            return
+        crowd_ends = np.zeros(len(held), np.int64)
+        np.maximum.at(crowd_ends, firsts[crowded], ends[crowded])
+        crowds = np.flatnonzero(crowd_ends)
+        sizes = crowd_ends[crowds] - crowds
+        rows, row_mask = _ranges(crowds, sizes), (1 << len(held).bit_length()) - 1
+        index = np.sort(_trigrams(held[rows], np.repeat(crowds, sizes)) & ~row_mask | rows[:, None], axis=None)
+        # An edit spoils three trigrams at most. So many are left that all but one can be spared from the lookup.
+        spared = min(n - 2 - 3 * most for n, most in self._edits.items()) - 1
+        for start in range(0, len(crowded), ASKERS_AT_ONCE):
+            own = crowded[start : start + ASKERS_AT_ONCE]
+            keys = np.sort(_trigrams(asked[own], firsts[own]) & ~row_mask)
+            entries = np.searchsorted(index, keys)
+            hits = np.searchsorted(index, keys | ends[own, None]) - entries
+            np.put_along_axis(hits, np.argsort(-hits)[:, : max(spared, 0)], 0, axis=1)
+            futile = (hits.sum(axis=1) >= counts[own]) | (spared < 0)
+            hits[futile], plain = 0, own[futile]
+            mine = np.concatenate([np.repeat(own, hits.sum(axis=1)), np.repeat(plain, counts[plain])])
+            theirs = [index[_ranges(entries.ravel(), hits.ravel())] & row_mask, _ranges(firsts[plain], counts[plain])]
+            pairs = np.sort(mine * len(held) + np.concatenate(theirs))
+            yield np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(held))
 
     def _share_passage(self, words: np.ndarray, source: np.ndarray) -> np.ndarray:
         back, on = map(self._worth, self._side_edits(words, source))
@@ -132,3 +158,16 @@ def _fewest_edits(words: np.ndarray, source: np.ndarray, most: int) -> np.ndarra
         if 4 * np.count_nonzero(hopeful) < len(alive):
             alive, band, words, source = (values.compress(hopeful, axis=-1) for values in (alive, band, words, source))
     return fewest
+
+
+def _trigrams(contexts: np.ndarray, salts: np.ndarray) -> np.ndarray:
+    hashes = salts.astype(np.uint64)[:, None] * np.uint64(BASE)
+    for codes in (contexts[:, :-2], contexts[:, 1:-1], contexts[:, 2:]):
+        hashes = (hashes + codes) * np.uint64(BASE)
+    return hashes.view(np.int64)
+
+
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``count`` consecutive numbers from each start, one range after another."""
+    totals = running_totals(counts)
+    return np.repeat(starts - totals[:-1], counts) + np.arange(totals[-1])

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from meterhouse.llm import queries
+from meterhouse.llm import passages, queries
 from meterhouse.llm.chaining import Match, align_chain, chain_scores, collinear_chains, edit_distance, fuse_matches
 from meterhouse.llm.passages import find_repeated_passages, remove_repeated_passages
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
@@ -128,6 +128,17 @@ def test_earlier_fragments_do_not_hide_a_repeat(spark):
     assert {key: row.passages for key, row in found.items() if row.passages} == {33: [(1, 50, 32, 1, 50, 0)]}
 
 
+@pytest.mark.parametrize("copies, band_places", [(1, 4096), (150, 4096), (150, 100)])
+def test_earlier_fragments_do_not_hide_an_edited_repeat(spark, monkeypatch, copies, band_places):
+    monkeypatch.setattr(passages, "BAND_PLACES", band_places)
+    passage = numbered("p", 60)
+    pieces = [passage[:35], passage[25:], *(passage[at : at + 12] for at in range(0, 52, 4) for _ in range(copies - 1))]
+    fragments = [[*numbered(f"f{key}-", 30), *piece, *numbered(f"g{key}-", 30)] for key, piece in enumerate(pieces)]
+    found = found_in(spark, *fragments, passage, substituted(passage, [30]))
+    repeats = {key: (row.passages, row.text) for key, row in found.items() if row.passages}
+    assert repeats == {len(pieces) + 1: ([(0, 60, len(pieces), 0, 60, 1)], "")}
+
+
 def test_a_passage_in_every_document_gives_one_alignment_each(spark):
     found = found_in(spark, *([*numbered(f"d{key}-", key % 9), *numbered("p", 60)] for key in range(2000)))
     assert all(row.passages == [(key % 9, 60, 0, 0, 60, 0)] * (key > 0) for key, row in found.items())
