@@ -2,7 +2,8 @@
 
 Texts are cut into chunks where a rolling hash over the hashes of their lines has a local minimum, after Bjørner et
 al., "Content-dependent chunking for differential compression, the local maximum approach" (2010). A cut depends only
-on the lines around it, so a shared block is cut alike wherever it stands.
+on the lines around it, so a shared block is cut alike wherever it stands. Blank lines play no part in that, and go
+with the line before them, or at the start of a text with the first chunk.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ class Chunking:
     """The hash rolls over ``window`` lines, and a chunk ends where it is less than all others within ``radius``.
 
     Chunks then have more than ``radius`` lines, and ``2 * radius + 1`` on average. One that has fewer than
-    ``min_lines`` lines that are not blank is never removed.
+    ``min_lines`` lines is never removed. All of these count only the lines that are not blank.
     """
 
     window: int = 2
@@ -46,7 +47,7 @@ def line_chunks(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFr
         return let(_cuts(lines, chunking), between)
 
     chunks = documents.select("doc_id", F.inline(let(_lines(), chunks_of)))
-    return chunks.where(F.size(F.filter("lines", lambda line: line.rlike(r"\S"))) >= chunking.min_lines).select(
+    return chunks.where(F.size(F.filter("lines", _is_filled)) >= chunking.min_lines).select(
         "doc_id", "first_line", F.size("lines").alias("n_lines"), F.array_join("lines", "\n").alias("chunk")
     )
 
@@ -100,6 +101,10 @@ def _lines() -> Column:
     return F.split(F.col("text").cast("string"), "\n")
 
 
+def _is_filled(line: Column) -> Column:
+    return line.rlike(r"\S")
+
+
 def _cuts(lines: Column, chunking: Chunking) -> Column:
     """The numbers of the lines that begin a chunk, other than the first."""
     neighbours = [step for step in range(-chunking.radius, chunking.radius + 1) if step]
@@ -111,8 +116,13 @@ def _cuts(lines: Column, chunking: Chunking) -> Column:
 
         return F.filter(F.transform(rolled, next_line_if_least), lambda cut: cut.isNotNull())
 
-    hashes = F.transform(lines, lambda line: F.xxhash64(line))
-    return let(let(hashes, lambda bound: _rolling_hashes(bound, chunking.window)), after_minima)
+    def cuts_among(filled: Column) -> Column:
+        hashes = F.transform(filled, lambda line: F.xxhash64(lines[line]))
+        cuts = let(let(hashes, lambda bound: _rolling_hashes(bound, chunking.window)), after_minima)
+        return F.transform(cuts, lambda cut: filled[cut])
+
+    numbers = F.transform(lines, lambda line, number: F.when(_is_filled(line), number))
+    return let(F.filter(numbers, lambda number: number.isNotNull()), cuts_among)
 
 
 def _rolling_hashes(hashes: Column, window: int) -> Column:

@@ -20,11 +20,12 @@ def brute_force(texts, chunking=Chunking()):
     seen, kept, radius = set(), {}, chunking.radius
     for doc_id, text in sorted(texts.items()):
         lines, left = (text or "").split("\n"), []
-        hashes = [xxh64_intdigest(line.encode(), 42) for line in lines]
-        values = [rolled(hashes[max(at + 1 - chunking.window, 0) : at + 1]) for at in range(len(lines))]
+        filled = [at for at, line in enumerate(lines) if line.encode().strip()]
+        hashes = [xxh64_intdigest(lines[at].encode(), 42) for at in filled]
+        values = [rolled(hashes[max(at + 1 - chunking.window, 0) : at + 1]) for at in range(len(filled))]
         around = [step for step in range(-radius, radius + 1) if step]
-        inner = range(radius, len(lines) - radius - 1)
-        cuts = [at + 1 for at in inner if all(values[at] < values[at + step] for step in around)]
+        inner = range(radius, len(filled) - radius - 1)
+        cuts = [filled[at + 1] for at in inner if all(values[at] < values[at + step] for step in around)]
         for chunk in (tuple(lines[start:end]) for start, end in pairwise([0, *cuts, len(lines)])):
             if chunk not in seen or sum(bool(line.encode().strip()) for line in chunk) < chunking.min_lines:
                 left += chunk
@@ -53,6 +54,14 @@ def test_a_shared_block_goes_wherever_it_is_shifted_to(spark, chunking):
     assert all(40 <= found[key].n_removed_lines <= 60 and prose(key + 1, 12) in found[key].text for key in range(1, 8))
 
 
+def test_a_copy_goes_whole_when_blank_lines_part_its_paragraphs(spark):
+    gaps = ["\n\n", "\n\n\n\n", "\n \t\n", "\r\n\r\n"]
+    texts = [gap.join(prose(seed, 12 * 30).split("\n")) for seed, gap in enumerate(gaps)]
+    texts += [f"\n\n\n{prose(9, 12)}\n\n{prose(10, 12)}\n\n\n"]
+    found = texts_of(remove_repeated_chunks(documents(spark, texts * 2)))
+    assert found == dict(enumerate(texts + [""] * len(texts)))
+
+
 def test_chunks_with_equal_hashes_but_other_bytes_stay(spark, monkeypatch):
     hash_of = F.xxhash64
     monkeypatch.setattr(line_chunks.F, "xxhash64", lambda value: F.lit(0) if isinstance(value, str) else hash_of(value))
