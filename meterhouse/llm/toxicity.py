@@ -26,7 +26,8 @@ from meterhouse.llm.words import Words
 
 HITS = "n_words long, hits array<struct<term string, edits int, n int, forms int, context double>>"
 WORD = re.compile(r"[^\W_]+(?:[*@$!][^\W_]+)*")
-QUOTATION = re.compile(r'"[^"\n]{1,400}"|[“„«][^“”„«»\n]{1,400}[”“»]|^>.*', re.MULTILINE)
+# Each try ends at the next mark of its kind or with the line, so the scan is linear however long a quotation is.
+QUOTATION = re.compile(r'"[^"\n]*"|[“„«][^“”„«»\n]*[”“»]|^>.*', re.MULTILINE)
 # Signs that are written for the letters that they resemble.
 LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
 STEM_LETTERS = (5, 7)

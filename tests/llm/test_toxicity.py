@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meterhouse.llm import queries
 from meterhouse.llm.frames import is_held_out
 from meterhouse.llm.fuzzy_lexicon import FuzzyLexicon
-from meterhouse.llm.toxicity import fit_toxicity, score_toxicity
+from meterhouse.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table, with_clashes
 from tests.llm.test_passages import levenshtein
 
@@ -67,6 +67,15 @@ def test_quoting_an_insult_scores_below_using_it(spark, model):
     assert aimed > plain > 0.5 > max(cited)
 
 
+def test_quotation_marks_pair_up_at_any_distance(spark):
+    # These insults and quotations are made up for the test.
+    filler = "and so on " * 500
+    inside = [f"{opening}{filler}buffoon {filler}{closing}" for opening, closing in ('""', "“”", "„“", "«»")]
+    outside = [f'"{filler}" buffoon "fine"', '"" buffoon "fine"', f'"{filler}\nbuffoon"', "«" * 200_000 + " buffoon"]
+    found = by_id(score_toxicity(documents(spark, inside + outside), ToxicityModel({"buffoon": (1.0,)})))
+    assert [found[key].hits[0].context for key in sorted(found)] == [0.25] * len(inside) + [1.0] * len(outside)
+
+
 def test_odd_rows_are_each_scored(spark, model):
     texts = [*ODD_TEXTS, prose(5, 100_000) + " dolt halfwit buffoon" * 1000]
     rows = with_clashes(documents(spark, texts, [None, 1] * len(texts)), "score", "hits")
