@@ -22,6 +22,9 @@ _PREFERENCE = {"source_filename": "desc", "is_suspect_row": "asc", "total_amount
 # The remaining columns settle ties, so that the winner never depends on input order or on a retried task.
 _PREFERENCE |= {name: "asc" for name in STAGED_COLUMNS if name not in (*TRIP_KEY, *_PREFERENCE)}
 
+# A trip is hot from about so many records on, going by a sample of one in so many, if it is among the most repeated.
+HOT_RECORDS, HOT_SAMPLE_STRIDE, MAX_HOT_TRIPS = 2048, 256, 1000
+
 
 def preferred_records(cleansed: DataFrame, *last_resort: str) -> DataFrame:
     """Keep the preferred record of each trip key, of whole cleansed records or of :func:`narrowed` ones.
@@ -35,6 +38,20 @@ def preferred_records(cleansed: DataFrame, *last_resort: str) -> DataFrame:
     return cleansed.withColumn("place", place).where("place = 1").drop("place")
 
 
+def by_pickup_time(cleansed: DataFrame, *last_resort: str) -> DataFrame:
+    """Shuffle records so that each task has whole trips, of one stretch of time.
+
+    :func:`preferred_records` then needs no shuffle of its own, and nor does writing its result by day. Hot trips are
+    cut down to their preferred record first. The sample that finds them chooses a plan, and never a winner.
+    """
+    key = key_hash(TRIP_KEY)
+    counts = cleansed.select(key.alias("key")).sample(1 / HOT_SAMPLE_STRIDE, seed=0).groupBy("key").count()
+    frequent = counts.where(F.col("count") * HOT_SAMPLE_STRIDE >= HOT_RECORDS).orderBy(F.desc("count"))
+    if hot := [row.key for row in frequent.take(MAX_HOT_TRIPS)]:
+        cleansed = cleansed.where(~key.isin(hot)).union(preferred_records(cleansed.where(key.isin(hot)), *last_resort))
+    return cleansed.repartitionByRange(*TRIP_SORT_KEY)
+
+
 def narrowed(cleansed: DataFrame, needed: Collection[str]) -> DataFrame:
     """Drop the columns that cannot affect the ``needed`` ones of a preferred record, to keep them out of the shuffle.
 

@@ -32,7 +32,10 @@ from meterhouse.sources.scratch import scratch_folder
 PUBLISHED, DRAFT = "published", "draft"
 
 # Spark never reads Parquet's size statistics, and a dictionary is wasted on values that hardly repeat.
+# Version 2 stores those as differences, which are small in trips that are sorted by time.
 _WRITE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.writer.version": "v2",
     "parquet.size.statistics.enabled": False,
     **{f"parquet.enable.dictionary#{name}": False for name in ("trip_surrogate_id", *TIMES)},
 }
