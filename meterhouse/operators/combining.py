@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.conditions import literal
@@ -14,6 +14,19 @@ from meterhouse.sources.files import input_file_sizes
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 BROADCAST_LIMIT_ROWS = 1_000_000
 
+# A sieve has so many words of 64 bits. Filled to its capacity, it lets about one in six other hashes through.
+SIEVE_WORDS, SIEVE_CAPACITY = 1_000_000, 16_000_000
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether ``table`` is read from files, and those total at most ``BROADCAST_LIMIT_BYTES``."""
+    size = 0
+    for file_size in input_file_sizes(table):
+        size += file_size
+        if size > BROADCAST_LIMIT_BYTES:
+            return False
+    return size > 0
+
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark ``table`` for broadcast if the files that it is read from total at most ``BROADCAST_LIMIT_BYTES``.
@@ -21,12 +34,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     ``table`` must have no more rows than its files. If they are larger, or there are none, it is returned unmarked:
     the join then shuffles, and adaptive execution splits the partitions of hot keys.
     """
-    size = 0
-    for file_size in input_file_sizes(table):
-        size += file_size
-        if size > BROADCAST_LIMIT_BYTES:
-            return table
-    return F.broadcast(table) if size else table
+    return F.broadcast(table) if is_small(table) else table
 
 
 def broadcast_if_few(keys: DataFrame, at_most: int) -> DataFrame:
@@ -34,6 +42,28 @@ def broadcast_if_few(keys: DataFrame, at_most: int) -> DataFrame:
     return F.broadcast(keys) if at_most <= BROADCAST_LIMIT_ROWS else keys
 
 
+def sieve(rows: DataFrame, row_hash: Column, hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part ``rows``, without shuffling them, into those that may have one of some 64-bit ``hashes`` and the rest.
+
+    This is a Bloom filter of a fixed size, for hashes that are too many to broadcast. Only the first part has to go
+    through the exact join.
+    """
+
+    def word(value: Column) -> Column:
+        return F.pmod(value, F.lit(SIEVE_WORDS))
+
+    def bits(value: Column) -> Column:
+        places = (F.shiftright(value, shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58))
+        first, second, third = (F.call_function("shiftleft", F.expr("1L"), place) for place in places)
+        return first.bitwiseOR(second).bitwiseOR(third)
+
+    known = F.col(hashes.columns[0])
+    words = hashes.groupBy(word(known).alias("sieve_word")).agg(F.bit_or(bits(known)).alias("sieve_bits"))
+    marked = rows.join(broadcast_if_few(words, SIEVE_WORDS), word(row_hash) == F.col("sieve_word"), "left")
+    passes = F.coalesce("sieve_bits", F.lit(0)).bitwiseAND(bits(row_hash)) == bits(row_hash)
+    return marked.where(passes).drop(*words.columns), marked.where(~passes).drop(*words.columns)
+
+
 def look_up(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Insert the other columns of ``lookup`` after ``key`` in ``rows``. They are null for a null or unknown key."""
     columns = rows.columns

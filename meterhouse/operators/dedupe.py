@@ -12,7 +12,7 @@ from meterhouse.functions.amounts import total
 from meterhouse.functions.clock import day_of
 from meterhouse.functions.keys import key_hash, trip_id
 from meterhouse.operators.cleansing import is_suspect
-from meterhouse.operators.combining import broadcast_if_small
+from meterhouse.operators.combining import SIEVE_CAPACITY, broadcast_if_small, is_small, sieve
 from meterhouse.settings import SuspectBounds
 from meterhouse.sources.scratch import materialize
 
@@ -70,11 +70,16 @@ class TripKeys:
         self.days = sorted(row.rival_day for row in self._keys.select("rival_day").distinct().collect())
 
     def rivals_in(self, others: DataFrame) -> DataFrame:
-        """Those of ``others`` that have one of these keys. Nothing is shuffled if the keys are few.
+        """Those of ``others`` that have one of these keys. If the keys are many, only likely rivals are shuffled.
 
         A chance match of hashes lets all records of an unrelated trip through, which changes no winner.
         """
-        return others.join(broadcast_if_small(self._keys), key_hash(TRIP_KEY) == F.col("rival_hash"), "left_semi")
+        hashes, key = self._keys.select("rival_hash"), key_hash(TRIP_KEY)
+        if not is_small(hashes) and hashes.count() > SIEVE_CAPACITY:
+            hashes = materialize(hashes.join(others.select(key.alias("rival_hash")), "rival_hash", "left_semi"))
+        if not is_small(hashes):
+            others, _ = sieve(others, key, hashes)
+        return others.join(broadcast_if_small(hashes), key == F.col("rival_hash"), "left_semi")
 
 
 def rivals_of(some: DataFrame, cleansed: DataFrame) -> DataFrame:
@@ -89,6 +94,15 @@ def join_on_trip(records: DataFrame, stored: DataFrame, how: str) -> DataFrame:
     return records.join(keys, [F.expr(f"{name} <=> other_{name}") for name in TRIP_SORT_KEY], how)
 
 
+def without_trips(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """``records`` less those with the trip key of a ``stored`` one. If they were grouped by day, they stay so."""
+    if is_small(stored):
+        return join_on_trip(records, stored, "left_anti")
+    doubtful, clear = sieve(records, key_hash(TRIP_KEY), stored.select(key_hash(TRIP_KEY).alias("key")))
+    cleared = join_on_trip(doubtful, stored, "left_anti").withColumn("pickup_day", day_of("pickup_datetime"))
+    return clear.union(cleared.hint("rebalance", "pickup_day").drop("pickup_day"))
+
+
 def dedupe_trips(cleansed: DataFrame) -> DataFrame:
     """One record per trip, with ``trip_surrogate_id``. The id is added after the shuffle, to keep that narrow."""
     return with_trip_id(preferred_records(cleansed))

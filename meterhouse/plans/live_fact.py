@@ -30,6 +30,7 @@ from meterhouse.operators.dedupe import (
     preferred_records,
     rivals_of,
     with_trip_id,
+    without_trips,
 )
 from meterhouse.operators.enrichment import enrich_trips, with_mart_measures, with_trip_duration
 from meterhouse.operators.marts import dashboard_marts, trips_by_time
@@ -104,7 +105,7 @@ class LiveFact:
         self.warehouse.append(name, winners.where("is_new").drop("is_new"), self.partitioning)
         gained = self.warehouse.read(name, since=earlier)
         lost = materialize(join_on_trip(rivals, gained, "left_semi"))
-        self._thin_out(self.partitioning.touched_by(lost), earlier, lambda old: join_on_trip(old, lost, "left_anti"))
+        self._thin_out(self.partitioning.touched_by(lost), earlier, lambda old: without_trips(old, lost))
         return Changes(touched, gained, lost)
 
     def retract(self, filename: str, merged_so_far: DataFrame) -> list[date]:
