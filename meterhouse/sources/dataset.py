@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from meterhouse.sources import schemas
+from meterhouse.sources.sizing import in_bounded_tasks
 
 TRIPS = "trip_records"
 LATE_TRIPS = "late_trip_records"
@@ -54,4 +55,4 @@ class Dataset:
         return self._read("rate_codes", schemas.RATE_CODES)
 
     def _read(self, table: str, schema: StructType | str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(table))
+        return in_bounded_tasks(self.spark.read.schema(schema).parquet(self.path(table)))

@@ -28,6 +28,7 @@ from meterhouse.functions.clock import day_of, month_of
 from meterhouse.session import side_by_side
 from meterhouse.sources.files import Files, as_glob
 from meterhouse.sources.scratch import scratch_folder
+from meterhouse.sources.sizing import SPLIT_BYTES, in_bounded_tasks
 
 PUBLISHED, DRAFT = "published", "draft"
 
@@ -36,6 +37,7 @@ PUBLISHED, DRAFT = "published", "draft"
 _WRITE_OPTIONS = {
     "compression": "zstd",
     "parquet.writer.version": "v2",
+    "parquet.block.size": SPLIT_BYTES // 2,
     "parquet.size.statistics.enabled": False,
     **{f"parquet.enable.dictionary#{name}": False for name in ("trip_surrogate_id", *TIMES)},
 }
@@ -121,7 +123,8 @@ class Warehouse:
     def read(self, name: str, partitions: Collection[date] | None = None, since: Warehouse | None = None) -> DataFrame:
         """The rows in the :meth:`folders` of a table. Files in its other folders are not even listed."""
         schema = StructType.fromJson(self._entry(name)["schema"])
-        return self.spark.read.schema(schema).parquet(*map(as_glob, self.folders(name, partitions, since)))
+        folders = map(as_glob, self.folders(name, partitions, since))
+        return in_bounded_tasks(self.spark.read.schema(schema).parquet(*folders))
 
     def frozen(self) -> Warehouse:
         """The tables as they are now, which later writes through this object do not affect."""
