@@ -19,6 +19,7 @@ from meterhouse.operators.staging import conform_trips
 from meterhouse.session import side_by_side
 from meterhouse.sources.files import Files, as_glob
 from meterhouse.sources.schemas import TRIP_FILE
+from meterhouse.sources.sizing import in_bounded_tasks
 
 
 def scan_parquet_glob(spark: SparkSession, landing: str, pattern: str) -> DataFrame:
@@ -26,7 +27,7 @@ def scan_parquet_glob(spark: SparkSession, landing: str, pattern: str) -> DataFr
 
     The pattern is relative to ``landing``. Case matters and ``*`` spans no slash. No match gives no rows.
     """
-    records = spark.read.schema(TRIP_FILE).parquet(*_matching(spark, landing, pattern))
+    records = in_bounded_tasks(spark.read.schema(TRIP_FILE).parquet(*_matching(spark, landing, pattern)))
     return records.withColumn("filename", file_lineage(spark, landing, pattern))
 
 
