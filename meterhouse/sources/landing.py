@@ -42,7 +42,7 @@ def scan_union_by_name(spark: SparkSession, landing: str, pattern: str, skip: Co
     for path, schema in zip(paths, side_by_side(spark, lambda path: spark.read.parquet(path).schema, paths)):
         layouts.setdefault(schema, []).append(path)
     filename = file_lineage(spark, landing, pattern)
-    scans = (spark.read.schema(schema).parquet(*files) for schema, files in layouts.items())
+    scans = (in_bounded_tasks(spark.read.schema(schema).parquet(*files)) for schema, files in layouts.items())
     return union_layouts(*(scan.withColumn("filename", filename) for scan in scans))
 
 
