@@ -17,6 +17,7 @@ SPLITS, RECORDS_PER_SPLIT = 24, 500
 SIZED_QUERIES = [
     "build_warehouse",
     "dedupe_trips",
+    "trip_fact",
 ]
 
 
