@@ -25,6 +25,7 @@ from meterhouse.functions.conditions import is_listed, within
 from meterhouse.operators.combining import broadcast_if_small, union_all
 from meterhouse.operators.dedupe import (
     TripKeys,
+    by_pickup_time,
     drop_suspects,
     join_on_trip,
     preferred_records,
@@ -96,13 +97,12 @@ class LiveFact:
         """
         arrived, earlier, name = self._admitted(cleansed), self.warehouse.frozen(), tables.LIVE_FACT
         if not self.is_stored:
-            self.warehouse.append(name, preferred_records(arrived), self.partitioning)
+            self._append(self._winners(arrived))
             return Changes(self.warehouse.partitions(name), self.warehouse.read(name), self.warehouse.read(name, ()))
         touched = sorted(self.partitioning.touched_by(arrived))
         rivals = materialize(stored_rivals(earlier, name, arrived))
         contest = rivals.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
-        winners = preferred_records(contest, "is_new")
-        self.warehouse.append(name, winners.where("is_new").drop("is_new"), self.partitioning)
+        self._append(self._winners(contest, "is_new").where("is_new").drop("is_new"))
         gained = self.warehouse.read(name, since=earlier)
         lost = materialize(join_on_trip(rivals, gained, "left_semi"))
         self._thin_out(self.partitioning.touched_by(lost), earlier, lambda old: without_trips(old, lost))
@@ -137,8 +137,7 @@ class LiveFact:
         """Replace the trips picked up in ``period`` with those in ``cleansed``, and return the partitions rewritten."""
         touched = sorted({self.partitioning.holding(day) for day in period.dates()})
         in_period, earlier = within("pickup_datetime", period), self.warehouse.frozen()
-        winners = preferred_records(self._admitted(cleansed).where(in_period))
-        self.warehouse.append(tables.LIVE_FACT, winners, self.partitioning)
+        self._append(self._winners(self._admitted(cleansed).where(in_period)))
         if tables.LIVE_FACT in earlier.tables:
             occupied = set(touched) & set(earlier.partitions(tables.LIVE_FACT))
             self._thin_out(occupied, earlier, lambda old: old.where(f"not {in_period}"))
@@ -191,6 +190,15 @@ class LiveFact:
             tables.TRIP_FACT, labelled, self.partitioning, partitions, already_grouped=True
         )
 
+    def _winners(self, records: DataFrame, *last_resort: str) -> DataFrame:
+        """The preferred ones of ``records``, from a shuffle that also groups them for :meth:`_append`."""
+        if self.partitioning.grain == "day":
+            records = by_pickup_time(records, *last_resort)
+        return preferred_records(records, *last_resort)
+
+    def _append(self, winners: DataFrame) -> None:
+        self.warehouse.replace_partitions(tables.LIVE_FACT, winners, self.partitioning, (), already_grouped=True)
+
     def _refresh(self, name: str, per_date: Callable[[DataFrame], DataFrame], partitions: Collection[date]) -> None:
         rows = per_date(self._stale_trips(name, partitions))
         self.warehouse.replace_partitions(name, rows, self._by_date, partitions)

@@ -15,6 +15,7 @@ from meterhouse.sources.files import Files, as_glob
 from meterhouse.sources.landing import file_lineage
 from meterhouse.sources.schemas import TRIP_RECORDS
 from meterhouse.sources.scratch import scratch_folder
+from meterhouse.sources.sizing import in_bounded_tasks
 from meterhouse.sources.warehouse import Warehouse
 
 # Takes one stream per source and then a warehouse location.
@@ -88,7 +89,8 @@ def replay(
 
 def _cut_into_pieces(spark: SparkSession, table: str, columns: Collection[str], pieces: int) -> str:
     """A new folder with the records of ``table`` in about as many files as ``pieces``, or more if it is large."""
-    records, inbox = spark.read.schema(TRIP_RECORDS).parquet(table), f"{scratch_folder(spark, 'inbox')}/records"
+    records = in_bounded_tasks(spark.read.schema(TRIP_RECORDS).parquet(table))
+    inbox = f"{scratch_folder(spark, 'inbox')}/records"
     per_piece = min(math.ceil(records.count() / pieces), _MAX_RECORDS_PER_PIECE)
     named = records.withColumn("filename", F.expr("coalesce(filename, _metadata.file_name)"))
     named.select(*(RAW_NAME[name] for name in columns)).write.option("maxRecordsPerFile", per_piece).parquet(inbox)

@@ -7,6 +7,7 @@ from meterhouse.operators import dedupe
 from meterhouse.operators.populations import cleansed_records
 from meterhouse.plans.build import Inputs, build_warehouse
 from meterhouse.sources.dataset import Dataset
+from meterhouse.streaming.queries import stream_trip_fact
 from meterhouse.tables import LIVE_FACT
 from tests.records import bag, on_day, raw_trips, record, write_tables
 from tests.work import shuffles
@@ -40,3 +41,8 @@ def test_a_hot_trip_collapses_before_it_is_laid_out(spark):
     laid_out = dedupe.by_pickup_time(cleansed)
     assert laid_out.count() == len(TRIPS) + 1
     assert bag(dedupe.preferred_records(laid_out)) == bag(dedupe.preferred_records(cleansed))
+
+
+def test_a_stream_shuffles_each_batch_once(spark, tmp_path, fact_shuffles):
+    fact = stream_trip_fact(spark, write_tables(tmp_path, TRIPS))
+    assert max(fact_shuffles) == 1 and [row.source_filename for row in fact.collect()] == ["02"] * 3
