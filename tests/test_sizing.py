@@ -20,6 +20,7 @@ SIZED_QUERIES = [
     "trip_fact",
     "monthly_charge_statement",
     "check_key_collisions",
+    "check_negative_revenue",
 ]
 
 
