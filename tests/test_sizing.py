@@ -21,6 +21,7 @@ SIZED_QUERIES = [
     "monthly_charge_statement",
     "check_key_collisions",
     "check_negative_revenue",
+    "check_zero_tip_rate",
 ]
 
 
