@@ -22,6 +22,7 @@ SIZED_QUERIES = [
     "check_key_collisions",
     "check_negative_revenue",
     "check_zero_tip_rate",
+    "payment_comparison",
 ]
 
 
