@@ -23,6 +23,7 @@ SIZED_QUERIES = [
     "check_negative_revenue",
     "check_zero_tip_rate",
     "payment_comparison",
+    "pickup_boroughs",
 ]
 
 
