@@ -16,6 +16,7 @@ from tests.work import most_tasks
 SPLITS, RECORDS_PER_SPLIT = 24, 500
 SIZED_QUERIES = [
     "build_warehouse",
+    "warehouse_quality_report",
     "dedupe_trips",
     "trip_fact",
     "monthly_charge_statement",
