@@ -17,6 +17,7 @@ SPLITS, RECORDS_PER_SPLIT = 24, 500
 SIZED_QUERIES = [
     "build_warehouse",
     "warehouse_quality_report",
+    "resume_stopped_build",
     "dedupe_trips",
     "trip_fact",
     "monthly_charge_statement",
