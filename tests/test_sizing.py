@@ -18,6 +18,7 @@ SIZED_QUERIES = [
     "build_warehouse",
     "warehouse_quality_report",
     "resume_stopped_build",
+    "store_build_findings",
     "dedupe_trips",
     "trip_fact",
     "monthly_charge_statement",
