@@ -1,15 +1,18 @@
 """Laying trips out by day shuffles each record once."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from meterhouse.operators import dedupe
 from meterhouse.operators.populations import cleansed_records
 from meterhouse.plans.build import Inputs, build_warehouse
+from meterhouse.plans.queries import extend_reporting_period
 from meterhouse.sources.dataset import Dataset
 from meterhouse.streaming.queries import stream_trip_fact
 from meterhouse.tables import LIVE_FACT
-from tests.records import bag, on_day, raw_trips, record, write_tables
+from tests.records import MONDAY, bag, on_day, raw_trips, record, write_tables
 from tests.work import shuffles
 
 TRIPS = [on_day(day, file=file) for file in ("01", "02") for day in (1, 2, 3)]
@@ -46,3 +49,9 @@ def test_a_hot_trip_collapses_before_it_is_laid_out(spark):
 def test_a_stream_shuffles_each_batch_once(spark, tmp_path, fact_shuffles):
     fact = stream_trip_fact(spark, write_tables(tmp_path, TRIPS))
     assert max(fact_shuffles) == 1 and [row.source_filename for row in fact.collect()] == ["02"] * 3
+
+
+def test_an_extension_shuffles_each_record_once(spark, tmp_path, fact_shuffles):
+    days = extend_reporting_period(spark, write_tables(tmp_path, [*TRIPS, record(MONDAY.replace(month=4))]))
+    assert fact_shuffles == [1, 1]
+    assert [row.date_day for row in days.where("trips_after > trips_before").collect()] == [date(2026, 4, 5)]
