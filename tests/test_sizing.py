@@ -25,6 +25,7 @@ SIZED_QUERIES = [
     "check_key_collisions",
     "check_negative_revenue",
     "check_zero_tip_rate",
+    "enrich_trips",
     "payment_comparison",
     "pickup_boroughs",
 ]
