@@ -64,6 +64,20 @@ def sieve(rows: DataFrame, row_hash: Column, hashes: DataFrame) -> tuple[DataFra
     return marked.where(passes).drop(*words.columns), marked.where(~passes).drop(*words.columns)
 
 
+def among(rows: DataFrame, value: Column, values: DataFrame) -> DataFrame:
+    """Those ``rows`` whose ``value`` is among some stored ``values``, a single column of the same type.
+
+    The values are counted, since the size of their files says little if they are a selection or compress well.
+    If they are too many to broadcast, only the rows that pass their :func:`sieve` are shuffled.
+    """
+    known = F.col(values.columns[0])
+    if values.count() <= BROADCAST_LIMIT_ROWS:
+        return rows.join(F.broadcast(values), value == known, "left_semi")
+    rows, _ = sieve(rows, F.xxhash64(value), values.select(F.xxhash64(known).alias("value_hash")))
+    # Without the hint, Spark would go by the size of the files and might broadcast them after all.
+    return rows.join(values.hint("merge"), value == known, "left_semi")
+
+
 def look_up(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Insert the other columns of ``lookup`` after ``key`` in ``rows``. They are null for a null or unknown key."""
     columns = rows.columns

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meterhouse import tables
 from meterhouse.columns import RAW_NAME, TRIP_KEY
 from meterhouse.functions.conditions import any_of
-from meterhouse.operators.combining import broadcast_if_small, union_all
+from meterhouse.operators.combining import among, union_all
 from meterhouse.operators.dedupe import drop_suspects, with_trip_id
 from meterhouse.quality.findings import Check, Relations, RowCheck, is_finding_of, labels_array
 from meterhouse.quality.report import QualityReport
@@ -56,6 +56,6 @@ def _breaking(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
 
 
 def _with_bad_value(rows: DataFrame, check: Check, findings: DataFrame) -> DataFrame:
-    bad_values = broadcast_if_small(findings.where(is_finding_of(check)).select("bad_value"))
-    offenders = rows.join(bad_values, F.expr(f"string({check.column}) = bad_value"), "left_semi")
+    bad_values = findings.where(is_finding_of(check)).select("bad_value")
+    offenders = among(rows, F.expr(f"string({check.column})"), bad_values)
     return offenders.selectExpr(f"inline({labels_array([check])})", *_TRACE)
